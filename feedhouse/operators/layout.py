@@ -1,0 +1,38 @@
+"""Arranging rows for a write with one folder per key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedhouse.functions.text import quoted
+from feedhouse.session import shuffle_partitions
+
+SMALLEST_SHARE = 100_000
+
+
+def lanes_needed(sizes: DataFrame, smallest_share: int = SMALLEST_SHARE) -> DataFrame:
+    """Add to the row ``count`` of each key the number of tasks, or ``lanes``, that should write it.
+
+    A lane holds half an average task's rows, but is never cut finer than ``smallest_share``. Fewer keys
+    than twice the number of tasks can therefore need more than one, however large the data is.
+    """
+    half_a_task = sizes.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(sizes.sparkSession))
+    return sizes.withColumn("lanes", F.ceil(F.col("count") / F.greatest(half_a_task, F.lit(smallest_share))))
+
+
+def gather_by(rows: DataFrame, key: str, row_id: Sequence[str], lanes: DataFrame | None = None) -> DataFrame:
+    """Bring the rows of each key into one task, or into several if the key is frequent.
+
+    Written with ``partitionBy(key)``, an ordinary key gets a single file and no task waits on a large
+    one. ``lanes`` is a result of :func:`lanes_needed`, by default for these rows. Rows are dealt to lanes
+    by a hash of ``row_id``, so that a retried task receives the same ones.
+    """
+    if lanes is None:
+        lanes = lanes_needed(rows.groupBy(key).count())
+    frequent = lanes.where("lanes > 1").selectExpr(f"{key} AS _frequent_key", "lanes AS _lanes")
+    marked = rows.join(F.broadcast(frequent), F.equal_null(key, "_frequent_key"), "left")
+    tasks = shuffle_partitions(rows.sparkSession)
+    lane = F.pmod(F.xxhash64(*map(quoted, row_id)), F.coalesce("_lanes", F.lit(1)))
+    task = F.pmod(F.hash(key) + lane, F.lit(tasks)).cast("int")
+    return marked.repartitionById(tasks, task).drop("_frequent_key", "_lanes")

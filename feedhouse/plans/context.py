@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.facts import vehicle_profiles, with_catalog_names
-from feedhouse.feeds import Feed
+from feedhouse.feeds import AUCTIONS, Feed
 from feedhouse.functions.dates import week_start
 from feedhouse.sources.pages import judge_requests
 from feedhouse.sources.tables import read_staged, read_table
 from feedhouse.storage.scratch import scratch_path
+from feedhouse.warehouse.auctions import consolidate
 from feedhouse.warehouse.landing import to_landing
+from feedhouse.warehouse.quarantine import sound_rows
 from feedhouse.warehouse.store import Run, Warehouse
 
 # The month that the jobs cover and the moment they run at, unless the caller names others. Fixed
@@ -33,6 +35,11 @@ def read_landing(spark: SparkSession, data_dir: str, feed: Feed, run: Run) -> Da
     return to_landing(read_staged(spark, data_dir, feed), feed, run)
 
 
+def read_auction_listings(spark: SparkSession, data_dir: str, run: Run) -> DataFrame:
+    """The typed listings that the sound staged auction batches consolidate to."""
+    return consolidate(sound_rows(read_staged(spark, data_dir, AUCTIONS), AUCTIONS.typed), run)
+
+
 def read_usable_pages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The pages that a feed's successful requests read."""
     return judge_requests(read_table(spark, data_dir, "feed_pages").where(F.col("feed") == feed.name)).usable_pages()

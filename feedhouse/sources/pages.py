@@ -53,16 +53,17 @@ def _strict_member(path: str, sql_type: str) -> Column:
     return F.when(parsed["closed"] & parsed["fault"].isNull(), value)
 
 
-def _entry_count() -> Column:
-    """The number of entries on a page; null if the body lacks its feed's envelope."""
+def with_entry_counts(pages: DataFrame) -> DataFrame:
+    """The known feeds' pages with their number of ``entries``; null if the body lacks its feed's envelope."""
     counts = {feed: F.array_size(_strict_member(path, "array<string>")) for feed, path in _ENTRIES.items()}
     has_total = _strict_member(_AUCTION_TOTAL, "string").isNotNull()
     feed = F.col("feed")
-    return (
+    entries = (
         F.when(feed == LISTINGS.name, counts[LISTINGS])
         .when(feed == VIN_STATS.name, counts[VIN_STATS])
         .when(has_total, F.coalesce(counts[AUCTIONS], F.lit(0)))
     )
+    return pages.where(feed.isin(*FEEDS)).withColumn("entries", entries)
 
 
 # What a page means for its request, by the first rule that fits; null if reading goes on.
@@ -109,8 +110,7 @@ def judge_requests(pages: DataFrame) -> Judgement:
     is a missing page, so gaps are found by aggregation, with no request ever sorted or held in one task.
     The bodies are not shuffled.
     """
-    counted = pages.where(F.col("feed").isin(*FEEDS)).withColumn("entries", _entry_count())
-    expected = counted.selectExpr(
+    expected = with_entry_counts(pages).selectExpr(
         *REQUEST,
         "stack(3, page, struct(page_id, status, entries), try_add(page, 1), NULL, 1, NULL) AS (page, answer)",
     )

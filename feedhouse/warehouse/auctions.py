@@ -17,6 +17,10 @@ from feedhouse.warehouse.store import Run
 # Stands for an unknown start or end of an auction.
 UNKNOWN_TIME = datetime(2020, 1, 1)
 
+_IDENTITY_TEXTS = ("auction_id", "vin", "sale_channel", "location")
+_IDENTITY_TIMES = ("start_date", "end_date")
+IDENTITY_COLUMNS = _IDENTITY_TEXTS + _IDENTITY_TIMES
+
 # The auction columns that go by another name in the warehouse.
 WAREHOUSE_NAMES = {
     "engine": "engine_description",
@@ -64,8 +68,8 @@ def consolidate(reports: DataFrame, run: Run) -> DataFrame:
 
 def listing_identity() -> list[Column]:
     """What makes two listings the same in the warehouse. An unknown part equals an empty one."""
-    texts = [F.coalesce(name, F.lit("")) for name in ("auction_id", "vin", "sale_channel", "location")]
-    times = [F.coalesce(name, time_literal(UNKNOWN_TIME)) for name in ("start_date", "end_date")]
+    texts = [F.coalesce(name, F.lit("")) for name in _IDENTITY_TEXTS]
+    times = [F.coalesce(name, time_literal(UNKNOWN_TIME)) for name in _IDENTITY_TIMES]
     return texts + times
 
 

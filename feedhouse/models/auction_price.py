@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 # A model's effect is learned on top of its make's, so an unseen model is priced like its make.
 _CATEGORIES = {
-    "make_name": "coalesce(make, '')",
-    "model_name": "concat_ws('/', make, model)",
+    "make_name": "concat_ws('/', 'make', make)",
+    "model_name": "concat_ws('/', 'model', make, model)",
 }
 
 # A missing fact counts as 0 beside a flag of its own. Absurd years and readings are clipped.

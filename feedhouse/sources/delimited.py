@@ -35,7 +35,7 @@ def csv_options(delimiter: str) -> dict[str, str]:
 
 def _with_extra_columns(rows: DataFrame) -> DataFrame:
     """A column for every name in ``extras``. A name that cannot stand in the header as it is gets a prefix."""
-    taken = {"", *(name.lower() for name in rows.columns)}
+    taken = {"", "row_id", *(name.lower() for name in rows.columns)}
     columns = {}
     for name in distinct_names(rows, "extras.field_name"):
         column = " ".join(name.splitlines())

@@ -1,5 +1,6 @@
 """The few metadata calls that the DataFrame API lacks, on whichever file system Spark is set up for."""
 
+from collections.abc import Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -26,8 +27,14 @@ class Location:
 
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern."""
-        matches = self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
-        return [status.getPath().toString() for status in matches]
+        return [status.getPath().toString() for status in self._matches(pattern)]
+
+    def holds(self, pattern: str) -> bool:
+        """Whether any path below this folder matches a glob pattern."""
+        return len(self._matches(pattern)) > 0
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

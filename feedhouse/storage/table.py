@@ -121,10 +121,11 @@ class Table:
 
     def _scan(self, writes: list[_Write], schema: Schema | None = None) -> DataFrame:
         schema = schema or self._stored_columns(writes)
-        if not writes:
-            return align_columns(self.spark.range(0).select(), schema)
         reader = self.spark.read.format(self.file_format).schema(ddl(schema)).options(**self.options)
         if self.partition_by is not None:
             reader = reader.option("basePath", self.path)
+            writes = [write for write in writes if Location(self.spark, write.folder).holds(f"{self.partition_by}=*")]
+        if not writes:
+            return align_columns(self.spark.range(0).select(), schema)
         rows = load_folders(self.spark, reader, [write.folder for write in writes])
         return rows.selectExpr(*map(quoted, schema))

@@ -48,7 +48,7 @@ def _with_field_columns(warehouse: Warehouse, feed: Feed, batch: DataFrame, run:
     )
     batch = batch.withColumn("extras", fields)
     named = batch.select("dealer_id", F.explode("extras.field_name").alias("column_name")).distinct()
-    named = named.where(~F.col("column_name").isin("", *batch.columns))
+    named = named.where(~F.col("column_name").isin("", "row_id", *batch.columns))
     known = warehouse.history_columns(feed)
     known.append_once(run.label(feed), lambda: join_summary(named, known.read(), named.columns, "left_anti"))
     return spread_fields(batch, "extras", {name: name for name in distinct_names(known.read(), F.array("column_name"))})

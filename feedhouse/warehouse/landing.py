@@ -29,10 +29,8 @@ def to_landing(staged: DataFrame, feed: Feed, run: Run) -> DataFrame:
 
 def with_typed_origin(rows: DataFrame) -> DataFrame:
     """Rows of an all-text table with their row, page and batch numbers as numbers again."""
-    present = set(rows.columns)
-    return rows.withColumns(
-        {name: F.expr(f"CAST({name} AS {sql_type})") for name, sql_type in _ORIGIN_TYPES.items() if name in present}
-    )
+    origin = [*arrival_order(rows), "batch_id"]
+    return rows.withColumns({name: F.expr(f"CAST({name} AS {_ORIGIN_TYPES[name]})") for name in origin})
 
 
 def land_rows(landing: Table, staged: DataFrame, feed: Feed, run: Run) -> DataFrame:

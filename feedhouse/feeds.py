@@ -109,6 +109,11 @@ class Feed:
     landing_names: Mapping[str, str] = field(default_factory=dict)
     keeps_landing: bool = True
 
+    @property
+    def staged_columns(self) -> tuple[str, ...]:
+        """The columns that every staged file of the feed must have."""
+        return ("report_date", *self.leaves) if self.per_dealer else self.leaves
+
     @property
     def landing_types(self) -> dict[str, TextType]:
         """The typed columns under their landing names."""

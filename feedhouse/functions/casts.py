@@ -83,14 +83,18 @@ def to_sale_date(text: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class TextType:
-    """A type that feed text is expected to have, with the name under which violations are reported."""
+    """A type that feed text is expected to have, with the name under which violations are reported.
+
+    ``probe`` is a cheaper function than ``parse`` that is null for the same texts, if there is one.
+    """
 
     name: str
     parse: Callable[[Column | str], Column]
+    probe: Callable[[Column | str], Column] | None = None
 
     def is_bad(self, text: Column | str) -> Column:
         """True for text that is present but not of this type; never null."""
-        return F.when(F.octet_length(text) > 0, F.isnull(self.parse(text))).otherwise(False)
+        return F.when(F.octet_length(text) > 0, F.isnull((self.probe or self.parse)(text))).otherwise(False)
 
     def require(self, text: Column | str) -> Column:
         """The typed value, failing the query on bad text instead of giving null."""
@@ -102,5 +106,5 @@ INTEGER = TextType("integer", to_int)
 LONG = TextType("integer", to_long)
 AMOUNT = TextType("amount", to_amount)
 BOOLEAN = TextType("boolean", to_boolean)
-TIME = TextType("time", to_time)
+TIME = TextType("time", to_time, probe=to_day)
 SALE_DATE = TextType("sale date", to_sale_date)

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedhouse.functions.text import blank_to_null, quoted, scrub_text
 from feedhouse.schemas import Schema
@@ -27,9 +28,16 @@ def blanks_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: blank_to_null(quoted(name)) for name in text})
 
 
-def scrub_columns(rows: DataFrame, columns: Iterable[str], delimiter: str) -> DataFrame:
-    """The named columns made fit for a delimited file, with null in place of empty text."""
-    return rows.withColumns({name: scrub_text(blank_to_null(quoted(name)), delimiter) for name in columns})
+def scrub_columns(rows: DataFrame, columns: Sequence[str], delimiter: str) -> DataFrame:
+    """The named columns made fit for a delimited file, with null in place of empty text.
+
+    The cells are scrubbed as one array. Repeating the expression for dozens of columns generates a method
+    too long for the JVM to compile, which takes several times as long.
+    """
+    cells = F.expr(f"array({', '.join(map(quoted, columns))})")
+    scrubbed = rows.withColumn("_cells", F.transform(cells, lambda cell: scrub_text(blank_to_null(cell), delimiter)))
+    picked = {name: f"_cells[{place}]" for place, name in enumerate(columns)}
+    return scrubbed.selectExpr(*[f"{picked.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns])
 
 
 def select_listed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from feedhouse.storage.scratch import materialize
 
 # monotonically_increasing_id() holds the row's index in its lower 33 bits and the task's above them.
 _INDEX_BITS = 33
+_MOST_TASKS = 1 << 22
 
 
 def next_free(*used: DataFrame) -> int:
@@ -20,6 +21,17 @@ def next_free(*used: DataFrame) -> int:
     return max(highest or 0, 0) + 1
 
 
+def with_unique_ids(rows: DataFrame, name: str, start: int) -> DataFrame:
+    """Add ids from ``start`` that are unique but not consecutive, for rows that are written straight away.
+
+    This costs no pass over the rows. The tasks' ids are interleaved, so a load uses up ids in proportion to
+    its largest task; ``monotonically_increasing_id`` would use 2^33 for every task.
+    """
+    task = f"IF(spark_partition_id() < {_MOST_TASKS}, spark_partition_id(), raise_error('too many tasks for ids'))"
+    index = f"monotonically_increasing_id() % {1 << _INDEX_BITS}"
+    return rows.withColumn(name, F.expr(f"{start}L + {index} * {_MOST_TASKS} + {task}"))
+
+
 def number_rows(rows: DataFrame, name: str, order: Sequence[str] = (), start: int = 1) -> DataFrame:
     """Add consecutive numbers from ``start``, following ``order`` if one is given.
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.facts import vehicle_profiles, with_catalog_names
-from feedhouse.feeds import AUCTIONS, Feed
+from feedhouse.feeds import AUCTIONS, FEEDS, Feed
 from feedhouse.functions.dates import week_start
+from feedhouse.functions.text import normalize_name
+from feedhouse.operators.columns import stack
 from feedhouse.sources.pages import judge_requests
 from feedhouse.sources.tables import read_staged, read_table
 from feedhouse.storage.scratch import scratch_path
@@ -45,6 +47,16 @@ def read_usable_pages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFra
     return judge_requests(read_table(spark, data_dir, "feed_pages").where(F.col("feed") == feed.name)).usable_pages()
 
 
+def read_feed_vins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``feed`` and normalised ``vin`` of every staged row that has one."""
+    return stack(
+        read_staged(spark, data_dir, feed)
+        .where("vin IS NOT NULL")
+        .select(F.lit(name).alias("feed"), normalize_name("vin").alias("vin"))
+        for name, feed in FEEDS.items()
+    )
+
+
 def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One named vehicle per proper VIN."""
     return vehicle_profiles(*[read_table(spark, data_dir, name) for name in _VEHICLE_TABLES])

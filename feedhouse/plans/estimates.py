@@ -10,7 +10,7 @@ from feedhouse.feeds import FEEDS, LISTINGS
 from feedhouse.functions.casts import MONEY
 from feedhouse.functions.dates import week_start
 from feedhouse.functions.text import normalize_name
-from feedhouse.plans.quality import feed_vins
+from feedhouse.plans.context import read_feed_vins
 from feedhouse.sources.tables import read_staged, read_table
 from feedhouse.storage.scratch import scratch_path
 from feedhouse.storage.table import Table
@@ -48,7 +48,7 @@ def approx_vin_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many cars each pair of feeds has in common, from one Theta sketch per feed."""
-    sketches = with_proper_vin(feed_vins(spark, data_dir)).agg(
+    sketches = with_proper_vin(read_feed_vins(spark, data_dir)).agg(
         *[F.theta_sketch_agg(F.when(F.col("feed") == name, F.col("vin")), _OVERLAP_LOG_SIZE).alias(name) for name in FEEDS]
     )
     pairs = [

@@ -9,12 +9,12 @@ from feedhouse.feeds import AUCTIONS, FEEDS, LISTINGS, VIN_STATS, Feed
 from feedhouse.functions.text import quoted
 from feedhouse.operators.columns import align_columns, stack
 from feedhouse.operators.joins import join_summary
-from feedhouse.operators.layout import gather_by
 from feedhouse.operators.ordered import running_totals
 from feedhouse.plans.context import own_warehouse, weekly_deliveries
 from feedhouse.schemas import text_columns
 from feedhouse.sources.stock_lists import convert_files
 from feedhouse.sources.tables import read_staged, read_table
+from feedhouse.storage.layout import by_dealer
 from feedhouse.storage.scratch import scratch_path
 from feedhouse.storage.table import Table
 from feedhouse.warehouse.history import (
@@ -121,7 +121,7 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive listing rows week by week, then compact the archive and account for each dealer's rows."""
     history = own_warehouse(spark, data_dir).history(LISTINGS)
     for delivery in weekly_deliveries(read_table(spark, data_dir, "staged_listings")):
-        history.append(gather_by(delivery, "dealer_id", ["row_id"]))
+        history.append(by_dealer(delivery))
     before = compact(history).selectExpr("dealer_id", "files AS files_before")
     per_file = history.read().groupBy("dealer_id", "batch_id", "_metadata.file_path").agg(
         F.count("*").alias("row_count"),

@@ -45,7 +45,7 @@ def extract_listing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the listing reports into staged files per dealer, and return what the files hold."""
     records = materialize(listing_records(read_usable_pages(spark, data_dir, LISTINGS)))
     path = own_warehouse(spark, data_dir).staging_path(LISTINGS)
-    return stage_rows(records, path, LISTINGS.delimiter, per_dealer=True).read()
+    return stage_rows(records, path, LISTINGS.delimiter, per_dealer=True).read().select(*records.columns)
 
 
 def extract_vin_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from feedhouse.operators.collapse import first_known, known_values, of_first_row
 from feedhouse.operators.columns import stack
 from feedhouse.operators.joins import join_summary
 from feedhouse.operators.spelling import commoner_neighbours
-from feedhouse.plans.context import own_warehouse
+from feedhouse.plans.context import own_warehouse, read_feed_vins
 from feedhouse.session import run_together
 from feedhouse.sources.tables import read_staged, read_table
 from feedhouse.storage.scratch import materialize, scratch_path
@@ -203,20 +203,10 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(_column_profile(read_staged(spark, data_dir, feed), feed) for feed in (LISTINGS, AUCTIONS))
 
 
-def feed_vins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``feed`` and normalised ``vin`` of every staged row that has one."""
-    return stack(
-        read_staged(spark, data_dir, feed)
-        .where("vin IS NOT NULL")
-        .select(F.lit(name).alias("feed"), normalize_name("vin").alias("vin"))
-        for name, feed in FEEDS.items()
-    )
-
-
 def vin_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the malformed, placeholder and mistyped VINs, since every warehouse match rests on the VIN."""
     counts = {"listing_rows": LISTINGS, "stats_rows": VIN_STATS, "auction_rows": AUCTIONS}
-    per_vin = feed_vins(spark, data_dir).groupBy("vin").agg(
+    per_vin = read_feed_vins(spark, data_dir).groupBy("vin").agg(
         *[F.count_if(F.col("feed") == feed.name).alias(name) for name, feed in counts.items()]
     )
     # As a generator the test stays above the aggregation, and runs once per VIN instead of once per row.
@@ -229,7 +219,7 @@ def frequent_vins(spark: SparkSession, data_dir: str, share: float = 0.0025) ->
 
     The counts are exact: tallying VINs inside each task is as cheap as sketching them.
     """
-    counts = feed_vins(spark, data_dir).groupBy("feed", "vin").agg(F.count("*").alias("row_estimate"))
+    counts = read_feed_vins(spark, data_dir).groupBy("feed", "vin").agg(F.count("*").alias("row_estimate"))
     three_totals = counts.groupBy("feed").agg(F.sum("row_estimate").alias("feed_rows"))
     return counts.join(F.broadcast(three_totals), "feed").where(F.col("row_estimate") >= share * F.col("feed_rows"))
 

@@ -1,13 +1,16 @@
 """Building a session, and running independent Spark actions side by side in it."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MOST_ACTIONS = 8
+
 _SETTINGS = {
     # Joins on a very frequent key are split at run time; the operators are shaped to allow it.
     "spark.sql.adaptive.enabled": "true",
@@ -29,12 +32,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run actions that do not depend on each other at the same time, and return their results in order.
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``start(action, *arguments)``, which runs Spark work beside the caller's own.
 
-    The small stages of one then fill the executors that another leaves idle. All actions have ended
-    by the time the first failure is raised.
+    The small stages of one action then fill the executors that another leaves idle. The block is left only
+    when all actions have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(act)) for act in actions]
+    with ThreadPoolExecutor(_MOST_ACTIONS) as pool:
+
+        def start(action: Callable, *arguments: Any) -> Future:
+            return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+
+        yield start
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run actions that do not depend on each other at the same time, and return their results in order."""
+    with in_background(spark) as start:
+        running = [start(action) for action in actions]
     return [action.result() for action in running]

@@ -1,17 +1,17 @@
 """Staged files: UTF-8 delimited text with a header, written and read back without changing a cell."""
 
 import csv
+from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.feeds import arrival_order
 from feedhouse.functions.text import quoted
-from feedhouse.operators.columns import first_places
+from feedhouse.operators.columns import first_places, stack
 from feedhouse.operators.fields import distinct_names, spread_fields
-from feedhouse.operators.joins import join_summary
-from feedhouse.operators.layout import gather_by
 from feedhouse.storage.filesystem import Location, load_folders
+from feedhouse.storage.layout import DEALER_FOLDER, by_dealer
 from feedhouse.storage.scratch import materialize
 from feedhouse.storage.table import Table
 
@@ -35,7 +35,7 @@ def csv_options(delimiter: str) -> dict[str, str]:
 
 def _with_extra_columns(rows: DataFrame) -> DataFrame:
     """A column for every name in ``extras``. A name that cannot stand in the header as it is gets a prefix."""
-    taken = {"", "row_id", *(name.lower() for name in rows.columns)}
+    taken = {"", "row_id", DEALER_FOLDER, *(name.lower() for name in rows.columns)}
     columns = {}
     for name in distinct_names(rows, "extras.field_name"):
         column = " ".join(name.splitlines())
@@ -49,16 +49,16 @@ def _with_extra_columns(rows: DataFrame) -> DataFrame:
 def stage_rows(rows: DataFrame, path: str, delimiter: str, per_dealer: bool = False) -> Table:
     """Write feed rows as the staged files under ``path``, in place of earlier ones, and return those files.
 
-    The header covers the extras of all rows. With ``per_dealer`` each dealer gets a folder of its own.
+    The header covers the extras of all rows. With ``per_dealer`` the files are divided by dealer.
     """
     if "extras" in rows.columns:
         rows = _with_extra_columns(rows)
     if per_dealer:
-        rows = gather_by(rows, "dealer_id", arrival_order(rows))
+        rows = by_dealer(rows)
     files = Table(
         rows.sparkSession,
         path,
-        partition_by="dealer_id" if per_dealer else None,
+        partition_by=DEALER_FOLDER if per_dealer else None,
         file_format="csv",
         options=csv_options(delimiter),
     )
@@ -67,42 +67,70 @@ def stage_rows(rows: DataFrame, path: str, delimiter: str, per_dealer: bool = Fa
 
 
 def _headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The first line of every file."""
-    lines = load_folders(spark, spark.read.format("text").option("recursiveFileLookup", "true"), paths)
-    at_start = lines.where("_metadata.file_block_start = 0").selectExpr(
-        "_metadata.file_path AS file", "monotonically_increasing_id() AS line", "value"
-    )
-    return materialize(at_start.groupBy("file").agg(F.min_by("value", "line").alias("header")))
+    """The first line of every file, with its carriage return if it ends in one."""
+    reader = spark.read.format("text").options(lineSep="\n", recursiveFileLookup="true")
+    at_start = load_folders(spark, reader, paths).where("_metadata.file_block_start = 0")
+    lines = at_start.selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS line", "value")
+    return materialize(lines.groupBy("file").agg(F.min_by("value", "line").alias("header")))
+
+
+class _Layout(NamedTuple):
+    """What one distinct header says about its files."""
+
+    header: str
+    line_end: str
+    width: int
+    places: dict[str, int]
+
 
+def _layout(header: str, delimiter: str) -> _Layout:
+    names = next(csv.reader([header], delimiter=delimiter))
+    return _Layout(header, "\r\n" if header.endswith("\r") else "\n", len(names), first_places(names))
 
-def read_delimited(spark: SparkSession, paths: list[str], delimiter: str) -> DataFrame | None:
+
+def _cells(spark: SparkSession, paths: list[str], delimiter: str, line_end: str, width: int) -> DataFrame:
+    """The records of all files by position, as ``c0``, ``c1`` and so on, with the ``file`` they are in."""
+    reader = spark.read.format("csv").schema(", ".join(f"c{place} string" for place in range(width)))
+    reader = reader.options(**csv_options(delimiter)).options(lineSep=line_end, recursiveFileLookup="true")
+    return load_folders(spark, reader, paths).withColumn("file", F.col("_metadata.file_path"))
+
+
+def read_delimited(
+    spark: SparkSession, paths: list[str], delimiter: str, required: Collection[str] = ()
+) -> DataFrame | None:
     """All delimited files at or below ``paths`` as text, under the lower-cased names in their headers.
 
-    Spark alone would bind every file to the first one's header by position. Here each file is read by its
-    own: columns can differ in order and number, those a file lacks are null, and of a repeated name the
-    first counts. Missing paths are skipped, and the result is None if no file has a header.
+    Spark alone would bind every file to the first one's header by position. Here each is read by its own:
+    columns can differ in order and number, and of a repeated name the first counts. A column that a file
+    lacks is null, or an error if it is ``required``. Missing paths are skipped, and the result is None if no
+    file has a header.
     """
     paths = [path for path in paths if Location(spark, path).exists()]
     if not paths:
         return None
     headers = _headers(spark, paths)
-    lines = distinct_names(headers, F.array("header"))
-    if not lines:
+    layouts = [_layout(header, delimiter) for header in distinct_names(headers, F.array("header"))]
+    missing = {name for layout in layouts for name in required if name not in layout.places}
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(sorted(missing))}")
+    if not layouts:
         return None
-    layouts = [next(csv.reader([line], delimiter=delimiter)) for line in lines]
-    places = [first_places(names) for names in layouts]
 
-    by_position = ", ".join(f"c{place} string" for place in range(max(map(len, layouts))))
-    reader = spark.read.format("csv").schema(by_position).options(**csv_options(delimiter))
-    cells = load_folders(spark, reader.option("recursiveFileLookup", "true"), paths)
+    width, numbers = max(layout.width for layout in layouts), F.lit([layout.header for layout in layouts])
     if len(layouts) == 1:
-        return cells.selectExpr(*[f"c{place} AS {quoted(name)}" for name, place in places[0].items()])
-
-    numbered = headers.select("file", F.array_position(F.lit(lines), F.col("header")).alias("layout"))
-    cells = join_summary(cells.withColumn("file", F.col("_metadata.file_path")), numbered, ["file"])
+        records = _cells(spark, paths, delimiter, layouts[0].line_end, width).withColumn("layout", F.lit(1))
+    else:
+        files = headers.withColumn("layout", F.array_position(numbers, F.col("header")))
+        records = stack(
+            _cells(spark, paths, delimiter, line_end, width).join(
+                files.where(F.col("header").endswith("\r") == (line_end == "\r\n")), "file"
+            )
+            for line_end in sorted({layout.line_end for layout in layouts})
+        )
 
     def pick(name: str) -> str:
-        cases = [f"WHEN {layout} THEN c{found[name]}" for layout, found in enumerate(places, 1) if name in found]
+        places = {number: layout.places.get(name) for number, layout in enumerate(layouts, 1)}
+        cases = [f"WHEN {number} THEN c{place}" for number, place in places.items() if place is not None]
         return f"CASE layout {' '.join(cases)} END AS {quoted(name)}"
 
-    return cells.selectExpr(*map(pick, dict.fromkeys(name for found in places for name in found)))
+    return records.selectExpr(*map(pick, dict.fromkeys(name for layout in layouts for name in layout.places)))

@@ -51,20 +51,29 @@ def fetch_pages(requests: DataFrame, transport: Transport, policy: FetchPolicy)
     )
 
 
-def fetch_missing(pages: Table, requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
+def _unanswered(requests: DataFrame, pages: Table) -> DataFrame:
+    due = requests.groupBy(*_ASKED_FOR).agg(F.min("run_order").alias("run_order"))
+    if not pages.exists():
+        return due
+    in_period = within_span_of(pages.read(), requests, "request_date")
+    answered = in_period.join(judge_requests(in_period).successful(), REQUEST, "left_semi")
+    return join_summary(due, answered.select(*_ASKED_FOR).distinct(), _ASKED_FOR, "left_anti")
+
+
+def fetch_missing(
+    pages: Table, requests: DataFrame, transport: Transport, policy: FetchPolicy, label: str
+) -> DataFrame:
     """Fetch the planned requests that ``pages`` holds no successful answer to; store and return their pages.
 
     A dealer listed twice is asked once. New batch ids follow the requests' ``run_order``, so the loads let
     the first dealer in the list win. A task that is lost and retried asks again, but only one attempt's
-    answers are stored.
+    answers are stored, and a second call with the same ``label`` returns them without asking anyone.
     """
+
+    def fetch() -> DataFrame:
+        first_batch = next_free(pages.read().select("batch_id"))
+        numbered = number_rows(_unanswered(requests, pages), "batch_id", ["feed", "run_order"], first_batch)
+        return fetch_pages(numbered, transport, policy)
+
     with temporary_tables(pages.spark):
-        due = requests.groupBy(*_ASKED_FOR).agg(F.min("run_order").alias("run_order"))
-        stored = pages.read()
-        if pages.exists():
-            in_period = within_span_of(stored, requests, "request_date")
-            answered = in_period.join(judge_requests(in_period).successful(), REQUEST, "left_semi")
-            due = join_summary(due, answered.select(*_ASKED_FOR).distinct(), _ASKED_FOR, "left_anti")
-        first_batch = next_free(stored.select("batch_id"))
-        numbered = number_rows(due, "batch_id", ["feed", "run_order"], first_batch)
-        return pages.append(fetch_pages(numbered, transport, policy))
+        return pages.append_once(label, fetch)

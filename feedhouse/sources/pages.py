@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedhouse.feeds import AUCTIONS, FEEDS, LISTINGS, VIN_STATS, Feed
 from feedhouse.operators.collapse import total
 from feedhouse.operators.joins import join_summary
+from feedhouse.session import shuffle_partitions
 from feedhouse.storage.scratch import materialize
 
 REQUEST = ["feed", "batch_id"]
@@ -26,10 +27,11 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
-# Spark's JSON reader respells numbers: 12.50 as 12.5, 1e3 as 1000.0. This pattern skips strings and the
-# numbers that come through unchanged, and captures the next one that would not.
+# Spark's JSON reader respells some numbers: 12.50 as 12.5, 1e3 as 1000.0. They are put in quotes first.
+# A quick search finds the few bodies that may have one; the exact pattern also steps over strings.
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _STABLE_NUMBER = r"(?:-?[1-9]\d*+|0|-?\d{1,7}\.(?:\d{0,2}[1-9]|0))(?![\d.eE])"
+_MAYBE_FRAGILE = rf'"\s*+:\s*+(?=[-\d])(?!{_STABLE_NUMBER})'
 _FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_JSON_STRING}|{_STABLE_NUMBER})*+)(-?\d[\d.eE+-]*+)'
 
 
@@ -39,31 +41,32 @@ def _nested(path: str, sql_type: str) -> str:
     return sql_type
 
 
-def _strict_member(path: str, sql_type: str) -> Column:
-    """A member of the body; null unless it has this type and the whole body is valid JSON.
+def _parsed_body(feed: Feed, path: str, sql_type: str) -> Column:
+    """On the pages of a feed, the ``body`` parsed down to one member, with the marks ``closed`` and ``fault``.
 
     The parser stops at the end of the first value and would overlook anything after it. So the body is
     wrapped in an object whose last member is reached only if nothing else follows the body.
     """
     wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"closed":true}'))
-    parsed = F.from_json(wrapped, f"body {_nested(path, sql_type)}, closed boolean, fault string", _STRICT_JSON)
-    value = parsed["body"]
-    for member in path.split("."):
-        value = value[member]
-    return F.when(parsed["closed"] & parsed["fault"].isNull(), value)
+    schema = f"body {_nested(path, sql_type)}, closed boolean, fault string"
+    return F.when(F.col("feed") == feed.name, F.from_json(wrapped, schema, _STRICT_JSON))
 
 
 def with_entry_counts(pages: DataFrame) -> DataFrame:
     """The known feeds' pages with their number of ``entries``; null if the body lacks its feed's envelope."""
-    counts = {feed: F.array_size(_strict_member(path, "array<string>")) for feed, path in _ENTRIES.items()}
-    has_total = _strict_member(_AUCTION_TOTAL, "string").isNotNull()
-    feed = F.col("feed")
-    entries = (
-        F.when(feed == LISTINGS.name, counts[LISTINGS])
-        .when(feed == VIN_STATS.name, counts[VIN_STATS])
-        .when(has_total, F.coalesce(counts[AUCTIONS], F.lit(0)))
-    )
-    return pages.where(feed.isin(*FEEDS)).withColumn("entries", entries)
+    parsed = {f"_{feed.name}": _parsed_body(feed, path, "array<string>") for feed, path in _ENTRIES.items()}
+    parsed["_total"] = _parsed_body(AUCTIONS, _AUCTION_TOTAL, "string")
+
+    def member(column: str, path: str) -> str:
+        return f"IF({column}.closed AND {column}.fault IS NULL, {column}.body.{path}, NULL)"
+
+    sizes = ", ".join(f"array_size({member(f'_{feed.name}', path)})" for feed, path in _ENTRIES.items())
+    entries = f"""CASE
+        WHEN feed != '{AUCTIONS.name}' THEN coalesce({sizes})
+        WHEN {member("_total", _AUCTION_TOTAL)} IS NOT NULL THEN coalesce({sizes}, 0)
+    END"""
+    known = pages.where(F.col("feed").isin(*FEEDS))
+    return known.withColumns(parsed).withColumn("entries", F.expr(entries)).drop(*parsed)
 
 
 # What a page means for its request, by the first rule that fits; null if reading goes on.
@@ -94,8 +97,12 @@ class Judgement:
         return self.read.where("page = last_page AND outcome = 'ok'").select(*REQUEST)
 
     def usable_pages(self) -> DataFrame:
-        """The pages that successful requests read, without retried and stray ones or a closing 404."""
-        return self.pages.join(self.read.where("entries IS NOT NULL").select("page_id"), "page_id", "left_semi")
+        """The pages that successful requests read, without retried and stray ones or a closing 404.
+
+        Bodies compress well and parse slowly, so they are dealt out to all tasks, by the key of the join.
+        """
+        dealt = self.pages.repartition(shuffle_partitions(self.pages.sparkSession), "page_id")
+        return dealt.join(self.read.where("entries IS NOT NULL").select("page_id"), "page_id", "left_semi")
 
     def failed_pages(self) -> DataFrame:
         """Every page of the other requests, with status, body and the request's ``outcome``."""
@@ -137,7 +144,8 @@ def page_entries(pages: DataFrame, feed: Feed) -> DataFrame:
     Each ``entry`` is still JSON text, so that an odd one cannot spoil the parsing of its neighbours.
     """
     path = _ENTRIES[feed]
-    as_written = F.regexp_replace("body", _FRAGILE_NUMBER, '$1"$2"')
+    body = F.col("body")
+    as_written = F.when(body.rlike(_MAYBE_FRAGILE), F.regexp_replace(body, _FRAGILE_NUMBER, '$1"$2"')).otherwise(body)
     return (
         pages.where(F.col("feed") == feed.name)
         .withColumn("body", F.from_json(as_written, _nested(path, "array<string>")))

@@ -5,6 +5,9 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+# A writer option for folders whose completeness is known by other means.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = Lock()
 

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedhouse.storage.filesystem import OwnFolder
+from feedhouse.storage.filesystem import NO_SUCCESS_FILE, OwnFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
 _open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
@@ -59,5 +59,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -3,13 +3,14 @@
 Spark's ``overwrite`` deletes the old rows before the new ones exist, and a failed ``append`` can leave some
 of its files behind. Here every write goes to a subfolder of its own and counts only once a marker has
 been put beside its files. Nothing is ever deleted, so running readers are not disturbed either.
-A table has one writer at a time.
+Only one job may write to a table at a time.
 """
 
 import json
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from feedhouse.functions.text import quoted
 from feedhouse.operators.columns import align_columns
 from feedhouse.schemas import Schema, ddl
-from feedhouse.storage.filesystem import Location, load_folders
+from feedhouse.storage.filesystem import NO_SUCCESS_FILE, Location, load_folders
 
 _MARKER = "_columns.json"
 _LABEL = re.compile(r"[\w.-]*", re.ASCII)
 _MARKED_FOLDER = re.compile(rf"(.*/table_write=(\d+)-(append|replace)-({_LABEL.pattern})-\w+)/{_MARKER}")
 
+Publish = Callable[[], DataFrame]
+
 
 class _Write(NamedTuple):
     number: int
@@ -67,21 +70,25 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as they were stored."""
-        return self._write("append", "", rows)
+        return self._draft("append", "", rows)()
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these the only rows, and return them as they were stored. They may derive from the table."""
-        return self._write("replace", "", rows)
+        return self._draft("replace", "", rows)()
 
     def append_once(self, label: str, produce: Callable[[], DataFrame]) -> DataFrame:
         """Append ``produce()`` unless a write with this label has finished; return that write's rows.
 
         A restarted job that uses the same labels therefore continues where it stopped.
         """
+        return self.draft_once(label, produce)()
+
+    def draft_once(self, label: str, produce: Callable[[], DataFrame]) -> Publish:
+        """:meth:`append_once` in two steps: write the files now, and return the call that makes them count."""
         if not label or not _LABEL.fullmatch(label):
             raise ValueError(f"a label consists of letters, digits, '_', '.' and '-', unlike {label!r}")
         finished = [write for write in self._writes() if write.label == label]
-        return self._scan(finished) if finished else self._write("append", label, produce())
+        return partial(self._scan, finished) if finished else self._draft("append", label, produce())
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, the seed aside, for readers other than this class."""
@@ -101,15 +108,19 @@ class Table:
         start = max((place for place, write in enumerate(writes) if write.kind == "replace"), default=0)
         return writes[start:]
 
-    def _write(self, kind: str, label: str, rows: DataFrame) -> DataFrame:
+    def _draft(self, kind: str, label: str, rows: DataFrame) -> Publish:
         if self.schema is not None:
             rows = align_columns(rows, dict(rows.dtypes) | dict(self.schema))
         number = max((write.number for write in self._writes()), default=0) + 1
         folder = f"{self.path}/table_write={number:08d}-{kind}-{label}-{uuid4().hex[:12]}"
         columns = dict(rows.dtypes)
-        rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **self.options)
-        Location(self.spark, f"{folder}/{_MARKER}").publish_text(json.dumps(columns))
-        return self._scan([_Write(number, kind, label, folder)], columns)
+        rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **self.options, **NO_SUCCESS_FILE)
+
+        def publish() -> DataFrame:
+            Location(self.spark, f"{folder}/{_MARKER}").publish_text(json.dumps(columns))
+            return self._scan([_Write(number, kind, label, folder)], columns)
+
+        return publish
 
     def _stored_columns(self, writes: list[_Write]) -> Schema:
         if not writes:

@@ -14,8 +14,8 @@ from feedhouse.operators.collapse import keep_first
 from feedhouse.operators.columns import align_columns, stack, stringify
 from feedhouse.operators.fields import distinct_names, spread_fields
 from feedhouse.operators.joins import join_summary, within_span_of
-from feedhouse.operators.layout import gather_by, lanes_needed
 from feedhouse.schemas import text_columns
+from feedhouse.storage.layout import DEALER_FOLDER, by_dealer, dealer_lanes
 from feedhouse.storage.scratch import materialize, temporary_tables
 from feedhouse.storage.table import Table
 from feedhouse.warehouse.store import Run, Warehouse
@@ -48,7 +48,7 @@ def _with_field_columns(warehouse: Warehouse, feed: Feed, batch: DataFrame, run:
     )
     batch = batch.withColumn("extras", fields)
     named = batch.select("dealer_id", F.explode("extras.field_name").alias("column_name")).distinct()
-    named = named.where(~F.col("column_name").isin("", "row_id", *batch.columns))
+    named = named.where(~F.col("column_name").isin("", "row_id", DEALER_FOLDER, *batch.columns))
     known = warehouse.history_columns(feed)
     known.append_once(run.label(feed), lambda: join_summary(named, known.read(), named.columns, "left_anti"))
     return spread_fields(batch, "extras", {name: name for name in distinct_names(known.read(), F.array("column_name"))})
@@ -71,7 +71,7 @@ def merge_history(warehouse: Warehouse, feed: Feed, batch: DataFrame | None, run
             return stringify(unseen_rows(rows, stored, feed.history_key, order))
         same_days = None if stored is None else within_span_of(stored, batch, "report_date")
         unseen = unseen_rows(rows, same_days, feed.history_key, order)
-        return gather_by(stringify(unseen), "dealer_id", order, lanes_needed(batch.groupBy("dealer_id").count()))
+        return by_dealer(stringify(unseen), dealer_lanes(batch.groupBy("dealer_id").count()))
 
     return history.append_once(run.label(feed), new_rows)
 
@@ -105,20 +105,18 @@ def stock_list_columns(history: DataFrame) -> list[str]:
     return [name for name in history.columns if name not in (FILE_NAME, MODIFIED_AT, RECORD_NO)]
 
 
-def files_per_partition(table: Table) -> DataFrame:
-    """For each partition of a table, its row ``count`` and the number of ``files`` that hold them."""
-    per_file = table.read().groupBy(table.partition_by, "_metadata.file_path").count()
-    return per_file.groupBy(table.partition_by).agg(F.sum("count").alias("count"), F.count("*").alias("files"))
+def files_per_dealer(stored: DataFrame) -> DataFrame:
+    """For each dealer in a history as read, its row ``count`` and the number of ``files`` that hold them."""
+    per_file = stored.groupBy("dealer_id", "_metadata.file_path").count()
+    return per_file.groupBy("dealer_id").agg(F.sum("count").alias("count"), F.count("*").alias("files"))
 
 
 def compact(history: Table) -> DataFrame:
-    """Rewrite a partitioned history into one file per partition, or a few for a very large one.
+    """Rewrite a history that is divided by dealer so that each dealer lies in one file, or a few if it is very large.
 
-    Readers see the old files until all new ones are complete. Returns :func:`files_per_partition` as it
-    was before.
+    Readers see the old files until all new ones are complete. Returns :func:`files_per_dealer` as it was before.
     """
-    before = materialize(files_per_partition(history))
-    lanes = lanes_needed(before).withColumn("lanes", F.least("lanes", "files"))
     rows = history.read()
-    history.replace(gather_by(rows, history.partition_by, arrival_order(rows), lanes))
+    before = materialize(files_per_dealer(rows))
+    history.replace(by_dealer(rows, dealer_lanes(before).withColumn("lanes", F.least("lanes", "files"))))
     return before

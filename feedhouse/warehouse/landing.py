@@ -40,5 +40,5 @@ def land_rows(landing: Table, staged: DataFrame, feed: Feed, run: Run) -> DataFr
 
 def land_files(landing: Table, paths: list[str], feed: Feed, run: Run) -> DataFrame | None:
     """:func:`land_rows` for staged files of any column order. Without files nothing changes."""
-    staged = read_delimited(landing.spark, paths, feed.delimiter)
+    staged = read_delimited(landing.spark, paths, feed.delimiter, required=feed.staged_columns)
     return None if staged is None else land_rows(landing, staged, feed, run)

@@ -1,13 +1,17 @@
 """Publishing a feed's landing rows to the warehouse tables, any number of batches at once."""
 
-from functools import cached_property, partial
+from collections.abc import Collection, Mapping
+from concurrent.futures import Future
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.feeds import AUCTIONS, LISTINGS, VIN_STATS, Feed
 from feedhouse.operators.columns import stack
+from feedhouse.session import in_background
 from feedhouse.storage.scratch import materialize, temporary_tables
+from feedhouse.storage.table import Publish
 from feedhouse.warehouse.auctions import consolidate, new_auctions, new_readings
 from feedhouse.warehouse.catalog import NAMES, mentioned_names, new_makes, new_models, with_names
 from feedhouse.warehouse.quarantine import split_batches, unsound_batches
@@ -15,13 +19,16 @@ from feedhouse.warehouse.store import Run, Warehouse
 from feedhouse.warehouse.vehicles import new_auctioned_vehicles, new_listed_vehicles
 from feedhouse.warehouse.views import new_views
 
-# The tables that each feed adds to, in the order of writing: later ones use the ids of earlier ones.
+# The tables that each feed adds to, in the order of writing.
 TARGETS = {
     LISTINGS: ("car_make", "car_model", "vehicles", "vehicle_views"),
     VIN_STATS: ("vehicle_views",),
     AUCTIONS: ("odometer", "car_make", "car_model", "vehicles", "auctions"),
 }
 
+# Each of these needs the ids of the one before it.
+_CHAINED = ("car_make", "car_model", "vehicles")
+
 QUARANTINE = "quarantine"
 
 _LOG_COLUMNS = {
@@ -35,72 +42,89 @@ _LOG_COLUMNS = {
 
 
 class _Additions:
-    """Works out what landing rows add to each table. Shared steps run once, and only if a table needs them."""
-
-    def __init__(self, warehouse: Warehouse, feed: Feed, landing: DataFrame, run: Run):
-        self._warehouse, self._feed, self._landing, self._run = warehouse, feed, landing, run
+    """Works out what the sound landing rows of a feed add to each warehouse table."""
 
-    @cached_property
-    def _split(self) -> tuple[DataFrame, DataFrame]:
-        return split_batches(self._landing, unsound_batches(self._landing, self._feed.landing_types))
-
-    @cached_property
-    def _loadable(self) -> DataFrame:
-        sound, _ = self._split
-        return materialize(consolidate(sound, self._run)) if self._feed is AUCTIONS else sound
+    def __init__(self, warehouse: Warehouse, feed: Feed, sound: DataFrame, run: Run):
+        self._warehouse, self._feed, self._run = warehouse, feed, run
+        self._rows = materialize(consolidate(sound, run)) if feed is AUCTIONS else sound
 
     @cached_property
     def _names(self) -> DataFrame:
         columns = NAMES if self._feed is AUCTIONS else ["vehiclemake", "vehiclemodel"]
-        return materialize(mentioned_names(with_names(self._loadable, *columns)))
+        return materialize(mentioned_names(with_names(self._rows, *columns)))
 
     def _stored(self, *tables: str) -> list[DataFrame]:
         return [self._warehouse[table].read() for table in tables]
 
-    def held_back(self) -> DataFrame:
-        _, unsound = self._split
-        return unsound
-
     def to(self, table: str) -> DataFrame:
         match table:
             case "car_make":
                 return new_makes(self._names, *self._stored("car_make", "car_model"), self._run)
             case "car_model":
-                return new_models(self._names, *self._stored("car_make", "car_model", "vehicles"), self._run)
+                return new_models(self._names, *self._stored(*_CHAINED), self._run)
             case "vehicles":
                 new_vehicles = new_auctioned_vehicles if self._feed is AUCTIONS else new_listed_vehicles
-                return new_vehicles(self._loadable, *self._stored("car_make", "car_model", "vehicles"), self._run)
+                return new_vehicles(self._rows, *self._stored(*_CHAINED), self._run)
             case "vehicle_views":
-                return new_views(self._loadable, self._feed, *self._stored(table))
+                return new_views(self._rows, self._feed, *self._stored(table))
             case "odometer":
-                return new_readings(self._loadable, *self._stored(table))
+                return new_readings(self._rows, *self._stored(table))
             case "auctions":
-                return new_auctions(self._loadable, *self._stored(table), self._run)
+                return new_auctions(self._rows, *self._stored(table), self._run)
         raise KeyError(table)
 
 
 def load_feed(
-    warehouse: Warehouse, feed: Feed, landing: DataFrame, run: Run, tables: tuple[str, ...] | None = None
+    warehouse: Warehouse, feed: Feed, landing: DataFrame, run: Run, tables: Collection[str] | None = None
 ) -> dict[str, DataFrame]:
     """Append what is new in a feed's sound batches, and quarantine the other batches whole.
 
     The outcome is that of loading the batches one by one in ``batch_id`` order. Stored rows never change.
-    ``tables`` restricts the load to some of the feed's targets. Each write is all-or-nothing and marked
-    with the run's name, so after a failure the same call finishes the job.
+    ``tables`` restricts the load to some of the feed's targets.
 
-    Returns the rows that the run has written to each table, and to the ``quarantine``.
+    The appends take effect in the order of ``TARGETS``, though the files of independent tables are prepared
+    side by side. Each is all-or-nothing and marked with the run's name, so after a failure the same call
+    finishes the job. Returns the rows that the run has written to each table, and to the ``quarantine``.
     """
-    targets = TARGETS[feed]
-    if tables is not None and not set(tables) <= set(targets):
-        raise ValueError(f"the {feed.name} feed loads only {', '.join(targets)}")
+    if tables is not None and not set(tables) <= set(TARGETS[feed]):
+        raise ValueError(f"the {feed.name} feed loads only {', '.join(TARGETS[feed])}")
+    targets = [table for table in TARGETS[feed] if tables is None or table in tables]
     label = run.label(feed)
-    with temporary_tables(warehouse.spark):
-        additions = _Additions(warehouse, feed, landing, run)
-        written = {QUARANTINE: warehouse.quarantine(feed).append_once(label, additions.held_back)}
+    with temporary_tables(warehouse.spark), in_background(warehouse.spark) as start:
+        sound, unsound = split_batches(landing, unsound_batches(landing, feed.landing_types))
+        held_back = start(warehouse.quarantine(feed).append_once, label, lambda: unsound)
+        additions = _Additions(warehouse, feed, sound, run)
+
+        def draft(table: str) -> Publish:
+            return warehouse[table].draft_once(label, lambda: additions.to(table))
+
+        drafted = {table: start(draft, table) for table in targets if table not in _CHAINED}
+        written = {}
         for table in targets:
-            if tables is None or table in tables:
-                written[table] = warehouse[table].append_once(label, partial(additions.to, table))
-    return written
+            publish = drafted[table].result() if table in drafted else draft(table)
+            written[table] = publish()
+        return written | {QUARANTINE: held_back.result()}
+
+
+def load_feeds(
+    warehouse: Warehouse, landings: Mapping[Feed, DataFrame], run: Run
+) -> dict[Feed, dict[str, DataFrame]]:
+    """:func:`load_feed` for several feeds, each seeing what the earlier ones added.
+
+    A feed waits only for those earlier ones with which it shares a table.
+    """
+
+    def load_after(feed: Feed, earlier: list[Future]) -> dict[str, DataFrame]:
+        for load in earlier:
+            load.result()
+        return load_feed(warehouse, feed, landings[feed], run)
+
+    loads: dict[Feed, Future] = {}
+    with in_background(warehouse.spark) as start:
+        for feed in landings:
+            sharing = [load for other, load in loads.items() if set(TARGETS[other]) & set(TARGETS[feed])]
+            loads[feed] = start(load_after, feed, sharing)
+    return {feed: load.result() for feed, load in loads.items()}
 
 
 def log_batches(

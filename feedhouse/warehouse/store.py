@@ -11,6 +11,7 @@ from feedhouse.functions.dates import time_literal
 from feedhouse.schemas import TABLES, WAREHOUSE_TABLES
 from feedhouse.sources.tables import table_path
 from feedhouse.storage.filesystem import Location
+from feedhouse.storage.layout import DEALER_FOLDER
 from feedhouse.storage.table import Table
 
 
@@ -29,9 +30,9 @@ class Run:
         """The run time under each of these column names."""
         return dict.fromkeys(columns, time_literal(self.time))
 
-    def label(self, feed: Feed) -> str:
-        """What marks the writes that this run makes for a feed."""
-        return f"{self.name}.{feed.name}"
+    def label(self, *feeds: Feed) -> str:
+        """What marks the writes that this run makes for these feeds."""
+        return ".".join([self.name, *(feed.name for feed in feeds)])
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ class Warehouse:
 
     def history(self, feed: Feed) -> Table:
         """The first row ever received for each of the feed's keys, as text."""
-        by_dealer = "dealer_id" if feed.per_dealer else None
+        by_dealer = DEALER_FOLDER if feed.per_dealer else None
         return Table(self.spark, f"{self.path}/history/{feed.name}", partition_by=by_dealer)
 
     def history_columns(self, feed: Feed) -> Table:

@@ -7,7 +7,7 @@ from feedhouse.feeds import VIN_STATS, Feed, arrival_order
 from feedhouse.functions.casts import to_day, to_int, to_time
 from feedhouse.operators.columns import stack
 from feedhouse.operators.joins import first_claims, join_summary, not_stored, within_span_of
-from feedhouse.operators.ordered import next_free, number_rows
+from feedhouse.operators.ordered import next_free, with_unique_ids
 from feedhouse.storage.scratch import materialize
 from feedhouse.storage.table import Table
 
@@ -40,9 +40,9 @@ def new_views(landing: DataFrame, feed: Feed, stored: DataFrame) -> DataFrame:
     A stored key wins, then the earliest batch. Repeats within that batch all load, as do rows without a
     VIN or time; corrections to a known key are ignored.
     """
-    reported = materialize(reported_views(landing, feed))
+    reported = reported_views(landing, feed)
     added = first_claims(reported, VIEW_KEY, "batch_id", rivals(stored, reported, feed))
-    return number_rows(added, "id", start=next_free(stored.select("id")))
+    return with_unique_ids(added, "id", next_free(stored.select("id")))
 
 
 def view_changes(reported: DataFrame, feed: Feed, stored: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def correct_views(views: Table, landing: DataFrame, feed: Feed) -> DataFrame:
     if not kinds:
         return changes
     first_id = next_free(stored.select("id"))
-    inserted = number_rows(changes.where("change_kind = 'insert'"), "id", start=first_id).select(*stored.columns)
+    inserted = with_unique_ids(changes.where("change_kind = 'insert'"), "id", first_id).select(*stored.columns)
     if "update" in kinds:
         updates = changes.where("change_kind = 'update'").selectExpr("id", "vdp AS new_vdp", "srp AS new_srp")
         corrected = stored.join(updates, "id", "left").withColumns(

@@ -67,3 +67,12 @@ def warehouse(spark, odd_dir, tmp_path) -> Warehouse:
 @pytest.fixture
 def run() -> Run:
     return Run(datetime(2024, 2, 1), "first")
+
+
+@pytest.fixture
+def spread_out(spark):
+    """A session that, like a large cluster, neither broadcasts nor merges small partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session

@@ -20,9 +20,19 @@ def _sort_key(order: Sequence[str]) -> str:
     return _listed(order) if len(order) == 1 else f"struct({_listed(order)})"
 
 
+def _hash(keys: Sequence[str]) -> str:
+    """Put before the keys of a sort. Spark sorts fast only by the first eight bytes, which many keys share."""
+    return f"xxhash64({_listed(keys)})"
+
+
+def collapse(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)`` for aggregates of text or structs, which Spark computes by sorting."""
+    return rows.groupBy(F.expr(f"{_hash(keys)} AS _hash"), *keys).agg(*aggregates).drop("_hash")
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row of each key that comes first by ``order``; a null comes before any value."""
-    place = F.expr(f"row_number() OVER (PARTITION BY {_listed(keys)} ORDER BY {_listed(order)})")
+    place = F.expr(f"row_number() OVER (PARTITION BY {_hash(keys)}, {_listed(keys)} ORDER BY {_listed(order)})")
     return rows.withColumn("_place_in_key", place).where("_place_in_key = 1").drop("_place_in_key")
 
 

@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedhouse.functions.text import quoted
 from feedhouse.operators.columns import stack
 
 Key = Sequence[Column | str]
@@ -17,11 +18,13 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
     In a plain join Spark reuses the partitioning that the summary's aggregation left, and adaptive
     execution can then no longer split a frequent key over several tasks. Joining on the keys packed into
-    a struct gives the summary a small shuffle of its own, which keeps that possible.
+    a struct gives the summary a small shuffle of its own, which keeps that possible. The hash in front
+    of it lets the sort compare numbers instead of structs.
     """
-    group = F.struct(*keys)
-    packed = summary.withColumn("_group", group).drop(*keys)
-    return rows.withColumn("_group", group).join(packed, "_group", how).drop("_group")
+    listed = ", ".join(map(quoted, keys))
+    packed = [f"xxhash64({listed}) AS _hash", f"struct({listed}) AS _group"]
+    joined = rows.selectExpr("*", *packed).join(summary.selectExpr("*", *packed).drop(*keys), ["_hash", "_group"], how)
+    return joined.drop("_hash", "_group")
 
 
 def _key_columns(key: Key) -> dict[str, Column]:

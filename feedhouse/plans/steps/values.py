@@ -6,7 +6,6 @@ The typing steps take the sound batches, as the loads do, and fail on a bad valu
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedhouse.feeds import AUCTIONS, LISTINGS
 from feedhouse.functions import condition, text

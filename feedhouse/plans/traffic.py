@@ -8,7 +8,6 @@ from feedhouse.feeds import LISTINGS, VIN_STATS
 from feedhouse.functions.dates import week_start
 from feedhouse.operators.collapse import greatest_known, of_first_row, total
 from feedhouse.operators.columns import stack
-from feedhouse.operators.joins import join_summary
 from feedhouse.plans.context import read_profiles
 from feedhouse.sources.tables import read_table
 from feedhouse.storage.scratch import materialize

@@ -1,4 +1,4 @@
-"""The command line: keep a warehouse up to date, or run one job over a folder of tables."""
+"""The command line: keep a warehouse up to date, move single files, or run one job over a folder of tables."""
 
 import argparse
 import json
@@ -13,13 +13,21 @@ from feedhouse.feeds import FEEDS, Feed
 from feedhouse.plans.directory import all_jobs
 from feedhouse.schemas import TABLES, WAREHOUSE_TABLES, ddl
 from feedhouse.session import build_session
+from feedhouse.sources.database import Database
+from feedhouse.sources.delimited import read_delimited
+from feedhouse.sources.drop_folder import read_files
 from feedhouse.sources.fetch import fetch_missing
+from feedhouse.sources.stock_lists import STAGED_DELIMITER, convert_files, staged_lists, to_staged_text
 from feedhouse.sources.tables import read_staged, table_path
 from feedhouse.sources.vendor_client import FetchPolicy, HttpTransport
 from feedhouse.sources.vendor_requests import plan_requests
-from feedhouse.warehouse.history import compact, merge_history
-from feedhouse.warehouse.landing import to_landing
+from feedhouse.storage.table import Table
+from feedhouse.streaming.inbox import drain, watch_inbox
+from feedhouse.streaming.loads import archive_continuously, load_continuously
+from feedhouse.warehouse.history import archive_files, compact, merge_history
+from feedhouse.warehouse.landing import conform, to_landing
 from feedhouse.warehouse.loads import load_feeds, log_batches
+from feedhouse.warehouse.repairs import release_batches
 from feedhouse.warehouse.store import Run, Warehouse
 from feedhouse.warehouse.sync import sync_feeds, sync_report
 
@@ -48,6 +56,10 @@ def _read(path: str, table: str) -> DataFrame:
     return _session().read.schema(ddl(TABLES[table])).parquet(path)
 
 
+def _show_log(feed: Feed, log: DataFrame) -> None:
+    log.drop("batch_id").groupBy(F.lit(feed.name).alias("feed"), "status").sum().show()
+
+
 def _sync_pages(arguments: Arguments, pages: DataFrame, run: Run) -> None:
     synced = sync_feeds(_warehouse(arguments), _feeds(arguments), pages, run, publish=not arguments.landing_only)
     sync_report(synced).show(truncate=False)
@@ -75,8 +87,23 @@ def load(arguments: Arguments) -> None:
     landings = {feed: to_landing(rows, feed, run) for feed, rows in staged.items()}
     for feed, written in load_feeds(warehouse, landings, run).items():
         merge_history(warehouse, feed, staged[feed], run)
-        log = log_batches(warehouse, feed, landings[feed], written, run)
-        log.drop("batch_id").groupBy(F.lit(feed.name).alias("feed"), "status").sum().show()
+        _show_log(feed, log_batches(warehouse, feed, landings[feed], written, run))
+
+
+def follow(arguments: Arguments) -> None:
+    """Take the staged batches that have reached an inbox since the last call into history and warehouse."""
+    warehouse, feed = _warehouse(arguments), FEEDS[arguments.feed]
+    arriving = watch_inbox(warehouse.spark, arguments.inbox, f"staged_{feed.name}")
+    for name, stream in {"archiving": archive_continuously, "loading": load_continuously}.items():
+        drain(warehouse.spark, stream(arriving, warehouse, feed, name), warehouse.checkpoint_path(feed, name))
+
+
+def release(arguments: Arguments) -> None:
+    """Load the quarantined batches that can be mended without guessing."""
+    warehouse, run = _warehouse(arguments), _run(arguments)
+    for feed in _feeds(arguments):
+        if warehouse.quarantine(feed).exists():
+            _show_log(feed, release_batches(warehouse, feed, run))
 
 
 def tidy(arguments: Arguments) -> None:
@@ -95,6 +122,30 @@ def snapshot(arguments: Arguments) -> None:
         warehouse[name].read().write.parquet(table_path(arguments.data_dir, name))
 
 
+def convert(arguments: Arguments) -> None:
+    """Convert a drop folder's ISO-8859-1 files to scrubbed UTF-8 files with a new delimiter."""
+    files, delimiter = read_files(_session(), arguments.folder, arguments.delimiter), arguments.new_delimiter
+    staged = staged_lists(_session(), arguments.output)
+    staged.replace(to_staged_text(convert_files(files, delimiter), delimiter))
+    print(*staged.folders())
+
+
+def archive(arguments: Arguments) -> None:
+    """Add the rows of any delimited files to a Parquet history, keeping the first row per key."""
+    added = archive_files(Table(_session(), arguments.history), arguments.files, arguments.delimiter, arguments.key)
+    print("no files" if added is None else f"{added.count()} rows added")
+
+
+def land(arguments: Arguments) -> None:
+    """Replace an all-text database table by columns of any delimited files. Without files it stays as it is."""
+    rows = read_delimited(_session(), arguments.files, arguments.delimiter)
+    if rows is not None:
+        new_names = dict(pair.split("=", 1) for pair in arguments.rename)
+        properties = json.loads(arguments.properties.read_text()) if arguments.properties else {}
+        landing = conform(rows, arguments.columns, new_names, arguments.source, Run())
+        Database(_session(), arguments.url, properties).replace_table(arguments.table, landing)
+
+
 def jobs(_: Arguments) -> None:
     """List the jobs."""
     for name, job in sorted(all_jobs().items()):
@@ -124,6 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     syncing = argparse.ArgumentParser(add_help=False, parents=[loading])
     syncing.add_argument("--landing-only", action="store_true", help="stop before the warehouse tables")
 
+    delimited = argparse.ArgumentParser(add_help=False)
+    delimited.add_argument("--delimiter", default=",", help="that of the files to read")
+
     parser = argparse.ArgumentParser(prog="feedhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
@@ -140,8 +194,30 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--concurrency", default=FetchPolicy.concurrency, type=int)
     command(sync, syncing).add_argument("pages", help="the vendor pages, as Parquet")
     command(load, loading).add_argument("data_dir")
+    following = command(follow, stored)
+    following.add_argument("feed", choices=list(FEEDS))
+    following.add_argument("inbox", help="the folder in which the batches arrive, as Parquet")
+    command(release, loading)
     command(tidy, stored)
     command(snapshot, stored).add_argument("data_dir")
+
+    converting = command(convert, delimited)
+    converting.add_argument("folder")
+    converting.add_argument("--output", required=True)
+    converting.add_argument("--new-delimiter", default=STAGED_DELIMITER)
+    archiving = command(archive, delimited)
+    archiving.add_argument("files", nargs="+")
+    archiving.add_argument("--history", required=True)
+    archiving.add_argument("--key", nargs="+", default=[], help="column names; the whole row by default")
+    landing = command(land, delimited)
+    landing.add_argument("files", nargs="+")
+    landing.add_argument("--url", required=True, help="the JDBC address")
+    landing.add_argument("--properties", type=Path, help="a JSON file with the user, password and the like")
+    landing.add_argument("--table", required=True)
+    landing.add_argument("--columns", nargs="+", required=True)
+    landing.add_argument("--rename", nargs="+", default=[], metavar="OLD=NEW")
+    landing.add_argument("--source", help="adds the columns source and date_entered")
+
     command(jobs)
     running = command(job)
     running.add_argument("name", choices=sorted(all_jobs()), metavar="name")

@@ -13,6 +13,7 @@ from feedhouse.functions.casts import to_day, to_int, to_price
 from feedhouse.functions.text import normalize_name
 from feedhouse.functions.vin import proper_vin
 from feedhouse.operators.collapse import keep_first, of_first_row
+from feedhouse.operators.columns import where_known
 from feedhouse.operators.joins import as_of_join
 from feedhouse.warehouse.catalog import named_makes
 
@@ -29,12 +30,17 @@ _AD_COUNTS = {
 
 def with_proper_vin(rows: DataFrame) -> DataFrame:
     """The rows whose ``vin`` names one car, with it normalised."""
-    return rows.withColumn("vin", proper_vin("vin")).where("vin IS NOT NULL")
+    return where_known(rows, "vin", proper_vin("vin"))
 
 
 def with_report_day(rows: DataFrame) -> DataFrame:
     """The feed rows with a valid ``report_date``, and its date as ``report_day``."""
-    return rows.withColumn("report_day", to_day("report_date")).where("report_day IS NOT NULL")
+    return where_known(rows, "report_day", to_day("report_date"))
+
+
+def with_price(listings: DataFrame) -> DataFrame:
+    """The listing rows that state a price, with it as the amount ``price``."""
+    return where_known(listings, "price", to_price("listingprice"))
 
 
 def typed_listings(listings: DataFrame) -> DataFrame:

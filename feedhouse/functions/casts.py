@@ -19,6 +19,7 @@ _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _INTEGER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _TIME = rf"{_YEAR}-\d\d-\d\d(?:[ T]{_CLOCK}{_ZONE}?)?"
+_LOCAL_TIME = rf"{_YEAR}-\d\d-\d\d(?:[ T]{_CLOCK})?"
 _SALE_DATE = rf"(\d\d?)/(\d\d?)/({_YEAR})"
 
 # The spellings of a boolean, in lower case.
@@ -54,20 +55,22 @@ def to_amount(text: Column | str) -> Column:
 
 def to_price(text: Column | str) -> Column:
     """An amount above zero. Dealers withhold a price by sending ``0`` or a word."""
-    amount = to_amount(text)
-    return F.when(amount > 0, amount)
+    return F.nullifzero(F.greatest(to_amount(text), F.lit(0)))
 
 
 def to_boolean(text: Column | str) -> Column:
     """``1``/``0``, ``on``/``off``, or any leading piece of true, false, yes and no, in any case."""
-    word = F.lower(F.trim(text))
-    return F.when(word.isin(*_TRUE), True).when(word.isin(*_FALSE), False)
+    meanings = ", ".join(f"'{word}', {word in _TRUE}" for word in _TRUE + _FALSE)
+    return F.try_element_at(F.expr(f"map({meanings})"), F.lower(F.trim(text)))
 
 
 def to_time(text: Column | str) -> Column:
     """An ISO date with an optional clock time, as a zone-less timestamp. A zone is ignored, not applied."""
-    local = F.regexp_replace(F.trim(text), rf"{_ZONE}\z", "")
-    return F.when(_has_form(text, _TIME), local.try_cast("timestamp_ntz"))
+    return (
+        F.when(_has_form(text, _LOCAL_TIME), F.trim(text))
+        .when(_has_form(text, _TIME), F.regexp_extract(text, _LOCAL_TIME, 0))
+        .try_cast("timestamp_ntz")
+    )
 
 
 def to_day(text: Column | str) -> Column:

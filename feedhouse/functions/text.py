@@ -1,6 +1,8 @@
 """Cleaning of free text, names and lists packed into one cell."""
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +26,10 @@ def blank_to_null(text: Column | str) -> Column:
 
 def scrub_text(text: Column | str, delimiter: str) -> Column:
     """Text that fits one delimited cell: line breaks and backslashes become spaces, the delimiter ``_``."""
-    return F.replace(F.regexp_replace(text, _LINE_BREAKERS, " "), F.lit(delimiter), F.lit("_"))
+    # Few cells have a line breaker, and finding that out costs a fraction of running the pattern.
+    is_broken = reduce(or_, (F.contains(text, F.lit(sign)) for sign in "\n\r\\"))
+    one_line = F.coalesce(F.when(is_broken, F.regexp_replace(text, _LINE_BREAKERS, " ")), text)
+    return F.replace(one_line, F.lit(delimiter), F.lit("_"))
 
 
 def normalize_name(text: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """Vehicle identification numbers: which can be trusted to name one car, and what is wrong with the rest."""
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,9 +9,6 @@ from feedhouse.functions.text import normalize_name
 
 VIN_LENGTH = 17
 
-_ALPHABET = "[0-9A-HJ-NPR-Z]"
-_ONE_CHARACTER_REPEATED = r"(.)\1*+\z"
-
 # The North American check digit: the value of each letter, and the weight of each place.
 _LETTERS = "ABCDEFGHJKLMNPRSTUVWXYZ"
 _LETTER_VALUES = "12345678123457923456789"
@@ -17,6 +16,10 @@ _PLACE_WEIGHTS = [8, 7, 6, 5, 4, 3, 2, 10, 0, 9, 8, 7, 6, 5, 4, 3, 2]
 _CHECK_DIGITS = "0123456789X"
 _CHECK_PLACE = 9
 
+# Java matches listed characters by one table lookup, but ranges one after another.
+_ALPHABET = f"[{digits}{_LETTERS}]"
+_ONE_CHARACTER_REPEATED = r"(.)\1*+\z"
+
 
 def proper_vin(text: Column | str) -> Column:
     """The normalised VIN if it has 17 allowed characters that are not all the same, else null."""

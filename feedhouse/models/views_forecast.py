@@ -29,12 +29,9 @@ def forecast_views(observed: DataFrame, today: date, days_ahead: int) -> DataFra
     calendar effects are fitted over all ads. An ad's level is its median deviation from them, which a
     burst of robot traffic does not move.
     """
-    posted = F.expr("unix_date(report_day) - bigint(coalesce(age, 0))")
-    past = materialize(
-        observed.where(F.col("report_day") <= today).select(
-            *AD, "report_day", F.log1p("srp").alias("label"), F.min(posted).over(Window.partitionBy(*AD)).alias("posted")
-        )
-    )
+    posted = F.expr("min(unix_date(report_day) - bigint(coalesce(age, 0)))").over(Window.partitionBy(*AD))
+    known = observed.where(F.col("report_day") <= today)
+    past = materialize(known.select(*AD, "report_day", F.log1p("srp").alias("label"), posted.alias("posted")))
     coming_day = each_day(today + timedelta(days=1), today + timedelta(days=days_ahead)).alias("forecast_day")
     if past.isEmpty():
         return past.select(*AD, coming_day, F.lit(0.0).alias("predicted_srp"))

@@ -1,12 +1,12 @@
 """Operations on many columns at once."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.text import blank_to_null, quoted, scrub_text
+from feedhouse.functions.text import quoted, scrub_text
 from feedhouse.schemas import Schema
 
 
@@ -22,22 +22,50 @@ def stringify(rows: DataFrame) -> DataFrame:
     return align_columns(rows, dict.fromkeys(rows.columns, "string"))
 
 
+def _replaced(rows: DataFrame, names: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*[f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in names])
+
+
 def blanks_to_null(rows: DataFrame) -> DataFrame:
     """Null in place of empty text, in every text column."""
-    text = [name for name, sql_type in rows.dtypes if sql_type == "string"]
-    return rows.withColumns({name: blank_to_null(quoted(name)) for name in text})
+    text = {name: quoted(name) for name, sql_type in rows.dtypes if sql_type == "string"}
+    return _replaced(rows, rows.columns, {name: f"IF({cell} = '', NULL, {cell})" for name, cell in text.items()})
 
 
-def scrub_columns(rows: DataFrame, columns: Sequence[str], delimiter: str) -> DataFrame:
-    """The named columns made fit for a delimited file, with null in place of empty text.
+def where_known(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """The rows for which a costly ``value`` is not null, with it as the column ``name``.
+
+    Spark copies a column's expression into any filter on it. Coming from a generator, it is computed once.
+    """
+    return rows.withColumn(name, F.explode(F.array(value))).where(f"{quoted(name)} IS NOT NULL")
+
+
+def columns_by_kind[Kind](kinds: Mapping[str, Kind]) -> dict[Kind, list[str]]:
+    """The names of the columns that share each type or function."""
+    return {kind: [name for name in kinds if kinds[name] == kind] for kind in kinds.values()}
 
-    The cells are scrubbed as one array. Repeating the expression for dozens of columns generates a method
-    too long for the JVM to compile, which takes several times as long.
+
+def as_array(names: Iterable[str]) -> Column:
+    """The named columns of a row as one array."""
+    return F.expr(f"array({', '.join(map(quoted, names))})")
+
+
+def transform_columns(rows: DataFrame, functions: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Replace each named column by a function of it.
+
+    Columns with the same function go through it as one array. Repeating an expression for dozens of
+    columns generates a method too long for the JVM to compile, which takes several times as long.
     """
-    cells = F.expr(f"array({', '.join(map(quoted, columns))})")
-    scrubbed = rows.withColumn("_cells", F.transform(cells, lambda cell: scrub_text(blank_to_null(cell), delimiter)))
-    picked = {name: f"_cells[{place}]" for place, name in enumerate(columns)}
-    return scrubbed.selectExpr(*[f"{picked.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns])
+    arrays, picked = {}, {}
+    for number, (function, names) in enumerate(columns_by_kind(functions).items()):
+        arrays[f"_cells{number}"] = F.transform(as_array(names), function)
+        picked |= {name: f"_cells{number}[{place}]" for place, name in enumerate(names)}
+    return _replaced(rows.withColumns(arrays), rows.columns, picked)
+
+
+def scrub_columns(rows: DataFrame, columns: Sequence[str], delimiter: str) -> DataFrame:
+    """The named columns made fit for a delimited file, with null in place of empty text."""
+    return transform_columns(rows, dict.fromkeys(columns, lambda cell: F.when(cell != "", scrub_text(cell, delimiter))))
 
 
 def select_listed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Open sets of fields: rows that carry their further values as an array of name and value."""
+"""Open sets of fields: rows that carry their further values, and the names of these, in arrays."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.functions.text import blank_to_null
+
 MOST_NAMES = 10_000
 
 
@@ -19,13 +21,9 @@ def distinct_names(rows: DataFrame, names: Column | str) -> list[str]:
     return sorted(name for (name,) in found)
 
 
-def spread_fields(rows: DataFrame, fields: str, columns: Mapping[str, str]) -> DataFrame:
-    """Replace an array of ``field_name`` and ``field_value`` by a column for each field in ``columns``.
+def field_values(names: str, values: str, wanted: Iterable[str]) -> dict[str, Column]:
+    """The text of each wanted field, from a row's parallel arrays of ``names`` and ``values``.
 
-    Of a name repeated in one row the first counts, and a row without the field has null.
+    Of a name repeated in one row the first counts. A field that the row lacks or leaves empty is null.
     """
-    names, values = F.col(f"{fields}.field_name"), F.col(f"{fields}.field_value")
-    picked = {
-        column: F.get(values, F.array_position(names, name).cast("int") - 1) for name, column in columns.items()
-    }
-    return rows.withColumns(picked).drop(fields)
+    return {name: blank_to_null(F.get(values, F.array_position(names, name).cast("int") - 1)) for name in wanted}

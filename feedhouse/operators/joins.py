@@ -66,16 +66,17 @@ def first_claims(rows: DataFrame, key: Key, turn: str, stored: DataFrame | None
     return settled.where(F.col("_free") | ~complete).drop("_free", *parts)
 
 
-def within_span_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` is null or between the batch's lowest and highest value.
+def within_span_of(stored: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
+    """The stored rows in which each of the ``columns`` is null or between the batch's lowest and highest value.
 
-    No other row can share a key with the batch. The bounds become a filter on the scan, so that loading
-    a day skips the files of all other days instead of shuffling the whole table.
+    No other row can share a key with the batch. The bounds become a filter on the scan, so loading a day
+    does not shuffle the whole table. For dates, numbers and text, the other days' files are not even read.
     """
-    sql_type = dict(batch.dtypes)[column]
-    span = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    low, high = (F.lit(bound).cast(sql_type) for bound in span)
-    return stored.where(F.isnull(column) | F.col(column).between(low, high))
+    bounds = batch.selectExpr(*[f"array(string(min({name})), string(max({name})))" for name in columns]).first()
+    for column, span in zip(columns, bounds, strict=True):
+        low, high = (F.lit(bound).cast(batch.schema[column].dataType) for bound in span)
+        stored = stored.where(F.isnull(column) | F.col(column).between(low, high))
+    return stored
 
 
 def as_of_join(left: DataFrame, right: DataFrame, key: str, left_day: str, right_day: str) -> DataFrame:

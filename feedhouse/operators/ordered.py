@@ -15,10 +15,10 @@ _INDEX_BITS = 33
 _MOST_TASKS = 1 << 22
 
 
-def next_free(*used: DataFrame) -> int:
-    """A number above every one in the given single-column frames, and at least 1."""
-    (highest,) = stack(numbers.toDF("number") for numbers in used).agg(F.max("number")).first()
-    return max(highest or 0, 0) + 1
+def next_free(*used: DataFrame, at_least: int = 1) -> int:
+    """A number above every one in the given single-column frames. Files below ``at_least`` are not read."""
+    numbers = stack(column.toDF("number") for column in used).where(f"number >= {at_least}")
+    return numbers.selectExpr(f"coalesce(max(number) + 1, {at_least})").first()[0]
 
 
 def with_unique_ids(rows: DataFrame, name: str, start: int) -> DataFrame:

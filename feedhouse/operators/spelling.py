@@ -1,4 +1,4 @@
-"""Finding the common spelling that lies one edit away from a rare one, without comparing pairs."""
+"""Finding the spellings that lie one edit apart, without comparing each with each."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,16 @@ def _gaps(text: str) -> Column:
     return F.flatten(F.transform(places, lambda place: F.array(gap(place, 0), gap(place, 1))))
 
 
+def one_edit_apart(doubtful: DataFrame, text: str, trusted: DataFrame, neighbour: str) -> DataFrame:
+    """Each row with a ``text`` beside every trusted row whose different ``neighbour`` is one edit away.
+
+    The trusted texts are distinct, so one of a text's gaps matches no more of them than their alphabet has letters.
+    """
+    gaps = doubtful.withColumn("_gap", F.explode(_gaps(text)))
+    fillings = trusted.withColumn("_gap", F.explode(_gaps(neighbour)))
+    return gaps.join(fillings, "_gap").where(F.col(text) != F.col(neighbour)).drop("_gap").distinct()
+
+
 def commoner_neighbours(spellings: DataFrame, scope: str, text: str, factor: int) -> DataFrame:
     """For each spelling, the most frequent one that is one edit away and ``factor`` times as frequent.
 

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.facts import vehicle_profiles, with_catalog_names
@@ -44,7 +44,7 @@ def read_auction_listings(spark: SparkSession, data_dir: str, run: Run) -> DataF
 
 def read_usable_pages(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The pages that a feed's successful requests read."""
-    return judge_requests(read_table(spark, data_dir, "feed_pages").where(F.col("feed") == feed.name)).usable_pages()
+    return judge_requests(read_table(spark, data_dir, "feed_pages"), [feed]).usable_pages()
 
 
 def read_feed_vins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,16 @@ def named_vehicles(warehouse: Warehouse) -> DataFrame:
     return named.select("vin", "make", "model", "model_year")
 
 
+def deliveries(staged: DataFrame, period: Column) -> list[DataFrame]:
+    """Staged rows divided by the calendar ``period`` in which they were staged, oldest first.
+
+    Each delivery also names its range of row numbers, by which the scan skips the files of the others.
+    """
+    ranges = staged.groupBy(period).agg(F.min("row_id"), F.max("row_id")).collect()
+    conditions = [F.col("row_id").between(first, last) & (period == value) for value, first, last in sorted(ranges)]
+    return [staged.where(condition) for condition in conditions] or [staged]
+
+
 def weekly_deliveries(staged: DataFrame) -> list[DataFrame]:
     """Staged rows divided by the week in which they were staged, oldest first."""
-    mondays = staged.select(week_start(F.expr("date(staged_at)"))).distinct().collect()
-    weeks = [f"staged_at >= DATE '{monday}' AND staged_at < DATE '{monday}' + 7" for (monday,) in sorted(mondays)]
-    return [staged.where(week) for week in weeks] or [staged]
+    return deliveries(staged, week_start(F.expr("date(staged_at)")))

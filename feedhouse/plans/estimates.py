@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedhouse.facts import typed_listings, view_rows, with_proper_vin
+from feedhouse.facts import view_rows, with_price, with_proper_vin, with_report_day
 from feedhouse.feeds import FEEDS, LISTINGS
 from feedhouse.functions.casts import MONEY
 from feedhouse.functions.dates import week_start
@@ -39,17 +39,19 @@ def approx_vin_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     periods = "stack(3, 'day', view_day, 'week', trunc(view_day, 'week'), 'month', trunc(view_day, 'month'))"
+    reach = F.hll_sketch_estimate(F.hll_union_agg("cars"))
     return (
         daily.selectExpr("*", f"{periods} AS (period_kind, period_start)")
         .groupBy("source", "period_kind", "period_start")
-        .agg(F.sum("view_rows").alias("view_rows"), F.hll_sketch_estimate(F.hll_union_agg("cars")).alias("vin_estimate"))
+        .agg(F.sum("view_rows").alias("view_rows"), reach.alias("vin_estimate"))
     )
 
 
 def approx_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many cars each pair of feeds has in common, from one Theta sketch per feed."""
+    vins = {name: F.when(F.col("feed") == name, F.col("vin")) for name in FEEDS}
     sketches = with_proper_vin(read_feed_vins(spark, data_dir)).agg(
-        *[F.theta_sketch_agg(F.when(F.col("feed") == name, F.col("vin")), _OVERLAP_LOG_SIZE).alias(name) for name in FEEDS]
+        *[F.theta_sketch_agg(vin, _OVERLAP_LOG_SIZE).alias(name) for name, vin in vins.items()]
     )
     pairs = [
         F.struct(
@@ -67,15 +69,15 @@ def approx_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of asking prices per make and week, from one KLL sketch for each."""
-    priced = typed_listings(read_staged(spark, data_dir, LISTINGS)).dropna(subset=["price", "vehiclemake"])
-    sketches = priced.groupBy(normalize_name("vehiclemake").alias("make"), week_start("report_day").alias("week_start")).agg(
+    priced = with_price(with_report_day(read_staged(spark, data_dir, LISTINGS))).where("vehiclemake IS NOT NULL")
+    make, week = normalize_name("vehiclemake").alias("make"), week_start("report_day").alias("week_start")
+    sketches = priced.groupBy(make, week).agg(
         F.count("*").alias("priced_rows"),
         F.kll_sketch_agg_bigint(F.expr(f"bigint(price * 100 - {_CENTS_OFFSET})"), _QUANTILE_SIZE).alias("sketch"),
     )
     ranked = sketches.withColumn("cents", F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(_QUANTILES.values()))))
-    return ranked.selectExpr(
-        "make",
-        "week_start",
-        "priced_rows",
-        *[f"CAST((cents[{place}] + {_CENTS_OFFSET}BD) / 100 AS {MONEY}) AS {name}" for place, name in enumerate(_QUANTILES)],
-    )
+    prices = [
+        f"CAST((cents[{place}] + {_CENTS_OFFSET}BD) / 100 AS {MONEY}) AS {name}"
+        for place, name in enumerate(_QUANTILES)
+    ]
+    return ranked.selectExpr("make", "week_start", "priced_rows", *prices)

@@ -10,21 +10,15 @@ from feedhouse.functions.text import quoted
 from feedhouse.operators.columns import align_columns, stack
 from feedhouse.operators.joins import join_summary
 from feedhouse.operators.ordered import running_totals
-from feedhouse.plans.context import own_warehouse, weekly_deliveries
+from feedhouse.plans.context import deliveries, own_warehouse, weekly_deliveries
 from feedhouse.schemas import text_columns
+from feedhouse.sources.delimited import FILE_NAME, RECORD_NO
 from feedhouse.sources.stock_lists import convert_files
 from feedhouse.sources.tables import read_staged, read_table
 from feedhouse.storage.layout import by_dealer
 from feedhouse.storage.scratch import scratch_path
 from feedhouse.storage.table import Table
-from feedhouse.warehouse.history import (
-    FILE_NAME,
-    RECORD_NO,
-    compact,
-    merge_history,
-    merge_stock_lists,
-    stock_list_columns,
-)
+from feedhouse.warehouse.history import compact, file_columns, merge_history, merge_stock_lists
 from feedhouse.warehouse.landing import with_typed_origin
 from feedhouse.warehouse.store import Run, Warehouse
 
@@ -33,8 +27,7 @@ SECOND_MERGE_FROM = date(2024, 1, 15)
 
 def _merge_twice(warehouse: Warehouse, feed: Feed, staged: DataFrame, second_from: date) -> DataFrame:
     """Merge the rows staged before a day and then the rest, and return the history that results."""
-    is_early = F.col("staged_at") < F.lit(second_from)
-    for batch in (staged.where(is_early), staged.where(~is_early)):
+    for batch in deliveries(staged, F.col("staged_at") >= F.lit(second_from)):
         merge_history(warehouse, feed, batch, Run())
     return with_typed_origin(warehouse.history(feed).read())
 
@@ -80,7 +73,7 @@ def merge_dropped_history(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_stock_lists(table, convert_files(read_table(spark, data_dir, "dropped_files")))
     history = table.read()
     shown = text_columns("vin", "make", "model", "price")
-    values = F.array(*map(quoted, stock_list_columns(history)))
+    values = F.array(*map(quoted, file_columns(history)))
     return align_columns(history, dict(history.dtypes) | shown).select(
         F.col(quoted(FILE_NAME)).alias("file_name"),
         F.col(quoted(RECORD_NO)).cast("int").alias("record_no"),

@@ -5,7 +5,8 @@ from feedhouse.plans.terms_sql import JANUARY, LISTING_RECORDS, LISTINGS, PAGES,
 REQUEST_FANOUT = f"""
     SELECT feed, row_number() OVER (PARTITION BY feed ORDER BY day, dealer_seq) AS run_order, day AS request_date,
         dealer_seq, dealer_id, CASE feed
-            WHEN 'listings' THEN 'customerId=' || dealer_id || strftime(day, '&day=%-d&month=%-m&year=%Y&start=1&pageSize=100')
+            WHEN 'listings' THEN 'customerId=' || dealer_id
+                || strftime(day, '&day=%-d&month=%-m&year=%Y&start=1&pageSize=100')
             WHEN 'vin_stats' THEN '{{"start_date": "' || day || '", "end_date": "' || day || '"}}'
             ELSE strftime(day, 'pageSize=1000&pageNumber=1&SALE_DATE=%m%%2F%d%%2F%Y') END AS request_text
     FROM {JANUARY}, (
@@ -14,7 +15,8 @@ REQUEST_FANOUT = f"""
 
 VALIDATE_RESPONSES = f"""
     WITH {PAGES}
-    SELECT *, (SELECT {total("entries")} FROM usable_pages p WHERE p.feed = r.feed AND p.batch_id = r.batch_id) AS entries
+    SELECT *,
+        (SELECT {total("entries")} FROM usable_pages p WHERE p.feed = r.feed AND p.batch_id = r.batch_id) AS entries
     FROM requests r"""
 
 EXTRACT_LISTING_METRICS = f"WITH {PAGES} SELECT * EXCLUDE (row_id) FROM {LISTING_RECORDS}"
@@ -49,7 +51,8 @@ LAND_VIN_STATS = f"""
     FROM {STATS}"""
 
 FILE_MANIFEST = """
-    SELECT *, CASE WHEN size_bytes = 0 THEN 'empty' WHEN first_copy = file_name THEN 'new' ELSE 'resent' END AS file_state
+    SELECT *,
+        CASE WHEN size_bytes = 0 THEN 'empty' WHEN first_copy = file_name THEN 'new' ELSE 'resent' END AS file_state
     FROM (
         SELECT file_name, octet_length(content) AS size_bytes, modified_at,
             first_value(file_name) OVER (PARTITION BY content ORDER BY modified_at, file_name) AS first_copy

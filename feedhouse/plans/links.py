@@ -8,7 +8,7 @@ from feedhouse.feeds import LISTINGS, VIN_STATS
 from feedhouse.functions.text import blank_to_null, normalize_name
 from feedhouse.functions.vin import proper_vin
 from feedhouse.operators.columns import stack
-from feedhouse.operators.graph import connected_components, count_partners
+from feedhouse.operators.graph import connected_components, count_partners, linking_groups
 from feedhouse.operators.joins import join_summary
 from feedhouse.session import run_together
 from feedhouse.sources.tables import read_staged
@@ -17,24 +17,21 @@ from feedhouse.storage.scratch import materialize
 
 def dealer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover groups of dealers that show the same car on the same day, whose views would count twice."""
-    car_day = ["vin", "report_day"]
     rows = stack(
         read_staged(spark, data_dir, feed).select("dealer_id", "vin", "report_date") for feed in (LISTINGS, VIN_STATS)
     )
-    shown = with_proper_vin(with_report_day(rows)).select(*car_day, "dealer_id").distinct()
-    contested = shown.groupBy(*car_day).count().where("count > 1").drop("count")
-    shared = materialize(join_summary(shown, contested, car_day))
+    shared = materialize(linking_groups(with_proper_vin(with_report_day(rows)), "dealer_id", ["vin", "report_day"]))
     components, partners = run_together(
         spark,
-        lambda: connected_components(shared, "dealer_id", car_day),
-        lambda: count_partners(shared, "dealer_id", car_day),
+        lambda: connected_components(shared, "dealer_id", ["link"]),
+        lambda: materialize(count_partners(shared, "dealer_id", ["link"])),
     )
     dealers = materialize(
         rows.select("dealer_id")
         .distinct()
         .join(components, "dealer_id", "left")
         .join(partners, "dealer_id", "left")
-        .selectExpr("dealer_id", "coalesce(component, dealer_id) AS group_id", "coalesce(partners, 0) AS linked_dealers")
+        .selectExpr("dealer_id", "coalesce(component, dealer_id) AS group_id", "nvl(partners, 0) AS linked_dealers")
     )
     sizes = dealers.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return join_summary(dealers, sizes, ["group_id"]).select("dealer_id", "group_id", "group_size", "linked_dealers")

@@ -4,12 +4,14 @@ from feedhouse.plans.terms_sql import DATED_LISTINGS, DATED_STATS, LISTINGS, nor
 
 DEALER_GROUPS = f"""
     WITH RECURSIVE shown AS MATERIALIZED (
-        SELECT dealer_id, car, report_day FROM {DATED_LISTINGS} UNION ALL SELECT dealer_id, car, report_day FROM {DATED_STATS}),
+        SELECT dealer_id, car, report_day FROM {DATED_LISTINGS}
+        UNION ALL SELECT dealer_id, car, report_day FROM {DATED_STATS}),
     links AS MATERIALIZED (
         SELECT DISTINCT a.dealer_id AS one, b.dealer_id AS other FROM shown a JOIN shown b USING (car, report_day)
         WHERE one != other),
     reached (dealer_id, member) AS (
-        SELECT dealer_id, dealer_id FROM (SELECT dealer_id FROM staged_listings UNION SELECT dealer_id FROM staged_vin_stats)
+        SELECT dealer_id, dealer_id
+        FROM (SELECT dealer_id FROM staged_listings UNION SELECT dealer_id FROM staged_vin_stats)
         UNION SELECT dealer_id, other FROM reached JOIN links ON one = member)
     SELECT dealer_id, min(member) AS group_id, count(*) AS group_size,
         (SELECT count(*) FROM links WHERE one = dealer_id) AS linked_dealers

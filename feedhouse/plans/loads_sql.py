@@ -10,6 +10,7 @@ from feedhouse.plans.terms_sql import (
     added_views,
     auction_load,
     consolidated,
+    each,
     listing_load,
     norm,
 )
@@ -54,23 +55,29 @@ LOAD_AUCTION_VEHICLES = f"""{_SOLD}
 LOAD_AUCTIONS = f"{_SOLD} SELECT * EXCLUDE (batch_id) FROM sold_new_auctions"
 
 
-def _batch_log(staged: str, state: str, *additions: str) -> str:
-    counts = [f"(SELECT count(*) FROM {state}_new_{name} WHERE batch_id = b.batch_id) AS {name}_added" for name in additions]
+def batch_log(staged: str, state: str, *additions: str) -> str:
+    """What each batch of the staged rows has added to some tables of a load's ``state``."""
+    added = f"(SELECT count(*) FROM {state}_new_{{0}} WHERE batch_id = b.batch_id) AS {{0}}_added"
     return f"""
-        SELECT batch_id, CASE WHEN batch_id IN (SELECT batch_id FROM {state}_rows) THEN 'loaded' ELSE 'rejected' END AS status,
-            rows_in, {", ".join(counts)}
+        SELECT batch_id, if(batch_id IN (SELECT batch_id FROM {state}_rows), 'loaded', 'rejected') AS status,
+            rows_in, {each(added, additions)}
         FROM (SELECT batch_id, count(*) AS rows_in FROM {staged} GROUP BY batch_id) b"""
 
 
-RESUME_LISTING_LOAD = _LISTED + _batch_log(LISTINGS, "listed", "makes", "models", "vehicles", "views")
+RESUME_LISTING_LOAD = _LISTED + batch_log(LISTINGS, "listed", "makes", "models", "vehicles", "views")
 
-RESUME_AUCTION_LOAD = _SOLD + _batch_log(REPORTS, "sold", "readings", "makes", "models", "vehicles", "auctions")
+RESUME_AUCTION_LOAD = _SOLD + batch_log(REPORTS, "sold", "readings", "makes", "models", "vehicles", "auctions")
 
 
 def _growth(table: str, *additions: str, again: str = "false") -> str:
-    first, second = (" + ".join(f"(SELECT count(*) FROM {rows} WHERE {kept})" for rows in additions) for kept in ("true", again))
-    return f"SELECT '{table}' AS table_name, count(*) AS rows_before, {first} AS added_first, {second} AS added_second FROM {table}"
+    first = each("(SELECT count(*) FROM {0})", additions, " + ")
+    second = each(f"(SELECT count(*) FROM {{0}} WHERE {again})", additions, " + ")
+    return f"""
+        SELECT '{table}' AS table_name, count(*) AS rows_before, {first} AS added_first, {second} AS added_second
+        FROM {table}"""
+
 
+_KEYLESS_VIEW = "vin IS NULL OR date_occurred IS NULL"
 
 REPLAY_WAREHOUSE_LOADS = f"""{_LISTED}, {auction_load(REPORTS, before="listed")},
     stats_views AS {added_views(STATS, "vin_stats")}
@@ -78,6 +85,6 @@ REPLAY_WAREHOUSE_LOADS = f"""{_LISTED}, {auction_load(REPORTS, before="listed")}
         {_growth("car_make", "listed_new_makes", "sold_new_makes")}
         UNION ALL {_growth("car_model", "listed_new_models", "sold_new_models")}
         UNION ALL {_growth("vehicles", "listed_new_vehicles", "sold_new_vehicles")}
-        UNION ALL {_growth("vehicle_views", "listed_new_views", "stats_views", again="vin IS NULL OR date_occurred IS NULL")}
+        UNION ALL {_growth("vehicle_views", "listed_new_views", "stats_views", again=_KEYLESS_VIEW)}
         UNION ALL {_growth("odometer", "sold_new_readings", again="date_taken IS NULL")}
         UNION ALL {_growth("auctions", "sold_new_auctions")})"""

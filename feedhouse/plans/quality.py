@@ -10,8 +10,8 @@ from feedhouse.feeds import AUCTIONS, FEEDS, LISTING_DETAILS, LISTING_KEYS, LIST
 from feedhouse.functions.casts import to_int
 from feedhouse.functions.text import normalize_name
 from feedhouse.functions.vin import vin_defect
-from feedhouse.operators.collapse import first_known, known_values, of_first_row, total
-from feedhouse.operators.columns import stack
+from feedhouse.operators.collapse import collapse, first_known, known_values, of_first_row, total
+from feedhouse.operators.columns import as_array, stack
 from feedhouse.operators.joins import join_summary
 from feedhouse.operators.spelling import commoner_neighbours
 from feedhouse.plans.context import own_warehouse, read_feed_vins
@@ -60,7 +60,9 @@ def first_dealer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("vin", "report_day", "dealer_id")
         .agg(F.count("*").alias("rows"), total(to_int("vdps")).alias("vdp"))
     )
-    contested = join_summary(per_dealer, places, ["dealer_id"], "left").groupBy("vin", "report_day").agg(
+    contested = collapse(
+        join_summary(per_dealer, places, ["dealer_id"], "left"),
+        ["vin", "report_day"],
         F.expr("min(struct(dealer_seq IS NULL, dealer_seq, dealer_id, rows, vdp)) AS winner"),
         F.count("*").alias("dealer_count"),
         F.sum("rows").alias("rows"),
@@ -86,9 +88,8 @@ def auction_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports, listing = read_staged(spark, data_dir, AUCTIONS), ["batch_id", *LISTING_KEYS]
     differing = ", ".join(f"IF(min({name}) != max({name}), '{name}', NULL)" for name in LISTING_DETAILS)
-    disputes = reports.groupBy(*listing).agg(
-        F.min("row_id").alias("first_row_id"), F.expr(f"array_compact(array({differing})) AS disputed")
-    )
+    disputed = F.expr(f"array_compact(array({differing})) AS disputed")
+    disputes = collapse(reports, listing, F.min("row_id").alias("first_row_id"), disputed)
     cell = " ".join(f"WHEN '{name}' THEN {name}" for name in LISTING_DETAILS)
     return (
         join_summary(reports, disputes.where("size(disputed) > 0"), listing)
@@ -173,7 +174,8 @@ def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _column_profile(staged: DataFrame, feed: Feed) -> DataFrame:
     """Cells are counted by column number, which keeps the shuffled rows small. Every column gets a row."""
     names = F.lit(list(feed.leaves))
-    frequencies = staged.select(F.posexplode(F.array(*feed.leaves)).alias("place", "value")).groupBy("place", "value").count()
+    cells = staged.select(F.posexplode(as_array(feed.leaves)).alias("place", "value"))
+    frequencies = cells.groupBy("place", "value").count()
     every_column = staged.sparkSession.range(len(feed.leaves), numPartitions=1).selectExpr("int(id) AS place")
     return (
         stack([frequencies, every_column])
@@ -225,9 +227,10 @@ def frequent_vins(spark: SparkSession, data_dir: str, share: float = 0.0025) ->
 
 
 def _car_mentions(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """Each way in which a feed describes a VIN, with its first ``row_id``. Repeats are dropped before cleaning."""
     make, model, year = _CAR_COLUMNS[feed]
-    named = with_names(read_staged(spark, data_dir, feed), make, model)
-    return named.select("row_id", "vin", *NAMES, to_int(year).alias("year"))
+    firsts = read_staged(spark, data_dir, feed).groupBy("vin", make, model, year).agg(F.min("row_id").alias("row_id"))
+    return with_names(firsts, make, model).select("row_id", "vin", *NAMES, to_int(year).alias("year"))
 
 
 def cross_feed_vehicle_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,16 +240,18 @@ def cross_feed_vehicle_conflicts(spark: SparkSession, data_dir: str) -> DataFram
         _car_mentions(spark, data_dir, feed).withColumnsRenamed({fact: f"{side}_{fact}" for fact in facts})
         for side, feed in sides.items()
     )
-    described = with_proper_vin(mentions).groupBy("vin").agg(
-        *first_known([f"{side}_{fact}" for side in sides for fact in facts], ["row_id"])
-    )
+    first_facts = first_known([f"{side}_{fact}" for side in sides for fact in facts], ["row_id"])
+    described = collapse(with_proper_vin(mentions), ["vin"], *first_facts)
     differing = [F.expr(f"IF(listing_{fact} != auction_{fact}, '{fact}', NULL)") for fact in facts]
     return described.withColumn("conflicts", F.array_compact(F.array(*differing))).where("size(conflicts) > 0")
 
 
 def model_spelling_candidates(spark: SparkSession, data_dir: str, factor: int = 5) -> DataFrame:
     """Suggest, for a rare model spelling, a much commoner one of the same make that is one edit away."""
-    mentions = stack(_car_mentions(spark, data_dir, feed) for feed in _CAR_COLUMNS)
+    mentions = stack(
+        with_names(read_staged(spark, data_dir, feed), make, model).select(*NAMES)
+        for feed, (make, model, _) in _CAR_COLUMNS.items()
+    )
     spellings = mentions.dropna(subset=NAMES).groupBy(*NAMES).count()
     return commoner_neighbours(spellings, "make", "model", factor).toDF(
         *NAMES, "row_count", "suggested_model", "suggested_rows"

@@ -26,13 +26,15 @@ QUARANTINE_BAD_VALUES = " UNION ALL ".join(
 )
 
 FIRST_DEALER_WINS = f"""
-    WITH places AS (SELECT dealer_id, min(dealer_seq) AS place FROM dealers WHERE feed = 'vin_stats' GROUP BY dealer_id),
+    WITH places AS (
+        SELECT dealer_id, min(dealer_seq) AS place FROM dealers WHERE feed = 'vin_stats' GROUP BY dealer_id),
     reports AS (
         SELECT vin, report_day, dealer_id, {integer("vdps")} AS vdp,
             first_value(dealer_id) OVER (PARTITION BY vin, report_day ORDER BY place NULLS LAST, dealer_id) AS winner
         FROM {DATED_STATS} LEFT JOIN places USING (dealer_id) WHERE vin IS NOT NULL)
     SELECT vin, report_day, winner AS winner_dealer_id, count(DISTINCT dealer_id) AS dealer_count,
-        count(*) FILTER (WHERE dealer_id = winner) AS kept_rows, count(*) FILTER (WHERE dealer_id != winner) AS dropped_rows,
+        count(*) FILTER (WHERE dealer_id = winner) AS kept_rows,
+        count(*) FILTER (WHERE dealer_id != winner) AS dropped_rows,
         {total("if(dealer_id = winner, vdp, 0)")} AS kept_vdp, {total("if(dealer_id = winner, 0, vdp)")} AS dropped_vdp
     FROM reports GROUP BY ALL HAVING dealer_count > 1"""
 
@@ -44,6 +46,8 @@ AUCTION_VALUE_CONFLICTS = f"""
     FROM reports UNPIVOT (text FOR column_name IN ({", ".join(LISTING_DETAILS)}))
     GROUP BY ALL HAVING distinct_values > 1"""
 
+_FINDINGS = ("staged_only", "stored_only", "same_counts", "different_counts")
+
 RECONCILE_STAGED_VIEWS = f"""
     WITH reported AS (
         SELECT 'listings' AS source, vin, report_day AS view_day, row_id, {integer("detailviews")} AS vdp,
@@ -61,7 +65,7 @@ RECONCILE_STAGED_VIEWS = f"""
             ELSE 'same_counts' END AS finding
         FROM staged s FULL JOIN kept k USING (source, vin, view_day))
     SELECT source, view_day,
-        {each("count(*) FILTER (WHERE finding = '{0}') AS {0}", ("staged_only", "stored_only", "same_counts", "different_counts"))}
+        {each("count(*) FILTER (WHERE finding = '{0}') AS {0}", _FINDINGS)}
     FROM compared GROUP BY ALL"""
 
 
@@ -88,7 +92,11 @@ WAREHOUSE_INTEGRITY_AUDIT = " UNION ALL ".join(
         _repeated("repeated_auction", "auctions", _AUCTION_IDENTITY),
         _dangling("model_without_make", "car_model", "id_car_make NOT IN (SELECT id_car_make FROM car_make)"),
         _dangling("vehicle_without_model", "vehicles", "model_id NOT IN (SELECT id_car_model FROM car_model)"),
-        _dangling("vehicle_wrong_make", "vehicles", "make_id != (SELECT id_car_make FROM car_model WHERE id_car_model = model_id)"),
+        _dangling(
+            "vehicle_wrong_make",
+            "vehicles",
+            "make_id != (SELECT id_car_make FROM car_model WHERE id_car_model = model_id)",
+        ),
         _dangling("view_without_vehicle", "vehicle_views", _UNKNOWN_VIN),
         _dangling("auction_without_vehicle", "auctions", _UNKNOWN_VIN),
     ]
@@ -112,7 +120,8 @@ FEED_VINS = " UNION ALL ".join(
 VIN_QUALITY = f"""
     WITH counted AS (
         SELECT vin, count(*) FILTER (WHERE feed = 'listings') AS listing_rows,
-            count(*) FILTER (WHERE feed = 'vin_stats') AS stats_rows, count(*) FILTER (WHERE feed = 'auctions') AS auction_rows
+            count(*) FILTER (WHERE feed = 'vin_stats') AS stats_rows,
+            count(*) FILTER (WHERE feed = 'auctions') AS auction_rows
         FROM ({FEED_VINS}) GROUP BY vin),
     remainders AS (
         SELECT vin, sum([8, 7, 6, 5, 4, 3, 2, 10, 0, 9, 8, 7, 6, 5, 4, 3, 2][place] * CASE
@@ -133,7 +142,8 @@ FREQUENT_VINS = f"""
 
 def _description(side: str, rows: str, make: str, model: str, year: str) -> str:
     return f"""(SELECT {proper("vin")} AS vin, {first_known(norm(make))} AS {side}_make,
-        {first_known(norm(model))} AS {side}_model, {first_known(integer(year))} AS {side}_year FROM {rows} GROUP BY 1)"""
+        {first_known(norm(model))} AS {side}_model, {first_known(integer(year))} AS {side}_year
+        FROM {rows} GROUP BY 1)"""
 
 
 CROSS_FEED_VEHICLE_CONFLICTS = f"""

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedhouse.facts import AD, ad_days, ad_rows, latest_ad_rows, typed_listings, with_proper_vin
+from feedhouse.facts import AD, ad_days, ad_rows, latest_ad_rows, typed_listings, with_price, with_proper_vin
 from feedhouse.feeds import LISTINGS
 from feedhouse.functions.casts import MONEY, to_int
 from feedhouse.functions.dates import week_start
-from feedhouse.operators.collapse import of_first_row, total
+from feedhouse.functions.text import normalize_name
+from feedhouse.operators.collapse import keep_first, of_first_row, total
+from feedhouse.operators.columns import where_known
 from feedhouse.operators.joins import join_summary
 from feedhouse.operators.ordered import exact_median, running_totals, with_day_runs
 from feedhouse.sources.tables import read_staged, read_table
@@ -117,6 +119,27 @@ def days_on_market(spark: SparkSession, data_dir: str, longest_pause: int = 3) -
     )
 
 
+def time_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per make the share of ads that are still up after each number of days (Kaplan and Meier, 1958).
+
+    An ad counts only at the ages at which it was seen, so ads that began before the data or outlast it
+    do not bias the curve as they would a mean of finished ads.
+    """
+    counted = keep_first(ad_rows(read_staged(spark, data_dir, LISTINGS)), [*AD, "report_day"], ["row_id"])
+    age = F.coalesce(F.when(F.col("deleted"), to_int("deletedage")), "age")
+    seen = counted.select(normalize_name("vehiclemake").alias("make"), age.alias("age"), "deleted")
+    ages = (
+        seen.where("make IS NOT NULL AND age >= 0")
+        .groupBy("make", "age")
+        .agg(F.count("*").alias("ads"), F.count_if("deleted").alias("removed"))
+        .selectExpr("*", "ln(1 - removed / ads) AS log_staying", "int(removed = ads) AS none_left")
+    )
+    still_up = "IF(none_left_before + none_left > 0, 0, exp(log_staying_before + log_staying)) AS still_up"
+    return running_totals(ages, ["make"], "age", sums=["log_staying", "none_left"]).selectExpr(
+        "make", "age", "ads", "removed", still_up
+    )
+
+
 def price_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each ad's latest price among all other ads for the same make, model and year.
 
@@ -124,7 +147,7 @@ def price_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     market = [*NAMES, "model_year"]
     rows = with_names(ad_rows(read_staged(spark, data_dir, LISTINGS)), "vehiclemake", "vehiclemodel")
-    complete = rows.withColumn("model_year", to_int("vehicleyear")).dropna(subset=[*market, "price"])
+    complete = where_known(with_price(rows.dropna(subset=NAMES)), "model_year", to_int("vehicleyear"))
     ads = materialize(latest_ad_rows(complete).select(*AD, *market, "price"))
     prices = ads.groupBy(*market, "price").agg(F.count("*").alias("ads"), F.sum("price").alias("asked"))
     standing = running_totals(prices, market, "price", sums=["ads", "asked"]).selectExpr(

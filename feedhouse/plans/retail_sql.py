@@ -31,7 +31,8 @@ DEALER_INVENTORY_CHANGES = f"""
 
 LISTING_PRICE_HISTORY = f"""
     WITH marked AS (
-        SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY dealer_id, classifiedadid ORDER BY report_day) AS opens
+        SELECT *,
+            price IS DISTINCT FROM lag(price) OVER (PARTITION BY dealer_id, classifiedadid ORDER BY report_day) AS opens
         FROM {AD_DAYS} WHERE price IS NOT NULL),
     periods AS (
         SELECT dealer_id, classifiedadid, price, min(report_day) AS valid_from, CAST(count(*) AS INT) AS days_seen
@@ -53,9 +54,18 @@ DAYS_ON_MARKET = f"""
     SELECT car AS vin, first_day, last_day, CAST(last_day - first_day + 1 AS INT) AS days_on_market,
         CAST(count(DISTINCT report_day) AS INT) AS days_seen, count(DISTINCT dealer_id) AS dealer_count,
         min(price) FILTER (WHERE report_day = first_day) AS first_price,
-        min(price) FILTER (WHERE report_day = last_day) AS last_price, bool_or(deleted AND report_day = last_day) AS ended
+        min(price) FILTER (WHERE report_day = last_day) AS last_price,
+        bool_or(deleted AND report_day = last_day) AS ended
     FROM spells GROUP BY car, first_day, last_day"""
 
+TIME_TO_SALE = f"""
+    WITH ages AS (
+        SELECT {norm("vehiclemake")} AS make,
+            coalesce(CASE WHEN deleted THEN {integer("deletedage")} END, {integer("currentage")}) AS age,
+            count(*) AS ads, count(*) FILTER (WHERE deleted) AS removed
+        FROM {AD_DAYS} WHERE make IS NOT NULL AND age >= 0 GROUP BY ALL)
+    SELECT *, product(1 - removed / ads) OVER (PARTITION BY make ORDER BY age) AS still_up FROM ages"""
+
 PRICE_TO_MARKET = f"""
     WITH ads AS MATERIALIZED (
         SELECT row_id, dealer_id, classifiedadid, {norm("vehiclemake")} AS make, {norm("vehiclemodel")} AS model,
@@ -64,7 +74,8 @@ PRICE_TO_MARKET = f"""
         WHERE classifiedadid IS NOT NULL AND price IS NOT NULL AND make IS NOT NULL AND model IS NOT NULL
             AND model_year IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY dealer_id, classifiedadid ORDER BY report_day DESC, row_id) = 1)
-    SELECT a.* EXCLUDE (row_id), count(p.price) AS peer_count, count(*) FILTER (WHERE p.price < a.price) AS cheaper_peers,
+    SELECT a.* EXCLUDE (row_id), count(p.price) AS peer_count,
+        count(*) FILTER (WHERE p.price < a.price) AS cheaper_peers,
         avg(p.price) AS peer_mean, max(a.price) / avg(p.price) AS price_ratio
     FROM ads a
     LEFT JOIN ads p ON p.make = a.make AND p.model = a.model AND p.model_year = a.model_year AND p.row_id != a.row_id

@@ -16,11 +16,17 @@ LANDING_SINK = SELECT_COLUMNS
 
 HISTORY_SINK = f"SELECT min(row_id) AS row_id, {_AUCTION_KEY} FROM {REPORTS} GROUP BY ALL"
 
+ARCHIVE_STAGED_FILES = f"""
+    SELECT * EXCLUDE (row_id, batch_id, staged_at) FROM {REPORTS}
+    QUALIFY row_number() OVER (PARTITION BY {_AUCTION_KEY} ORDER BY row_id) = 1"""
+
 HISTORY_SCAN = f"""
-    SELECT dealer_id, count(*) AS history_rows FROM (SELECT DISTINCT dealer_id, report_date, vin FROM {STATS}) GROUP BY ALL"""
+    SELECT dealer_id, count(*) AS history_rows
+    FROM (SELECT DISTINCT dealer_id, report_date, vin FROM {STATS}) GROUP BY ALL"""
 
 MERGE_AUDIT_COUNTS = f"""
-    WITH numbered AS (SELECT *, CAST(dense_rank() OVER (ORDER BY {monday("staged_at")}) AS INT) AS merge_no FROM {REPORTS}),
+    WITH numbered AS (
+        SELECT *, CAST(dense_rank() OVER (ORDER BY {monday("staged_at")}) AS INT) AS merge_no FROM {REPORTS}),
     entries AS (SELECT {_AUCTION_KEY}, min(merge_no) AS entered FROM numbered GROUP BY ALL)
     SELECT merge_no, count(vin) FILTER (WHERE entered < merge_no) AS vins_before, count(vin) AS vins_after
     FROM (SELECT DISTINCT merge_no FROM numbered) JOIN entries ON entered <= merge_no GROUP BY merge_no"""

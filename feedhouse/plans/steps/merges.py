@@ -11,10 +11,17 @@ from feedhouse.operators.collapse import greatest_known, keep_first, known_value
 from feedhouse.operators.columns import stack
 from feedhouse.operators.joins import join_summary, not_stored
 from feedhouse.operators.ordered import next_free, number_rows
-from feedhouse.plans.context import RUN_TIME, read_auction_listings, read_landing
+from feedhouse.plans.context import RUN_TIME, own_warehouse, read_auction_listings, read_landing
 from feedhouse.sources.tables import read_staged, read_table
-from feedhouse.warehouse.auctions import IDENTITY_COLUMNS, collapse_reports, listing_identity, reading_identity, reported_readings
-from feedhouse.warehouse.catalog import NAMES, catalog_entries, make_ids, with_catalog_ids, with_names
+from feedhouse.storage.scratch import materialize
+from feedhouse.warehouse.auctions import (
+    IDENTITY_COLUMNS,
+    collapse_reports,
+    listing_identity,
+    reading_identity,
+    reported_readings,
+)
+from feedhouse.warehouse.catalog import NAMES, catalog_entries, catalog_ids, make_ids, with_catalog_ids, with_names
 from feedhouse.warehouse.store import Run
 from feedhouse.warehouse.vehicles import DATED_FACTS, DESCRIPTIONS, FLAGS, described_vehicles
 from feedhouse.warehouse.views import VIEW_KEY, reported_views, rivals
@@ -37,7 +44,7 @@ def anti_join_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def anti_join_scoped(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The VIN statistics whose VIN and day are not stored for that site; the other site's views do not count."""
     reported = reported_views(read_landing(spark, data_dir, VIN_STATS, Run(run_time)), VIN_STATS)
-    stored = rivals(read_table(spark, data_dir, "vehicle_views"), reported, VIN_STATS)
+    stored = rivals(own_warehouse(spark, data_dir)["vehicle_views"], reported, VIN_STATS)
     return not_stored(reported, stored, VIEW_KEY).select("row_id", *VIEW_KEY)
 
 
@@ -73,7 +80,8 @@ def lookup_make_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_auction_vehicles(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The distinct descriptions that auction listings give of cars whose make and model are stored."""
-    described = described_vehicles(read_auction_listings(spark, data_dir, Run(run_time)), *_catalog(spark, data_dir))
+    ids = materialize(catalog_ids(*_catalog(spark, data_dir)))
+    described = described_vehicles(read_auction_listings(spark, data_dir, Run(run_time)), ids)
     return described.select("vin", "make_id", "model_id", *DESCRIPTIONS, *FLAGS, *DATED_FACTS).distinct()
 
 

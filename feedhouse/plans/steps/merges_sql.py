@@ -18,7 +18,14 @@ from feedhouse.plans.terms_sql import (
 )
 
 _SOLD = consolidated(REPORTS)
-_DESCRIPTIONS = ("engine_description", "exterior_color", "fuel_type", "int_upholstery", "interior_color", "transmission")
+_DESCRIPTIONS = (
+    "engine_description",
+    "exterior_color",
+    "fuel_type",
+    "int_upholstery",
+    "interior_color",
+    "transmission",
+)
 _DATED_FACTS = ("frame_damage", "salvage_title", "model_year")
 
 ANTI_JOIN_EXACT = f"SELECT row_id, vin FROM {LISTINGS} ANTI JOIN vehicles USING (vin)"
@@ -28,7 +35,8 @@ ANTI_JOIN_SCOPED = f"""
     ANTI JOIN (FROM vehicle_views WHERE source = 'vin_stats') USING (vin, date_occurred)"""
 
 ANTI_JOIN_NORMALIZED = f"""
-    SELECT * FROM ({REQUIRE_NOT_NULL}) r ANTI JOIN odometer o ON upper(o.vin) = upper(r.vin) AND o.date_taken = r.date_taken"""
+    SELECT * FROM ({REQUIRE_NOT_NULL}) r
+    ANTI JOIN odometer o ON upper(o.vin) = upper(r.vin) AND o.date_taken = r.date_taken"""
 
 ANTI_JOIN_SENTINEL = f"""
     SELECT first_row_id AS first_arrival, auction_id, vin, sale_channel, location, start_date, end_date
@@ -57,7 +65,8 @@ ASSIGN_SURROGATE_KEYS = """
     FROM staged_vin_stats"""
 
 COLLECT_NON_NULL = f"""
-    SELECT dealer_id, classifiedadid, coalesce(list(price ORDER BY report_day) FILTER (WHERE price IS NOT NULL), []) AS prices
+    SELECT dealer_id, classifiedadid,
+        coalesce(list(price ORDER BY report_day) FILTER (WHERE price IS NOT NULL), []) AS prices
     FROM {AD_DAYS} GROUP BY ALL"""
 
 FIRST_NON_NULL = f"""
@@ -67,7 +76,8 @@ FIRST_NON_NULL = f"""
 
 MAX_PER_COLUMN = f"SELECT vin, {each('max({0}) AS {0}', _DESCRIPTIONS + _DATED_FACTS)} FROM {_SOLD} GROUP BY vin"
 
-ANY_TRUE = f"SELECT vin, {each('bool_or({0}) AS {0}', ('has_air_conditioner', 'prior_paint'))} FROM {_SOLD} GROUP BY vin"
+ANY_TRUE = f"""
+    SELECT vin, {each("bool_or({0}) AS {0}", ("has_air_conditioner", "prior_paint"))} FROM {_SOLD} GROUP BY vin"""
 
 DEDUP_KEEP_FIRST = f"SELECT * FROM {STATS} QUALIFY row_id = min(row_id) OVER (PARTITION BY dealer_id, report_date, vin)"
 

@@ -44,7 +44,7 @@ def filter_incomplete_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_lineage(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Staged VIN statistics with the source and entry time that landing adds."""
-    return with_lineage(read_staged(spark, data_dir, VIN_STATS), VIN_STATS, Run(run_time))
+    return with_lineage(read_staged(spark, data_dir, VIN_STATS), VIN_STATS.name, Run(run_time))
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,8 @@ AUDIT_COLUMNS = f"""
     FROM {LISTINGS} WHERE vehiclemake IS NOT NULL GROUP BY make, model"""
 
 DROP_DUPLICATE_COLUMNS = """
-    SELECT v.*, id_car_model, id_car_make, name, id_car_type FROM vehicles v JOIN car_model ON id_car_model = model_id"""
+    SELECT v.*, id_car_model, id_car_make, name, id_car_type FROM vehicles v
+    JOIN car_model ON id_car_model = model_id"""
 
-STRINGIFY_COLUMNS = "SELECT vin, CAST(reading AS VARCHAR) AS reading, CAST(date_taken AS VARCHAR) AS date_taken FROM odometer"
+STRINGIFY_COLUMNS = """
+    SELECT vin, CAST(reading AS VARCHAR) AS reading, CAST(date_taken AS VARCHAR) AS date_taken FROM odometer"""

@@ -53,7 +53,8 @@ def array_first_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _typed_auction_columns(spark: SparkSession, data_dir: str, *kinds: TextType) -> DataFrame:
     reports = sound_rows(read_staged(spark, data_dir, AUCTIONS), AUCTIONS.typed)
-    return reports.select("row_id", *[kind.require(name).alias(name) for name, kind in AUCTIONS.typed.items() if kind in kinds])
+    typed = [kind.require(name).alias(name) for name, kind in AUCTIONS.typed.items() if kind in kinds]
+    return reports.select("row_id", *typed)
 
 
 def cast_integer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +115,5 @@ def coalesce_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_clock(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The one time and date that a run stamps on all auction reports, and the days that each has waited for it."""
     stamped = read_staged(spark, data_dir, AUCTIONS).withColumns(Run(run_time).stamp("loaded_at"))
-    return stamped.selectExpr(
-        "row_id", "loaded_at", "date(loaded_at) AS load_day", "datediff(date(loaded_at), date(staged_at)) AS days_waited"
-    )
+    waited = "datediff(date(loaded_at), date(staged_at)) AS days_waited"
+    return stamped.selectExpr("row_id", "loaded_at", "date(loaded_at) AS load_day", waited)

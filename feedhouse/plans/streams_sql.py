@@ -33,15 +33,18 @@ STREAM_AUCTION_CONSOLIDATION = f"""
     FROM {REPORTS} GROUP BY {", ".join(LISTING_KEYS)}"""
 
 STREAM_FEED_HEALTH = f"""
-    SELECT feed, time_bucket(INTERVAL 15 MINUTE, fetched_at) - to_minutes(15 * range) AS span_start, count(*) AS answers,
+    SELECT feed, time_bucket(INTERVAL 15 MINUTE, fetched_at) - to_minutes(15 * range) AS span_start,
+        count(*) AS answers,
         count(*) FILTER (WHERE status = 200) AS ok_answers, count(*) FILTER (WHERE status = 404) AS not_found,
         count(*) FILTER (WHERE status = 401) AS unauthorized, count(*) - count(status) AS no_answer,
-        answers - ok_answers - not_found - unauthorized - no_answer AS other_answers, {total("strlen(body)")} AS body_bytes
+        answers - ok_answers - not_found - unauthorized - no_answer AS other_answers,
+        {total("strlen(body)")} AS body_bytes
     FROM feed_pages, range(4) GROUP BY feed, span_start"""
 
 STREAM_DEALER_DAILY_VIEWS = f"""
     WITH sorted AS (
-        SELECT *, NOT late AND row_number() OVER (PARTITION BY dealer_id, car, report_day, late ORDER BY row_id) = 1 AS counts
+        SELECT *,
+            NOT late AND row_number() OVER (PARTITION BY dealer_id, car, report_day, late ORDER BY row_id) = 1 AS counts
         FROM (SELECT *, CAST(staged_at AS DATE) - report_day > 3 AS late FROM {DATED_STATS} WHERE car IS NOT NULL))
     SELECT dealer_id, report_day, count(*) FILTER (WHERE counts) AS vin_count,
         {total(f"if(counts, {integer('vdps')}, 0)")} AS vdp, {total(f"if(counts, {integer('srps')}, 0)")} AS srp,

@@ -41,7 +41,8 @@ def _rows_added(feed: str, records: str, history_key: str, **additions: str) ->
         **additions,
     }
     return " UNION ALL ".join(
-        f"SELECT '{feed}' AS feed, '{target}' AS target, count(*) AS rows_added FROM {rows}" for target, rows in targets.items()
+        f"SELECT '{feed}' AS feed, '{target}' AS target, count(*) AS rows_added FROM {rows}"
+        for target, rows in targets.items()
     )
 
 

@@ -3,7 +3,14 @@
 These are written for plainness, with self-joins and correlated subqueries, and are meant for test-sized data.
 """
 
-from feedhouse.feeds import AUCTION_LEAVES, AUCTION_MEMBERS, LISTING_DETAILS, LISTING_KEYS, LISTING_LEAVES, LISTING_MEMBERS
+from feedhouse.feeds import (
+    AUCTION_LEAVES,
+    AUCTION_MEMBERS,
+    LISTING_DETAILS,
+    LISTING_KEYS,
+    LISTING_LEAVES,
+    LISTING_MEMBERS,
+)
 
 RUN_TIME = "TIMESTAMP '2024-02-01 00:00:00'"
 RUN_DATE = "DATE '2024-02-01'"
@@ -43,7 +50,8 @@ def price(text: str) -> str:
 def boolean(text: str) -> str:
     word = f"nullif(lower(trim({text}, ' ')), '')"
     return f"""(CASE WHEN {word} IN ('1', 'on') OR starts_with('true', {word}) OR starts_with('yes', {word}) THEN true
-        WHEN {word} IN ('0', 'of', 'off') OR starts_with('false', {word}) OR starts_with('no', {word}) THEN false END)"""
+        WHEN {word} IN ('0', 'of', 'off') OR starts_with('false', {word})
+            OR starts_with('no', {word}) THEN false END)"""
 
 
 def time(text: str) -> str:
@@ -87,7 +95,8 @@ def miles(mileage: str, units: str) -> str:
 _BLANK = "nullif({0}, '') AS {0}"
 _STAGED = "SELECT row_id, batch_id, staged_at"
 LISTINGS = f"({_STAGED}, {each(_BLANK, ('dealer_id', 'report_date', *LISTING_LEAVES))} FROM staged_listings)"
-STATS = f"({_STAGED}, {each(_BLANK, ('dealer_id', 'report_date', 'vin', 'vdps', 'srps'))}, extras FROM staged_vin_stats)"
+STATS = f"""({_STAGED}, {each(_BLANK, ("dealer_id", "report_date", "vin", "vdps", "srps"))}, extras
+    FROM staged_vin_stats)"""
 REPORTS = f"({_STAGED}, {each(_BLANK, AUCTION_LEAVES)} FROM staged_auctions)"
 STAGED = {"listings": LISTINGS, "vin_stats": STATS, "auctions": REPORTS}
 
@@ -188,12 +197,17 @@ def _leaf(path: str, column: str, delimiter: str) -> str:
 
 
 _ORIGIN = 'row_id, page_id, "position", batch_id'
-_LISTING_LEAVES = [_leaf(f"{part}.{name}", name.lower(), ",") for part, names in LISTING_MEMBERS.items() for name in names]
+_LISTING_LEAVES = [
+    _leaf(f"{part}.{name}", name.lower(), ",") for part, names in LISTING_MEMBERS.items() for name in names
+]
 _AUCTION_LEAVES = [
-    _leaf(f"{part}.{name}", column, "^") for part, columns in AUCTION_MEMBERS.items() for name, column in columns.items()
+    _leaf(f"{part}.{name}", column, "^")
+    for part, columns in AUCTION_MEMBERS.items()
+    for name, column in columns.items()
 ]
 
-LISTING_RECORDS = f"""(SELECT {_ORIGIN}, dealer_id, request_date || ' 00:00:00' AS report_date, {", ".join(_LISTING_LEAVES)}
+LISTING_RECORDS = f"""(SELECT {_ORIGIN}, dealer_id, request_date || ' 00:00:00' AS report_date,
+    {", ".join(_LISTING_LEAVES)}
     FROM records WHERE feed = 'listings' AND json_type(entry, '$.vehicleInfo') = 'OBJECT')"""
 
 STATS_RECORDS = f"""(SELECT {_ORIGIN}, dealer_id, CAST(request_date AS VARCHAR) AS report_date,
@@ -242,7 +256,9 @@ def same_listing(one: str, other: str) -> str:
     """Whether two auction rows have the same identity."""
     unknown = dict.fromkeys(("auction_id", "vin", "sale_channel", "location"), "''")
     unknown |= dict.fromkeys(("start_date", "end_date"), UNKNOWN_TIME)
-    return " AND ".join(f"coalesce({one}.{name}, {blank}) = coalesce({other}.{name}, {blank})" for name, blank in unknown.items())
+    return " AND ".join(
+        f"coalesce({one}.{name}, {blank}) = coalesce({other}.{name}, {blank})" for name, blank in unknown.items()
+    )
 
 
 # The warehouse before any load. Each load below takes such a state by its name and defines the next.
@@ -280,7 +296,8 @@ def listing_load(rows: str, before: str = "stored") -> str:
     {_grow_catalog("listed", before)},
     listed_new_vehicles AS MATERIALIZED (
         SELECT * FROM (
-            SELECT vin, batch_id, {norm(first_known("vehiclemake"))} AS make, {norm(first_known("vehiclemodel"))} AS model,
+            SELECT vin, batch_id, {norm(first_known("vehiclemake"))} AS make,
+                {norm(first_known("vehiclemodel"))} AS model,
                 {first_known(integer("vehicleyear"))} AS model_year
             FROM listed_rows WHERE vin IS NOT NULL AND vin NOT IN (SELECT vin FROM {before}_vehicles)
             GROUP BY vin, batch_id) JOIN listed_ids USING (make, model)

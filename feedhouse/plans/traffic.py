@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedhouse.facts import daily_views, with_proper_vin
 from feedhouse.feeds import LISTINGS, VIN_STATS
 from feedhouse.functions.dates import week_start
-from feedhouse.operators.collapse import greatest_known, of_first_row, total
+from feedhouse.operators.collapse import collapse, greatest_known, of_first_row, total
 from feedhouse.operators.columns import stack
 from feedhouse.plans.context import read_profiles
 from feedhouse.sources.tables import read_table
@@ -159,4 +159,4 @@ def vehicle_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cars = read_profiles(spark, data_dir).select("vin", *NAMES, "model_year", "damaged")
     parts = stack([cars, attention, mileage, sales])
-    return parts.groupBy("vin").agg(*greatest_known(parts.columns[1:])).fillna(0, ["vdp", "srp", "auction_days"])
+    return collapse(parts, ["vin"], *greatest_known(parts.columns[1:])).fillna(0, ["vdp", "srp", "auction_days"])

@@ -38,9 +38,11 @@ VIEW_SPIKES = f"""
     GROUP BY vin, source, view_day, srp HAVING baseline_days >= 7 AND srp > 5 * baseline_median"""
 
 TOP_VEHICLES_PER_MODEL = f"""
-    SELECT make, model, CAST(row_number() OVER (PARTITION BY make, model ORDER BY vdp DESC, srp DESC, vin) AS INT) AS place,
+    SELECT make, model,
+        CAST(row_number() OVER (PARTITION BY make, model ORDER BY vdp DESC, srp DESC, vin) AS INT) AS place,
         vin, vdp, srp, vdp / nullif(sum(vdp) OVER (PARTITION BY make, model), 0) AS vdp_share
-    FROM (SELECT vin, {total("vdp")} AS vdp, {total("srp")} AS srp FROM {VIEW_DAYS} GROUP BY vin) JOIN {CARS} USING (vin)
+    FROM (SELECT vin, {total("vdp")} AS vdp, {total("srp")} AS srp FROM {VIEW_DAYS} GROUP BY vin)
+    JOIN {CARS} USING (vin)
     WHERE make IS NOT NULL QUALIFY place <= 3"""
 
 VEHICLE_HISTORY_REPORT = f"""

@@ -59,7 +59,7 @@ def backfill_plan(
 
     due = listed.select(*dealer, each_day(first_day, last_day).alias("report_day"), F.lit(False).alias("covered"))
     deliveries = [
-        pages.join(judge_requests(pages).successful(), REQUEST, "left_semi"),
+        pages.join(judge_requests(pages, feeds).successful(), REQUEST, "left_semi"),
         *[with_report_day(read_staged(spark, data_dir, feed)).withColumn("feed", F.lit(feed.name)) for feed in feeds],
     ]
     covered = [rows.select(*dealer, "report_day", F.lit(True).alias("covered")) for rows in deliveries]

@@ -26,7 +26,8 @@ UPSERT_VIEW_CORRECTIONS = f"""
         v.vdp AS old_vdp, v.srp AS old_srp, coalesce(r.vdp, v.vdp) AS vdp, coalesce(r.srp, v.srp) AS srp
     FROM latest r
     LEFT JOIN vehicle_views v ON v.source = 'vin_stats' AND v.vin = r.vin AND v.date_occurred = r.date_occurred
-    WHERE id IS NULL OR coalesce(r.vdp, v.vdp) IS DISTINCT FROM v.vdp OR coalesce(r.srp, v.srp) IS DISTINCT FROM v.srp"""
+    WHERE id IS NULL OR coalesce(r.vdp, v.vdp) IS DISTINCT FROM v.vdp
+        OR coalesce(r.srp, v.srp) IS DISTINCT FROM v.srp"""
 
 _FILLED_FROM = {
     "engine_description": "engine",
@@ -39,7 +40,8 @@ _FILLED_FROM = {
 
 ENRICH_VEHICLES = f"""
     WITH reported AS (
-        SELECT {proper("vin")} AS car, {", ".join(f"{first_known(origin)} AS {name}" for name, origin in _FILLED_FROM.items())}
+        SELECT {proper("vin")} AS car,
+            {", ".join(f"{first_known(origin)} AS {name}" for name, origin in _FILLED_FROM.items())}
         FROM {REPORTS} GROUP BY car)
     SELECT v.vin, {each("coalesce(v.{0}, r.{0}) AS {0}", _FILLED_FROM)},
         {each("CAST(v.{0} IS NULL AND r.{0} IS NOT NULL AS INT)", _FILLED_FROM, " + ")} AS columns_filled,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedhouse.facts import AD, ad_rows, daily_readings, offers, with_mileage, with_proper_vin
+from feedhouse.facts import AD, ad_rows, daily_readings, offers, with_mileage, with_price, with_proper_vin
 from feedhouse.feeds import LISTINGS
 from feedhouse.functions.casts import MONEY
 from feedhouse.functions.dates import epoch_micros, time_literal
@@ -130,7 +130,7 @@ def auction_comparables(spark: SparkSession, data_dir: str, days_back: int = 30)
 
 def auction_to_retail_markup(spark: SparkSession, data_dir: str, days_back: int = 90) -> DataFrame:
     """Trace ads back to the car's last priced auction offer, with the days in between and the markup."""
-    priced = with_proper_vin(ad_rows(read_staged(spark, data_dir, LISTINGS))).where("price IS NOT NULL")
+    priced = with_price(with_proper_vin(ad_rows(read_staged(spark, data_dir, LISTINGS))))
     ads = materialize(
         keep_first(priced, AD, ["report_day", "row_id"]).selectExpr(
             *AD, "vin", "report_day AS first_day", "price AS retail_price"

@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM does not compile longer methods, and the wide feed tables can generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every expression dominates planning time on the wide feed tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -52,3 +56,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with in_background(spark) as start:
         running = [start(action) for action in actions]
     return [action.result() for action in running]
+
+
+def once[Result](step: Callable[[], Result]) -> Callable[[], Result]:
+    """A step that actions running side by side share: the first to need it runs it, and the others wait."""
+    lock, remembered = Lock(), cache(step)
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.text import quoted
 from feedhouse.operators.columns import first_places, stack
-from feedhouse.operators.fields import distinct_names, spread_fields
+from feedhouse.operators.fields import distinct_names, field_values
 from feedhouse.storage.filesystem import Location, load_folders
 from feedhouse.storage.layout import DEALER_FOLDER, by_dealer
 from feedhouse.storage.scratch import materialize
@@ -18,6 +18,11 @@ from feedhouse.storage.table import Table
 # A file whose cells may span lines cannot be split for reading, so none is allowed to grow large.
 _ROWS_PER_FILE = 1_000_000
 
+# Where a record of an outside file came from. No scrubbed header can clash with these names.
+FILE_NAME, MODIFIED_AT, RECORD_NO = "^file_name", "^modified_at", "^record_no"
+
+_FILE_AND_LINE = ("_metadata.file_path AS file", "monotonically_increasing_id() AS line")
+
 
 def csv_options(delimiter: str) -> dict[str, str]:
     """Reader and writer options under which spaces, quotes and line breaks survive, and empty means null."""
@@ -36,14 +41,14 @@ def csv_options(delimiter: str) -> dict[str, str]:
 def _with_extra_columns(rows: DataFrame) -> DataFrame:
     """A column for every name in ``extras``. A name that cannot stand in the header as it is gets a prefix."""
     taken = {"", "row_id", DEALER_FOLDER, *(name.lower() for name in rows.columns)}
-    columns = {}
-    for name in distinct_names(rows, "extras.field_name"):
+    names, columns = distinct_names(rows, "extras.field_name"), {}
+    for name, value in field_values("extras.field_name", "extras.field_value", names).items():
         column = " ".join(name.splitlines())
         while column.lower() in taken:
             column = f"extra_{column}"
         taken.add(column.lower())
-        columns[name] = column
-    return spread_fields(rows, "extras", columns)
+        columns[column] = value
+    return rows.withColumns(columns).drop("extras")
 
 
 def stage_rows(rows: DataFrame, path: str, delimiter: str, per_dealer: bool = False) -> Table:
@@ -70,7 +75,7 @@ def _headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The first line of every file, with its carriage return if it ends in one."""
     reader = spark.read.format("text").options(lineSep="\n", recursiveFileLookup="true")
     at_start = load_folders(spark, reader, paths).where("_metadata.file_block_start = 0")
-    lines = at_start.selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS line", "value")
+    lines = at_start.selectExpr(*_FILE_AND_LINE, "value")
     return materialize(lines.groupBy("file").agg(F.min_by("value", "line").alias("header")))
 
 
@@ -89,21 +94,21 @@ def _layout(header: str, delimiter: str) -> _Layout:
 
 
 def _cells(spark: SparkSession, paths: list[str], delimiter: str, line_end: str, width: int) -> DataFrame:
-    """The records of all files by position, as ``c0``, ``c1`` and so on, with the ``file`` they are in."""
+    """The records of all files by position, as ``c0``, ``c1`` and so on, with their ``file`` and ``line``."""
     reader = spark.read.format("csv").schema(", ".join(f"c{place} string" for place in range(width)))
     reader = reader.options(**csv_options(delimiter)).options(lineSep=line_end, recursiveFileLookup="true")
-    return load_folders(spark, reader, paths).withColumn("file", F.col("_metadata.file_path"))
+    return load_folders(spark, reader, paths).selectExpr("*", *_FILE_AND_LINE)
 
 
 def read_delimited(
-    spark: SparkSession, paths: list[str], delimiter: str, required: Collection[str] = ()
+    spark: SparkSession, paths: list[str], delimiter: str, required: Collection[str] = (), with_origin: bool = False
 ) -> DataFrame | None:
     """All delimited files at or below ``paths`` as text, under the lower-cased names in their headers.
 
     Spark alone would bind every file to the first one's header by position. Here each is read by its own:
     columns can differ in order and number, and of a repeated name the first counts. A column that a file
     lacks is null, or an error if it is ``required``. Missing paths are skipped, and the result is None if no
-    file has a header.
+    file has a header. ``with_origin`` adds ``FILE_NAME``, and a ``RECORD_NO`` that rises through each file.
     """
     paths = [path for path in paths if Location(spark, path).exists()]
     if not paths:
@@ -133,4 +138,6 @@ def read_delimited(
         cases = [f"WHEN {number} THEN c{place}" for number, place in places.items() if place is not None]
         return f"CASE layout {' '.join(cases)} END AS {quoted(name)}"
 
-    return records.selectExpr(*map(pick, dict.fromkeys(name for layout in layouts for name in layout.places)))
+    names = dict.fromkeys(name for layout in layouts for name in layout.places)
+    origin = [f"file AS {quoted(FILE_NAME)}", f"line AS {quoted(RECORD_NO)}"] if with_origin else []
+    return records.selectExpr(*map(pick, names), *origin)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedhouse.operators.columns import stack
 from feedhouse.operators.joins import join_summary, within_span_of
 from feedhouse.operators.ordered import next_free, number_rows
 from feedhouse.schemas import TABLES, ddl
 from feedhouse.sources.pages import REQUEST, judge_requests
 from feedhouse.sources.vendor_client import PAGE_SLOT, FetchPolicy, Transport, answers
 from feedhouse.sources.vendor_requests import request_text
-from feedhouse.storage.scratch import temporary_tables
+from feedhouse.storage.scratch import materialize, temporary_tables
 from feedhouse.storage.table import Table
 
 _ASKED_FOR = ["feed", "dealer_id", "request_date"]
@@ -23,34 +24,50 @@ _PAGE_IDS_PER_REQUEST = 1_000_000
 _PAGES_PER_TRANSFER = 64
 
 
-def fetch_pages(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
-    """The pages of requests that have a ``batch_id``, fetched by ``policy.concurrency`` tasks.
-
-    Every action on the result calls the vendors again, so store it before using it.
-    """
-    if policy.max_pages >= _PAGE_IDS_PER_REQUEST:
-        raise ValueError(f"max_pages must be below {_PAGE_IDS_PER_REQUEST}")
-    schema = StructType.fromDDL(ddl(TABLES["feed_pages"]))
+def _fetch_stretches(stretches: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
+    """The pages from each row's ``first_page`` on. They are stored at once, so that no vendor is asked twice."""
+    schema = StructType.fromDDL(ddl({**TABLES["feed_pages"], "has_next": "boolean"}))
     layout = to_arrow_schema(schema)
 
     def fetch(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = (
-            request | answer._asdict()
+            row | answer._asdict()
             for chunk in chunks
-            for request in chunk.to_pylist()
-            for answer in answers(transport, policy, request["feed"], request["dealer_id"], request["text"])
+            for row in chunk.to_pylist()
+            for answer in answers(transport, policy, row["feed"], row["dealer_id"], row["text"], row["first_page"])
         )
         for transfer in batched(pages, _PAGES_PER_TRANSFER):
             yield pa.RecordBatch.from_pylist(list(transfer), layout)
 
-    return (
-        requests.select("batch_id", *_ASKED_FOR, request_text(PAGE_SLOT).alias("text"))
-        .repartition(policy.concurrency, "batch_id")
+    return materialize(
+        stretches.select("batch_id", *_ASKED_FOR, "first_page", request_text(PAGE_SLOT).alias("text"))
+        .repartition(policy.concurrency, "batch_id", "first_page")
         .mapInArrow(fetch, schema)
         .withColumn("page_id", F.col("batch_id") * _PAGE_IDS_PER_REQUEST + F.col("page"))
     )
 
 
+def fetch_pages(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
+    """The pages of requests that have a ``batch_id``, fetched by ``policy.concurrency`` tasks.
+
+    A request's length shows only at its end, so pages are fetched in waves. Each wave doubles the pages read
+    of the requests that are still going, and shares them among the tasks in stretches. A stretch that begins
+    past the end costs one call, whose answer is stored and later ignored.
+    """
+    if policy.max_pages >= _PAGE_IDS_PER_REQUEST:
+        raise ValueError(f"max_pages must be below {_PAGE_IDS_PER_REQUEST}")
+    going, waves, pages_read = requests, [], 0
+    while pages_read < policy.max_pages:
+        last_page = min(max(2 * pages_read, policy.pages_per_task), policy.max_pages)
+        first_pages = F.expr(f"explode(sequence({pages_read + 1}, {last_page}, {policy.pages_per_task}))")
+        waves.append(_fetch_stretches(going.withColumn("first_page", first_pages), transport, policy))
+        unfinished = waves[-1].groupBy("batch_id").agg(F.bool_and("has_next").alias("goes_on")).where("goes_on")
+        if unfinished.isEmpty():
+            break
+        going, pages_read = requests.join(unfinished, "batch_id", "left_semi"), last_page
+    return stack(waves).drop("has_next")
+
+
 def _unanswered(requests: DataFrame, pages: Table) -> DataFrame:
     due = requests.groupBy(*_ASKED_FOR).agg(F.min("run_order").alias("run_order"))
     if not pages.exists():

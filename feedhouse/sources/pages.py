@@ -1,12 +1,15 @@
 """Judging vendor requests by their pages, and cutting the good pages into entries."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.feeds import AUCTIONS, FEEDS, LISTINGS, VIN_STATS, Feed
-from feedhouse.operators.collapse import total
+from feedhouse.operators.collapse import collapse, total
 from feedhouse.operators.joins import join_summary
 from feedhouse.session import shuffle_partitions
 from feedhouse.storage.scratch import materialize
@@ -41,32 +44,33 @@ def _nested(path: str, sql_type: str) -> str:
     return sql_type
 
 
-def _parsed_body(feed: Feed, path: str, sql_type: str) -> Column:
-    """On the pages of a feed, the ``body`` parsed down to one member, with the marks ``closed`` and ``fault``.
+def _member(path: str, sql_type: str) -> Column:
+    """One member of the ``body``; null if it is absent, does not fit the type, or the body is not strictly JSON.
 
     The parser stops at the end of the first value and would overlook anything after it. So the body is
     wrapped in an object whose last member is reached only if nothing else follows the body.
     """
     wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"closed":true}'))
     schema = f"body {_nested(path, sql_type)}, closed boolean, fault string"
-    return F.when(F.col("feed") == feed.name, F.from_json(wrapped, schema, _STRICT_JSON))
+    parsed = F.array(F.from_json(wrapped, schema, _STRICT_JSON))
+    flawless = F.get(F.filter(parsed, lambda page: page["closed"] & page["fault"].isNull()), 0)
+    return reduce(getitem, path.split("."), flawless["body"])
 
 
-def with_entry_counts(pages: DataFrame) -> DataFrame:
-    """The known feeds' pages with their number of ``entries``; null if the body lacks its feed's envelope."""
-    parsed = {f"_{feed.name}": _parsed_body(feed, path, "array<string>") for feed, path in _ENTRIES.items()}
-    parsed["_total"] = _parsed_body(AUCTIONS, _AUCTION_TOTAL, "string")
+def with_entry_counts(pages: DataFrame, feeds: Collection[Feed] = FEEDS.values()) -> DataFrame:
+    """The feeds' pages with their number of ``entries``; null if the body lacks its feed's envelope.
 
-    def member(column: str, path: str) -> str:
-        return f"IF({column}.closed AND {column}.fault IS NULL, {column}.body.{path}, NULL)"
+    Entries are skipped over as empty objects. Only if one is something else are they all read as text.
+    """
+
+    def count(feed: Feed) -> Column:
+        sizes = [F.array_size(_member(_ENTRIES[feed], f"array<{entry}>")) for entry in ("struct<>", "string")]
+        if feed is AUCTIONS:
+            return F.when(_member(_AUCTION_TOTAL, "string").isNotNull(), F.coalesce(*sizes, F.lit(0)))
+        return F.coalesce(*sizes)
 
-    sizes = ", ".join(f"array_size({member(f'_{feed.name}', path)})" for feed, path in _ENTRIES.items())
-    entries = f"""CASE
-        WHEN feed != '{AUCTIONS.name}' THEN coalesce({sizes})
-        WHEN {member("_total", _AUCTION_TOTAL)} IS NOT NULL THEN coalesce({sizes}, 0)
-    END"""
-    known = pages.where(F.col("feed").isin(*FEEDS))
-    return known.withColumns(parsed).withColumn("entries", F.expr(entries)).drop(*parsed)
+    counts = {feed.name: F.when(F.col("feed") == feed.name, count(feed)) for feed in feeds}
+    return pages.where(F.col("feed").isin(*counts)).withColumn("entries", F.coalesce(*counts.values()))
 
 
 # What a page means for its request, by the first rule that fits; null if reading goes on.
@@ -110,47 +114,45 @@ class Judgement:
         return self.pages.join(failures, REQUEST)
 
 
-def judge_requests(pages: DataFrame) -> Judgement:
+def judge_requests(pages: DataFrame, feeds: Collection[Feed] = FEEDS.values()) -> Judgement:
     """Read each request's pages from 1 upwards until one ends or fails it. A page's last answer counts.
 
     Every page leaves a placeholder for page 1 and for its successor. A placeholder that no answer replaces
     is a missing page, so gaps are found by aggregation, with no request ever sorted or held in one task.
     The bodies are not shuffled.
     """
-    expected = with_entry_counts(pages).selectExpr(
-        *REQUEST,
-        "stack(3, page, struct(page_id, status, entries), try_add(page, 1), NULL, 1, NULL) AS (page, answer)",
+    expected = with_entry_counts(pages, feeds).selectExpr(
+        *REQUEST, "status", "entries", "stack(3, page, page_id, try_add(page, 1), NULL, 1, NULL) AS (page, page_id)"
     )
     verdicts = materialize(
         expected.where("page >= 1")
         .groupBy(*REQUEST, "page")
-        .agg(F.max("answer").alias("answer"))
-        .select(*REQUEST, "page", "answer.*")
+        .agg(*[F.max_by(name, "page_id").alias(name) for name in ("page_id", "status", "entries")])
         .withColumn("verdict", F.expr(_VERDICT))
     )
-    ends = (
-        verdicts.where("verdict IS NOT NULL")
-        .groupBy(*REQUEST)
-        .agg(F.min("page").alias("last_page"), F.min_by("verdict", "page").alias("outcome"))
-    )
+    first_verdict = F.min("page").alias("last_page"), F.min_by("verdict", "page").alias("outcome")
+    ends = collapse(verdicts.where("verdict IS NOT NULL"), REQUEST, *first_verdict)
     read = join_summary(verdicts, ends, REQUEST).where("page <= last_page")
     counts = "outcome = 'ok' AND NOT (feed = 'listings' AND page = last_page)"
-    return Judgement(pages, materialize(read.withColumn("entries", F.expr(f"IF({counts}, entries, NULL)"))))
+    own_pages = pages.where(F.col("feed").isin([feed.name for feed in feeds]))
+    return Judgement(own_pages, materialize(read.withColumn("entries", F.expr(f"IF({counts}, entries, NULL)"))))
 
 
-def page_entries(pages: DataFrame, feed: Feed) -> DataFrame:
-    """One row per JSON object among the entries of a feed's usable pages, with its ``position`` from 0.
+def page_entries(pages: DataFrame, feed: Feed, entry_type: str) -> DataFrame:
+    """One row per JSON object among the entries of a feed's usable pages: the ``entry`` and its ``position`` from 0.
 
-    Each ``entry`` is still JSON text, so that an odd one cannot spoil the parsing of its neighbours.
+    A page is parsed in one go. If an entry does not fit ``entry_type``, the page's entries are parsed one by
+    one instead, so that it cannot spoil its neighbours.
     """
-    path = _ENTRIES[feed]
-    body = F.col("body")
+    path, body = _ENTRIES[feed], F.col("body")
     as_written = F.when(body.rlike(_MAYBE_FRAGILE), F.regexp_replace(body, _FRAGILE_NUMBER, '$1"$2"')).otherwise(body)
+    one_by_one = F.transform(
+        _member(path, "array<string>"), lambda text: F.when(text.startswith("{"), F.from_json(text, entry_type))
+    )
+    entries = F.coalesce(_member(path, f"array<{entry_type}>"), one_by_one)
     return (
         pages.where(F.col("feed") == feed.name)
-        .withColumn("body", F.from_json(as_written, _nested(path, "array<string>")))
-        .select(
-            "page_id", "batch_id", "dealer_id", "request_date", F.posexplode(f"body.{path}").alias("position", "entry")
-        )
-        .where(F.startswith("entry", F.lit("{")))
+        .withColumn("body", as_written)
+        .select("page_id", "batch_id", "dealer_id", "request_date", F.posexplode(entries).alias("position", "entry"))
+        .where("entry IS NOT NULL")
     )

@@ -44,10 +44,10 @@ def split_records(text: Column, delimiter: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.format_string(_RECORD, code_point), 0), cells)
 
 
-def convert_files(files: DataFrame) -> DataFrame:
-    """Dropped files with their decoded and scrubbed ``records`` in place of the content, header first."""
+def convert_files(files: DataFrame, delimiter: str = STAGED_DELIMITER) -> DataFrame:
+    """Dropped files with their ``records``, header first, decoded and scrubbed for the new ``delimiter``."""
     records = split_records(F.decode("content", SENT_ENCODING), F.col("field_delimiter"))
-    scrubbed = F.transform(records, lambda cells: F.transform(cells, lambda cell: scrub_text(cell, STAGED_DELIMITER)))
+    scrubbed = F.transform(records, lambda cells: F.transform(cells, lambda cell: scrub_text(cell, delimiter)))
     return files.select("file_name", "modified_at", scrubbed.alias("records"))
 
 
@@ -57,18 +57,18 @@ def staged_lists(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, partition_by="file", file_format="text", options={"wholetext": "true"})
 
 
-def to_staged_text(converted: DataFrame) -> DataFrame:
+def to_staged_text(converted: DataFrame, delimiter: str = STAGED_DELIMITER) -> DataFrame:
     """Converted files as rows of :func:`staged_lists`: UTF-8 text that any CSV reader can take."""
 
     def line(cells: Column) -> Column:
-        joined = F.array_join(F.transform(cells, _quote), STAGED_DELIMITER)
+        joined = F.array_join(F.transform(cells, _quote), delimiter)
         return F.regexp_replace(joined, r"\A\z", '""')
 
     text = F.array_join(F.transform("records", line), "\n")
     return converted.select(text.alias("text"), F.url_encode("file_name").alias("file"))
 
 
-def from_staged_text(staged: DataFrame) -> DataFrame:
+def from_staged_text(staged: DataFrame, delimiter: str = STAGED_DELIMITER) -> DataFrame:
     """``file_name`` and ``records`` of the rows of :func:`staged_lists`."""
-    records = split_records(F.col("text"), F.lit(STAGED_DELIMITER))
+    records = split_records(F.col("text"), F.lit(delimiter))
     return staged.select(F.url_decode("file").alias("file_name"), records.alias("records"))

@@ -1,4 +1,4 @@
-"""What a task does for one vendor request: ask for page after page, retrying those that fail in passing.
+"""What a task does for a stretch of one vendor request: ask for page after page, retrying those that fail in passing.
 
 The module travels to the executors with the task, so it imports nothing else from this package.
 """
@@ -25,13 +25,14 @@ Transport = Callable[[str, str | None, str], tuple[int | None, str | None]]
 class FetchPolicy:
     """How hard the vendors are pressed.
 
-    A request that is still going after ``max_pages`` is left without its end, and is therefore later
-    judged incomplete and set aside whole; it is never loaded in part.
+    A request of more than ``pages_per_task`` pages is shared among the tasks. One that is still going after
+    ``max_pages`` is left without its end, and is therefore later judged incomplete and set aside whole.
     """
 
     concurrency: int = 8
     retries: int = 3
     backoff_seconds: float = 60.0
+    pages_per_task: int = 16
     max_pages: int = 100_000
 
 
@@ -40,6 +41,7 @@ class Answer(NamedTuple):
     status: int | None
     fetched_at: datetime
     body: str | None
+    has_next: bool
 
 
 @dataclass(frozen=True)
@@ -87,10 +89,10 @@ def _has_next_page(feed: str, status: int | None, body: str | None) -> bool:
 
 
 def answers(
-    transport: Transport, policy: FetchPolicy, feed: str, dealer_id: str | None, template: str
+    transport: Transport, policy: FetchPolicy, feed: str, dealer_id: str | None, template: str, first_page: int = 1
 ) -> Iterator[Answer]:
-    """The last answer to each page of a request whose ``template`` has ``PAGE_SLOT`` for the page number."""
-    for page in range(1, policy.max_pages + 1):
+    """The last answer to each page of one task's stretch. The ``template`` has ``PAGE_SLOT`` for the page number."""
+    for page in range(first_page, policy.max_pages + 1)[: policy.pages_per_task]:
         text = template.replace(PAGE_SLOT, str(page))
         status, body = transport(feed, dealer_id, text)
         for retry in range(policy.retries):
@@ -98,6 +100,7 @@ def answers(
                 break
             time.sleep(policy.backoff_seconds * 2**retry)
             status, body = transport(feed, dealer_id, text)
-        yield Answer(page, status, datetime.now(UTC).replace(tzinfo=None), body)
-        if not _has_next_page(feed, status, body):
+        has_next = _has_next_page(feed, status, body)
+        yield Answer(page, status, datetime.now(UTC).replace(tzinfo=None), body, has_next)
+        if not has_next:
             return

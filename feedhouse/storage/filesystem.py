@@ -1,7 +1,7 @@
 """The few metadata calls that the DataFrame API lacks, on whichever file system Spark is set up for."""
 
-from collections.abc import Sequence
-from threading import Lock
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_lock = Lock()
 
 
 class Location:
@@ -74,17 +73,23 @@ class OwnFolder(Location):
         self._system.deleteOnExit(self._path)
 
 
-def load_folders(spark: SparkSession, reader: DataFrameReader, folders: list[str]) -> DataFrame:
-    """``reader.load(folders)``, listing their subfolders with one task per core.
+@contextmanager
+def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """List paths with no more tasks than there are cores while the block lasts, unless the session says otherwise.
 
-    Unless told otherwise Spark starts a task per subfolder, and with a folder for each dealer that
-    takes longer than reading the files.
+    By default Spark starts a task per path, which for many small files takes longer than reading them.
     """
-    with _listing_lock:
-        if spark.conf.get(_LISTING_TASKS, None) is not None:
-            return reader.load(folders)
+    is_default = spark.conf.get(_LISTING_TASKS, None) is None
+    if is_default:
         spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-        try:
-            return reader.load(folders)
-        finally:
+    try:
+        yield
+    finally:
+        if is_default:
             spark.conf.unset(_LISTING_TASKS)
+
+
+def load_folders(spark: SparkSession, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+    """``reader.load(folders)`` for folders that may have a great many subfolders."""
+    with one_listing_task_per_core(spark):
+        return reader.load(folders)

@@ -50,6 +50,11 @@ def by_dealer(rows: DataFrame, lanes: DataFrame | None = None, own_folders: int
     )
 
 
+def undivided(rows: DataFrame) -> DataFrame:
+    """Put all rows in the shared folder, for writes that come too often to start a file per dealer each time."""
+    return rows.withColumn(DEALER_FOLDER, F.lit(SHARED_FOLDER))
+
+
 def of_dealer(stored: DataFrame, dealer_id: str) -> DataFrame:
     """One dealer's rows of a table written through :func:`by_dealer`, without opening other dealers' folders."""
     return stored.where(F.col(DEALER_FOLDER).isin(dealer_id, SHARED_FOLDER) & (F.col("dealer_id") == dealer_id))

@@ -56,13 +56,24 @@ class Table:
         """Whether the table has a seed or a finished write."""
         return self.seed is not None or bool(self._writes())
 
-    def read(self) -> DataFrame:
-        """The rows as they stand now. Later writes do not change the returned frame."""
-        live = self._live_writes()
+    def has_write(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
+        return any(write.label == label for write in self._writes())
+
+    def read(self, lineage: Schema | None = None) -> DataFrame:
+        """The rows as they stand now. Later writes do not change the returned frame.
+
+        ``lineage`` names columns beyond the schema, which are null in the rows that were written without them.
+        """
+        live, schema = self._live_writes(), self.schema and {**self.schema, **(lineage or {})}
         if self.seed is None or (live and live[0].kind == "replace"):
-            return self._scan(live, self.schema)
-        seeded = self.spark.read.schema(ddl(self.schema)).parquet(self.seed)
-        return seeded.unionByName(self._scan(live, self.schema)) if live else seeded
+            return self._scan(live, schema)
+        seeded = self.spark.read.schema(ddl(schema)).parquet(self.seed)
+        return seeded.unionByName(self._scan(live, schema)) if live else seeded
+
+    def latest(self) -> DataFrame:
+        """The rows of the last finished write."""
+        return self._scan(self._writes()[-1:], self.schema)
 
     def additions(self) -> DataFrame:
         """The rows appended since the seed or the last replacement."""
@@ -133,10 +144,12 @@ class Table:
     def _scan(self, writes: list[_Write], schema: Schema | None = None) -> DataFrame:
         schema = schema or self._stored_columns(writes)
         reader = self.spark.read.format(self.file_format).schema(ddl(schema)).options(**self.options)
+        folders = [write.folder for write in writes]
         if self.partition_by is not None:
-            reader = reader.option("basePath", self.path)
-            writes = [write for write in writes if Location(self.spark, write.folder).holds(f"{self.partition_by}=*")]
-        if not writes:
+            folders = [folder for folder in folders if Location(self.spark, folder).holds(f"{self.partition_by}=*")]
+        if not folders:
             return align_columns(self.spark.range(0).select(), schema)
-        rows = load_folders(self.spark, reader, [write.folder for write in writes])
+        if self.partition_by is None:
+            return reader.load(folders)
+        rows = load_folders(self.spark, reader.option("basePath", self.path), folders)
         return rows.selectExpr(*map(quoted, schema))

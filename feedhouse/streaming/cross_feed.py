@@ -31,7 +31,7 @@ class CrossFeedViews:
     """The reports seen and the pairs found, under ``path``. Reports pair if staged within ``hours`` of each other.
 
     A stream-stream join would keep each key in one task and drop what falls behind its watermark. Here each
-    increment is a batch join against the stored reports of the surrounding hours, which loses nothing and
+    increment is a batch join against the stored reports of the surrounding days, which loses nothing and
     lets Spark split a frequent key.
     """
 
@@ -61,13 +61,14 @@ class CrossFeedViews:
 
     def _absorb(self, rows: DataFrame, increment: int) -> None:
         label = str(increment)
-        arrived = self.reports.append_once(label, lambda: rows.withColumn("increment", F.lit(increment).cast("bigint")))
+        marked = rows.selectExpr("*", f"{increment}L AS increment", "date(staged_at) AS staged_day")
+        arrived = self.reports.append_once(label, lambda: marked)
         self.pairs.append_once(label, lambda: self._new_pairs(arrived, increment))
 
     def _new_pairs(self, arrived: DataFrame, increment: int) -> DataFrame:
         reach = f"INTERVAL {self.hours} HOURS"
-        reachable = arrived.selectExpr(f"explode(array(staged_at - {reach}, staged_at + {reach})) AS staged_at")
-        nearby = within_span_of(self.reports.read(), reachable, "staged_at")
+        reachable = arrived.selectExpr(f"stack(2, date(staged_at - {reach}), date(staged_at + {reach})) AS staged_day")
+        nearby = within_span_of(self.reports.read(), reachable, "staged_day")
         return (
             _of_site(nearby, "listing")
             .join(_of_site(nearby, "stats"), _CAR_DAY)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedhouse.facts import AD, ad_rows
+from feedhouse.facts import AD, ad_rows, with_price
 from feedhouse.operators.collapse import of_first_row
 from feedhouse.operators.columns import blanks_to_null, stack
 from feedhouse.storage.scratch import materialize
@@ -49,7 +49,7 @@ class PriceDrops:
 
     def follow(self, listings: DataFrame) -> DataStreamWriter:
         """Append an alert for each fall, from listing rows that arrive in ``row_id`` order."""
-        priced = ad_rows(blanks_to_null(listings)).where("price IS NOT NULL")
+        priced = with_price(ad_rows(blanks_to_null(listings)))
         return each_increment(priced.select("row_id", *AD, "report_day", "price"), self._absorb)
 
     def _absorb(self, rows: DataFrame, increment: int) -> None:

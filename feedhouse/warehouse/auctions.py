@@ -9,7 +9,8 @@ from feedhouse.feeds import AUCTIONS, LISTING_DETAILS, LISTING_KEYS, arrival_ord
 from feedhouse.functions.condition import is_flagged, noted_on, odometer_miles
 from feedhouse.functions.dates import time_literal
 from feedhouse.functions.text import split_list
-from feedhouse.operators.collapse import earliest, first_known
+from feedhouse.operators.collapse import collapse, earliest, first_known
+from feedhouse.operators.columns import transform_columns
 from feedhouse.operators.joins import first_claims, within_span_of
 from feedhouse.schemas import WAREHOUSE_TABLES
 from feedhouse.warehouse.store import Run
@@ -48,14 +49,13 @@ def collapse_reports(reports: DataFrame) -> DataFrame:
     of a date make two listings.
     """
     order = arrival_order(reports)
-    return reports.groupBy("batch_id", *LISTING_KEYS).agg(
-        earliest(order).alias("first_arrival"), *first_known(LISTING_DETAILS, order)
-    )
+    details = first_known(LISTING_DETAILS, order)
+    return collapse(reports, ["batch_id", *LISTING_KEYS], earliest(order).alias("first_arrival"), *details)
 
 
 def consolidate(reports: DataFrame, run: Run) -> DataFrame:
     """The reports of sound batches as typed listings, under their warehouse names."""
-    typed = collapse_reports(reports).withColumns({name: kind.parse(name) for name, kind in AUCTIONS.typed.items()})
+    typed = transform_columns(collapse_reports(reports), {name: kind.parse for name, kind in AUCTIONS.typed.items()})
     derived = {
         "images": split_list("images"),
         "mileage": odometer_miles(F.col("mileage"), "odometer_units"),
@@ -93,4 +93,6 @@ def new_readings(listings: DataFrame, stored: DataFrame) -> DataFrame:
 def new_auctions(listings: DataFrame, stored: DataFrame, run: Run) -> DataFrame:
     """The ``auctions`` rows to add. Of one batch's listings with a new identity, equal ones load once."""
     rows = listings.withColumns(run.stamp("created_at")).select("batch_id", *WAREHOUSE_TABLES["auctions"])
-    return first_claims(rows, listing_identity(), "batch_id", stored).distinct()
+    known_end = {"end_date": F.nullif("end_date", time_literal(UNKNOWN_TIME))}
+    same_period = within_span_of(stored.withColumns(known_end), rows.withColumns(known_end), "end_date")
+    return first_claims(rows, listing_identity(), "batch_id", same_period).distinct()

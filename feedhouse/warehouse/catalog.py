@@ -3,16 +3,21 @@
 The stored tables can hold a name twice, or not normalised. The lowest id then stands for it.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.text import normalize_name
+from feedhouse.operators.collapse import of_first_row
 from feedhouse.operators.joins import join_summary
 from feedhouse.operators.ordered import next_free, number_rows
+from feedhouse.session import run_together
 from feedhouse.storage.scratch import materialize
 from feedhouse.warehouse.store import Run
 
 NAMES = ["make", "model"]
+IDS = ["id_car_make", "id_car_model"]
 
 # The type code that every make and model added from a feed gets.
 _CAR_TYPE = 1
@@ -31,7 +36,12 @@ def make_ids(makes: DataFrame) -> DataFrame:
 def catalog_entries(makes: DataFrame, models: DataFrame) -> DataFrame:
     """Both ids and both normalised names of every model whose make exists."""
     named = models.select("id_car_make", "id_car_model", normalize_name("name").alias("model"))
-    return named.join(named_makes(makes), "id_car_make").select("id_car_make", "id_car_model", *NAMES)
+    return named.join(named_makes(makes), "id_car_make").select(*IDS, *NAMES)
+
+
+def catalog_ids(makes: DataFrame, models: DataFrame) -> DataFrame:
+    """Both ids of the entry that stands for each pair of normalised ``make`` and ``model``."""
+    return catalog_entries(makes, models).groupBy(*NAMES).agg(*of_first_row(IDS, "id_car_model"))
 
 
 def with_names(rows: DataFrame, make: str, model: str) -> DataFrame:
@@ -44,10 +54,7 @@ def with_catalog_ids(rows: DataFrame, makes: DataFrame, models: DataFrame) -> Da
 
     The catalog is stored first so that its size is known: it is broadcast while small, and joined otherwise.
     """
-    ids = catalog_entries(makes, models).groupBy(*NAMES).agg(
-        F.min_by("id_car_make", "id_car_model").alias("id_car_make"), F.min("id_car_model").alias("id_car_model")
-    )
-    return rows.join(materialize(ids), NAMES)
+    return rows.join(materialize(catalog_ids(makes, models)), NAMES)
 
 
 def mentioned_names(rows: DataFrame) -> DataFrame:
@@ -60,23 +67,44 @@ def entry_defaults(run: Run) -> dict[str, Column]:
     return {"id_car_type": F.lit(_CAR_TYPE), **run.stamp("date_created", "date_updated")}
 
 
-def new_makes(mentioned: DataFrame, makes: DataFrame, models: DataFrame, run: Run) -> DataFrame:
-    """The ``car_make`` rows to add for :func:`mentioned_names`, numbered in name order.
+class Growth(NamedTuple):
+    """The rows that some feed rows add to the two dimensions, and the ``ids`` of all pairs of names in them."""
+
+    car_make: DataFrame
+    car_model: DataFrame
+    ids: DataFrame
 
-    Ids also pass those that stored models point at, so a new make never adopts an orphaned model.
-    """
-    unknown = mentioned.join(named_makes(makes), "make", "left_anti")
-    names = unknown.groupBy(F.col("make").alias("name")).agg(F.min("batch_id").alias("batch_id"))
-    first_id = next_free(makes.select("id_car_make"), models.select("id_car_make"))
-    return number_rows(names, "id_car_make", ["name"], first_id).withColumns(entry_defaults(run))
 
+def _with_stored_ids(names: DataFrame, makes: DataFrame, models: DataFrame) -> DataFrame:
+    """Add both ids to the pairs of names that are stored, and the make's id if only the make is."""
+    own_make = make_ids(makes).withColumnRenamed("id_car_make", "make_alone")
+    found = join_summary(names, own_make, ["make"], "left").join(catalog_ids(makes, models), NAMES, "left")
+    return found.withColumn("id_car_make", F.coalesce("id_car_make", "make_alone")).drop("make_alone")
 
-def new_models(mentioned: DataFrame, makes: DataFrame, models: DataFrame, vehicles: DataFrame, run: Run) -> DataFrame:
-    """The ``car_model`` rows to add for :func:`mentioned_names`, once ``makes`` holds the new makes.
 
-    Ids also pass those that stored vehicles point at, so a new model never adopts an orphaned vehicle.
+def plan_growth(rows: DataFrame, makes: DataFrame, models: DataFrame, vehicles: DataFrame, run: Run) -> Growth:
+    """Give an id to each normalised ``make`` and ``model`` in the rows that the catalog lacks, in name order.
+
+    New ids also pass those that stored models and vehicles point at, so no new entry adopts an orphan.
     """
-    unknown = mentioned.where("model IS NOT NULL").join(catalog_entries(makes, models), NAMES, "left_anti")
-    names = join_summary(unknown, make_ids(makes), ["make"]).withColumnRenamed("model", "name")
-    first_id = next_free(models.select("id_car_model"), vehicles.select("model_id"))
-    return number_rows(names, "id_car_model", ["make", "name"], first_id).withColumns(entry_defaults(run))
+    names, first_make_id, first_model_id = run_together(
+        rows.sparkSession,
+        lambda: materialize(_with_stored_ids(mentioned_names(rows), makes, models)),
+        lambda: next_free(makes.select("id_car_make"), models.select("id_car_make")),
+        lambda: next_free(vehicles.select("model_id"), at_least=next_free(models.select("id_car_model"))),
+    )
+    unknown_makes = names.where("id_car_make IS NULL").groupBy("make").agg(F.min("batch_id").alias("batch_id"))
+    unknown_models = names.where("id_car_model IS NULL AND model IS NOT NULL")
+    new_makes, numbered_models = run_together(
+        rows.sparkSession,
+        lambda: number_rows(unknown_makes, "id_car_make", ["make"], first_make_id),
+        lambda: number_rows(unknown_models, "id_car_model", NAMES, first_model_id),
+    )
+    new_models = numbered_models.join(new_makes.selectExpr("make", "id_car_make AS new_id"), "make", "left").selectExpr(
+        *NAMES, "batch_id", "coalesce(id_car_make, new_id) AS id_car_make", "id_car_model"
+    )
+    return Growth(
+        car_make=new_makes.withColumnRenamed("make", "name").withColumns(entry_defaults(run)),
+        car_model=new_models.withColumnRenamed("model", "name").withColumns(entry_defaults(run)),
+        ids=names.where("id_car_model IS NOT NULL").unionByName(new_models).select(*NAMES, *IDS),
+    )

@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.feeds import Feed, arrival_order
-from feedhouse.functions.text import blank_to_null
 from feedhouse.operators.collapse import keep_first
 from feedhouse.operators.columns import align_columns, stack, stringify
-from feedhouse.operators.fields import distinct_names, spread_fields
+from feedhouse.operators.fields import distinct_names, field_values
 from feedhouse.operators.joins import join_summary, within_span_of
 from feedhouse.schemas import text_columns
-from feedhouse.storage.layout import DEALER_FOLDER, by_dealer, dealer_lanes
+from feedhouse.sources.delimited import FILE_NAME, MODIFIED_AT, RECORD_NO, read_delimited
+from feedhouse.storage.layout import DEALER_FOLDER, by_dealer, dealer_lanes, undivided
 from feedhouse.storage.scratch import materialize, temporary_tables
 from feedhouse.storage.table import Table
 from feedhouse.warehouse.store import Run, Warehouse
 
-# Where a stock list record came from. No header can clash with these, since scrubbing removes every '^'.
-FILE_NAME, MODIFIED_AT, RECORD_NO = "^file_name", "^modified_at", "^record_no"
+_FILE_ORDER = (MODIFIED_AT, FILE_NAME, RECORD_NO)
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,25 +38,24 @@ def unseen_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str],
 
 def _with_field_columns(warehouse: Warehouse, feed: Feed, batch: DataFrame, run: Run) -> DataFrame:
     """Turn ``extras`` into lower-case columns, and note for each dealer the ones that its rows name."""
-    fields = F.transform(
-        "extras",
-        lambda extra: F.struct(
-            F.lower(extra["field_name"]).alias("field_name"),
-            blank_to_null(extra["field_value"]).alias("field_value"),
-        ),
-    )
-    batch = batch.withColumn("extras", fields)
-    named = batch.select("dealer_id", F.explode("extras.field_name").alias("column_name")).distinct()
+    named = batch.select("dealer_id", F.explode("extras.field_name").alias("column_name"))
+    named = named.withColumn("column_name", F.lower("column_name")).distinct()
     named = named.where(~F.col("column_name").isin("", "row_id", DEALER_FOLDER, *batch.columns))
     known = warehouse.history_columns(feed)
     known.append_once(run.label(feed), lambda: join_summary(named, known.read(), named.columns, "left_anti"))
-    return spread_fields(batch, "extras", {name: name for name in distinct_names(known.read(), F.array("column_name"))})
 
+    lowered = F.expr("struct(transform(extras.field_name, name -> lower(name)) AS names, extras.field_value AS values)")
+    columns = field_values("extras.names", "extras.values", distinct_names(known.read(), F.array("column_name")))
+    return batch.withColumn("extras", lowered).withColumns(columns).drop("extras")
 
-def merge_history(warehouse: Warehouse, feed: Feed, batch: DataFrame | None, run: Run) -> DataFrame | None:
+
+def merge_history(
+    warehouse: Warehouse, feed: Feed, batch: DataFrame | None, run: Run, divide: bool = True
+) -> DataFrame | None:
     """Add a feed's rows to its history, and return those that were new. An absent batch changes nothing.
 
     Empty text must already be null. A dealer's history is compared only for the days that the batch spans.
+    Without ``divide``, giving each dealer its own files is left to the next :func:`compact`.
     """
     if batch is None:
         return None
@@ -70,12 +68,38 @@ def merge_history(warehouse: Warehouse, feed: Feed, batch: DataFrame | None, run
         if not feed.per_dealer:
             return stringify(unseen_rows(rows, stored, feed.history_key, order))
         same_days = None if stored is None else within_span_of(stored, batch, "report_date")
-        unseen = unseen_rows(rows, same_days, feed.history_key, order)
-        return by_dealer(stringify(unseen), dealer_lanes(batch.groupBy("dealer_id").count()))
+        unseen = stringify(unseen_rows(rows, same_days, feed.history_key, order))
+        return by_dealer(unseen, dealer_lanes(batch.groupBy("dealer_id").count())) if divide else undivided(unseen)
 
     return history.append_once(run.label(feed), new_rows)
 
 
+def file_columns(rows: DataFrame) -> list[str]:
+    """The columns of archived file records that came from the files themselves."""
+    return [name for name in rows.columns if name not in _FILE_ORDER]
+
+
+def _archive_records(history: Table, records: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Append the first of the file records with each new key, which by default is all columns of all files."""
+    stored = history.read() if history.exists() else None
+    if not key:
+        key = sorted({*file_columns(records), *([] if stored is None else file_columns(stored))}) or ["vin"]
+    widened = align_columns(records, dict(records.dtypes) | text_columns(*key))
+    order = [name for name in _FILE_ORDER if name in records.columns]
+    return history.append(stringify(unseen_rows(widened, stored, key, order)))
+
+
+def archive_files(history: Table, paths: list[str], delimiter: str, key: Sequence[str] = ()) -> DataFrame | None:
+    """Add the rows of any delimited files to an all-text history, and return those that were new.
+
+    Per ``key``, or per whole row without one, a stored row wins, then the first file by name, then the first
+    row in it. The history gains the files' columns. Without files nothing changes.
+    """
+    key = [name.lower() for name in key]
+    records = read_delimited(history.spark, paths, delimiter, required=key, with_origin=True)
+    return None if records is None else _archive_records(history, records, key)
+
+
 def merge_stock_lists(history: Table, converted: DataFrame) -> DataFrame:
     """Add the records of converted stock lists to one history with the columns of all; return the new ones.
 
@@ -84,25 +108,11 @@ def merge_stock_lists(history: Table, converted: DataFrame) -> DataFrame:
     oldest file stays.
     """
     with temporary_tables(history.spark):
-        files = materialize(converted).withColumn("header", F.transform(F.get("records", 0), lambda name: F.lower(name)))
-        columns = [name for name in distinct_names(files, "header") if name]
-        fields = "zip_with(header, cells, (name, cell) -> struct(name AS field_name, nullif(cell, '') AS field_value))"
-        records = (
-            files.selectExpr("file_name", "modified_at", "header", "posexplode(records) AS (record_no, cells)")
-            .where("record_no > 0")
-            .selectExpr("file_name", "modified_at", "record_no", fields)
-            .toDF(FILE_NAME, MODIFIED_AT, RECORD_NO, "_header_and_cells")
-        )
-        batch = spread_fields(records, "_header_and_cells", {name: name for name in columns})
-        stored = history.read() if history.exists() else None
-        keys = sorted({*columns, *stock_list_columns(stored)} if stored is not None else columns) or ["vin"]
-        widened = align_columns(batch, dict(batch.dtypes) | text_columns(*keys))
-        return history.append(stringify(unseen_rows(widened, stored, keys, [MODIFIED_AT, FILE_NAME, RECORD_NO])))
-
-
-def stock_list_columns(history: DataFrame) -> list[str]:
-    """The columns of a stock list history that came from the files."""
-    return [name for name in history.columns if name not in (FILE_NAME, MODIFIED_AT, RECORD_NO)]
+        files = materialize(converted).withColumn("header", F.expr("transform(get(records, 0), name -> lower(name))"))
+        cells = field_values("header", "cells", filter(None, distinct_names(files, "header")))
+        origin = {FILE_NAME: F.col("file_name"), MODIFIED_AT: F.col("modified_at"), RECORD_NO: F.col("record_no")}
+        records = files.selectExpr("*", "posexplode(records) AS (record_no, cells)").where("record_no > 0")
+        return _archive_records(history, records.select(*[cell.alias(name) for name, cell in (origin | cells).items()]))
 
 
 def files_per_dealer(stored: DataFrame) -> DataFrame:

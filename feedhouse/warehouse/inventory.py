@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.facts import AD, ad_rows
+from feedhouse.operators.collapse import collapse
 from feedhouse.storage.table import Table
 
 _STATE = ("row_id", "vin", "price", "last_day", "deleted")
@@ -19,10 +20,8 @@ def merge_inventory(inventory: Table, listings: DataFrame) -> None:
     known = rows.select(*AD, "first_day", *_STATE)
     if inventory.exists():
         known = known.unionByName(inventory.read())
-    recency = F.struct(-F.unix_date("last_day"), "row_id")
-    merged = known.groupBy(*AD).agg(
-        F.min("first_day").alias("first_day"), F.min_by(F.struct(*_STATE), recency).alias("state")
-    )
+    latest = F.min_by(F.struct(*_STATE), F.struct(-F.unix_date("last_day"), "row_id"))
+    merged = collapse(known, AD, F.min("first_day").alias("first_day"), latest.alias("state"))
     inventory.replace(merged.select(*AD, "first_day", "state.*"))
 
 

@@ -1,5 +1,7 @@
 """The landing table: a feed's staged rows, still all text, under the names that the loads use."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +14,26 @@ from feedhouse.warehouse.store import Run
 _ORIGIN_TYPES = {"row_id": "bigint", "page_id": "bigint", "position": "int", "batch_id": "bigint"}
 
 
-def with_lineage(rows: DataFrame, feed: Feed, run: Run) -> DataFrame:
+def with_lineage(rows: DataFrame, source: str, run: Run) -> DataFrame:
     """Add the ``source`` and one ``date_entered``, both as text."""
-    return rows.withColumns({"source": F.lit(feed.name), "date_entered": F.lit(run.time.isoformat(" "))})
+    return rows.withColumns({"source": F.lit(source), "date_entered": F.lit(run.time.isoformat(" "))})
 
 
-def to_landing(staged: DataFrame, feed: Feed, run: Run) -> DataFrame:
-    """The feed's landing columns, behind the columns that say where each row came from.
+def conform(
+    rows: DataFrame, columns: Sequence[str], new_names: Mapping[str, str], source: str | None, run: Run
+) -> DataFrame:
+    """The listed ``columns`` in lower case, after renaming, and after adding lineage if there is a ``source``.
 
-    Renaming a column that the rows lack is ignored, but lacking a landing column is an error.
+    Renaming a column that the rows lack is ignored, but lacking a listed column is an error.
     """
-    renamed = staged.withColumnsRenamed(dict(feed.landing_names))
-    stamped = with_lineage(renamed, feed, run) if feed.per_dealer else renamed
-    return select_listed(stamped, [*arrival_order(staged), "batch_id", *feed.landing_columns])
+    renamed = rows.withColumnsRenamed(dict(new_names))
+    return select_listed(with_lineage(renamed, source, run) if source else renamed, columns)
+
+
+def to_landing(staged: DataFrame, feed: Feed, run: Run) -> DataFrame:
+    """The feed's landing columns, behind the columns that say where each row came from."""
+    columns = [*arrival_order(staged), "batch_id", *feed.landing_columns]
+    return conform(staged, columns, feed.landing_names, feed.name if feed.per_dealer else None, run)
 
 
 def with_typed_origin(rows: DataFrame) -> DataFrame:

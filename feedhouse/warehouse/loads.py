@@ -1,22 +1,20 @@
 """Publishing a feed's landing rows to the warehouse tables, any number of batches at once."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.feeds import AUCTIONS, LISTINGS, VIN_STATS, Feed
 from feedhouse.operators.columns import stack
-from feedhouse.session import in_background
+from feedhouse.session import in_background, once
 from feedhouse.storage.scratch import materialize, temporary_tables
-from feedhouse.storage.table import Publish
 from feedhouse.warehouse.auctions import consolidate, new_auctions, new_readings
-from feedhouse.warehouse.catalog import NAMES, mentioned_names, new_makes, new_models, with_names
+from feedhouse.warehouse.catalog import NAMES, Growth, plan_growth, with_names
 from feedhouse.warehouse.quarantine import split_batches, unsound_batches
 from feedhouse.warehouse.store import Run, Warehouse
-from feedhouse.warehouse.vehicles import new_auctioned_vehicles, new_listed_vehicles
+from feedhouse.warehouse.vehicles import auctioned_vehicles, first_ads, first_listings, listed_vehicles
 from feedhouse.warehouse.views import new_views
 
 # The tables that each feed adds to, in the order of writing.
@@ -26,8 +24,7 @@ TARGETS = {
     AUCTIONS: ("odometer", "car_make", "car_model", "vehicles", "auctions"),
 }
 
-# Each of these needs the ids of the one before it.
-_CHAINED = ("car_make", "car_model", "vehicles")
+_REFERS_TO = {"car_model": ["car_make"], "vehicles": ["car_make", "car_model"]}
 
 QUARANTINE = "quarantine"
 
@@ -41,67 +38,69 @@ _LOG_COLUMNS = {
 }
 
 
-class _Additions:
-    """Works out what the sound landing rows of a feed add to each warehouse table."""
+def _targets(feed: Feed, tables: Collection[str] | None) -> list[str]:
+    """The tables that are asked for and those whose ids they need, in the order of writing."""
+    if tables is None:
+        return list(TARGETS[feed])
+    if not set(tables) <= set(TARGETS[feed]):
+        raise ValueError(f"the {feed.name} feed loads only {', '.join(TARGETS[feed])}")
+    needed = {*tables, *(dimension for table in tables for dimension in _REFERS_TO.get(table, ()))}
+    return [table for table in TARGETS[feed] if table in needed]
 
-    def __init__(self, warehouse: Warehouse, feed: Feed, sound: DataFrame, run: Run):
-        self._warehouse, self._feed, self._run = warehouse, feed, run
-        self._rows = materialize(consolidate(sound, run)) if feed is AUCTIONS else sound
 
-    @cached_property
-    def _names(self) -> DataFrame:
-        columns = NAMES if self._feed is AUCTIONS else ["vehiclemake", "vehiclemodel"]
-        return materialize(mentioned_names(with_names(self._rows, *columns)))
+def _additions(warehouse: Warehouse, feed: Feed, rows: DataFrame, run: Run) -> dict[str, Callable[[], DataFrame]]:
+    """For each table, the call that works out what a feed's sound rows, or consolidated listings, add to it."""
 
-    def _stored(self, *tables: str) -> list[DataFrame]:
-        return [self._warehouse[table].read() for table in tables]
+    @once
+    def catalog() -> Growth:
+        named = with_names(rows, *(NAMES if feed is AUCTIONS else ["vehiclemake", "vehiclemodel"]))
+        growth = plan_growth(named, *[warehouse[table].read() for table in ("car_make", "car_model", "vehicles")], run)
+        for table in ("car_make", "car_model"):
+            if warehouse[table].has_write(run.label(feed)) and not getattr(growth, table).isEmpty():
+                raise ValueError(f"run {run.name} loaded {table} from other rows; use a new run name for these")
+        return growth
 
-    def to(self, table: str) -> DataFrame:
-        match table:
-            case "car_make":
-                return new_makes(self._names, *self._stored("car_make", "car_model"), self._run)
-            case "car_model":
-                return new_models(self._names, *self._stored(*_CHAINED), self._run)
-            case "vehicles":
-                new_vehicles = new_auctioned_vehicles if self._feed is AUCTIONS else new_listed_vehicles
-                return new_vehicles(self._rows, *self._stored(*_CHAINED), self._run)
-            case "vehicle_views":
-                return new_views(self._rows, self._feed, *self._stored(table))
-            case "odometer":
-                return new_readings(self._rows, *self._stored(table))
-            case "auctions":
-                return new_auctions(self._rows, *self._stored(table), self._run)
-        raise KeyError(table)
+    first_seen, describe = (first_listings, auctioned_vehicles) if feed is AUCTIONS else (first_ads, listed_vehicles)
+    return {
+        "car_make": lambda: catalog().car_make,
+        "car_model": lambda: catalog().car_model,
+        "vehicles": lambda: describe(first_seen(rows, warehouse["vehicles"].read()), catalog().ids, run),
+        "vehicle_views": lambda: new_views(rows, feed, warehouse["vehicle_views"]),
+        "odometer": lambda: new_readings(rows, warehouse["odometer"].read()),
+        "auctions": lambda: new_auctions(rows, warehouse["auctions"].read(), run),
+    }
 
 
 def load_feed(
-    warehouse: Warehouse, feed: Feed, landing: DataFrame, run: Run, tables: Collection[str] | None = None
+    warehouse: Warehouse,
+    feed: Feed,
+    landing: DataFrame,
+    run: Run,
+    tables: Collection[str] | None = None,
+    after: Collection[Future] = (),
 ) -> dict[str, DataFrame]:
     """Append what is new in a feed's sound batches, and quarantine the other batches whole.
 
     The outcome is that of loading the batches one by one in ``batch_id`` order. Stored rows never change.
-    ``tables`` restricts the load to some of the feed's targets.
+    ``tables`` restricts the load to some of the feed's targets. No table is read until the loads that it
+    comes ``after`` have ended.
 
-    The appends take effect in the order of ``TARGETS``, though the files of independent tables are prepared
-    side by side. Each is all-or-nothing and marked with the run's name, so after a failure the same call
-    finishes the job. Returns the rows that the run has written to each table, and to the ``quarantine``.
+    The appends take effect in the order of ``TARGETS``, though their files are prepared side by side. Each is
+    all-or-nothing and marked with the run's name, so after a failure the same call finishes the job. Returns
+    the rows that the run has written to each table, and to the ``quarantine``.
     """
-    if tables is not None and not set(tables) <= set(TARGETS[feed]):
-        raise ValueError(f"the {feed.name} feed loads only {', '.join(TARGETS[feed])}")
-    targets = [table for table in TARGETS[feed] if tables is None or table in tables]
-    label = run.label(feed)
+    targets, label = _targets(feed, tables), run.label(feed)
     with temporary_tables(warehouse.spark), in_background(warehouse.spark) as start:
         sound, unsound = split_batches(landing, unsound_batches(landing, feed.landing_types))
         held_back = start(warehouse.quarantine(feed).append_once, label, lambda: unsound)
-        additions = _Additions(warehouse, feed, sound, run)
-
-        def draft(table: str) -> Publish:
-            return warehouse[table].draft_once(label, lambda: additions.to(table))
-
-        drafted = {table: start(draft, table) for table in targets if table not in _CHAINED}
+        rows = materialize(consolidate(sound, run)) if feed is AUCTIONS else sound
+        for earlier in after:
+            earlier.result()
+        additions = _additions(warehouse, feed, rows, run)
+        drafts = {table: start(warehouse[table].draft_once, label, additions[table]) for table in targets}
         written = {}
-        for table in targets:
-            publish = drafted[table].result() if table in drafted else draft(table)
+        for table, draft in drafts.items():
+            publish = draft.result()
             written[table] = publish()
         return written | {QUARANTINE: held_back.result()}
 
@@ -113,17 +112,11 @@ def load_feeds(
 
     A feed waits only for those earlier ones with which it shares a table.
     """
-
-    def load_after(feed: Feed, earlier: list[Future]) -> dict[str, DataFrame]:
-        for load in earlier:
-            load.result()
-        return load_feed(warehouse, feed, landings[feed], run)
-
     loads: dict[Feed, Future] = {}
     with in_background(warehouse.spark) as start:
-        for feed in landings:
+        for feed, landing in landings.items():
             sharing = [load for other, load in loads.items() if set(TARGETS[other]) & set(TARGETS[feed])]
-            loads[feed] = start(load_after, feed, sharing)
+            loads[feed] = start(load_feed, warehouse, feed, landing, run, after=sharing)
     return {feed: load.result() for feed, load in loads.items()}
 
 

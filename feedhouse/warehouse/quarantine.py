@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 
 from feedhouse.feeds import arrival_order
 from feedhouse.functions.casts import TextType
+from feedhouse.operators.columns import as_array, columns_by_kind, where_known
 from feedhouse.storage.scratch import materialize
 
 
 def _has_bad_value(types: Mapping[str, TextType]) -> Column:
-    return reduce(or_, (kind.is_bad(column) for column, kind in types.items()))
+    return reduce(or_, (F.exists(as_array(names), kind.is_bad) for kind, names in columns_by_kind(types).items()))
 
 
 def bad_values(rows: DataFrame, types: Mapping[str, TextType]) -> DataFrame:
     """One row per bad value: where it stands, its ``raw_value`` and the type that was ``expected``."""
+    cells = rows.where(_has_bad_value(types)).unpivot(
+        [*arrival_order(rows), "batch_id"], list(types), "column_name", "raw_value"
+    )
     findings = [
-        F.when(kind.is_bad(column), F.expr(f"struct('{column}' AS column_name, {column} AS raw_value, '{kind.name}' AS expected)"))
-        for column, kind in types.items()
+        F.when(F.col("column_name").isin(names) & kind.is_bad("raw_value"), kind.name)
+        for kind, names in columns_by_kind(types).items()
     ]
-    return rows.select(*arrival_order(rows), "batch_id", F.inline(F.array_compact(F.array(*findings))))
+    return where_known(cells, "expected", F.coalesce(*findings))
 
 
 def unsound_batches(rows: DataFrame, types: Mapping[str, TextType]) -> DataFrame:

@@ -64,6 +64,10 @@ class Warehouse:
         """Where the feed's latest delimited files lie."""
         return f"{self.path}/staged/{feed.name}"
 
+    def checkpoint_path(self, feed: Feed, stream: str) -> str:
+        """Where one of the feed's streams keeps its progress."""
+        return f"{self.path}/checkpoints/{feed.name}/{stream}"
+
     def history(self, feed: Feed) -> Table:
         """The first row ever received for each of the feed's keys, as text."""
         by_dealer = DEALER_FOLDER if feed.per_dealer else None

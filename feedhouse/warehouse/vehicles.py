@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from feedhouse.feeds import arrival_order
 from feedhouse.functions.casts import to_int
 from feedhouse.functions.vin import proper_vin
-from feedhouse.operators.collapse import first_known, greatest_known
+from feedhouse.operators.collapse import collapse, first_known, greatest_known
 from feedhouse.operators.joins import first_claims, join_summary
 from feedhouse.storage.scratch import materialize
 from feedhouse.storage.table import Table
 from feedhouse.warehouse.auctions import WAREHOUSE_NAMES
-from feedhouse.warehouse.catalog import NAMES, with_catalog_ids, with_names
+from feedhouse.warehouse.catalog import NAMES, with_names
 from feedhouse.warehouse.store import Run
 
 DESCRIPTIONS = (
@@ -29,54 +29,46 @@ _AD_FACTS = ("vehiclemake", "vehiclemodel", "vehicleyear")
 _ID_NAMES = {"id_car_make": "make_id", "id_car_model": "model_id"}
 
 
-def new_listed_vehicles(
-    landing: DataFrame, makes: DataFrame, models: DataFrame, stored: DataFrame, run: Run
-) -> DataFrame:
-    """The ``vehicles`` rows to add for ads, whose VINs match exactly.
+def first_ads(landing: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each VIN that is not stored, spelled exactly so, its rows in the first batch that names make and model."""
+    names_both = F.expr("count(vehiclemake) > 0 AND count(vehiclemodel) > 0 AS names_both")
+    per_batch = landing.where("vin IS NOT NULL").groupBy("vin", "batch_id").agg(names_both)
+    first_batches = per_batch.where("names_both").groupBy("vin").agg(F.min("batch_id").alias("batch_id"))
+    newcomers = materialize(first_batches.join(stored.select("vin"), "vin", "left_anti"))
+    return join_summary(landing, newcomers, ["vin", "batch_id"], "left_semi")
 
-    Within a batch a VIN's rows fill each other's gaps. The first batch that then knows both its make and
-    its model describes the vehicle.
-    """
-    per_batch = (
-        landing.where("vin IS NOT NULL")
-        .groupBy("vin", "batch_id")
-        .agg(*first_known(_AD_FACTS, arrival_order(landing)))
-        .dropna(subset=["vehiclemake", "vehiclemodel"])
-    )
-    first = per_batch.groupBy("vin").agg(F.min(F.struct("batch_id", *_AD_FACTS)).alias("first"))
-    unknown = first.join(stored.select("vin"), "vin", "left_anti").select("vin", "first.*")
+
+def listed_vehicles(ads: DataFrame, ids: DataFrame, run: Run) -> DataFrame:
+    """The ``vehicles`` rows for :func:`first_ads`, which fill each other's gaps, with the catalog's ``ids``."""
+    described = collapse(ads, ["vin", "batch_id"], *first_known(_AD_FACTS, arrival_order(ads)))
     return (
-        with_catalog_ids(with_names(unknown, "vehiclemake", "vehiclemodel"), makes, models)
-        .withColumnsRenamed(_ID_NAMES)
+        with_names(described, "vehiclemake", "vehiclemodel")
+        .join(ids.withColumnsRenamed(_ID_NAMES), NAMES)
         .withColumns({"model_year": to_int("vehicleyear"), **run.stamp("date_created", "date_updated")})
         .drop(*_AD_FACTS)
     )
 
 
-def described_vehicles(listings: DataFrame, makes: DataFrame, models: DataFrame) -> DataFrame:
-    """What each auction listing says about its car, with the catalog's ids; unknown models drop out."""
+def first_listings(listings: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each VIN that is not stored in any case, the auction listings of the first batch that names its model."""
+    return first_claims(listings.dropna(subset=["vin", *NAMES]), [F.upper("vin")], "batch_id", stored)
+
+
+def described_vehicles(listings: DataFrame, ids: DataFrame) -> DataFrame:
+    """What each auction listing says about its car, with the catalog's ``ids``; unknown models drop out."""
     facts = with_names(listings, *NAMES).select("batch_id", "vin", *NAMES, *DESCRIPTIONS, *FLAGS, *DATED_FACTS)
-    return with_catalog_ids(facts, makes, models).withColumnsRenamed(_ID_NAMES)
+    return facts.join(ids.withColumnsRenamed(_ID_NAMES), NAMES)
 
 
-def new_auctioned_vehicles(
-    listings: DataFrame, makes: DataFrame, models: DataFrame, stored: DataFrame, run: Run
-) -> DataFrame:
-    """The ``vehicles`` rows to add for auction listings, whose VINs match in any case.
+def auctioned_vehicles(listings: DataFrame, ids: DataFrame, run: Run) -> DataFrame:
+    """The ``vehicles`` rows for :func:`first_listings`, with the greatest value of each column.
 
-    A VIN's listings in its first batch collapse to the greatest value of each column. Make and model are
-    taken together, so that they always belong to one catalog entry.
+    Make and model are taken together, so that they always belong to one catalog entry.
     """
-    described = described_vehicles(listings.where("vin IS NOT NULL"), makes, models)
     entry = F.max(F.struct("model_id", "make_id", *NAMES)).alias("entry")
-    return (
-        first_claims(described, [F.upper("vin")], "batch_id", stored)
-        .groupBy("vin", "batch_id")
-        .agg(entry, *greatest_known(DESCRIPTIONS + FLAGS + DATED_FACTS))
-        .select("*", "entry.*")
-        .drop("entry")
-        .withColumns(run.stamp("date_created", "date_updated"))
-    )
+    facts = greatest_known(DESCRIPTIONS + FLAGS + DATED_FACTS)
+    vehicles = collapse(described_vehicles(listings, ids), ["vin", "batch_id"], entry, *facts)
+    return vehicles.select("*", "entry.*").drop("entry").withColumns(run.stamp("date_created", "date_updated"))
 
 
 def fill_descriptions(vehicles: Table, reports: DataFrame, run: Run) -> DataFrame:
@@ -86,12 +78,9 @@ def fill_descriptions(vehicles: Table, reports: DataFrame, run: Run) -> DataFram
     if there are none, the table is left alone.
     """
     stored = vehicles.read()
-    reported = (
-        reports.withColumnsRenamed(WAREHOUSE_NAMES)
-        .groupBy(proper_vin("vin").alias("car"))
-        .agg(*first_known(DESCRIPTIONS, arrival_order(reports)))
-        .select("car", F.struct(*DESCRIPTIONS).alias("reported"))
-    )
+    per_car = reports.withColumnsRenamed(WAREHOUSE_NAMES).withColumn("car", proper_vin("vin"))
+    firsts = collapse(per_car, ["car"], *first_known(DESCRIPTIONS, arrival_order(reports)))
+    reported = firsts.select("car", F.struct(*DESCRIPTIONS).alias("reported"))
     has_gap = " OR ".join(f"{name} IS NULL" for name in DESCRIPTIONS)
     incomplete = stored.where(has_gap).withColumn("car", proper_vin("vin")).where("car IS NOT NULL")
     gains = " + ".join(f"int({name} IS NULL AND reported.{name} IS NOT NULL)" for name in DESCRIPTIONS)

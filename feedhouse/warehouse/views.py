@@ -8,12 +8,24 @@ from feedhouse.functions.casts import to_day, to_int, to_time
 from feedhouse.operators.columns import stack
 from feedhouse.operators.joins import first_claims, join_summary, not_stored, within_span_of
 from feedhouse.operators.ordered import next_free, with_unique_ids
+from feedhouse.session import run_together
 from feedhouse.storage.scratch import materialize
 from feedhouse.storage.table import Table
 
 VIEW_KEY = ["vin", "date_occurred"]
 
 
+def _with_day(views: DataFrame) -> DataFrame:
+    """Views are stored with their date, because Spark skips Parquet files by dates but not by zone-less times."""
+    return views.withColumn("view_day", F.expr("date(date_occurred)"))
+
+
+def _next_id(views: Table) -> int:
+    """The last write usually has the highest id, and then no other file has to be read."""
+    floor = next_free(views.latest().select("id")) if views.folders() else 1
+    return next_free(views.read().select("id"), at_least=floor)
+
+
 def reported_views(landing: DataFrame, feed: Feed) -> DataFrame:
     """Landing rows as typed view rows. VIN statistics are cut to the day; listings keep their time."""
     occurred = to_day("date_occurred").cast("timestamp_ntz") if feed is VIN_STATS else to_time("date_occurred")
@@ -29,23 +41,24 @@ def reported_views(landing: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def rivals(stored: DataFrame, reported: DataFrame, feed: Feed) -> DataFrame:
+def rivals(views: Table, reported: DataFrame, feed: Feed) -> DataFrame:
     """The stored views that reported ones can collide with: those of the same source and days."""
-    return within_span_of(stored.where(F.col("source") == feed.name), reported, "date_occurred")
+    same_source = views.read(lineage={"view_day": "date"}).where(F.col("source") == feed.name)
+    return within_span_of(same_source, _with_day(reported), "view_day", "date_occurred")
 
 
-def new_views(landing: DataFrame, feed: Feed, stored: DataFrame) -> DataFrame:
+def new_views(landing: DataFrame, feed: Feed, views: Table) -> DataFrame:
     """The ``vehicle_views`` rows to add, with new ids.
 
     A stored key wins, then the earliest batch. Repeats within that batch all load, as do rows without a
     VIN or time; corrections to a known key are ignored.
     """
     reported = reported_views(landing, feed)
-    added = first_claims(reported, VIEW_KEY, "batch_id", rivals(stored, reported, feed))
-    return with_unique_ids(added, "id", next_free(stored.select("id")))
+    stored, first_id = run_together(views.spark, lambda: rivals(views, reported, feed), lambda: _next_id(views))
+    return with_unique_ids(_with_day(first_claims(reported, VIEW_KEY, "batch_id", stored)), "id", first_id)
 
 
-def view_changes(reported: DataFrame, feed: Feed, stored: DataFrame) -> DataFrame:
+def view_changes(reported: DataFrame, feed: Feed, views: Table) -> DataFrame:
     """What it takes to bring stored views in line with the latest report of each complete key.
 
     One row per key to ``insert`` and per stored row to ``update``, the latter with its ``id``, ``old_vdp``
@@ -56,14 +69,14 @@ def view_changes(reported: DataFrame, feed: Feed, stored: DataFrame) -> DataFram
         .groupBy("source", *VIEW_KEY)
         .agg(*[F.max_by(name, "row_id").alias(name) for name in ("row_id", "vdp", "srp", "date_created")])
     )
-    known = rivals(stored, latest, feed).selectExpr("id", *VIEW_KEY, "vdp AS old_vdp", "srp AS old_srp")
+    known = rivals(views, latest, feed).selectExpr("id", *VIEW_KEY, "vdp AS old_vdp", "srp AS old_srp")
     updates = (
         join_summary(known, latest, VIEW_KEY)
         .withColumns({"vdp": F.coalesce("vdp", "old_vdp"), "srp": F.coalesce("srp", "old_srp")})
         .where("NOT (vdp <=> old_vdp AND srp <=> old_srp)")
     )
-    inserts = not_stored(latest, known, VIEW_KEY)
-    return stack([updates.withColumn("change_kind", F.lit("update")), inserts.withColumn("change_kind", F.lit("insert"))])
+    changes = {"update": updates, "insert": not_stored(latest, known, VIEW_KEY)}
+    return stack(rows.withColumn("change_kind", F.lit(kind)) for kind, rows in changes.items())
 
 
 def correct_views(views: Table, landing: DataFrame, feed: Feed) -> DataFrame:
@@ -72,18 +85,15 @@ def correct_views(views: Table, landing: DataFrame, feed: Feed) -> DataFrame:
     The table is rewritten only if a stored row changes; new keys alone are appended.
     """
     stored = views.read()
-    changes = materialize(view_changes(reported_views(landing, feed), feed, stored))
-    kinds = {kind for (kind,) in changes.select("change_kind").distinct().collect()}
-    if not kinds:
+    changes = materialize(view_changes(reported_views(landing, feed), feed, views))
+    if changes.isEmpty():
         return changes
-    first_id = next_free(stored.select("id"))
-    inserted = with_unique_ids(changes.where("change_kind = 'insert'"), "id", first_id).select(*stored.columns)
-    if "update" in kinds:
-        updates = changes.where("change_kind = 'update'").selectExpr("id", "vdp AS new_vdp", "srp AS new_srp")
-        corrected = stored.join(updates, "id", "left").withColumns(
-            {"vdp": F.coalesce("new_vdp", "vdp"), "srp": F.coalesce("new_srp", "srp")}
-        )
-        views.replace(corrected.select(*stored.columns).unionByName(inserted))
+    inserted = with_unique_ids(changes.where("change_kind = 'insert'"), "id", _next_id(views)).select(*stored.columns)
+    updates = changes.where("change_kind = 'update'").selectExpr("id", "vdp AS new_vdp", "srp AS new_srp")
+    if updates.isEmpty():
+        views.append(_with_day(inserted))
     else:
-        views.append(inserted)
+        counts = {"vdp": F.coalesce("new_vdp", "vdp"), "srp": F.coalesce("new_srp", "srp")}
+        corrected = stored.join(updates, "id", "left").withColumns(counts).select(*stored.columns)
+        views.replace(_with_day(corrected.unionByName(inserted)))
     return changes

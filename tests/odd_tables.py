@@ -37,6 +37,7 @@ TEXTS += ["two\nlines", "cr\rlf\r\n", "back\\slash\\n", "ends with \\", "﻿mark
 MAKES = [None, "", "  ", "Ford", " FORD ", "ford\t", "Kia", "kia", "Škoda", "Newco"]
 MODELS = [None, "", " ", "GT", "gt ", "GT", "GT", "GT", "GT", "GTI", "Rio", "Rio", "Rio", "Ríó"]
 PRICES = [None, "", "0", "-5", "Call", "9995", "9995.00", " 9495.25 ", "9495.255", "1.2e4", "+8000.", ".5", "7000"]
+FILE_PIECES = ['"', '"', '""', "\n", "\n", "\r", "\r\n", "a", "a", "é", "\x85", " ", "\\n", "^"]
 NEW_YEAR = datetime(2024, 1, 1)
 
 
@@ -121,6 +122,15 @@ class OddTables(random.Random):
                 rows += [origin | draw(day, bad)] * self.choice([1, 1, 1, 2])
         return [row | {"row_id": row_id} for row, row_id in zip(rows, self.sample(range(10**15), len(rows)))]
 
+    def with_followers(self, listings: list[dict]) -> list[dict]:
+        """Add copies of the first batch: one in another order, and two with values that an export has mangled."""
+        first = [row for row in listings if row["batch_id"] == listings[0]["batch_id"]]
+        mangled = {"report_date": "2024-01-30", "vehicleyear": "2019.0", "searchviews": " 1_204", "detailviews": "N/A"}
+        copies = [row | {"batch_id": 2000} for row in reversed(first)]
+        copies += [row | mangled | {"batch_id": 2001} for row in first]
+        copies += [row | mangled | {"batch_id": 2002, "detailviews": "12,04"} for row in first]
+        return listings + [row | {"row_id": row_id} for row_id, row in enumerate(copies, 10**15)]
+
     def staged_listing(self, day: date, bad: bool) -> dict:
         return self.listing(bad) | {"report_date": self.choice([self.time(day, bad)] * 12 + ["", None])}
 
@@ -142,8 +152,9 @@ class OddTables(random.Random):
             row = self.listing(bad) | {"conversionrate": 6.1}
             entry = {part: {name: row[name.lower()] for name in names} for part, names in LISTING_MEMBERS.items()}
         else:
+            images = [{"largeUrl": "u^1"}, {"largeUrl": None}, None, 3, {"largeUrl": "u2"}]
             row = self.report(bad) | {
-                "images": self.choice([None, [], [{"largeUrl": "u^1"}, {"largeUrl": None}, None, 3, {"largeUrl": "u2"}]]),
+                "images": self.choice([None, [], images]),
                 "seller_types": self.choice([None, [], [None], ["Fleet", None, "Lease"], "Fleet"]),
             }
             entry = {part: {name: row[to] for name, to in names.items()} for part, names in AUCTION_MEMBERS.items()}
@@ -187,11 +198,13 @@ class OddTables(random.Random):
         for name in names + [f"stock_{number}.csv" for number in range(40)]:
             delimiter = self.choice(",;|\t^]\\§")
             header = self.choices(["VIN", "vin", "Make", "model", "Price", "", "a.b", "file_name", '"x\ny"', "É"], k=4)
-            pieces = [delimiter] * 5 + ['"', '"', '""', "\n", "\n", "\r", "\r\n", "a", "a", "é", "\x85", " ", "\\n", "^"]
+            pieces = [delimiter] * 5 + FILE_PIECES
             text = delimiter.join(header) + "\n" + "".join(self.choices(pieces, k=self.randrange(60)))
             content = self.choice([text] * 6 + ["", "\n\r\n", '""', "vin\nV1\n"]).encode("iso-8859-1")
             modified_at = NEW_YEAR + timedelta(days=self.randrange(20), microseconds=self.randrange(2))
-            files.append({"file_name": name, "modified_at": modified_at, "field_delimiter": delimiter, "content": content})
+            files.append(
+                {"file_name": name, "modified_at": modified_at, "field_delimiter": delimiter, "content": content}
+            )
         return files
 
     def vehicles(self) -> list[dict]:
@@ -253,7 +266,7 @@ class OddTables(random.Random):
                 for place, (feed, dealer) in enumerate(listed + listed[::3])
             ],
             "feed_pages": self.feed_pages(),
-            "staged_listings": self.staged(70, 14, self.staged_listing),
+            "staged_listings": self.with_followers(self.staged(70, 14, self.staged_listing)),
             "staged_vin_stats": self.staged(70, 10, self.staged_stats),
             "staged_auctions": self.staged(12, 50, lambda day, bad: self.report(bad)),
             "dropped_files": self.dropped_files(),

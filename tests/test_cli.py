@@ -2,9 +2,11 @@ from feedhouse.cli import main
 from feedhouse.feeds import VIN_STATS
 from feedhouse.plans.directory import all_jobs
 from feedhouse.plans.loads_sql import LOAD_VIN_STATS_VIEWS
+from feedhouse.sources.database import in_process_database
 from feedhouse.sources.tables import read_table
+from feedhouse.storage.table import Table
 from feedhouse.warehouse.store import Warehouse
-from tests.compare import sql_rows
+from tests.compare import assert_same_rows, sql_rows
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -30,6 +32,43 @@ def test_a_warehouse_is_loaded_synced_tidied_and_reported_on(spark, small_dir, t
     assert capsys.readouterr().out.split() == warehouse.history(VIN_STATS).superseded() != []
 
     main(["snapshot", str(tmp_path / "tables"), *place])
-    assert read_table(spark, str(tmp_path / "tables"), "vehicle_views").count() == warehouse["vehicle_views"].read().count()
+    copied = read_table(spark, str(tmp_path / "tables"), "vehicle_views")
+    assert copied.count() == warehouse["vehicle_views"].read().count()
     main(["job", "views_rollup", str(tmp_path / "tables"), "--output", str(tmp_path / "rollup")])
     assert not spark.read.parquet(str(tmp_path / "rollup")).isEmpty()
+
+
+def test_an_inbox_is_followed_and_the_quarantine_released(spark, small_dir, tmp_path):
+    warehouse, inbox = Warehouse(spark, str(tmp_path / "warehouse"), small_dir), str(tmp_path / "inbox")
+    place = ["--warehouse", warehouse.path, "--seed", small_dir]
+    read_table(spark, small_dir, "staged_vin_stats").write.parquet(inbox)
+    for _ in range(2):
+        main(["follow", "vin_stats", inbox, *place])
+    assert warehouse["vehicle_views"].additions().count() == len(sql_rows(small_dir, LOAD_VIN_STATS_VIEWS)[1])
+    assert len(warehouse.history(VIN_STATS).folders()) == 1
+
+    main(["release", *place])
+    assert warehouse.batch_log(VIN_STATS).exists()
+
+
+def test_outside_files_are_converted_archived_and_landed(spark, tmp_path, capsys):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "a.txt").write_bytes(b"VIN;Note\n1;caf\xe9|bar\n1;second\n")
+    (tmp_path / "drop" / "b.txt").write_bytes(b"note;vin;zip\nthird;1;01234\nNA;2;01234\n")
+    output = ["--output", str(tmp_path / "staged"), "--new-delimiter", "|"]
+    main(["convert", str(tmp_path / "drop"), "--delimiter", ";", *output])
+    files, history = [capsys.readouterr().out.strip(), "--delimiter", "|"], Table(spark, str(tmp_path / "history"))
+
+    for _ in range(2):
+        main(["archive", *files, "--history", history.path, "--key", "VIN"])
+    kept = history.read().select("vin", "note", "zip")
+    assert_same_rows(kept.collect(), [("1", "café_bar", None), ("2", "NA", "01234")])
+    main(["archive", *files, "--history", history.path])
+    main(["archive", str(tmp_path / "missing"), "--history", history.path])
+    assert capsys.readouterr().out.splitlines() == ["2 rows added", "0 rows added", "2 rows added", "no files"]
+
+    with in_process_database(spark) as database:
+        shape = ["--columns", "Car", "source", "--rename", "VIN=car", "--source", "lot"]
+        main(["land", *files, "--url", database.url, "--table", "stock", *shape])
+        landed = database.query('SELECT "car", "source" FROM stock').collect()
+    assert_same_rows(landed, [("1", "lot")] * 3 + [("2", "lot")])

@@ -20,7 +20,8 @@ def data_dir(request) -> str:
 def test_reach_is_within_five_percent(spark, data_dir):
     _, exact = sql_rows(
         data_dir,
-        f"""SELECT source, kind, CAST(date_trunc(kind, date_occurred) AS DATE), count(*), count(DISTINCT {proper("vin")})
+        f"""SELECT source, kind, CAST(date_trunc(kind, date_occurred) AS DATE),
+            count(*), count(DISTINCT {proper("vin")})
         FROM vehicle_views, (VALUES ('day'), ('week'), ('month')) periods (kind)
         WHERE {proper("vin")} IS NOT NULL AND date_occurred IS NOT NULL AND vdp > 0 GROUP BY ALL""",
     )
@@ -32,7 +33,8 @@ def test_reach_is_within_five_percent(spark, data_dir):
 def test_overlap_is_within_three_percent(spark, data_dir):
     _, pairs = sql_rows(data_dir, f"SELECT DISTINCT feed, {proper('vin')} FROM ({FEED_VINS})")
     found = estimates.approx_feed_overlap(spark, data_dir).collect()
-    assert [row[:2] for row in found] == [("auctions", "listings"), ("auctions", "vin_stats"), ("listings", "vin_stats")]
+    feed_pairs = [("auctions", "listings"), ("auctions", "vin_stats"), ("listings", "vin_stats")]
+    assert [row[:2] for row in found] == feed_pairs
     for row in found:
         one, other = ({vin for feed, vin in pairs if feed == name and vin} for name in row[:2])
         assert (row.vins_a, row.vins_b) == pytest.approx((len(one), len(other)), rel=0.03)

@@ -7,6 +7,7 @@ from urllib.parse import parse_qs
 
 import pytest
 import requests
+from pyspark import TaskContext
 
 from feedhouse.sources import vendor_client
 from feedhouse.sources.fetch import fetch_missing
@@ -58,6 +59,25 @@ def test_each_answer_is_stored_once_and_only_failures_are_asked_again(spark, war
     assert pages.read().select("page_id").distinct().count() == pages.read().count() == 11
 
 
+def test_a_long_report_is_shared_among_tasks_and_read_whole(spark, warehouse):
+    def transport(feed, dealer_id, text):
+        page = int(parse_qs(text)["start"][0])
+        report = json.dumps({"TotalMetricsResult": {"vehicleDetailsResult": [TaskContext.get().taskAttemptId()]}})
+        return (200, report) if page <= int(dealer_id) else (404, None)
+
+    lengths = [(1, "listings", "1"), (2, "listings", "4"), (3, "listings", "21"), (4, "listings", "999")]
+    dealers = spark.createDataFrame(lengths, "dealer_seq long, feed string, dealer_id string")
+    planned = plan_requests(dealers, date(2024, 1, 9), date(2024, 1, 9)).where("feed = 'listings'")
+    policy = FetchPolicy(concurrency=4, pages_per_task=2, max_pages=27)
+    pages = fetch_missing(warehouse.pages(), planned, transport, policy, "first")
+
+    expected = [(1, "ok", 2, 1), (2, "ok", 5, 4), (3, "ok", 22, 21), (4, "incomplete", 28, 0)]
+    assert_same_rows(judge_requests(pages).outcomes().drop("feed").collect(), expected)
+    long_report = pages.where("batch_id = 3").collect()
+    assert sorted(row.page for row in long_report) == [*range(1, 24), 25, 27]
+    assert len({row.body for row in long_report}) > 6
+
+
 @pytest.mark.parametrize(
     ("statuses", "pauses"),
     [([200], []), ([404], []), ([None, 429, 200], [60, 120]), ([503, 104, 500, 502], [60, 120, 240])],

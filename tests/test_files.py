@@ -44,7 +44,8 @@ def stock_lists(odd_rows) -> dict[str, list[list[str]]]:
 @pytest.mark.parametrize("per_dealer", [False, True])
 def test_staged_cells_come_back_unchanged(spark, tmp_path, per_dealer):
     texts = [*TEXTS, "\r", "\n", '\\"', "nul\0", "long " * 5000]
-    rows = spark.createDataFrame([(text, n, "007", text) for n, text in enumerate(texts)], ["a", "row_id", "dealer_id", "b"])
+    cells = [(text, n, "007", text) for n, text in enumerate(texts)]
+    rows = spark.createDataFrame(cells, ["a", "row_id", "dealer_id", "b"])
     stage_rows(rows.limit(1), str(tmp_path), ",", per_dealer)
     files = stage_rows(rows, str(tmp_path), ",", per_dealer)
     expected = [(text or None, "007", text or None) for text in texts]
@@ -90,7 +91,8 @@ def test_plain_files_in_a_drop_folder(spark, tmp_path):
     converted = convert_files(read_files(spark, str(tmp_path), delimiter=";"))
     assert converted.collect() == [("a b.txt", datetime(1970, 1, 2), [["vin", "note"], ["1", "café x"]])]
     listed = list_files(spark, str(tmp_path)).selectExpr("file_name", "size_bytes", "modified_at", "digest IS NULL")
-    assert_same_rows(listed.collect(), [("a b.txt", 20, datetime(1970, 1, 2), False), ("empty.txt", 0, datetime(1970, 1, 2), True)])
+    modified = datetime(1970, 1, 2)
+    assert_same_rows(listed.collect(), [("a b.txt", 20, modified, False), ("empty.txt", 0, modified, True)])
 
 
 def test_dropped_files_are_split_like_csv(spark, odd_dir, stock_lists):

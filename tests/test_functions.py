@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions import casts
 from feedhouse.functions.condition import is_flagged, odometer_miles
 from feedhouse.functions.dates import each_day, epoch_micros, from_epoch_micros
+from feedhouse.functions.mending import mender
 from feedhouse.functions.text import first_present, join_list, normalize_name, scrub_text, split_list
 from feedhouse.functions.vin import proper_vin, vin_defect
 
@@ -67,6 +68,14 @@ def test_a_required_type_fails_on_bad_text_only(spark, check):
         spark.range(1).select(casts.INTEGER.require(F.lit("12.0"))).collect()
 
 
+def test_only_unambiguous_values_are_mended(check):
+    mended = {"12.0": "12", " 1_204 ": "1204", "-1,204.00": "-1204", "N/A": None, " ": None, "-": None, None: None}
+    untouched = ["", " 12 ", "12.5", "1.000", "12,04", "7 views", "'21", "99999999999", "3,000,000,000"]
+    check(mender(casts.INTEGER), mended | {text: text for text in untouched})
+    check(mender(casts.AMOUNT), {"12,500.50": "12500.50", "12.0": "12.0", "ask": "ask"})
+    check(mender(casts.BOOLEAN), {"1.0": "1", "n": "n", "NA": None, "maybe": "maybe"})
+
+
 def test_scrubbing_and_normalising(check):
     scrubbed = {"a\r\nb": "a  b", "a\\nb": "a b", "a\\\\nb": "a  b", "x^y,z": "x_y,z", '"é"\t': '"é"\t', None: None}
     check(lambda text: scrub_text(text, "^"), scrubbed)
@@ -75,7 +84,8 @@ def test_scrubbing_and_normalising(check):
 
 def test_lists(spark, check):
     lists = spark.createDataFrame([([None, "u1", None, "u2"],), ([],), (None,)], "urls array<string>")
-    assert lists.select(join_list("urls"), first_present("urls")).collect() == [("u1||||u2", "u1"), ("", None), ("", None)]
+    packed = lists.select(join_list("urls"), first_present("urls"))
+    assert packed.collect() == [("u1||||u2", "u1"), ("", None), ("", None)]
     check(split_list, {"u1||||u2": ["u1", "u2"], "a|||||b||||": ["a", "|b", ""], "": None})
 
 

@@ -15,7 +15,9 @@ def test_the_stored_row_wins_and_the_history_widens(spark, warehouse):
     assert merge_history(warehouse, VIN_STATS, None, Run()) is None
     assert not warehouse.history(VIN_STATS).exists()
 
-    first = stats(spark, (9, "007", "d1", "V1", "5", None), (10, "007", "d1", "V1", "9", []), (11, "007", None, None, "1", []))
+    first = stats(
+        spark, (9, "007", "d1", "V1", "5", None), (10, "007", "d1", "V1", "9", []), (11, "007", None, None, "1", [])
+    )
     second = stats(
         spark,
         (1, "007", "d1", "V1", "8", []),
@@ -36,6 +38,7 @@ def test_the_stored_row_wins_and_the_history_widens(spark, warehouse):
 
 def test_compaction_changes_no_row(spark, odd_dir, warehouse):
     staged, history = read_staged(spark, odd_dir, LISTINGS), warehouse.history(LISTINGS)
+    merge_history(warehouse, LISTINGS, staged.where("batch_id < 200"), Run(), divide=False)
     for batch in (staged.where("batch_id < 500"), staged):
         merge_history(warehouse, LISTINGS, batch, Run())
     before = history.read()

@@ -15,12 +15,13 @@ from feedhouse.session import run_together
 from feedhouse.sources.tables import read_staged, read_table
 from feedhouse.storage.table import Table
 from feedhouse.warehouse.inventory import ads_on_offer, merge_inventory
+from feedhouse.warehouse.landing import to_landing
 from feedhouse.warehouse.loads import QUARANTINE, TARGETS, load_feed
 from feedhouse.warehouse.quarantine import bad_values, sound_rows
 from feedhouse.warehouse.store import Run, Warehouse
 from feedhouse.warehouse.sync import sync_feeds, sync_report
 from feedhouse.warehouse.vehicles import fill_descriptions
-from feedhouse.warehouse.views import correct_views
+from feedhouse.warehouse.views import correct_views, reported_views, rivals
 from tests.compare import assert_same_rows, sql_rows
 
 
@@ -80,6 +81,30 @@ def test_loading_in_parts_adds_the_same_views_with_unique_ids(spark, odd_dir, wa
     assert_same_rows(warehouse.quarantine(VIN_STATS).read().collect(), unsound.collect())
 
 
+def test_a_run_cannot_be_finished_with_other_rows(spark, odd_dir, warehouse, run):
+    landing = read_landing(spark, odd_dir, LISTINGS, run)
+    load_feed(warehouse, LISTINGS, landing.where("vehiclemake != 'Newco'"), run, ["car_make"])
+    with pytest.raises(ValueError, match="use a new run name"):
+        load_feed(warehouse, LISTINGS, landing, run, ["vehicles"])
+    assert not warehouse["car_model"].folders() and not warehouse["vehicles"].folders()
+
+
+def test_a_load_skips_the_stored_views_of_other_days(spark, tmp_path):
+    def landing(day: str):
+        staged = spark.range(3).selectExpr(
+            "id AS row_id", "1L AS batch_id", f"'{day}' AS report_date", "string(id) AS vin", "'1' vdps", "'2' srps"
+        )
+        return to_landing(staged, VIN_STATS, Run())
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    for day in ("2024-01-01", "2024-01-02"):
+        load_feed(warehouse, VIN_STATS, landing(day), Run())
+    found = rivals(warehouse["vehicle_views"], reported_views(landing("2024-01-02"), VIN_STATS), VIN_STATS)
+    assert len(found.collect()) == 3
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.longMetric("numOutputRows").value() == 3
+
+
 def test_a_feed_cannot_load_another_feeds_table(warehouse, run):
     with pytest.raises(ValueError, match="loads only vehicle_views"):
         load_feed(warehouse, VIN_STATS, None, run, ["odometer"])
@@ -120,7 +145,8 @@ def test_corrections_touch_only_their_rows_and_only_once(spark, odd_dir, warehou
 def test_enrichment_overwrites_nothing_and_happens_once(spark, odd_dir, warehouse, run):
     vehicles, reports = warehouse["vehicles"], read_staged(spark, odd_dir, AUCTIONS)
     before = {row.vin: row.asDict() for row in vehicles.read().collect()}
-    filled = {row.vin: row.asDict() for row in fill_descriptions(vehicles, reports, run).drop("columns_filled").collect()}
+    gainers = fill_descriptions(vehicles, reports, run).drop("columns_filled")
+    filled = {row.vin: row.asDict() for row in gainers.collect()}
     assert {row.vin: row.asDict() for row in vehicles.read().collect()} == before | filled
     for vin, row in filled.items():
         assert {name for name, value in before[vin].items() if value not in (None, row[name])} == {"date_updated"}

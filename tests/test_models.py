@@ -79,7 +79,9 @@ def test_removal_chances_rank_and_are_calibrated(spark, large_dir):
 
 def test_the_forecast_beats_repeating_today(spark, large_dir):
     days = checked(spark, "views_forecast", large_dir).dropna().collect()
-    _, rows = sql_rows(large_dir, f"SELECT dealer_id, classifiedadid, {_SRP} FROM {AD_DAYS} WHERE report_day = '{TODAY}'")
+    _, rows = sql_rows(
+        large_dir, f"SELECT dealer_id, classifiedadid, {_SRP} FROM {AD_DAYS} WHERE report_day = '{TODAY}'"
+    )
     today = {row[:2]: row[2] for row in rows}
     error = sum(abs(day.predicted_srp - day.actual_srp) for day in days)
     assert error < 0.6 * sum(abs(today[day[:2]] - day.actual_srp) for day in days)
@@ -111,7 +113,9 @@ def test_later_rows_do_not_influence_a_prediction(spark, odd_rows, odd_dir, tmp_
     future = {"searchviews": "9999", "detailviews": "999", "currentage": "500", "vehiclestatus": "Deleted"}
     tables = odd_rows | {
         "auctions": altered("auctions", lambda row: (row["sale_date"] or TODAY) >= LEARN_BEFORE, {"buy_now_price": 5}),
-        "staged_listings": altered("staged_listings", lambda row: (row["report_date"] or "").strip()[:10] > str(TODAY), future),
+        "staged_listings": altered(
+            "staged_listings", lambda row: (row["report_date"] or "").strip()[:10] > str(TODAY), future
+        ),
     }
     job = getattr(predictions, name)
     results = run_together(spark, partial(job, spark, odd_dir), partial(job, spark, write_tables(tmp_path, **tables)))
@@ -121,8 +125,14 @@ def test_later_rows_do_not_influence_a_prediction(spark, odd_rows, odd_dir, tmp_
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir", "empty_dir"])
 def test_the_price_index_is_the_least_squares_fit(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    _, offers = sql_rows(data_dir, f"SELECT vin, {monday('sale_date')}, ln(price) FROM {OFFERS} WHERE price > 0 ORDER BY vin, sale_date")
-    pairs = [(one[1], other[1], other[2] - one[2]) for one, other in pairwise(offers) if one[0] == other[0] and one[1] != other[1]]
+    _, offers = sql_rows(
+        data_dir, f"SELECT vin, {monday('sale_date')}, ln(price) FROM {OFFERS} WHERE price > 0 ORDER BY vin, sale_date"
+    )
+    pairs = [
+        (week, next_week, next_price - price)
+        for (vin, week, price), (next_vin, next_week, next_price) in pairwise(offers)
+        if vin == next_vin and week != next_week
+    ]
     weeks = sorted({week for pair in pairs for week in pair[:2]})
     bases = {week: week for week in weeks}
     for earlier, later, _ in pairs * len(weeks):

@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedhouse.operators.collapse import first_known, greatest_known, keep_first, known_values
-from feedhouse.operators.columns import drop_repeated_columns, select_listed
-from feedhouse.operators.graph import connected_components, count_partners
+from feedhouse.operators.columns import drop_repeated_columns, select_listed, where_known
+from feedhouse.operators.graph import connected_components, count_partners, linking_groups
 from feedhouse.operators.intervals import with_overlaps
 from feedhouse.operators.joins import as_of_join, first_claims, join_summary, not_stored, within_span_of
 from feedhouse.operators.ordered import exact_median, number_rows, running_totals, with_day_runs, with_unique_ids
@@ -74,14 +74,15 @@ def test_joins_on_a_frequent_key_are_split(spread_out):
     spread_out.conf.set("spark.sql.shuffle.partitions", "32")
     spread_out.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     spread_out.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = spread_out.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "uuid() AS text", "1 AS turn")
-    rows = materialize(rows)
+    ids = spread_out.range(60_000, numPartitions=8)
+    rows = materialize(ids.selectExpr("IF(id % 3 = 0, 0, id) AS key", "uuid() AS text", "1 AS turn"))
     assert "skew=true" in plan_of(join_summary(rows, rows.groupBy("key").count(), ["key"]))
     assert "skew=true" in plan_of(first_claims(rows, ["key"], "turn"))
 
 
 def test_first_rows_are_chosen_before_the_shuffle(spark):
-    assert "row_number(), 1, Partial" in plan_of(keep_first(spark.range(9).selectExpr("id % 2 AS key", "id"), ["key"], ["id"]))
+    rows = spark.range(9).selectExpr("id % 2 AS key", "id")
+    assert "row_number(), 1, Partial" in plan_of(keep_first(rows, ["key"], ["id"]))
 
 
 def test_the_batch_span_reaches_the_scan(spark):
@@ -91,15 +92,25 @@ def test_the_batch_span_reaches_the_scan(spark):
     assert "GreaterThanOrEqual(n,4)" in plan_of(nearby)
 
 
+def test_a_filtered_value_is_computed_once(spark):
+    known = where_known(spark.range(3), "root", F.cbrt(F.try_divide(F.lit(8), "id")))
+    assert [row.id for row in known.collect()] == [1, 2]
+    assert plan_of(known).count("CBRT") == 1
+
+
 def test_as_of_join(spread_out, draw):
     left, right = ({(draw.choice("abc"), day(draw.randrange(30))) for _ in range(size)} for size in (50, 15))
-    expected = [(key, on, max((seen for own, seen in right if own == key and seen <= on), default=None)) for key, on in left]
-    frames = spread_out.createDataFrame(list(left), "k string, asked date"), spread_out.createDataFrame(list(right), "k string, seen date")
-    assert_same_rows(as_of_join(*frames, "k", "asked", "seen").collect(), expected)
+    expected = [
+        (key, on, max((seen for own, seen in right if own == key and seen <= on), default=None)) for key, on in left
+    ]
+    asked = spread_out.createDataFrame(list(left), "k string, asked date")
+    seen = spread_out.createDataFrame(list(right), "k string, seen date")
+    assert_same_rows(as_of_join(asked, seen, "k", "asked", "seen").collect(), expected)
 
 
 def test_numbering(spread_out):
-    rows = spread_out.range(1000, numPartitions=7).where("id % 3 > 0 AND id NOT BETWEEN 100 AND 500").selectExpr("-id AS n")
+    uneven = spread_out.range(1000, numPartitions=7).where("id % 3 > 0 AND id NOT BETWEEN 100 AND 500")
+    rows = uneven.selectExpr("-id AS n")
     values = sorted(n for (n,) in rows.collect())
     assert_same_rows(number_rows(rows, "id", ["n"], 50).collect(), [(n, place) for place, n in enumerate(values, 50)])
     ids = {row.id for row in with_unique_ids(rows, "id", 50).collect()}
@@ -139,6 +150,14 @@ def test_components_of_a_long_chain_and_a_large_group(spread_out, draw):
     assert_same_rows(found.collect(), [(n, 0) for n in range(1, 300)] + [(n, 1000) for n in crowd[1:]])
 
 
+def test_linking_groups_keep_every_link_in_fewer_rows(spread_out):
+    groups = ["ab", "ba", "aab", "c", "cc", "bcd", "bd"]
+    rows = [(member, number) for number, group in enumerate(groups) for member in group]
+    kept = linking_groups(spread_out.createDataFrame(rows, "member string, club int"), "member", ["club"])
+    members = kept.groupBy("link").agg(F.sort_array(F.collect_list("member"))).collect()
+    assert sorted("".join(group) for _, group in members) == ["ab", "bcd", "bd"]
+
+
 def test_partners_across_bitmap_blocks(spread_out, draw):
     groups = [draw.sample(range(2500), size) for size in (1500, 700, 1, *[3] * 400)]
     partners = defaultdict(set)
@@ -152,7 +171,8 @@ def test_partners_across_bitmap_blocks(spread_out, draw):
 
 def test_overlaps(spread_out, draw):
     starts = [draw.randrange(200) for _ in range(400)]
-    rows = [(n, draw.choice([*KEYS[:-1], *"cdefgh"]), start, start + draw.choice([1, 2, 5, 9, 40])) for n, start in enumerate(starts)]
+    keys = [*KEYS[:-1], *"cdefgh"]
+    rows = [(n, draw.choice(keys), start, start + draw.choice([1, 2, 5, 9, 40])) for n, start in enumerate(starts)]
     expected = []
     for n, key, opens, closes in rows:
         shared = [min(closes, end) - max(opens, start) for m, own, start, end in rows if own == key and m != n]

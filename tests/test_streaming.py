@@ -30,12 +30,12 @@ def after_crashes(spark, odd_dir):
 
         return attach(writer, handle_then_crash)
 
-    def drain_with_restarts(writer, checkpoint):
+    def drain_with_restarts(spark, writer, checkpoint):
         try:
-            drain(writer, checkpoint)
+            drain(spark, writer, checkpoint)
         except StreamingQueryException as failure:
             assert "lost before the commit" in str(failure)
-            drain_with_restarts(writer, checkpoint)
+            drain_with_restarts(spark, writer, checkpoint)
 
     with pytest.MonkeyPatch.context() as patch, in_background(spark) as start:
         patch.setattr(DataStreamWriter, "foreachBatch", attach_crashing)

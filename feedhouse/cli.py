@@ -24,7 +24,8 @@ from feedhouse.sources.vendor_requests import plan_requests
 from feedhouse.storage.table import Table
 from feedhouse.streaming.inbox import drain, watch_inbox
 from feedhouse.streaming.loads import archive_continuously, load_continuously
-from feedhouse.warehouse.history import archive_files, compact, merge_history
+from feedhouse.warehouse.compaction import compact_warehouse
+from feedhouse.warehouse.history import archive_files, merge_history
 from feedhouse.warehouse.landing import conform, to_landing
 from feedhouse.warehouse.loads import load_feeds, log_batches
 from feedhouse.warehouse.repairs import release_batches
@@ -107,12 +108,8 @@ def release(arguments: Arguments) -> None:
 
 
 def tidy(arguments: Arguments) -> None:
-    """Compact the dealer histories, and print the folders that are no longer needed."""
-    warehouse = _warehouse(arguments)
-    for history in (warehouse.history(feed) for feed in FEEDS.values() if feed.per_dealer):
-        if history.exists():
-            compact(history)
-            print(*history.superseded(), sep="\n")
+    """Compact the histories and the warehouse tables, and print the folders that are no longer needed."""
+    print(*compact_warehouse(_warehouse(arguments)), sep="\n")
 
 
 def snapshot(arguments: Arguments) -> None:

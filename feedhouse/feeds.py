@@ -96,7 +96,8 @@ class Feed:
     """What the generic steps need to know about one feed.
 
     A ``per_dealer`` feed is a retail site's daily report: it is requested and archived dealer by dealer,
-    its rows carry a ``report_date``, and it is stamped with its source on landing.
+    its rows carry a ``report_date``, and it is stamped with its source on landing. The ``history_scope`` is
+    the part of the history key by which a batch tells which stored rows it could repeat.
     """
 
     name: str
@@ -105,6 +106,7 @@ class Feed:
     leaves: tuple[str, ...]
     typed: Mapping[str, TextType]
     history_key: tuple[str, ...]
+    history_scope: tuple[str, ...]
     landing_columns: tuple[str, ...]
     landing_names: Mapping[str, str] = field(default_factory=dict)
     keeps_landing: bool = True
@@ -127,6 +129,7 @@ LISTINGS = Feed(
     leaves=LISTING_LEAVES,
     typed={"report_date": TIME, "vehicleyear": INTEGER, "searchviews": INTEGER, "detailviews": INTEGER},
     history_key=("dealer_id", "report_date", *LISTING_LEAVES),
+    history_scope=("dealer_id", "report_date"),
     landing_columns=(
         "date_occurred",
         "classifiedadid",
@@ -161,6 +164,7 @@ VIN_STATS = Feed(
     leaves=VIN_STATS_LEAVES,
     typed={"report_date": TIME, "vdps": INTEGER, "srps": INTEGER},
     history_key=("dealer_id", "report_date", "vin"),
+    history_scope=("dealer_id", "report_date"),
     landing_columns=("vdp", "srp", "source", "vin", "date_occurred", "date_entered"),
     landing_names={"report_date": "date_occurred", "vdps": "vdp", "srps": "srp"},
     keeps_landing=False,
@@ -185,6 +189,7 @@ AUCTIONS = Feed(
         "sale_date": SALE_DATE,
     },
     history_key=("auction_id", "auction_start_date", "auction_end_date", "vin", "channel"),
+    history_scope=("auction_end_date",),
     landing_columns=AUCTION_LEAVES,
 )
 

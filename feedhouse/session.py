@@ -45,8 +45,8 @@ def in_background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """
     with ThreadPoolExecutor(_MOST_ACTIONS) as pool:
 
-        def start(action: Callable, *arguments: Any) -> Future:
-            return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+        def start(action: Callable, *arguments: Any, **named: Any) -> Future:
+            return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments, **named)
 
         yield start
 

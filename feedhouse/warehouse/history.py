@@ -14,6 +14,7 @@ from feedhouse.operators.columns import align_columns, stack, stringify
 from feedhouse.operators.fields import distinct_names, field_values
 from feedhouse.operators.joins import join_summary, within_span_of
 from feedhouse.schemas import text_columns
+from feedhouse.session import run_together
 from feedhouse.sources.delimited import FILE_NAME, MODIFIED_AT, RECORD_NO, read_delimited
 from feedhouse.storage.layout import DEALER_FOLDER, by_dealer, dealer_lanes, undivided
 from feedhouse.storage.scratch import materialize, temporary_tables
@@ -54,24 +55,31 @@ def merge_history(
 ) -> DataFrame | None:
     """Add a feed's rows to its history, and return those that were new. An absent batch changes nothing.
 
-    Empty text must already be null. A dealer's history is compared only for the days that the batch spans.
-    Without ``divide``, giving each dealer its own files is left to the next :func:`compact`.
+    Empty text must already be null. Only the stored rows in the batch's ``history_scope`` are compared, so one
+    late dealer does not bring weeks of everyone's history into the shuffle. Without ``divide``, giving each
+    dealer its own files is left to the next :func:`compact`.
     """
     if batch is None:
         return None
-    history = warehouse.history(feed)
-    order = arrival_order(batch)
+    history, scope = warehouse.history(feed), feed.history_scope
 
     def new_rows() -> DataFrame:
-        rows = _with_field_columns(warehouse, feed, batch, run) if "extras" in batch.columns else batch
-        stored = history.read() if history.exists() else None
+        rows, touched, stored = run_together(
+            warehouse.spark,
+            lambda: _with_field_columns(warehouse, feed, batch, run) if "extras" in batch.columns else batch,
+            lambda: materialize(batch.groupBy(*scope).count()),
+            lambda: history.read() if history.exists() else None,
+        )
+        if stored is not None:
+            stored = join_summary(within_span_of(stored, touched, *scope), touched, scope, "left_semi")
+        unseen = stringify(unseen_rows(rows, stored, feed.history_key, arrival_order(batch)))
         if not feed.per_dealer:
-            return stringify(unseen_rows(rows, stored, feed.history_key, order))
-        same_days = None if stored is None else within_span_of(stored, batch, "report_date")
-        unseen = stringify(unseen_rows(rows, same_days, feed.history_key, order))
-        return by_dealer(unseen, dealer_lanes(batch.groupBy("dealer_id").count())) if divide else undivided(unseen)
+            return unseen
+        sizes = touched.groupBy("dealer_id").agg(F.sum("count").alias("count"))
+        return by_dealer(unseen, dealer_lanes(sizes)) if divide else undivided(unseen)
 
-    return history.append_once(run.label(feed), new_rows)
+    with temporary_tables(warehouse.spark):
+        return history.append_once(run.label(feed), new_rows)
 
 
 def file_columns(rows: DataFrame) -> list[str]:

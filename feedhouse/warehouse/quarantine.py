@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedhouse.feeds import arrival_order
 from feedhouse.functions.casts import TextType
 from feedhouse.operators.columns import as_array, columns_by_kind, where_known
+from feedhouse.operators.joins import join_summary
 from feedhouse.storage.scratch import materialize
 
 
@@ -39,7 +40,8 @@ def unsound_batches(rows: DataFrame, types: Mapping[str, TextType]) -> DataFrame
 
 def split_batches(rows: DataFrame, unsound: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of the sound batches, and those of the batches named in ``unsound``."""
-    return rows.join(unsound, "batch_id", "left_anti"), rows.join(unsound, "batch_id", "left_semi")
+    key = ["batch_id"]
+    return join_summary(rows, unsound, key, "left_anti"), join_summary(rows, unsound, key, "left_semi")
 
 
 def sound_rows(rows: DataFrame, types: Mapping[str, TextType]) -> DataFrame:

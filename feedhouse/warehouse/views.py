@@ -97,3 +97,8 @@ def correct_views(views: Table, landing: DataFrame, feed: Feed) -> DataFrame:
         corrected = stored.join(updates, "id", "left").withColumns(counts).select(*stored.columns)
         views.replace(_with_day(corrected.unionByName(inserted)))
     return changes
+
+
+def compact_views(views: Table) -> None:
+    """Rewrite the views in day order, so that later loads read the files of their own days only."""
+    views.replace(_with_day(views.read()).orderBy("view_day", "id"))

@@ -28,8 +28,11 @@ def test_a_warehouse_is_loaded_synced_tidied_and_reported_on(spark, small_dir, t
     assert warehouse["vehicle_views"].additions().count() > backfilled
 
     capsys.readouterr()
+    views = warehouse["vehicle_views"].read().collect()
+    grown_by_appends = warehouse.history(VIN_STATS).folders() + warehouse["vehicle_views"].folders()
     main(["tidy", *place])
-    assert capsys.readouterr().out.split() == warehouse.history(VIN_STATS).superseded() != []
+    assert capsys.readouterr().out.split() == grown_by_appends != []
+    assert_same_rows(warehouse["vehicle_views"].read().collect(), views)
 
     main(["snapshot", str(tmp_path / "tables"), *place])
     copied = read_table(spark, str(tmp_path / "tables"), "vehicle_views")

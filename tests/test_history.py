@@ -1,6 +1,7 @@
 from feedhouse.feeds import LISTINGS, VIN_STATS
 from feedhouse.plans.histories import compact_history
 from feedhouse.sources.tables import read_staged
+from feedhouse.storage.layout import DEALER_FOLDER, SHARED_FOLDER
 from feedhouse.warehouse.history import compact, merge_history
 from feedhouse.warehouse.store import Run
 from tests.compare import assert_same_rows, sql_rows
@@ -38,7 +39,6 @@ def test_the_stored_row_wins_and_the_history_widens(spark, warehouse):
 
 def test_compaction_changes_no_row(spark, odd_dir, warehouse):
     staged, history = read_staged(spark, odd_dir, LISTINGS), warehouse.history(LISTINGS)
-    merge_history(warehouse, LISTINGS, staged.where("batch_id < 200"), Run(), divide=False)
     for batch in (staged.where("batch_id < 500"), staged):
         merge_history(warehouse, LISTINGS, batch, Run())
     before = history.read()
@@ -48,6 +48,14 @@ def test_compaction_changes_no_row(spark, odd_dir, warehouse):
     assert merge_history(warehouse, LISTINGS, staged, Run()).isEmpty()
 
 
+def test_compaction_divides_what_was_merged_undivided(spark, odd_dir, warehouse):
+    history = warehouse.history(LISTINGS)
+    merged = merge_history(warehouse, LISTINGS, read_staged(spark, odd_dir, LISTINGS), Run(), divide=False)
+    assert merged.select(DEALER_FOLDER).distinct().collect() == [(SHARED_FOLDER,)]
+    compact(history)
+    assert_same_rows(history.read().collect(), merged.withColumn(DEALER_FOLDER, merged["dealer_id"]).collect())
+
+
 def test_the_compaction_job_accounts_for_every_dealer(spark, odd_dir):
     report = compact_history(spark, odd_dir).collect()
     _, expected = sql_rows(

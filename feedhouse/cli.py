@@ -1,9 +1,10 @@
-"""The command line: keep a warehouse up to date, move single files, or run one job over a folder of tables."""
+"""The command line: keep a warehouse up to date, move files and tables, or run one job over a folder of tables."""
 
-import argparse
 import json
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,22 +33,25 @@ from feedhouse.warehouse.repairs import release_batches
 from feedhouse.warehouse.store import Run, Warehouse
 from feedhouse.warehouse.sync import sync_feeds, sync_report
 
-Arguments = argparse.Namespace
-
 
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _warehouse(arguments: Arguments) -> Warehouse:
+def _warehouse(arguments: Namespace) -> Warehouse:
     return Warehouse(_session(), arguments.warehouse, arguments.seed)
 
 
-def _feeds(arguments: Arguments) -> list[Feed]:
+def _database(arguments: Namespace) -> Database:
+    properties = json.loads(arguments.properties.read_text()) if arguments.properties else {}
+    return Database(_session(), arguments.url, properties, arguments.connections)
+
+
+def _feeds(arguments: Namespace) -> list[Feed]:
     return [FEEDS[name] for name in arguments.feeds]
 
 
-def _run(arguments: Arguments) -> Run:
+def _run(arguments: Namespace) -> Run:
     run = Run(arguments.run_time, arguments.run_name)
     print(f"If this stops, finish it with --run-name {run.name} --run-time {run.time.isoformat()}")
     return run
@@ -61,12 +65,12 @@ def _show_log(feed: Feed, log: DataFrame) -> None:
     log.drop("batch_id").groupBy(F.lit(feed.name).alias("feed"), "status").sum().show()
 
 
-def _sync_pages(arguments: Arguments, pages: DataFrame, run: Run) -> None:
+def _sync_pages(arguments: Namespace, pages: DataFrame, run: Run) -> None:
     synced = sync_feeds(_warehouse(arguments), _feeds(arguments), pages, run, publish=not arguments.landing_only)
     sync_report(synced).show(truncate=False)
 
 
-def fetch(arguments: Arguments) -> None:
+def fetch(arguments: Namespace) -> None:
     """Fetch a period's missing pages from the vendors, and take them into the warehouse."""
     run, vendors = _run(arguments), json.loads(arguments.vendors.read_text())
     keys = vendors["credentials"]
@@ -76,12 +80,12 @@ def fetch(arguments: Arguments) -> None:
     _sync_pages(arguments, fetch_missing(_warehouse(arguments).pages(), requests, transport, policy, run.name), run)
 
 
-def sync(arguments: Arguments) -> None:
+def sync(arguments: Namespace) -> None:
     """Take vendor pages that are already fetched into the warehouse."""
     _sync_pages(arguments, _read(arguments.pages, "feed_pages"), _run(arguments))
 
 
-def load(arguments: Arguments) -> None:
+def load(arguments: Namespace) -> None:
     """Take a data folder's staged batches into the histories and the warehouse, with a log per batch."""
     warehouse, run = _warehouse(arguments), _run(arguments)
     staged = {feed: read_staged(warehouse.spark, arguments.data_dir, feed) for feed in _feeds(arguments)}
@@ -91,7 +95,7 @@ def load(arguments: Arguments) -> None:
         _show_log(feed, log_batches(warehouse, feed, landings[feed], written, run))
 
 
-def follow(arguments: Arguments) -> None:
+def follow(arguments: Namespace) -> None:
     """Take the staged batches that have reached an inbox since the last call into history and warehouse."""
     warehouse, feed = _warehouse(arguments), FEEDS[arguments.feed]
     arriving = watch_inbox(warehouse.spark, arguments.inbox, f"staged_{feed.name}")
@@ -99,7 +103,7 @@ def follow(arguments: Arguments) -> None:
         drain(warehouse.spark, stream(arriving, warehouse, feed, name), warehouse.checkpoint_path(feed, name))
 
 
-def release(arguments: Arguments) -> None:
+def release(arguments: Namespace) -> None:
     """Load the quarantined batches that can be mended without guessing."""
     warehouse, run = _warehouse(arguments), _run(arguments)
     for feed in _feeds(arguments):
@@ -107,19 +111,19 @@ def release(arguments: Arguments) -> None:
             _show_log(feed, release_batches(warehouse, feed, run))
 
 
-def tidy(arguments: Arguments) -> None:
+def tidy(arguments: Namespace) -> None:
     """Compact the histories and the warehouse tables, and print the folders that are no longer needed."""
     print(*compact_warehouse(_warehouse(arguments)), sep="\n")
 
 
-def snapshot(arguments: Arguments) -> None:
+def snapshot(arguments: Namespace) -> None:
     """Write the six warehouse tables as they stand into a data folder, for the reports to read."""
     warehouse = _warehouse(arguments)
     for name in WAREHOUSE_TABLES:
         warehouse[name].read().write.parquet(table_path(arguments.data_dir, name))
 
 
-def convert(arguments: Arguments) -> None:
+def convert(arguments: Namespace) -> None:
     """Convert a drop folder's ISO-8859-1 files to scrubbed UTF-8 files with a new delimiter."""
     files, delimiter = read_files(_session(), arguments.folder, arguments.delimiter), arguments.new_delimiter
     staged = staged_lists(_session(), arguments.output)
@@ -127,29 +131,38 @@ def convert(arguments: Arguments) -> None:
     print(*staged.folders())
 
 
-def archive(arguments: Arguments) -> None:
+def archive(arguments: Namespace) -> None:
     """Add the rows of any delimited files to a Parquet history, keeping the first row per key."""
     added = archive_files(Table(_session(), arguments.history), arguments.files, arguments.delimiter, arguments.key)
     print("no files" if added is None else f"{added.count()} rows added")
 
 
-def land(arguments: Arguments) -> None:
+def land(arguments: Namespace) -> None:
     """Replace an all-text database table by columns of any delimited files. Without files it stays as it is."""
     rows = read_delimited(_session(), arguments.files, arguments.delimiter)
     if rows is not None:
         new_names = dict(pair.split("=", 1) for pair in arguments.rename)
-        properties = json.loads(arguments.properties.read_text()) if arguments.properties else {}
         landing = conform(rows, arguments.columns, new_names, arguments.source, Run())
-        Database(_session(), arguments.url, properties).replace_table(arguments.table, landing)
+        _database(arguments).replace_table(arguments.table, landing)
+
+
+def query(arguments: Namespace) -> None:
+    """Write the result of a query that a database runs as Parquet, for instance to seed a warehouse."""
+    _database(arguments).query(arguments.sql, arguments.split_by).write.parquet(arguments.output)
 
 
-def jobs(_: Arguments) -> None:
+def export(arguments: Namespace) -> None:
+    """Replace a database table by a warehouse table."""
+    _database(arguments).replace_table(arguments.table, _warehouse(arguments)[arguments.name].read())
+
+
+def jobs(_: Namespace) -> None:
     """List the jobs."""
     for name, job in sorted(all_jobs().items()):
         print(f"{name:30} {job.__doc__.splitlines()[0]}")
 
 
-def job(arguments: Arguments) -> None:
+def job(arguments: Namespace) -> None:
     """Run one job over a data folder, and show or write its result."""
     result = all_jobs()[arguments.name](_session(), arguments.data_dir)
     if arguments.output:
@@ -158,31 +171,28 @@ def job(arguments: Arguments) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    stored = argparse.ArgumentParser(add_help=False)
-    stored.add_argument("--warehouse", required=True, help="the folder of the warehouse")
-    stored.add_argument("--seed", help="a data folder with the rows that the warehouse started from")
+def _add_command(commands, action: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
+    added = commands.add_parser(action.__name__, parents=parents, help=action.__doc__, description=action.__doc__)
+    added.set_defaults(action=action)
+    return added
+
+
+def _warehouse_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--warehouse", required=True, help="the folder of the warehouse")
+    options.add_argument("--seed", help="a data folder with the rows that the warehouse started from")
+    return options
+
 
-    fresh = Run()
-    loading = argparse.ArgumentParser(add_help=False, parents=[stored])
+def _add_warehouse_commands(command: Callable[..., ArgumentParser]) -> None:
+    stored, fresh = _warehouse_options(), Run()
+    loading = ArgumentParser(add_help=False, parents=[stored])
     loading.add_argument("--feeds", nargs="+", choices=list(FEEDS), default=list(FEEDS), help="in order of loading")
     loading.add_argument("--run-name", default=fresh.name, help="that of a stopped run, to finish it")
     loading.add_argument("--run-time", default=fresh.time, type=datetime.fromisoformat, help="UTC; now by default")
-
-    syncing = argparse.ArgumentParser(add_help=False, parents=[loading])
+    syncing = ArgumentParser(add_help=False, parents=[loading])
     syncing.add_argument("--landing-only", action="store_true", help="stop before the warehouse tables")
 
-    delimited = argparse.ArgumentParser(add_help=False)
-    delimited.add_argument("--delimiter", default=",", help="that of the files to read")
-
-    parser = argparse.ArgumentParser(prog="feedhouse", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    def command(action: Callable[[Arguments], None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__, parents=parents, help=action.__doc__, description=action.__doc__)
-        added.set_defaults(action=action)
-        return added
-
     fetching = command(fetch, syncing)
     fetching.add_argument("--dealers", required=True, help="the dealer lists, as Parquet")
     fetching.add_argument("--vendors", required=True, type=Path, help="a JSON file with urls and credentials")
@@ -198,6 +208,15 @@ def _parser() -> argparse.ArgumentParser:
     command(tidy, stored)
     command(snapshot, stored).add_argument("data_dir")
 
+
+def _add_transfer_commands(command: Callable[..., ArgumentParser]) -> None:
+    delimited = ArgumentParser(add_help=False)
+    delimited.add_argument("--delimiter", default=",", help="that of the files to read")
+    connected = ArgumentParser(add_help=False)
+    connected.add_argument("--url", required=True, help="the JDBC address")
+    connected.add_argument("--properties", type=Path, help="a JSON file with the user, password and the like")
+    connected.add_argument("--connections", default=Database.connections, type=int)
+
     converting = command(convert, delimited)
     converting.add_argument("folder")
     converting.add_argument("--output", required=True)
@@ -206,15 +225,26 @@ def _parser() -> argparse.ArgumentParser:
     archiving.add_argument("files", nargs="+")
     archiving.add_argument("--history", required=True)
     archiving.add_argument("--key", nargs="+", default=[], help="column names; the whole row by default")
-    landing = command(land, delimited)
+    landing = command(land, delimited, connected)
     landing.add_argument("files", nargs="+")
-    landing.add_argument("--url", required=True, help="the JDBC address")
-    landing.add_argument("--properties", type=Path, help="a JSON file with the user, password and the like")
     landing.add_argument("--table", required=True)
     landing.add_argument("--columns", nargs="+", required=True)
     landing.add_argument("--rename", nargs="+", default=[], metavar="OLD=NEW")
     landing.add_argument("--source", help="adds the columns source and date_entered")
-
+    querying = command(query, connected)
+    querying.add_argument("sql")
+    querying.add_argument("--split-by", help="a whole-number column of the result, to read it in parallel")
+    querying.add_argument("--output", required=True)
+    exporting = command(export, _warehouse_options(), connected)
+    exporting.add_argument("name", choices=list(WAREHOUSE_TABLES))
+    exporting.add_argument("--table", required=True)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="feedhouse", description=__doc__)
+    command = partial(_add_command, parser.add_subparsers(required=True))
+    _add_warehouse_commands(command)
+    _add_transfer_commands(command)
     command(jobs)
     running = command(job)
     running.add_argument("name", choices=sorted(all_jobs()), metavar="name")

@@ -116,7 +116,8 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in weekly_deliveries(read_table(spark, data_dir, "staged_listings")):
         history.append(by_dealer(delivery))
     before = compact(history).selectExpr("dealer_id", "files AS files_before")
-    per_file = history.read().groupBy("dealer_id", "batch_id", "_metadata.file_path").agg(
+    stored = history.read().withColumn("file_path", F.input_file_name())
+    per_file = stored.groupBy("dealer_id", "batch_id", "file_path").agg(
         F.count("*").alias("row_count"),
         F.expr("count_if(vin != '') AS vin_count"),
         F.min("row_id").alias("first_row_id"),

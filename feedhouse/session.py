@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM does not compile longer methods, and the wide feed tables can generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load generates more classes than the default of 100, so a stream would compile them all again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every expression dominates planning time on the wide feed tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -44,13 +44,13 @@ def _nested(path: str, sql_type: str) -> str:
     return sql_type
 
 
-def _member(path: str, sql_type: str) -> Column:
+def _member(path: str, sql_type: str, body: Column | str = "body") -> Column:
     """One member of the ``body``; null if it is absent, does not fit the type, or the body is not strictly JSON.
 
     The parser stops at the end of the first value and would overlook anything after it. So the body is
     wrapped in an object whose last member is reached only if nothing else follows the body.
     """
-    wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"closed":true}'))
+    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"closed":true}'))
     schema = f"body {_nested(path, sql_type)}, closed boolean, fault string"
     parsed = F.array(F.from_json(wrapped, schema, _STRICT_JSON))
     flawless = F.get(F.filter(parsed, lambda page: page["closed"] & page["fault"].isNull()), 0)
@@ -146,8 +146,11 @@ def page_entries(pages: DataFrame, feed: Feed, entry_type: str) -> DataFrame:
     """
     path, body = _ENTRIES[feed], F.col("body")
     as_written = F.when(body.rlike(_MAYBE_FRAGILE), F.regexp_replace(body, _FRAGILE_NUMBER, '$1"$2"')).otherwise(body)
-    one_by_one = F.transform(
-        _member(path, "array<string>"), lambda text: F.when(text.startswith("{"), F.from_json(text, entry_type))
+    # Read as text, a string that holds JSON looks like an object. With its first brace spoiled it does not.
+    one_by_one = F.zip_with(
+        _member(path, "array<string>"),
+        _member(path, "array<string>", F.replace(body, F.lit('"{'), F.lit('"_'))),
+        lambda text, shape: F.when(shape.startswith("{"), F.from_json(text, entry_type)),
     )
     entries = F.coalesce(_member(path, f"array<{entry_type}>"), one_by_one)
     return (

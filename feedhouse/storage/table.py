@@ -8,7 +8,7 @@ Only one job may write to a table at a time.
 
 import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -23,7 +23,7 @@ from feedhouse.storage.filesystem import NO_SUCCESS_FILE, Location, load_folders
 
 _MARKER = "_columns.json"
 _LABEL = re.compile(r"[\w.-]*", re.ASCII)
-_MARKED_FOLDER = re.compile(rf"(.*/table_write=(\d+)-(append|replace)-({_LABEL.pattern})-\w+)/{_MARKER}")
+_FOLDER = re.compile(rf".*/table_write=(\d+)-(append|replace)-({_LABEL.pattern})-\w+")
 
 Publish = Callable[[], DataFrame]
 
@@ -35,6 +35,11 @@ class _Write(NamedTuple):
     folder: str
 
 
+def _parse(folders: Iterable[str]) -> list[_Write]:
+    """The writes that the folders' names describe, oldest first."""
+    return sorted(_Write(int(name[1]), name[2], name[3], name[0]) for name in map(_FOLDER.fullmatch, folders) if name)
+
+
 @dataclass(frozen=True)
 class Table:
     """The rows under ``path``.
@@ -106,13 +111,14 @@ class Table:
         return [write.folder for write in self._live_writes()]
 
     def superseded(self) -> list[str]:
-        """The folders that a replacement has made obsolete, for the storage's retention policy to expire."""
+        """The folders that were replaced, or abandoned before a later write, for a retention policy to expire."""
         live = self._live_writes()
-        return [write.folder for write in self._writes() if write not in live]
+        folders = set(Location(self.spark, self.path).find("table_write=*")) - {write.folder for write in live}
+        return [write.folder for write in _parse(folders) if live and write.number <= live[-1].number]
 
     def _writes(self) -> list[_Write]:
-        markers = map(_MARKED_FOLDER.fullmatch, Location(self.spark, self.path).find(f"*/{_MARKER}"))
-        return sorted(_Write(int(marker[2]), marker[3], marker[4], marker[1]) for marker in markers if marker)
+        markers = Location(self.spark, self.path).find(f"*/{_MARKER}")
+        return _parse(marker.removesuffix(f"/{_MARKER}") for marker in markers)
 
     def _live_writes(self) -> list[_Write]:
         writes = self._writes()

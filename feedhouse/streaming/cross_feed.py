@@ -1,6 +1,7 @@
 """Pairing the two sites' reports on the same dealer, car and day as both stream in."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ class CrossFeedViews:
     path: str
     hours: int = 48
 
+    input_columns: ClassVar = ("row_id", "staged_at", "dealer_id", "vin", "report_date", "detailviews", "vdps")
+
     @property
     def reports(self) -> Table:
         return Table(self.spark, f"{self.path}/reports")

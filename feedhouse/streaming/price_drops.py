@@ -1,6 +1,7 @@
 """Alerts on ads whose price falls."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ class PriceDrops:
     path: str
     percent: int = 5
 
+    input_columns: ClassVar = ("row_id", *AD, "report_date", "listingprice")
+
     @property
     def alerts(self) -> Table:
         return Table(self.spark, f"{self.path}/alerts")

@@ -125,7 +125,7 @@ def merge_stock_lists(history: Table, converted: DataFrame) -> DataFrame:
 
 def files_per_dealer(stored: DataFrame) -> DataFrame:
     """For each dealer in a history as read, its row ``count`` and the number of ``files`` that hold them."""
-    per_file = stored.groupBy("dealer_id", "_metadata.file_path").count()
+    per_file = stored.withColumn("_file", F.input_file_name()).groupBy("dealer_id", "_file").count()
     return per_file.groupBy("dealer_id").agg(F.sum("count").alias("count"), F.count("*").alias("files"))
 
 

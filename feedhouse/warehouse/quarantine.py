@@ -40,8 +40,7 @@ def unsound_batches(rows: DataFrame, types: Mapping[str, TextType]) -> DataFrame
 
 def split_batches(rows: DataFrame, unsound: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of the sound batches, and those of the batches named in ``unsound``."""
-    key = ["batch_id"]
-    return join_summary(rows, unsound, key, "left_anti"), join_summary(rows, unsound, key, "left_semi")
+    return join_summary(rows, unsound, ["batch_id"], "left_anti"), rows.join(unsound, "batch_id", "left_semi")
 
 
 def sound_rows(rows: DataFrame, types: Mapping[str, TextType]) -> DataFrame:

@@ -11,10 +11,10 @@ from tests.odd_tables import OddTables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone far from UTC, which no result may depend on."""
+    """A local session in a zone far from UTC, which no result may depend on. A failed task is retried once."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             # The tests run thousands of tiny stages, on which the JVM's optimising compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

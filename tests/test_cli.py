@@ -75,3 +75,13 @@ def test_outside_files_are_converted_archived_and_landed(spark, tmp_path, capsys
         main(["land", *files, "--url", database.url, "--table", "stock", *shape])
         landed = database.query('SELECT "car", "source" FROM stock').collect()
     assert_same_rows(landed, [("1", "lot")] * 3 + [("2", "lot")])
+
+
+def test_a_table_goes_to_a_database_and_comes_back_as_a_seed(spark, warehouse, tmp_path):
+    place, seed = ["--warehouse", warehouse.path, "--seed", warehouse.seed_dir], tmp_path / "seed"
+    with in_process_database(spark) as database:
+        main(["export", "odometer", *place, "--url", database.url, "--table", "readings"])
+        output = ["--split-by", "reading", "--output", str(seed / "odometer.parquet")]
+        main(["query", "SELECT * FROM readings", "--url", database.url, *output])
+    seeded = Warehouse(spark, str(tmp_path / "second"), str(seed))
+    assert_same_rows(seeded["odometer"].read().collect(), warehouse["odometer"].read().collect())

@@ -56,6 +56,10 @@ def test_compaction_divides_what_was_merged_undivided(spark, odd_dir, warehouse)
     assert_same_rows(history.read().collect(), merged.withColumn(DEALER_FOLDER, merged["dealer_id"]).collect())
 
 
+def test_an_empty_history_can_be_compacted(spark, empty_dir):
+    assert compact_history(spark, empty_dir).collect() == []
+
+
 def test_the_compaction_job_accounts_for_every_dealer(spark, odd_dir):
     report = compact_history(spark, odd_dir).collect()
     _, expected = sql_rows(

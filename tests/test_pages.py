@@ -68,6 +68,13 @@ def test_statistics_keep_unknown_members_but_not_their_own_date(spark):
     assert_same_rows(records.collect(), [(0, "2024-01-09", "A", []), (2, "2024-01-09", None, extras)])
 
 
+def test_a_string_is_no_record_and_the_last_of_a_repeated_member_counts(spark):
+    encoded = json.dumps('{"vin": "A"}')
+    body = f'{{"vin_stats": [{encoded}, {{"vin": "B", "vin": {encoded}}}]}}'
+    records = vin_stats_records(one_page(spark, "vin_stats", body))
+    assert records.select("position", "vin").collect() == [(1, '{"vin": "A"}')]
+
+
 def test_only_listing_entries_with_a_vehicle_object_count(spark):
     entries = [{}, {"vehicleInfo": None}, {"vehicleInfo": {}}, {"contactSummary": [], "vehicleInfo": {"vin": "A"}}]
     body = json.dumps({"TotalMetricsResult": {"vehicleDetailsResult": entries}})

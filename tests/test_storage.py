@@ -41,8 +41,9 @@ def test_a_table_can_be_replaced_by_its_own_rows(spark, table):
 
 def test_a_labelled_append_happens_once_and_only_when_published(spark, table):
     table.draft_once("run-1.feed", lambda: spark.range(9))
-    assert not table.exists()
+    assert not table.exists() and not table.superseded()
     table.append_once("run-1.feed", lambda: spark.range(2))
+    assert spark.read.parquet(*table.superseded()).count() == 9
     assert table.append_once("run-1.feed", lambda: pytest.fail("computed again")).count() == 2
     with pytest.raises(ValueError, match="label"):
         table.append_once("../elsewhere", lambda: spark.range(1))

@@ -50,33 +50,39 @@ def _with_field_columns(warehouse: Warehouse, feed: Feed, batch: DataFrame, run:
     return batch.withColumn("extras", lowered).withColumns(columns).drop("extras")
 
 
+def _new_dealer_rows(warehouse: Warehouse, feed: Feed, batch: DataFrame, run: Run, divide: bool) -> DataFrame:
+    """Only the batch's own dealer-days are compared, so one late dealer does not draw in weeks of everyone's rows."""
+    history, scope = warehouse.history(feed), feed.history_scope
+    rows, dealer_days, stored = run_together(
+        warehouse.spark,
+        lambda: _with_field_columns(warehouse, feed, batch, run) if "extras" in batch.columns else batch,
+        lambda: materialize(batch.groupBy(*scope).count()),
+        lambda: history.read() if history.exists() else None,
+    )
+    if stored is not None:
+        stored = join_summary(within_span_of(stored, dealer_days, *scope), dealer_days, scope, "left_semi")
+    unseen = stringify(unseen_rows(rows, stored, feed.history_key, arrival_order(batch)))
+    sizes = dealer_days.groupBy("dealer_id").agg(F.sum("count").alias("count"))
+    return by_dealer(unseen, dealer_lanes(sizes)) if divide else undivided(unseen)
+
+
 def merge_history(
     warehouse: Warehouse, feed: Feed, batch: DataFrame | None, run: Run, divide: bool = True
 ) -> DataFrame | None:
     """Add a feed's rows to its history, and return those that were new. An absent batch changes nothing.
 
-    Empty text must already be null. Only the stored rows in the batch's ``history_scope`` are compared, so one
-    late dealer does not bring weeks of everyone's history into the shuffle. Without ``divide``, giving each
-    dealer its own files is left to the next :func:`compact`.
+    Empty text must already be null. Without ``divide``, giving each dealer its own files is left to the
+    next :func:`compact`.
     """
     if batch is None:
         return None
-    history, scope = warehouse.history(feed), feed.history_scope
+    history = warehouse.history(feed)
 
     def new_rows() -> DataFrame:
-        rows, touched, stored = run_together(
-            warehouse.spark,
-            lambda: _with_field_columns(warehouse, feed, batch, run) if "extras" in batch.columns else batch,
-            lambda: materialize(batch.groupBy(*scope).count()),
-            lambda: history.read() if history.exists() else None,
-        )
-        if stored is not None:
-            stored = join_summary(within_span_of(stored, touched, *scope), touched, scope, "left_semi")
-        unseen = stringify(unseen_rows(rows, stored, feed.history_key, arrival_order(batch)))
-        if not feed.per_dealer:
-            return unseen
-        sizes = touched.groupBy("dealer_id").agg(F.sum("count").alias("count"))
-        return by_dealer(unseen, dealer_lanes(sizes)) if divide else undivided(unseen)
+        if feed.per_dealer:
+            return _new_dealer_rows(warehouse, feed, batch, run, divide)
+        stored = within_span_of(history.read(), batch, *feed.history_scope) if history.exists() else None
+        return stringify(unseen_rows(batch, stored, feed.history_key, arrival_order(batch)))
 
     with temporary_tables(warehouse.spark):
         return history.append_once(run.label(feed), new_rows)

@@ -11,7 +11,7 @@ from feedhouse.operators.joins import join_summary
 from feedhouse.storage.scratch import materialize, temporary_tables
 from feedhouse.warehouse.catalog import NAMES, catalog_entries, catalog_ids, make_ids
 from feedhouse.warehouse.loads import load_feed, log_batches
-from feedhouse.warehouse.quarantine import split_batches, unsound_batches
+from feedhouse.warehouse.quarantine import sound_rows
 from feedhouse.warehouse.store import Run, Warehouse
 
 
@@ -25,17 +25,20 @@ def _each_row_once(held: DataFrame) -> DataFrame:
 def release_batches(warehouse: Warehouse, feed: Feed, run: Run) -> DataFrame:
     """Load the quarantined batches whose every bad value can be mended, and return their log.
 
-    They leave the quarantine only once they are loaded, so after a failure the same call finishes the job.
-    The other batches stay there unchanged.
+    The mended rows are stored first, and exactly those leave the quarantine once they are loaded. After a
+    failure the same call therefore finishes the job. The other batches stay there unchanged.
     """
     quarantine, types = warehouse.quarantine(feed), feed.landing_types
-    held, menders = quarantine.read(), {name: mender(kind) for name, kind in types.items()}
+    held, run = quarantine.read(), Run(run.time, f"{run.name}.release")
+
+    def mendable() -> DataFrame:
+        menders = {name: mender(kind) for name, kind in types.items()}
+        return sound_rows(materialize(transform_columns(_each_row_once(held), menders)), types)
+
     with temporary_tables(warehouse.spark):
-        mended = materialize(transform_columns(_each_row_once(held), menders))
-        beyond_mending = unsound_batches(mended, types)
-        freed, _ = split_batches(mended, beyond_mending)
-        log = log_batches(warehouse, feed, freed, load_feed(warehouse, feed, freed, run), run)
-        quarantine.replace(split_batches(held, beyond_mending)[1])
+        freed = warehouse.released(feed).append_once(run.label(feed), mendable)
+    log = log_batches(warehouse, feed, freed, load_feed(warehouse, feed, freed, run), run)
+    quarantine.replace(held.join(log, "batch_id", "left_anti"))
     return log
 
 
@@ -50,7 +53,7 @@ def _lasting_ids(makes: DataFrame, models: DataFrame) -> DataFrame:
 def fold_repeated_names(warehouse: Warehouse, run: Run) -> DataFrame:
     """Keep one make and one model per normalised name, and point every vehicle at the two that it belongs to.
 
-    Vehicles are rewritten first and makes last, so that no reference dangles wherever the job stops. Returns
+    Vehicles are rewritten first and makes last, so that no id dangles wherever the job stops. Returns
     the vehicles whose ids changed, with ``old_make_id`` and ``old_model_id``. Orphans are left alone.
     """
     makes, models, vehicles = (warehouse[name].read() for name in ("car_make", "car_model", "vehicles"))

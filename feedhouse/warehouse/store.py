@@ -86,6 +86,10 @@ class Warehouse:
         """Every row of the batches that were held back for a bad value."""
         return Table(self.spark, f"{self.path}/quarantine/{feed.name}")
 
+    def released(self, feed: Feed) -> Table:
+        """The rows of the batches that have left the quarantine, as they were mended."""
+        return Table(self.spark, f"{self.path}/released/{feed.name}")
+
     def batch_log(self, feed: Feed) -> Table:
         """What each batch added to which table."""
         return Table(self.spark, f"{self.path}/batch_log/{feed.name}")

@@ -35,6 +35,10 @@ def test_mended_batches_load_once_and_the_others_stay_as_sent(spark, tmp_path, r
     assert_same_rows(views.collect(), [(None, 12, None), ("A", 3, 4), ("B", 1204, 5)])
     assert warehouse.quarantine(VIN_STATS).read().select("vdp", "srp").collect() == [("2.0", "7 views")]
 
+    hold("row_id long", (3, 13, "D", "1.0", "1"))
+    release_batches(warehouse, VIN_STATS, run)
+    assert {row.batch_id for row in warehouse.quarantine(VIN_STATS).read().collect()} == {12, 13}
+
 
 def test_folding_the_catalog_renames_no_vehicle(warehouse, run):
     names_before = named_vehicles(warehouse).collect()

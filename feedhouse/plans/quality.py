@@ -37,7 +37,7 @@ def quarantine_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     def sort_out(feed: Feed) -> DataFrame:
         staged = read_table(spark, data_dir, f"staged_{feed.name}")
         findings = materialize(bad_values(staged, feed.typed))
-        sound, unsound = split_batches(staged, findings.select("batch_id").distinct())
+        sound, unsound = split_batches(staged, materialize(findings.select("batch_id").distinct()))
         Table(spark, scratch_path(spark, f"sound-{feed.name}")).append(sound)
         sizes = warehouse.quarantine(feed).append(unsound).groupBy("batch_id").agg(F.count("*").alias("batch_rows"))
         return join_summary(findings, sizes, ["batch_id"]).select(

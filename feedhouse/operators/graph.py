@@ -49,19 +49,26 @@ def _are_stars(links: DataFrame) -> bool:
     return unsettled.where("unsettled").isEmpty()
 
 
+def contract_to_stars(links: DataFrame) -> DataFrame:
+    """Turn links from ``high`` to ``low`` nodes into one link from each node to the lowest that it can reach.
+
+    The links are contracted as in Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), whose
+    number of passes grows with the logarithm of a chain's length.
+    """
+    links = materialize(links)
+    while not _are_stars(links):
+        links = materialize(_contract(links))
+    return links
+
+
 def connected_components(memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
     """Members that are connected to a lower one by a chain of shared groups, with the lowest as ``component``.
 
-    A group is tied together through its lowest member alone. The links are then contracted as in Kiveris
-    et al., "Connected Components in MapReduce and Beyond" (2014), whose number of passes grows with the
-    logarithm of a chain's length.
+    A group is tied together through its lowest member alone.
     """
     hubs = memberships.groupBy(*group).agg(F.min(member).alias("low"))
     spokes = join_summary(memberships, hubs, group).select(F.col(member).alias("high"), "low")
-    links = materialize(spokes.where("high != low").distinct())
-    while not _are_stars(links):
-        links = materialize(_contract(links))
-    return links.toDF(member, "component")
+    return contract_to_stars(spokes.where("high != low").distinct()).toDF(member, "component")
 
 
 def count_partners(memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:

@@ -33,8 +33,8 @@ class Settings:
     """
 
     features: int = 256
-    bandwidth: float = 4.0
-    ridge: float = 0.1
+    bandwidth: float = 8.0
+    ridge: float = 0.01
     calibration_share: int = 4
     seed: int = 0
 

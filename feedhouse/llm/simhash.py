@@ -73,9 +73,10 @@ def covering_masks(bits: int, radius: int) -> list[int]:
 
     Each bit gets a non-zero vector of ``radius + 1`` binary digits, and so does each mask. A mask holds the bits
     whose vectors are not orthogonal to its own. No ``radius`` vectors span the space, so some mask is orthogonal
-    to them all. Masks are signed, like Spark's longs.
+    to them all. The first bits get a basis, so no mask is empty if there are more bits than ``radius``. Masks are
+    signed, like Spark's longs.
     """
-    vectors = range(1, 2 ** (radius + 1))
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     held = [1 << place if place < 63 else -1 << place for place in range(64) if bits >> place & 1]
     return [
         sum(bit for index, bit in enumerate(held) if (vectors[index % len(vectors)] & vector).bit_count() % 2)
@@ -83,12 +84,12 @@ def covering_masks(bits: int, radius: int) -> list[int]:
     ]
 
 
-def _refine(entries: DataFrame, masks: set[int], radius: int) -> tuple[DataFrame, set[int]]:
+def _refine(entries: DataFrame, masks: list[int], radius: int) -> DataFrame:
     """Deal each bucket into smaller ones, by covering the bits in which its members can still differ."""
     finer = {mask: sorted({mask | more for more in covering_masks(~mask, radius)}) for mask in masks}
     table = ", ".join(f"{mask}L, array({', '.join(f'{wider}L' for wider in finer[mask])})" for mask in sorted(masks))
     dealt = entries.select("node", F.explode(F.expr(f"map({table})[mask]")).alias("mask"))
-    return dealt.withColumn("key", F.expr("node & mask")), set().union(*finer.values())
+    return dealt.withColumn("key", F.expr("node & mask"))
 
 
 def _buckets(nodes: DataFrame, radius: int, bucket_size: int) -> DataFrame:
@@ -96,7 +97,7 @@ def _buckets(nodes: DataFrame, radius: int, bucket_size: int) -> DataFrame:
 
     A bucket that is too full is covered again. Its members are distinct, so it shrinks with its free bits.
     """
-    entries, masks = _refine(nodes.select("node", F.lit(0).cast("long").alias("mask")), {0}, radius)
+    entries = _refine(nodes.select("node", F.lit(0).cast("long").alias("mask")), [0], radius)
     settled = []
     while True:
         shared = materialize(entries.groupBy("key", "mask").count().where("count > 1"))
@@ -105,8 +106,8 @@ def _buckets(nodes: DataFrame, radius: int, bucket_size: int) -> DataFrame:
         if shared.where(~fits).isEmpty():
             break
         crowded = entries.join(shared.where(~fits), ["key", "mask"], "left_semi")
-        entries, masks = _refine(crowded, masks, radius)
-        entries = materialize(entries.distinct())
+        masks = [mask for (mask,) in shared.where(~fits).select("mask").distinct().collect()]
+        entries = materialize(_refine(crowded, masks, radius).distinct())
     return stack(level.groupBy("key", "mask").agg(F.collect_list("node").alias("nodes")) for level in settled)
 
 
@@ -140,9 +141,8 @@ def group_fingerprints(
                 stars = spanning_stars(*_close_pairs(batch["nodes"][run], max_distance))
                 yield pa.record_batch(list(stars), ["high", "low"])
 
-    # With fewer free bits than masks, some mask might add no bit, and a full bucket would stay as it is.
-    if bucket_size < 2 ** (2**max_distance - 1):
-        raise ValueError(f"a distance of {max_distance} needs buckets of {2 ** (2**max_distance - 1)} or more")
+    if bucket_size < 2**max_distance:
+        raise ValueError(f"a distance of {max_distance} needs buckets of {2**max_distance} or more")
     nodes = materialize(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("id").alias("first_id")))
     buckets = _buckets(nodes, max_distance, bucket_size).select("nodes")
     links = materialize(buckets.mapInArrow(link, "high long, low long"))

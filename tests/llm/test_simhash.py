@@ -23,7 +23,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 def plain_components(prints: list[int], radius: int) -> list[int]:
     places = range(len(prints))
-    groups = components(places, (p for p in combinations(places, 2) if (prints[p[0]] ^ prints[p[1]]).bit_count() <= radius))
+    close = ((a, b) for a, b in combinations(places, 2) if (prints[a] ^ prints[b]).bit_count() <= radius)
+    groups = components(places, close)
     return [min(groups[place]) for place in places]
 
 
@@ -32,6 +33,7 @@ def test_every_difference_within_the_radius_escapes_some_mask(radius):
     masks = covering_masks(-1, radius)
     assert len(masks) == 2 ** (radius + 1) - 1
     assert all((mask % 2**64).bit_count() >= 32 for mask in masks)
+    assert all(covering_masks(2 ** (radius + 1) - 1, radius)), "a full bucket always gets smaller"
     for places in combinations(range(64), radius):
         difference = sum(1 << place for place in places)
         assert any(mask & difference == 0 for mask in masks)
@@ -68,8 +70,8 @@ def test_crowded_buckets_are_split_without_losing_a_link(spread_out):
 
 
 def test_buckets_too_small_to_reach_are_refused():
-    with pytest.raises(ValueError, match="buckets of 8"):
-        group_fingerprints(None, bucket_size=7)
+    with pytest.raises(ValueError, match="buckets of 4"):
+        group_fingerprints(None, bucket_size=3)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

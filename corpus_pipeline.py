@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.llm.decontamination import drop_contaminated
-from feedhouse.llm.jobs import QUALITY_THRESHOLD, load_piece_model, read_corpus_table, train_quality_model
+from feedhouse.llm.jobs import (
+    QUALITY_THRESHOLD,
+    load_piece_model,
+    read_corpus_table,
+    read_documents,
+    train_quality_model,
+)
 from feedhouse.llm.pieces import encode_pieces
 from feedhouse.llm.quality import drop_low_quality, measure_documents
 from feedhouse.llm.secret_scan import redact_secrets
@@ -18,7 +24,7 @@ from feedhouse.storage.scratch import materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the folder's labelled documents."""
-    model = train_quality_model(spark, sf_dir, measure_documents(read_corpus_table(spark, sf_dir, "documents")))
+    model = train_quality_model(spark, sf_dir, measure_documents(read_documents(spark, sf_dir)))
     return drop_low_quality(docs, model, QUALITY_THRESHOLD)
 
 
@@ -53,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages. Each result is stored as Parquet for the next to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

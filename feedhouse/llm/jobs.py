@@ -43,6 +43,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A table too small to give every core a split is dealt out, as its texts take long to process."""
+    documents, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores, "doc_id")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document lies in one of several folds, by the checksum of its id. One without an id lies in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -64,7 +70,7 @@ def load_piece_model(path: str | None = None) -> PieceModel:
 
 def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's piece ids and their score, and whether decoding them gives the text back."""
-    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), load_piece_model(model_path))
+    encoded = encode_pieces(read_documents(spark, data_dir), load_piece_model(model_path))
     n_pieces = F.size("piece_ids").cast("long").alias("n_pieces")
     return encoded.select("doc_id", "piece_ids", n_pieces, "n_byte_pieces", "log_score", "round_trip")
 
@@ -91,7 +97,7 @@ def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 24) -> D
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat a benchmark passage, and from which items."""
-    documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents, benchmark = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
     return find_contamination(documents.select("doc_id", "text"), benchmark).select(
         "doc_id",
         "n_words",
@@ -104,7 +110,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a model trained on six sevenths of them."""
-    documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    documents, held_out = read_documents(spark, data_dir), _in_fold(2, 7)
     model = train_language_model(documents.where(~held_out))
     return score_documents(documents, model).select(
         "doc_id",
@@ -127,7 +133,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
         _digest(spelled(of_kinds(*base_kinds)), ",").alias("base_sha256"),
@@ -156,7 +162,7 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal, and the lowest id in its group of near duplicates."""
-    groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"))
+    groups = simhash_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -172,7 +178,7 @@ def train_quality_model(spark: SparkSession, data_dir: str, measured: DataFrame)
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is good, and the decision at ``QUALITY_THRESHOLD``."""
-    measured = materialize(measure_documents(read_corpus_table(spark, data_dir, "documents")))
+    measured = materialize(measure_documents(read_documents(spark, data_dir)))
     score = train_quality_model(spark, data_dir, measured).probability(F.col("statistics"))
     scored = measured.select("doc_id", _in_fold(0, 5).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))

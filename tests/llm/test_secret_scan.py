@@ -36,6 +36,7 @@ FORMATS = {
     "url_password": ("https://user:", "made-up", "@host.example/"),
 }
 
+subjects = st.lists(st.sampled_from(["abc", "bcA", "CAB", *"abBé "]), max_size=5).map("".join)
 atoms = st.sampled_from(["abc", "bcA", "a", "B", "é", "[ab]", "[^a]", "[a-c]", ".", r"\b", r"\w", "(?=a)", "(?i:cab)"])
 patterns = st.recursive(
     atoms,
@@ -64,7 +65,7 @@ def candidates(pattern: str, texts: list[str | None]) -> list[int]:
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=200)
-@given(patterns, st.lists(st.lists(st.sampled_from(["abc", "bcA", "CAB", *"abBé "]), max_size=5).map("".join), min_size=8))
+@given(patterns, st.lists(subjects, min_size=8))
 def test_a_query_never_rules_out_a_match(pattern, texts):
     matching = {place for place, text in enumerate(texts) if re.search(pattern, text, re.ASCII)}
     assert matching <= set(candidates(pattern, texts))
@@ -85,7 +86,7 @@ def test_the_job_finds_what_a_full_scan_finds(spark, small_dir, tmp_path):
     texts = [*ODD_TEXTS, *TRICKY, *pq.read_table(f"{small_dir}/documents.parquet")["text"].to_pylist()]
     pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
     findings = secret_findings(spark, str(tmp_path))
-    assert plan_of(findings).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(findings)
+    assert plan_of(findings).count("ArrowEvalPython") == 1
     for row, spans in zip(sorted(findings.collect()), map(plain_base_spans, texts), strict=True):
         spelled = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [spelled.count(kind) for kind in ("assign", "access", "hex")]
@@ -96,6 +97,7 @@ def test_published_formats_are_recognised(spark):
     rows = with_clashing_columns(documents(spark, ((None, "".join(parts)) for parts in FORMATS.values())), "secrets")
     expected = [[(kind, len(before), len(before + secret))] for kind, (before, secret, _) in FORMATS.items()]
     assert [row.secrets for row in find_secrets(rows).collect()] == expected
+    assert "Exchange" not in plan_of(find_secrets(rows))
     assert find_secrets(rows.limit(0)).collect() == []
 
 

@@ -74,13 +74,14 @@ def format_reply_trees(
     exclusive ``end``, in code points, of each text of the ``loss_roles``. Null roles and texts are empty. Only the
     turns of one path, which become one text, ever meet in a group. No messages give no rows.
     """
+    role = template.escape(F.col("role"))
     turns = best_paths(messages, paths_per_tree).select(
         "tree_id",
         "branch",
         "branch_score",
         "turn",
         F.col("role").isin(list(loss_roles)).alias("is_learnt"),
-        F.concat(F.lit(template.before_role), template.escape(F.col("role")), F.lit(template.before_text)).alias("head"),
+        F.concat(F.lit(template.before_role), role, F.lit(template.before_text)).alias("head"),
         template.escape(F.col("text")).alias("body"),
     )
     so_far = Window.partitionBy("tree_id", "branch").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)

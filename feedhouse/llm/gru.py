@@ -97,7 +97,8 @@ class Network:
         by_class, wanted = states.take(real, axis=1), targets.take(real)
 
         scores, slopes = _softmax(weights["classes"], by_class, classes.take(real), gradient and gradient["classes"])
-        for (first, stop), (low, high) in zip(pairwise(token_bounds), pairwise(self._class_bounds.tolist()), strict=True):
+        members = pairwise(self._class_bounds.tolist())
+        for (first, stop), (low, high) in zip(pairwise(token_bounds), members, strict=True):
             if first < stop and high - low > 1:
                 rows, tokens = slice(low, high), slice(first, stop)
                 to_fill = gradient and gradient["symbols"][rows]
@@ -113,7 +114,12 @@ class Network:
         return in_order, slopes[:-1].take(places, axis=1, mode="clip") * is_real if gradient else None
 
     def read_window(
-        self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, gradient: Weights | None = None
+        self,
+        weights: Weights,
+        inputs: np.ndarray,
+        targets: np.ndarray,
+        state: np.ndarray,
+        gradient: Weights | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The natural log probability of each target, and the state after the window.
 

@@ -196,7 +196,8 @@ def embedding_groups(
     links = found.where("node != low").select(F.col("node").alias("high"), "low")
     grouped = component_ids(nodes.select("node", "upper", "lower", "first_id", "copies"), links)
     counted = grouped.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-    return join_summary(rows.select("id", can_link.alias("can_link"), *digest), counted, ["upper", "lower"], "left").select(
+    digested = rows.select("id", can_link.alias("can_link"), *digest)
+    return join_summary(digested, counted, ["upper", "lower"], "left").select(
         F.col("id").alias(key),
         F.expr("IF(can_link, coalesce(n_links, 0) + copies - 1, 0L) AS n_links"),
         F.expr("IF(can_link, component_id, id) AS component_id"),

@@ -56,7 +56,8 @@ def write_shards(rows: DataFrame, path: str, key: str, weights: Sequence[float],
         F.spark_partition_id().alias("origin"),
         F.struct(*map(column, stored.drop("shard").columns)).alias("row"),
     )
-    packed.orderBy("shard", "key", "content", "origin").select("row.*", "shard").write.parquet(path, partitionBy="shard")
+    arranged = packed.orderBy("shard", "key", "content", "origin").select("row.*", "shard")
+    arranged.write.parquet(path, partitionBy="shard")
     return read_shards(rows.sparkSession, path, stored.schema)
 
 
@@ -72,6 +73,7 @@ def read_shards(spark: SparkSession, path: str, schema: StructType | None = None
         "shard", file["file_name"].alias("file"), file["row_index"].alias("line"), F.struct("*").alias("row")
     )
     task = F.regexp_extract("file", r"^part-(\d+)", 1).cast("long")
-    first_slot = F.sum("count").over(Window.partitionBy("shard").orderBy(task, F.length("file"), "file")) - F.col("count")
+    as_written = Window.partitionBy("shard").orderBy(task, F.length("file"), "file")
+    first_slot = F.sum("count").over(as_written) - F.col("count")
     files = materialize(packed.groupBy("shard", "file").count().withColumn("first_slot", first_slot))
     return packed.join(F.broadcast(files), ["shard", "file"]).selectExpr("row.*", "first_slot + line AS slot")

@@ -32,7 +32,8 @@ def prose(seed: int, n_words: int) -> str:
     """Invented sentences of invented words."""
     chance = random.Random(seed)
     words = ["".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(n_words)]
-    return " ".join(chance.choices([word, f"{word},", f"{word.title()}.", f"{word}.\n"], [20, 2, 2, 1])[0] for word in words)
+    forms = ([word, f"{word},", f"{word.title()}.", f"{word}.\n"] for word in words)
+    return " ".join(chance.choices(spellings, [20, 2, 2, 1])[0] for spellings in forms)
 
 
 def lower_ascii(text: str | None) -> str:

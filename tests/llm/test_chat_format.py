@@ -31,7 +31,7 @@ def test_every_path_is_ranked_as_by_walking_the_trees(spark):
         for node, (parent, _) in enumerate(nodes):
             paths[node] = [*paths.get(parent, []), node]
         ends = [path for node, path in paths.items() if all(parent != node for parent, _ in nodes)]
-        ranked = sorted((-sum(nodes[node][1] for node in path) / len(path), -len(path), path[-1], path) for path in ends)
+        ranked = sorted((-sum(nodes[n][1] for n in path) / len(path), -len(path), path[-1], path) for path in ends)
         for branch, (cost, *_, path) in enumerate(ranked, 1):
             expected += [(tree, branch, -cost, turn, "user", f"text {node}") for turn, node in enumerate(path)]
 

@@ -90,7 +90,8 @@ def test_the_model_learns_word_order_and_remembers_across_a_gap(spark):
 
     chance = random.Random(0)
     texts = [" ".join(sentence(chance.choice(["cat", "dog"])) for _ in range(20)) for _ in range(600)]
-    model = train_language_model(documents(spark, enumerate(texts)), Settings(stage_ends=(0.3, 0.6, 1), learning_rate=0.03))
+    settings = Settings(stage_ends=(0.3, 0.6, 1), learning_rate=0.03)
+    model = train_language_model(documents(spark, enumerate(texts)), settings)
     probes = ["cat and so on cats", "cat and so on dogs", "on cats so cat and"]
     right, forgetful, shuffled = sorted(score_documents(documents(spark, enumerate(probes)), model).collect())
     assert right.base_score == pytest.approx(shuffled.base_score)
@@ -109,7 +110,7 @@ def test_counts_are_exact_for_shipped_and_joined_words_alike(spark):
     counts = Counter(token for text in training for token in tokens_of(text))
     assert_same_rows([row[:4] for row in scored], [(key, *plain_counts(text, counts)) for key, text in rows])
 
-    symbols = {None: END} | {word.decode(): rank + 2 for rank, word in enumerate(model.vocabulary.words[:8].to_pylist())}
+    symbols = {None: END} | {word.decode(): n for n, word in enumerate(model.vocabulary.words[:8].to_pylist(), 2)}
     rare_total = sum(count + 1 for word, count in counts.items() if word not in symbols) + 1
     tokens = tokens_of(rows[-1][1])
     read = np.array([symbols.get(token, 1) for token in tokens])

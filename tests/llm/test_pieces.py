@@ -32,7 +32,9 @@ def unigram_model_file(pieces: list[Piece]) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
     types = {Kind.TEXT: 1, Kind.UNKNOWN: 2, Kind.CONTROL: 3, Kind.BYTE: 6}
-    entries = [field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, types[kind]) for text, score, kind in pieces]
+    entries = [
+        field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, types[kind]) for text, score, kind in pieces
+    ]
     unigram_with_bytes, keep_spaces = b"\x18\x01\x98\x02\x01", field(1, b"identity") + b"\x20\x00"
     return b"".join(field(1, entry) for entry in entries) + field(2, unigram_with_bytes) + field(3, keep_spaces)
 
@@ -104,7 +106,8 @@ def test_odd_and_long_texts_come_back_exactly(spark):
 
 
 def test_any_ids_can_be_decoded(spark):
-    model = PieceModel([Piece("<unk>", kind=Kind.UNKNOWN), Piece("<s>", kind=Kind.CONTROL), Piece(f"{MARKER}a"), *BYTES])
+    special = [Piece("<unk>", kind=Kind.UNKNOWN), Piece("<s>", kind=Kind.CONTROL)]
+    model = PieceModel([*special, Piece(f"{MARKER}a"), *BYTES])
     lists = [None, [], [1, 2, 2], [2, 0, None, -5, 10**12, 2], [3 + 0xC3], [3 + 0xC3, 3 + 0xA9]]
     decoded = decode_pieces(spark.createDataFrame([(ids,) for ids in lists], "piece_ids array<long>"), model)
     assert [row.text for row in decoded.collect()] == [None, "", "a a", "a ⁇  ⁇  ⁇  ⁇  a", "\ufffd", "é"]

@@ -18,7 +18,8 @@ def planted(data_root) -> dict[int, str]:
     """Five documents that are put together from the words of good ones, so that they resemble no other."""
     folder = data_root / "sf0.01"
     good = pq.read_table(folder / "documents.parquet").join(pq.read_table(folder / "labels.parquet"), "doc_id")
-    texts = [row["text"] for row in good.sort_by("doc_id").to_pylist() if row["quality"] and 1500 < row["n_chars"] < 4000]
+    rows = good.sort_by("doc_id").to_pylist()
+    texts = [row["text"] for row in rows if row["quality"] and 1500 < row["n_chars"] < 4000]
     plain = [" ".join(text.split(" ")[::-1]) for text in texts if not any(map(str.isdigit, text))]
     return {
         CLEAN: plain[0],

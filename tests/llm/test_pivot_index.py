@@ -53,7 +53,7 @@ def test_a_crowd_cut_into_tiles_counts_every_link_once(spread_out):
 
     linked = plain_links(vectors, np.zeros(len(vectors)))
     groups = components(range(len(vectors)), zip(*np.nonzero(linked), strict=True))
-    rows = spread_out.createDataFrame([(place, vector, None) for place, vector in enumerate(vectors.tolist())], EMBEDDING)
+    rows = spread_out.createDataFrame([(n, vector, None) for n, vector in enumerate(vectors.tolist())], EMBEDDING)
     found = embedding_groups(rows, settings=Settings(block_size=50), label=None).drop("kept")
     assert_same_rows(found.collect(), [(place, linked[place].sum(), min(group)) for place, group in groups.items()])
 

@@ -35,7 +35,8 @@ def test_shares_follow_the_weights(spark):
 
 
 @pytest.mark.parametrize(
-    ("after", "changed", "share"), [([1] * 10, 9, 1 / 10), ([1] * 8 + [3], 8, 3 / 11 - 1 / 9), ([0] + [1] * 8, 0, 1 / 9)]
+    ("after", "changed", "share"),
+    [([1] * 10, 9, 1 / 10), ([1] * 8 + [3], 8, 3 / 11 - 1 / 9), ([0] + [1] * 8, 0, 1 / 9)],
 )
 def test_a_change_moves_only_the_records_that_it_must(spark, after, changed, share):
     moved = {pair: count for pair, count in moves(spark, [1] * 9, after).items() if pair[0] != pair[1]}

@@ -72,7 +72,8 @@ def test_rules_overrule_the_model_and_other_columns_stay(spark, model):
 
 def test_a_model_without_examples_allows_everything(spark):
     rows = spark.createDataFrame([("https://x.example/", None)], LABELLED)
-    assert judge_urls(rows, fit_url_model(rows)).select("rule", "block_score", "verdict").collect() == [(None, 0.5, ALLOW)]
+    judged = judge_urls(rows, fit_url_model(rows))
+    assert judged.select("rule", "block_score", "verdict").collect() == [(None, 0.5, ALLOW)]
 
 
 def test_the_job_parses_odd_urls_and_picks_the_longest_rule(spark, tmp_path):

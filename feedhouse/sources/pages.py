@@ -4,7 +4,9 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 from operator import getitem
+from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from feedhouse.feeds import AUCTIONS, FEEDS, LISTINGS, VIN_STATS, Feed
 from feedhouse.operators.collapse import collapse, total
 from feedhouse.operators.joins import join_summary
 from feedhouse.session import shuffle_partitions
+from feedhouse.sources.nested_leaves import JSON_STRING, quote_nested_leaves
 from feedhouse.storage.scratch import materialize
 
 REQUEST = ["feed", "batch_id"]
@@ -24,6 +27,20 @@ _ENTRIES = {
 }
 _AUCTION_TOTAL = "totalListings"
 
+# The objects and arrays inside an entry. Any other is a leaf, which is read as the text that it was written in.
+_ENTRY_SHAPES = {
+    LISTINGS: {"vehicleInfo": {}, "contactSummary": {}},
+    VIN_STATS: {},
+    AUCTIONS: {
+        "vehicleInformation": {"images": [{}], "sellerTypes": []},
+        "saleInformation": {},
+        "sellerInformation": {},
+    },
+}
+
+# A member name that no body can know.
+_SEAL = f"seal_{uuid4().hex}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,29 +49,31 @@ _STRICT_JSON = {
 
 # Spark's JSON reader respells some numbers: 12.50 as 12.5, 1e3 as 1000.0. They are put in quotes first.
 # A quick search finds the few bodies that may have one; the exact pattern also steps over strings.
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _STABLE_NUMBER = r"(?:-?[1-9]\d*+|0|-?\d{1,7}\.(?:\d{0,2}[1-9]|0))(?![\d.eE])"
 _MAYBE_FRAGILE = rf'"\s*+:\s*+(?=[-\d])(?!{_STABLE_NUMBER})'
-_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_JSON_STRING}|{_STABLE_NUMBER})*+)(-?\d[\d.eE+-]*+)'
+_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{JSON_STRING}|{_STABLE_NUMBER})*+)(-?\d[\d.eE+-]*+)'
 
 
 def _nested(path: str, sql_type: str) -> str:
-    for member in reversed(path.split(".")):
-        sql_type = f"struct<{member}:{sql_type}>"
-    return sql_type
+    """The declaration of a struct's field that leads, by a dotted path, to a member of this type."""
+    member, _, rest = path.partition(".")
+    return f"{member}:struct<{_nested(rest, sql_type)}>" if rest else f"{member}:{sql_type}"
 
 
 def _member(path: str, sql_type: str, body: Column | str = "body") -> Column:
     """One member of the ``body``; null if it is absent, does not fit the type, or the body is not strictly JSON.
 
-    The parser stops at the end of the first value and would overlook anything after it. So the body is
-    wrapped in an object whose last member is reached only if nothing else follows the body.
+    The parser stops at the end of the first value and would overlook anything after it. So the body is put into an
+    array, before a seal that it cannot imitate. That is the second of two values only if the body is exactly one.
     """
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"closed":true}'))
-    schema = f"body {_nested(path, sql_type)}, closed boolean, fault string"
-    parsed = F.array(F.from_json(wrapped, schema, _STRICT_JSON))
-    flawless = F.get(F.filter(parsed, lambda page: page["closed"] & page["fault"].isNull()), 0)
-    return reduce(getitem, path.split("."), flawless["body"])
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), body, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    value = f"struct<{_nested(path, sql_type)},{_SEAL}:boolean>"
+    parsed = F.array(F.from_json(wrapped, f"{_SEAL} array<{value}>, fault string", _STRICT_JSON))
+
+    def is_flawless(page: Column) -> Column:
+        return page["fault"].isNull() & (F.array_size(page[_SEAL]) == 2) & F.get(page[_SEAL], 1)[_SEAL]
+
+    return reduce(getitem, path.split("."), F.get(F.get(F.filter(parsed, is_flawless), 0)[_SEAL], 0))
 
 
 def with_entry_counts(pages: DataFrame, feeds: Collection[Feed] = FEEDS.values()) -> DataFrame:
@@ -138,6 +157,28 @@ def judge_requests(pages: DataFrame, feeds: Collection[Feed] = FEEDS.values()) -
     return Judgement(own_pages, materialize(read.withColumn("entries", F.expr(f"IF({counts}, entries, NULL)"))))
 
 
+def _names_in(shape: dict | list) -> list[str]:
+    members = shape.items() if isinstance(shape, dict) else ()
+    return [found for name, inner in members for found in (name, *_names_in(inner))]
+
+
+def _with_leaves_as_written(pages: DataFrame, feed: Feed) -> DataFrame:
+    """Turn the leaves that Spark would respell into strings. Only bodies that may have a nested one reach Python."""
+    body, path, names = F.col("body"), _ENTRIES[feed].split("."), _names_in(_ENTRY_SHAPES[feed])
+    shape = reduce(lambda inner, member: {member: inner}, reversed(path), [_ENTRY_SHAPES[feed]])
+
+    @F.arrow_udf("string")
+    def quote(bodies: pa.Array) -> pa.Array:
+        return pa.array([text and quote_nested_leaves(text, shape) for text in bodies.to_pylist()], pa.string())
+
+    unexpected = "".join(f'(?<!"{name}")' for name in names)
+    nests = rf'"(?=\s*+:\s*+[\[{{]){unexpected}|"sellerTypes"\s*+:\s*+\[(?:[^"\[\]{{]++|{JSON_STRING})*+[\[{{]'
+    may_nest = F.regexp_count(body, F.lit(nests)) > len(path)
+    flat = pages.withColumn("body", F.coalesce(quote(F.when(may_nest, body)), body))
+    quoted_numbers = F.regexp_replace(body, _FRAGILE_NUMBER, '$1"$2"')
+    return flat.withColumn("body", F.when(body.rlike(_MAYBE_FRAGILE), quoted_numbers).otherwise(body))
+
+
 def page_entries(pages: DataFrame, feed: Feed, entry_type: str) -> DataFrame:
     """One row per JSON object among the entries of a feed's usable pages: the ``entry`` and its ``position`` from 0.
 
@@ -145,7 +186,6 @@ def page_entries(pages: DataFrame, feed: Feed, entry_type: str) -> DataFrame:
     one instead, so that it cannot spoil its neighbours.
     """
     path, body = _ENTRIES[feed], F.col("body")
-    as_written = F.when(body.rlike(_MAYBE_FRAGILE), F.regexp_replace(body, _FRAGILE_NUMBER, '$1"$2"')).otherwise(body)
     # Read as text, a string that holds JSON looks like an object. With its first brace spoiled it does not.
     one_by_one = F.zip_with(
         _member(path, "array<string>"),
@@ -154,8 +194,7 @@ def page_entries(pages: DataFrame, feed: Feed, entry_type: str) -> DataFrame:
     )
     entries = F.coalesce(_member(path, f"array<{entry_type}>"), one_by_one)
     return (
-        pages.where(F.col("feed") == feed.name)
-        .withColumn("body", as_written)
+        _with_leaves_as_written(pages.where(F.col("feed") == feed.name), feed)
         .select("page_id", "batch_id", "dealer_id", "request_date", F.posexplode(entries).alias("position", "entry"))
         .where("entry IS NOT NULL")
     )

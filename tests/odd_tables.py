@@ -5,6 +5,7 @@ All of it is made up for the tests, including the deliberately corrupted text.
 
 import json
 import random
+import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -169,7 +170,9 @@ class OddTables(random.Random):
             "vin_stats": {"vin_stats": entries},
             "auctions": {"totalListings": size, "listings": entries or self.choice([[], None, "none"])},
         }
-        return json.dumps(envelopes[feed], ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
+        body = json.dumps(envelopes[feed], ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
+        # DuckDB can give back a nested value only without its spacing. The tests of pages cover spaced ones.
+        return re.sub(r'(?<="score": )[\[{][^\]}]*', lambda nested: "".join(nested[0].split()), body)
 
     def request(self, feed: str) -> list[tuple[int, int | None, str | None]]:
         """A request's answers in order of arrival, as page number, status and body."""

@@ -22,6 +22,10 @@ REQUESTS = [
     ("vin_stats", [(1, 200, '{"vin_stats": [NaN]}')], ("bad_body", 1, 0)),
     ("auctions", [(1, 404, LOTS), (2, 200, LOTS), (3, 200, NO_LOTS)], ("ok", 3, 6)),
     ("auctions", [(1, 200, '{"totalListings": null, "listings": []}')], ("bad_body", 1, 0)),
+    *[
+        ("vin_stats", [(1, 200, '{"vin_stats":[{"vin":"A"}]}' + rest)], ("bad_body", 1, 0))
+        for rest in (',"x":1', ',"closed":true} junk', ",{}", ",", "]}", ",null]} junk", '],"x":[1', " {}")
+    ],
 ]
 
 
@@ -52,6 +56,21 @@ def test_numbers_keep_their_spelling(spark):
     assert_same_rows(records.select("vin", "vdps").collect(), [(': 1.50_ "x": 2.0e1', number) for number in numbers])
 
 
+def test_objects_and_arrays_in_place_of_a_value_keep_their_text(spark):
+    values = ['{"lat":42.3601,"n":3}', "[1.50,2]", '{ "vin_stats" : [ {"a": "é}\\""}, 1e3 ] }', "[]", "[[[[-0]]]]"]
+    entries = ", ".join(f'{{"vdps": 1.50, "more": {value}, "vin": {value}}}' for value in values)
+    records = vin_stats_records(one_page(spark, "vin_stats", f'{{"meta": {{}}, "vin_stats": [[1], {entries}]}}'))
+    scrubbed = [value.replace(",", "_").replace("\\", " ") for value in values]
+    assert records.select("vdps", "vin", "extras").collect() == [("1.50", text, [("more", text)]) for text in scrubbed]
+
+    report = '{"TotalMetricsResult": {"vehicleDetailsResult": [{"vehicleInfo": {"sellerNotes": [ 1.50 ]}}]}}'
+    assert listing_records(one_page(spark, "listings", report)).first().sellernotes == "[ 1.50 ]"
+    car = '{"images": [{"largeUrl": "u"}], "sellerTypes": ["]", { "a": 1.50 }]}'
+    lots = f'{{"listings": [{{"vehicleInformation": {car}}}]}}'
+    lot = auction_records(one_page(spark, "auctions", lots)).first()
+    assert (lot.images, lot.seller_types) == ("u", ']||||{ "a": 1.50 }')
+
+
 def test_a_body_of_megabytes_is_read_whole(spark):
     notes = 'a "quoted" word\\ ' * 100_000
     body = f'{{"vin_stats": [{{"notes": {json.dumps(notes)}}}, {"{}, " * 50_000}{{"vdps": 1.50}}]}}'

@@ -1,7 +1,6 @@
 """The chance that an ad is taken down within a week, by logistic regression on its recent attention."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from feedhouse.facts import AD
 
 HORIZON_DAYS = 7
-_MEMORY_DAYS = 14
 
 # Sums are padded with a little typical traffic, so that a young or quiet ad does not look extreme.
 _FEATURES = (
@@ -23,21 +21,18 @@ _FEATURES = (
 )
 
 
-def training_days(today: date) -> list[date]:
-    """Earlier days whose following week is fully known by ``today``."""
-    return [today - timedelta(days=HORIZON_DAYS * weeks) for weeks in (1, 2)]
+def snapshots(ad_days: DataFrame, today: date) -> DataFrame:
+    """Each ad as of ``today`` and of the same weekday in every earlier week, if it was live then.
 
-
-def snapshots(ad_days: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Each ad that is live on one of the days, as of that day: its ``signals``, and whether it was ``removed``.
-
-    Only ``removed`` looks past the day.
+    The ``signals`` sum up the ad's whole life until that day. Only ``removed`` looks past it, by ``HORIZON_DAYS``.
     """
     recent = "FILTER (WHERE days_on <= 0)"
+    is_snapshot = (F.col("report_day") <= today) & (F.datediff(F.lit(today), "report_day") % HORIZON_DAYS == 0)
+    moments = ad_days.where(is_snapshot).select(*AD, F.col("report_day").alias("as_of"))
     return (
-        ad_days.withColumn("as_of", F.explode(F.lit(list(days))))
+        ad_days.join(moments, list(AD))
         .withColumn("days_on", F.datediff("report_day", "as_of"))
-        .where(F.col("days_on").between(1 - _MEMORY_DAYS, HORIZON_DAYS))
+        .where(F.col("days_on") <= HORIZON_DAYS)
         .groupBy(*AD, "as_of")
         .agg(
             F.expr("bool_or(days_on = 0 AND NOT deleted) AS live"),
@@ -56,7 +51,7 @@ def _vectorized(ads: DataFrame) -> DataFrame:
 
 
 def fit_removals(training: DataFrame) -> LogisticRegressionModel:
-    """Learn from :func:`snapshots` of the :func:`training_days`."""
+    """Learn from the :func:`snapshots` whose following week is fully known."""
     labelled = _vectorized(training).withColumn("label", F.col("removed").cast("double"))
     return LogisticRegression(family="binomial", regParam=1e-3, maxIter=50).fit(labelled)
 

@@ -12,11 +12,12 @@ _CATEGORIES = {
     "model_name": "concat_ws('/', 'model', make, model)",
 }
 
-# A missing fact counts as 0 beside a flag of its own. Absurd years and readings are clipped.
+# A missing fact counts as 0 beside a flag of its own. Age and mileage are nearly linear in their usual ranges and
+# logarithmic far beyond, so that absurd values keep their order without dominating the fit.
 _NUMBERS = {
-    "age": "IF(model_year IS NULL, 0, least(greatest(year(sale_date) - bigint(model_year), -1), 30))",
+    "age": "IF(model_year IS NULL, 0, 15 * asinh((year(sale_date) - bigint(model_year)) / 15))",
     "age_unknown": "int(model_year IS NULL)",
-    "mileage": "IF(reading IS NULL, 0, least(greatest(reading, 0), 400000) / 10000)",
+    "mileage": "IF(reading IS NULL, 0, 20 * asinh(reading / 200000))",
     "mileage_unknown": "int(reading IS NULL)",
     "frame_damaged": "int(frame_damage IS NOT NULL)",
     "salvaged": "int(salvage_title IS NOT NULL)",

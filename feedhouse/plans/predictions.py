@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.facts import AD, ad_days, offers, with_mileage, with_proper_vin
 from feedhouse.feeds import LISTINGS, VIN_STATS
-from feedhouse.models.ad_removal import fit_removals, predict_removals, snapshots, training_days
+from feedhouse.models.ad_removal import fit_removals, predict_removals, snapshots
 from feedhouse.models.auction_price import fit_prices, predict_prices, with_features
 from feedhouse.models.price_index import fit_price_index
 from feedhouse.models.segments import with_segments
@@ -50,7 +50,7 @@ def auction_price_model(spark: SparkSession, data_dir: str, learn_before: date =
 
 def ad_removal_model(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Predict, with a saved model, which of today's ads will be down within a week; show what happened."""
-    ads = materialize(snapshots(ad_days(read_staged(spark, data_dir, LISTINGS)), [*training_days(today), today]))
+    ads = materialize(snapshots(ad_days(read_staged(spark, data_dir, LISTINGS)), today))
     training, live = ads.where(F.col("as_of") < today), ads.where(F.col("as_of") == today)
     if training.isEmpty():
         judged = live.withColumn("probability", F.lit(_UNINFORMED_CHANCE))

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.operators.collapse import collapse
-from feedhouse.operators.columns import stack
 from feedhouse.operators.joins import join_summary
 from feedhouse.operators.ordered import number_rows
 from feedhouse.session import shuffle_partitions
@@ -20,13 +18,13 @@ _BLOCK_SIZE = 64 * len(_WORDS)
 def linking_groups(memberships: DataFrame, member: str, group: Sequence[str]) -> DataFrame:
     """Fewer memberships that link the same members, with their group as the one column ``link``.
 
-    Groups of one are left out, and all groups of the same two members become one.
+    Groups of one are left out, and all groups of the same members become one. They are recognised by their size and
+    128 bits of their members' hashes.
     """
     members = memberships.select(*group, member).distinct()
-    sized = collapse(members, group, F.count("*").alias("size"), F.array(F.min(member), F.max(member)).alias("ends"))
-    couples = sized.where("size = 2").select("ends").distinct().withColumn(member, F.explode("ends"))
-    crowds = join_summary(members, sized.where("size > 2"), group)
-    return stack([couples, crowds]).select(member, F.struct("ends", *group).alias("link"))
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), member)).alias(half) for half in ("upper", "lower")]
+    named = members.groupBy(*group).agg(F.struct(F.count("*").alias("size"), *digest).alias("link"))
+    return join_summary(members, named.where("link.size > 1"), group).select(member, "link").distinct()
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

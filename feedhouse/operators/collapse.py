@@ -30,9 +30,14 @@ def collapse(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
     return rows.groupBy(F.expr(f"{_hash(keys)} AS _hash"), *keys).agg(*aggregates).drop("_hash")
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row of each key that comes first by ``order``; a null comes before any value."""
-    place = F.expr(f"row_number() OVER (PARTITION BY {_hash(keys)}, {_listed(keys)} ORDER BY {_listed(order)})")
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], dealt_by: Sequence[str] = ()) -> DataFrame:
+    """The whole row of each key that comes first by ``order``; a null comes before any value.
+
+    ``dealt_by`` names columns that follow from the keys. Rows that are already partitioned by one of them are not
+    shuffled again, and come out sorted by them.
+    """
+    groups = ", ".join([*map(quoted, dealt_by), _hash(keys), _listed(keys)])
+    place = F.expr(f"row_number() OVER (PARTITION BY {groups} ORDER BY {_listed(order)})")
     return rows.withColumn("_place_in_key", place).where("_place_in_key = 1").drop("_place_in_key")
 
 

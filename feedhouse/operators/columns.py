@@ -68,9 +68,15 @@ def scrub_columns(rows: DataFrame, columns: Sequence[str], delimiter: str) -> Da
     return transform_columns(rows, dict.fromkeys(columns, lambda cell: F.when(cell != "", scrub_text(cell, delimiter))))
 
 
-def select_listed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The listed columns, in that order and named in lower case. A missing one is an error."""
+def select_listed(rows: DataFrame, columns: Sequence[str], new_names: Mapping[str, str] | None = None) -> DataFrame:
+    """The listed columns, in that order and named in lower case. A missing one is an error.
+
+    A column in ``new_names`` is listed by its new name, and hides any other that already has it.
+    """
     present = {name.lower(): name for name in rows.columns}
+    new_names = {old.lower(): new.lower() for old, new in (new_names or {}).items()}
+    renamed = {new: present.pop(old) for old, new in new_names.items() if old in present}
+    present |= renamed
     wanted = [name.lower() for name in columns]
     missing = [name for name in wanted if name not in present]
     if missing:

@@ -1,29 +1,36 @@
 """Open sets of fields: rows that carry their further values, and the names of these, in arrays."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.text import blank_to_null
-
-MOST_NAMES = 10_000
+from feedhouse.functions.text import quoted
 
 
 def distinct_names(rows: DataFrame, names: Column | str) -> list[str]:
-    """The sorted, non-null members of an array column, as the makings of a schema.
-
-    More than ``MOST_NAMES`` of them means that values have been taken for names, and is an error.
-    """
-    found = rows.select(F.explode(names)).dropna().distinct().take(MOST_NAMES + 1)
-    if len(found) > MOST_NAMES:
-        raise ValueError(f"the input has more than {MOST_NAMES} different field names or headers")
-    return sorted(name for (name,) in found)
+    """The sorted, non-null members of an array column, as the makings of a schema."""
+    return sorted(name for (name,) in rows.select(F.explode(names)).dropna().distinct().collect())
 
 
-def field_values(names: str, values: str, wanted: Iterable[str]) -> dict[str, Column]:
-    """The text of each wanted field, from a row's parallel arrays of ``names`` and ``values``.
+def widen(rows: DataFrame, kept: Sequence[str], names: str, values: str, columns: Mapping[str, str]) -> DataFrame:
+    """The ``kept`` SQL expressions, and a column for each field that ``columns`` gives a column name.
 
-    Of a name repeated in one row the first counts. A field that the row lacks or leaves empty is null.
+    ``names`` and ``values`` are a row's parallel arrays. Of a name repeated in one row the first counts. A field
+    that the row lacks or leaves empty is null. This is meant as the last step before a write, so that sparse
+    fields are never shuffled as columns.
     """
-    return {name: blank_to_null(F.get(values, F.array_position(names, name).cast("int") - 1)) for name in wanted}
+    if not columns:
+        return rows.selectExpr(*kept)
+
+    def look_up(fields: Column) -> Column:
+        return F.transform(
+            F.lit(list(columns)),
+            lambda name: F.get(fields["values"], F.array_position(fields["names"], name).cast("int") - 1),
+        )
+
+    # As the argument of a function, the two arrays are computed once per row instead of once per name.
+    cells = F.transform(F.array(F.struct(F.col(names).alias("names"), F.col(values).alias("values"))), look_up)[0]
+    filled = F.transform(cells, lambda cell: F.when(cell != "", cell))
+    picked = [f"_cells[{place}] AS {quoted(column)}" for place, column in enumerate(columns.values())]
+    return rows.withColumn("_cells", filled).selectExpr(*kept, *picked)

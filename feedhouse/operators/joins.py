@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +14,9 @@ from feedhouse.operators.columns import stack
 
 Key = Sequence[Column | str]
 
+# A filter has up to this many ranges of days. More are joined across their shortest gaps, which loses no row.
+_DAY_RANGES = 64
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach to each row the one summary row of its group. Null keys match, as they do in ``groupBy``.
@@ -79,6 +84,24 @@ def within_span_of(stored: DataFrame, batch: DataFrame, *columns: str) -> DataFr
     return stored
 
 
+def on_days_of(stored: DataFrame, days: DataFrame, *columns: str) -> DataFrame:
+    """The stored rows in which each of the date or time ``columns`` is null or on one of the single-column ``days``.
+
+    Unlike with :func:`within_span_of`, one stray day does not open all those between it and the others. Only the
+    distinct days are collected, and the calendar bounds their number.
+    """
+    found = sorted(day for (day,) in days.toDF("day").dropna().selectExpr("unix_date(day)").distinct().collect())
+    gaps = nlargest(_DAY_RANGES - 1, (pair for pair in pairwise(found) if pair[1] - pair[0] > 1), lambda p: p[1] - p[0])
+    ends = sorted([*found[:1], *(day for gap in gaps for day in gap), *found[-1:]])
+    for column in columns:
+        ranges = [
+            f"{column} >= date_from_unix_date({first}) AND {column} < date_from_unix_date({last + 1})"
+            for first, last in zip(ends[::2], ends[1::2], strict=True)
+        ]
+        stored = stored.where(" OR ".join([f"{column} IS NULL", *ranges]))
+    return stored
+
+
 def as_of_join(left: DataFrame, right: DataFrame, key: str, left_day: str, right_day: str) -> DataFrame:
     """Attach to each left row the right row of its key with the latest day that is not after its own.
 

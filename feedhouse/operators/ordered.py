@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from feedhouse.operators.columns import stack
 from feedhouse.operators.joins import join_summary
+from feedhouse.session import shuffle_partitions
 from feedhouse.storage.scratch import materialize
 
 # monotonically_increasing_id() holds the row's index in its lower 33 bits and the task's above them.
 _INDEX_BITS = 33
-_MOST_TASKS = 1 << 22
 
 
 def next_free(*used: DataFrame, at_least: int = 1) -> int:
@@ -24,12 +24,12 @@ def next_free(*used: DataFrame, at_least: int = 1) -> int:
 def with_unique_ids(rows: DataFrame, name: str, start: int) -> DataFrame:
     """Add ids from ``start`` that are unique but not consecutive, for rows that are written straight away.
 
-    This costs no pass over the rows. The tasks' ids are interleaved, so a load uses up ids in proportion to
-    its largest task; ``monotonically_increasing_id`` would use 2^33 for every task.
+    This costs no pass over the rows. The ids of at most as many tasks as the session shuffles into are interleaved,
+    so they are dense when these tasks are equally full; ``monotonically_increasing_id`` would use 2^33 for each.
     """
-    task = f"IF(spark_partition_id() < {_MOST_TASKS}, spark_partition_id(), raise_error('too many tasks for ids'))"
+    tasks = shuffle_partitions(rows.sparkSession)
     index = f"monotonically_increasing_id() % {1 << _INDEX_BITS}"
-    return rows.withColumn(name, F.expr(f"{start}L + {index} * {_MOST_TASKS} + {task}"))
+    return rows.coalesce(tasks).withColumn(name, F.expr(f"{start}L + {index} * {tasks} + spark_partition_id()"))
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str] = (), start: int = 1) -> DataFrame:

@@ -10,6 +10,7 @@ from feedhouse.feeds import AUCTIONS, FEEDS, Feed
 from feedhouse.functions.dates import week_start
 from feedhouse.functions.text import normalize_name
 from feedhouse.operators.columns import stack
+from feedhouse.sources.drop_folder import restore_files
 from feedhouse.sources.pages import judge_requests
 from feedhouse.sources.tables import read_staged, read_table
 from feedhouse.storage.scratch import scratch_path
@@ -32,6 +33,13 @@ def own_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"), seed_dir=data_dir)
 
 
+def own_drop_folder(spark: SparkSession, data_dir: str) -> str:
+    """A fresh drop folder in shared scratch space that holds the data folder's dropped files."""
+    folder = scratch_path(spark, "drop")
+    restore_files(read_table(spark, data_dir, "dropped_files"), folder)
+    return folder
+
+
 def read_landing(spark: SparkSession, data_dir: str, feed: Feed, run: Run) -> DataFrame:
     """A feed's staged table in the shape that the loads take."""
     return to_landing(read_staged(spark, data_dir, feed), feed, run)

@@ -8,18 +8,26 @@ from pyspark.sql import functions as F
 from feedhouse.feeds import AUCTIONS, FEEDS, LISTINGS, VIN_STATS, Feed
 from feedhouse.functions.text import quoted
 from feedhouse.operators.columns import align_columns, stack
+from feedhouse.operators.fields import distinct_names
 from feedhouse.operators.joins import join_summary
 from feedhouse.operators.ordered import running_totals
-from feedhouse.plans.context import deliveries, own_warehouse, weekly_deliveries
+from feedhouse.plans.context import deliveries, own_drop_folder, own_warehouse, weekly_deliveries
 from feedhouse.schemas import text_columns
 from feedhouse.sources.delimited import FILE_NAME, RECORD_NO
+from feedhouse.sources.drop_folder import find_files
 from feedhouse.sources.stock_lists import convert_files
 from feedhouse.sources.tables import read_staged, read_table
 from feedhouse.storage.layout import by_dealer
 from feedhouse.storage.scratch import scratch_path
 from feedhouse.storage.table import Table
-from feedhouse.warehouse.history import compact, file_columns, merge_history, merge_stock_lists
-from feedhouse.warehouse.landing import with_typed_origin
+from feedhouse.warehouse.history import (
+    as_feed_rows,
+    compact,
+    field_column,
+    file_columns,
+    merge_history,
+    merge_stock_lists,
+)
 from feedhouse.warehouse.store import Run, Warehouse
 
 SECOND_MERGE_FROM = date(2024, 1, 15)
@@ -29,12 +37,12 @@ def _merge_twice(warehouse: Warehouse, feed: Feed, staged: DataFrame, second_fro
     """Merge the rows staged before a day and then the rest, and return the history that results."""
     for batch in deliveries(staged, F.col("staged_at") >= F.lit(second_from)):
         merge_history(warehouse, feed, batch, Run())
-    return with_typed_origin(warehouse.history(feed).read())
+    return warehouse.history(feed).read()
 
 
 def _merged_history(spark: SparkSession, data_dir: str, feed: Feed, second_from: date) -> DataFrame:
     history = _merge_twice(own_warehouse(spark, data_dir), feed, read_staged(spark, data_dir, feed), second_from)
-    return history.select("row_id", *(["dealer_id", "report_date"] if feed.per_dealer else []), *feed.leaves)
+    return as_feed_rows(history, feed).drop("batch_id", "staged_at")
 
 
 def merge_vin_stats_history(spark: SparkSession, data_dir: str, second_from: date = SECOND_MERGE_FROM) -> DataFrame:
@@ -55,14 +63,14 @@ def merge_auction_history(spark: SparkSession, data_dir: str, second_from: date
 def widen_history_columns(spark: SparkSession, data_dir: str, second_from: date = SECOND_MERGE_FROM) -> DataFrame:
     """Let each dealer's VIN statistics history gain the vendor's new fields, and report how full they are."""
     warehouse = own_warehouse(spark, data_dir)
-    staged = read_staged(spark, data_dir, VIN_STATS)
-    history = _merge_twice(warehouse, VIN_STATS, staged, second_from)
-    gained = [name for name in history.columns if name not in staged.columns]
-    counts = F.create_map(*[part for name in gained for part in (F.lit(name), F.count(quoted(name)))])
+    history = _merge_twice(warehouse, VIN_STATS, read_staged(spark, data_dir, VIN_STATS), second_from)
+    gained = warehouse.history_columns(VIN_STATS).read()
+    names = distinct_names(gained, F.array("column_name"))
+    counts = F.create_map(*[part for name in names for part in (F.lit(name), F.count(quoted(field_column(name))))])
     fill = history.groupBy("dealer_id").agg(
         F.count("*").alias("history_rows"), counts.cast("map<string,bigint>").alias("filled")
     )
-    return join_summary(warehouse.history_columns(VIN_STATS).read(), fill, ["dealer_id"]).selectExpr(
+    return join_summary(gained, fill, ["dealer_id"]).selectExpr(
         "dealer_id", "column_name", "history_rows", "filled[column_name] AS filled_rows"
     )
 
@@ -70,7 +78,7 @@ def widen_history_columns(spark: SparkSession, data_dir: str, second_from: date
 def merge_dropped_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge stock lists with differing and repeated columns into one history without repeated rows."""
     table = Table(spark, scratch_path(spark, "stock-history"))
-    merge_stock_lists(table, convert_files(read_table(spark, data_dir, "dropped_files")))
+    merge_stock_lists(table, convert_files(find_files(spark, own_drop_folder(spark, data_dir))))
     history = table.read()
     shown = text_columns("vin", "make", "model", "price")
     values = F.array(*map(quoted, file_columns(history)))

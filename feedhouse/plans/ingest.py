@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from feedhouse.feeds import LISTINGS, VIN_STATS, Feed
 from feedhouse.operators.joins import join_summary
-from feedhouse.plans.context import FIRST_DAY, LAST_DAY, RUN_TIME, own_warehouse, read_usable_pages
+from feedhouse.plans.context import FIRST_DAY, LAST_DAY, RUN_TIME, own_drop_folder, own_warehouse, read_usable_pages
 from feedhouse.session import run_together
 from feedhouse.sources.delimited import stage_rows
-from feedhouse.sources.drop_folder import list_files, read_files, restore_files
+from feedhouse.sources.drop_folder import find_files, list_files
 from feedhouse.sources.pages import judge_requests
 from feedhouse.sources.records import listing_records, vin_stats_records
-from feedhouse.sources.stock_lists import convert_files, from_staged_text, staged_lists, to_staged_text
+from feedhouse.sources.stock_lists import StagedLists
 from feedhouse.sources.tables import read_table
 from feedhouse.sources.vendor_requests import plan_requests
 from feedhouse.storage.scratch import materialize, scratch_path
@@ -73,22 +73,16 @@ def land_vin_stats(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     return _land(spark, data_dir, VIN_STATS, run_time)
 
 
-def _restored_drop_folder(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_path(spark, "drop")
-    restore_files(read_table(spark, data_dir, "dropped_files"), folder)
-    return folder
-
-
 def ingest_dropped_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert a drop folder's ISO-8859-1 files to scrubbed UTF-8 files, and return those record by record."""
-    converted = convert_files(read_files(spark, _restored_drop_folder(spark, data_dir)))
-    written = staged_lists(spark, scratch_path(spark, "stock-lists")).replace(to_staged_text(converted))
-    return from_staged_text(written).select("file_name", F.posexplode("records").alias("record_no", "cells"))
+    staged = StagedLists(spark, scratch_path(spark, "stock-lists"))
+    staged.replace(find_files(spark, own_drop_folder(spark, data_dir)))
+    return staged.read()
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List a drop folder, marking empty files and those whose bytes were sent before."""
-    files = materialize(list_files(spark, _restored_drop_folder(spark, data_dir)))
+    files = materialize(list_files(spark, own_drop_folder(spark, data_dir)))
     originals = files.groupBy("digest").agg(F.expr("min(struct(modified_at, file_name)).file_name AS first_copy"))
     return join_summary(files, originals, ["digest"]).selectExpr(
         "file_name",

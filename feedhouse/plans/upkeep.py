@@ -15,8 +15,7 @@ from feedhouse.plans.context import FIRST_DAY, LAST_DAY, RUN_TIME, own_warehouse
 from feedhouse.sources.pages import REQUEST, judge_requests
 from feedhouse.sources.tables import read_staged, read_table
 from feedhouse.storage.scratch import materialize, scratch_path
-from feedhouse.storage.table import Table
-from feedhouse.warehouse.inventory import ads_on_offer, merge_inventory
+from feedhouse.warehouse.inventory import ads_on_offer, inventory_table, merge_inventory
 from feedhouse.warehouse.quarantine import sound_rows
 from feedhouse.warehouse.store import Run
 from feedhouse.warehouse.vehicles import DESCRIPTIONS, fill_descriptions
@@ -39,7 +38,7 @@ def enrich_vehicles(spark: SparkSession, data_dir: str, run_time: datetime = RUN
 
 def current_inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of the ads on offer up to date, merging one week of staged rows at a time."""
-    inventory = Table(spark, scratch_path(spark, "inventory"))
+    inventory = inventory_table(spark, scratch_path(spark, "inventory"))
     for delivery in weekly_deliveries(read_staged(spark, data_dir, LISTINGS)):
         merge_inventory(inventory, delivery)
     return ads_on_offer(inventory)

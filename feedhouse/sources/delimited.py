@@ -1,6 +1,7 @@
 """Staged files: UTF-8 delimited text with a header, written and read back without changing a cell."""
 
 import csv
+import re
 from collections.abc import Collection
 from typing import NamedTuple
 
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.text import quoted
 from feedhouse.operators.columns import first_places, stack
-from feedhouse.operators.fields import distinct_names, field_values
+from feedhouse.operators.fields import distinct_names, widen
+from feedhouse.sources.drop_folder import files_below, of_each_file
+from feedhouse.sources.file_access import first_line
 from feedhouse.storage.filesystem import Location, load_folders
 from feedhouse.storage.layout import DEALER_FOLDER, by_dealer
 from feedhouse.storage.scratch import materialize
-from feedhouse.storage.table import Table
+from feedhouse.storage.table import WRITE, Table
 
 # A file whose cells may span lines cannot be split for reading, so none is allowed to grow large.
 _ROWS_PER_FILE = 1_000_000
@@ -21,10 +24,11 @@ _ROWS_PER_FILE = 1_000_000
 # Where a record of an outside file came from. No scrubbed header can clash with these names.
 FILE_NAME, MODIFIED_AT, RECORD_NO = "^file_name", "^modified_at", "^record_no"
 
-_FILE_AND_LINE = ("_metadata.file_path AS file", "monotonically_increasing_id() AS line")
+# Spark's CSV parser sets room aside for the cells of a record, and this much beyond the header's.
+_SURPLUS_CELLS = 20_000
 
 
-def csv_options(delimiter: str) -> dict[str, str]:
+def csv_options(delimiter: str, width: int) -> dict[str, str]:
     """Reader and writer options under which spaces, quotes and line breaks survive, and empty means null."""
     return {
         "sep": delimiter,
@@ -34,51 +38,45 @@ def csv_options(delimiter: str) -> dict[str, str]:
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "maxColumns": str(width + _SURPLUS_CELLS),
         "maxRecordsPerFile": str(_ROWS_PER_FILE),
     }
 
 
-def _with_extra_columns(rows: DataFrame) -> DataFrame:
-    """A column for every name in ``extras``. A name that cannot stand in the header as it is gets a prefix."""
-    taken = {"", "row_id", DEALER_FOLDER, *(name.lower() for name in rows.columns)}
-    names, columns = distinct_names(rows, "extras.field_name"), {}
-    for name, value in field_values("extras.field_name", "extras.field_value", names).items():
+def _with_extra_columns(rows: DataFrame, names: list[str]) -> DataFrame:
+    """A column for each of the ``extras``. A name that cannot stand in the header as it is gets a prefix."""
+    kept = [name for name in rows.columns if name != "extras"]
+    taken, columns = {"", "row_id", "_metadata", DEALER_FOLDER, WRITE, *map(str.lower, kept)}, {}
+    for name in names:
         column = " ".join(name.splitlines())
         while column.lower() in taken:
             column = f"extra_{column}"
         taken.add(column.lower())
-        columns[column] = value
-    return rows.withColumns(columns).drop("extras")
+        columns[name] = column
+    return widen(rows, list(map(quoted, kept)), "extras.field_name", "extras.field_value", columns)
 
 
 def stage_rows(rows: DataFrame, path: str, delimiter: str, per_dealer: bool = False) -> Table:
     """Write feed rows as the staged files under ``path``, in place of earlier ones, and return those files.
 
-    The header covers the extras of all rows. With ``per_dealer`` the files are divided by dealer.
+    The header covers the extras of all rows. With ``per_dealer`` the files are divided by dealer. Earlier
+    files are set aside, so that a plain reader of the folder finds each row once.
     """
+    arranged = by_dealer(rows) if per_dealer else rows
     if "extras" in rows.columns:
-        rows = _with_extra_columns(rows)
-    if per_dealer:
-        rows = by_dealer(rows)
+        arranged = _with_extra_columns(arranged, distinct_names(rows, "extras.field_name"))
     files = Table(
         rows.sparkSession,
         path,
         partition_by=DEALER_FOLDER if per_dealer else None,
         file_format="csv",
-        options=csv_options(delimiter),
+        options=csv_options(delimiter, len(arranged.columns)),
+        sets_aside=True,
     )
-    files.replace(rows)
+    files.replace(arranged)
     return files
 
 
-def _headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The first line of every file, with its carriage return if it ends in one."""
-    reader = spark.read.format("text").options(lineSep="\n", recursiveFileLookup="true")
-    at_start = load_folders(spark, reader, paths).where("_metadata.file_block_start = 0")
-    lines = at_start.selectExpr(*_FILE_AND_LINE, "value")
-    return materialize(lines.groupBy("file").agg(F.min_by("value", "line").alias("header")))
-
-
 class _Layout(NamedTuple):
     """What one distinct header says about its files."""
 
@@ -96,8 +94,15 @@ def _layout(header: str, delimiter: str) -> _Layout:
 def _cells(spark: SparkSession, paths: list[str], delimiter: str, line_end: str, width: int) -> DataFrame:
     """The records of all files by position, as ``c0``, ``c1`` and so on, with their ``file`` and ``line``."""
     reader = spark.read.format("csv").schema(", ".join(f"c{place} string" for place in range(width)))
-    reader = reader.options(**csv_options(delimiter)).options(lineSep=line_end, recursiveFileLookup="true")
-    return load_folders(spark, reader, paths).selectExpr("*", *_FILE_AND_LINE)
+    reader = reader.options(**csv_options(delimiter, width)).options(lineSep=line_end, recursiveFileLookup="true")
+    origin = "_metadata.file_path AS file", "monotonically_increasing_id() AS line"
+    return load_folders(spark, reader, paths).selectExpr("*", *origin)
+
+
+def _paths_ending_lines_with(headers: DataFrame, line_end: str) -> list[str]:
+    """The files of one line end, as patterns. Spark keeps a list of all files here anyway."""
+    files = headers.where(F.col("header").endswith("\r") == (line_end == "\r\n"))
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in files.select("path").collect()]
 
 
 def read_delimited(
@@ -113,7 +118,8 @@ def read_delimited(
     paths = [path for path in paths if Location(spark, path).exists()]
     if not paths:
         return None
-    headers = _headers(spark, paths)
+    files = files_below(spark, paths).select("path", F.col("_metadata.file_path").alias("file"))
+    headers = materialize(files.withColumn("header", of_each_file(first_line)))
     layouts = [_layout(header, delimiter) for header in distinct_names(headers, F.array("header"))]
     missing = {name for layout in layouts for name in required if name not in layout.places}
     if missing:
@@ -125,13 +131,10 @@ def read_delimited(
     if len(layouts) == 1:
         records = _cells(spark, paths, delimiter, layouts[0].line_end, width).withColumn("layout", F.lit(1))
     else:
-        files = headers.withColumn("layout", F.array_position(numbers, F.col("header")))
-        records = stack(
-            _cells(spark, paths, delimiter, line_end, width).join(
-                files.where(F.col("header").endswith("\r") == (line_end == "\r\n")), "file"
-            )
-            for line_end in sorted({layout.line_end for layout in layouts})
-        )
+        line_ends = sorted({layout.line_end for layout in layouts})
+        parts = {end: _paths_ending_lines_with(headers, end) if len(line_ends) > 1 else paths for end in line_ends}
+        numbered = headers.select("file", F.array_position(numbers, F.col("header")).alias("layout"))
+        records = stack(_cells(spark, own, delimiter, end, width) for end, own in parts.items()).join(numbered, "file")
 
     def pick(name: str) -> str:
         places = {number: layout.places.get(name) for number, layout in enumerate(layouts, 1)}

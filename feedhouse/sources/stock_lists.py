@@ -1,74 +1,99 @@
 """Stock lists: partners' delimited files, which vary in delimiter, columns and record length.
 
-Spark's CSV reader needs one delimiter and one width for all files, and pads or cuts records to fit. These
-files are split by regular expressions instead, so that every record keeps exactly its own cells.
+Spark's CSV reader needs one delimiter and one width for all files, and pads or cuts records to fit. Here the tasks
+stream their files instead and pass on a row per record, so a file of any size takes little memory.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.functions.text import scrub_text
+from feedhouse.schemas import ddl, text_columns
+from feedhouse.session import shuffle_partitions
+from feedhouse.sources.drop_folder import files_below
+from feedhouse.sources.file_access import file_records
 from feedhouse.storage.table import Table
 
 SENT_ENCODING = "ISO-8859-1"
 STAGED_DELIMITER = "^"
 
-# Quoting opens only at the start of a cell, and lasts to the next single quote or the end of the file.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_QUOTED_CELL = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
-
-# Format strings, in which %1$x stands for the delimiter's code point.
-_CELL = rf'(?:"{_QUOTED_TEXT}"?)?+[^\x{{%1$x}}\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:\x{{%1$x}}{_CELL})*+"
-_CELL_AFTER_DELIMITER = rf"\x{{%1$x}}({_CELL})"
-
-
-def _unquote(cell: Column) -> Column:
-    inside = F.regexp_replace(F.regexp_extract(cell, _QUOTED_CELL, 1), r'"(")|\r(\n)', "$1$2")
-    return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2))).otherwise(cell)
-
-
-def _quote(cell: Column) -> Column:
-    doubled = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(cell.contains('"'), doubled).otherwise(cell)
+_RECORDS_PER_TRANSFER = 4096
 
 
-def split_records(text: Column, delimiter: Column) -> Column:
-    """A file's text as an array of records, each an array of cells. Empty lines are no records."""
-    code_point = F.ascii(delimiter)
-    cell_pattern = F.format_string(_CELL_AFTER_DELIMITER, code_point)
+def _records(files: DataFrame, encoding: str) -> DataFrame:
+    """Each row of ``files`` once per record, with its ``record_no`` from 0 and its ``cells``."""
 
-    def cells(record: Column) -> Column:
-        return F.transform(F.regexp_extract_all(F.concat(delimiter, record), cell_pattern, 1), _unquote)
+    def read(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            for place, file in enumerate(chunk.select(["path", "field_delimiter"]).to_pylist()):
+                records = file_records(file["path"], encoding, file["field_delimiter"])
+                for done, transfer in enumerate(batched(records, _RECORDS_PER_TRANSFER)):
+                    numbers = np.arange(len(transfer), dtype=np.int32) + done * _RECORDS_PER_TRANSFER
+                    rows = chunk.take(np.full(len(transfer), place)).append_column("record_no", pa.array(numbers))
+                    yield rows.append_column("cells", pa.array(transfer, pa.list_(pa.string())))
 
-    return F.transform(F.regexp_extract_all(text, F.format_string(_RECORD, code_point), 0), cells)
+    dealt = files.repartition(shuffle_partitions(files.sparkSession), "path")
+    return dealt.mapInArrow(read, ddl(dict(files.dtypes) | {"record_no": "int", "cells": "array<string>"}))
 
 
 def convert_files(files: DataFrame, delimiter: str = STAGED_DELIMITER) -> DataFrame:
-    """Dropped files with their ``records``, header first, decoded and scrubbed for the new ``delimiter``."""
-    records = split_records(F.decode("content", SENT_ENCODING), F.col("field_delimiter"))
-    scrubbed = F.transform(records, lambda cells: F.transform(cells, lambda cell: scrub_text(cell, delimiter)))
-    return files.select("file_name", "modified_at", scrubbed.alias("records"))
-
-
-def staged_lists(spark: SparkSession, path: str) -> Table:
-    """The converted files under ``path``, each in a folder of its name."""
-    schema = {"text": "string", "file": "string"}
-    return Table(spark, path, schema, partition_by="file", file_format="text", options={"wholetext": "true"})
-
+    """The records of described dropped files, the header as number 0, decoded and scrubbed for ``delimiter``."""
+    scrubbed = F.transform("cells", lambda cell: scrub_text(cell, delimiter))
+    return _records(files, SENT_ENCODING).withColumn("cells", scrubbed)
 
-def to_staged_text(converted: DataFrame, delimiter: str = STAGED_DELIMITER) -> DataFrame:
-    """Converted files as rows of :func:`staged_lists`: UTF-8 text that any CSV reader can take."""
 
-    def line(cells: Column) -> Column:
-        joined = F.array_join(F.transform(cells, _quote), delimiter)
-        return F.regexp_replace(joined, r"\A\z", '""')
-
-    text = F.array_join(F.transform("records", line), "\n")
-    return converted.select(text.alias("text"), F.url_encode("file_name").alias("file"))
+def _quote(cell: Column) -> Column:
+    doubled = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(cell.contains('"'), doubled).otherwise(cell)
 
 
-def from_staged_text(staged: DataFrame, delimiter: str = STAGED_DELIMITER) -> DataFrame:
-    """``file_name`` and ``records`` of the rows of :func:`staged_lists`."""
-    records = split_records(F.col("text"), F.lit(delimiter))
-    return staged.select(F.url_decode("file").alias("file_name"), records.alias("records"))
+@dataclass(frozen=True)
+class StagedLists:
+    """Converted files under ``path``: UTF-8 text that any CSV reader can take, each in a folder of its own.
+
+    A folder is named by the start of its file's name and a digest. The table ``names`` holds the whole name.
+    """
+
+    spark: SparkSession
+    path: str
+    delimiter: str = STAGED_DELIMITER
+
+    @property
+    def texts(self) -> Table:
+        schema = text_columns("text", "file")
+        return Table(self.spark, self.path, schema, partition_by="file", file_format="text", sets_aside=True)
+
+    @property
+    def names(self) -> Table:
+        return Table(self.spark, f"{self.path}/_names", text_columns("file", "file_name"))
+
+    def replace(self, files: DataFrame) -> None:
+        """Convert described dropped files, in place of all earlier ones."""
+        self.texts.replace(self._lines(files))
+
+    def append_once(self, label: str, files: DataFrame) -> None:
+        """Convert further files, unless that has been done under this label."""
+        self.texts.append_once(label, lambda: self._lines(files))
+
+    def read(self) -> DataFrame:
+        """The ``file_name``, ``record_no`` and ``cells`` of every record."""
+        files = files_below(self.spark, self.texts.folders()).select(
+            "path",
+            F.regexp_extract("path", "/file=([^/]*)/[^/]*$", 1).alias("file"),
+            F.lit(self.delimiter).alias("field_delimiter"),
+        )
+        named = files.join(self.names.read().distinct(), "file").drop("file")
+        return _records(named, "UTF-8").select("file_name", "record_no", "cells")
+
+    def _lines(self, files: DataFrame) -> DataFrame:
+        start = F.regexp_replace(F.substring("file_name", 1, 40), r"[^\w.-]", "_")
+        named = self.names.append(files.withColumn("file", F.concat_ws("-", start, F.md5("path"))))
+        joined = F.array_join(F.transform("cells", _quote), self.delimiter)
+        lines = convert_files(named, self.delimiter).withColumn("text", F.regexp_replace(joined, r"\A\z", '""'))
+        return lines.select("text", "file", "record_no").sortWithinPartitions("file", "record_no").drop("record_no")

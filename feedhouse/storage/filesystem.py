@@ -28,8 +28,8 @@ class Location:
         return self._system.exists(self._path)
 
     def find(self, pattern: str) -> list[str]:
-        """The paths below this folder that match a glob pattern."""
-        return [status.getPath().toString() for status in self._matches(pattern)]
+        """The names in this folder that match a glob pattern."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
 
     def holds(self, pattern: str) -> bool:
         """Whether any path below this folder matches a glob pattern."""
@@ -45,16 +45,25 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create a small file that appears complete or not at all."""
-        draft = self._path.suffix(".draft")
-        stream = self._system.create(draft, False)
+    def write_text(self, text: str) -> None:
+        stream = self._system.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path):
-            raise OSError(f"could not publish {self.uri}")
+
+    def publish_text(self, text: str) -> None:
+        """Create a small file that appears complete or not at all."""
+        draft = Location(self._spark, f"{self.uri}.draft")
+        draft.write_text(text)
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a path that is still free."""
+        if not self._system.exists(parent := target._path.getParent()):
+            self._system.mkdirs(parent)
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
 
 
 class OwnFolder(Location):

@@ -1,60 +1,61 @@
-"""Dividing a table's files by dealer, with neither a task that waits on a large dealer nor countless tiny files."""
+"""Dividing a table's files by dealer, so that every dealer has a folder and no task waits on a large one."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.feeds import arrival_order
 from feedhouse.session import shuffle_partitions
 
-DEALER_FOLDER = "dealer_folder"
-SHARED_FOLDER = "shared"
+DEALER_FOLDER = "@dealer"
+TASK = "@task"
 
-# The number of dealers that get a folder of their own in one write, unless the cluster is large enough for more.
-OWN_FOLDERS = 1000
+# Holds the rows without a dealer, and those that are written undivided.
+SHARED_FOLDER = "shared"
 
 # A dealer with no more rows than this is never split over several files.
 SMALLEST_SHARE = 100_000
 
 
+def own_folder() -> Column:
+    """The value of ``DEALER_FOLDER`` for a row's ``dealer_id``."""
+    return F.when(F.col("dealer_id") != "", F.col("dealer_id")).otherwise(SHARED_FOLDER)
+
+
 def dealer_lanes(sizes: DataFrame, smallest_share: int = SMALLEST_SHARE) -> DataFrame:
-    """Add to each dealer's row ``count`` the number of tasks, or ``lanes``, that should write it.
+    """The dealers whose row ``count`` calls for several tasks, with their number as ``lanes``.
 
-    A lane holds half an average task's rows, so fewer dealers than twice the number of tasks need several.
+    A lane holds half an average task's rows, so these are fewer than twice the number of tasks.
     """
     half_a_task = sizes.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(sizes.sparkSession))
-    return sizes.withColumn("lanes", F.ceil(F.col("count") / F.greatest(half_a_task, F.lit(smallest_share))))
+    lanes = F.ceil(F.col("count") / F.greatest(half_a_task, F.lit(smallest_share)))
+    return sizes.withColumn("lanes", lanes).where("lanes > 1")
 
 
-def by_dealer(rows: DataFrame, lanes: DataFrame | None = None, own_folders: int = OWN_FOLDERS) -> DataFrame:
-    """Arrange feed rows for a write that is partitioned by ``DEALER_FOLDER``.
+def deal_to_tasks(rows: DataFrame, lanes: DataFrame | None, lane_key: Sequence[str]) -> DataFrame:
+    """Shuffle each dealer's rows to one ``TASK``, or to one per lane, and add their ``DEALER_FOLDER``.
+
+    ``lanes`` is a result of :func:`dealer_lanes`, or None if that is empty. A hash of ``lane_key`` picks the lane,
+    so rows that agree in it meet, and a retried task receives the same rows.
+    """
+    tasks, first_task = shuffle_partitions(rows.sparkSession), F.hash("dealer_id").cast("long")
+    lane = F.lit(0)
+    if lanes is not None:
+        split = F.broadcast(lanes.selectExpr("dealer_id AS _dealer", "lanes AS _lanes"))
+        rows = rows.join(split, F.expr("dealer_id <=> _dealer"), "left")
+        lane = F.pmod(F.xxhash64(*lane_key), F.coalesce("_lanes", F.lit(1)))
+    placed = rows.withColumns({TASK: F.pmod(first_task + lane, tasks).cast("int"), DEALER_FOLDER: own_folder()})
+    return placed.drop("_dealer", "_lanes").repartitionById(tasks, TASK)
 
-    Each dealer's rows end up in one file, or in one per lane. The largest ``own_folders`` dealers get a folder
-    named by their id. Any further ones lie in the shared folder, sorted by dealer, which bounds the number
-    of files however many dealers there are.
 
-    ``lanes`` is a result of :func:`dealer_lanes`, by default for these rows. Rows are dealt to lanes by a hash,
-    so that a retried task receives the same ones.
+def by_dealer(rows: DataFrame, lanes: DataFrame | None = None) -> DataFrame:
+    """Arrange feed rows for a write that is partitioned by ``DEALER_FOLDER``.
+
+    Each dealer's rows end up in one file, or in one per lane. ``lanes`` is a result of :func:`dealer_lanes`, by
+    default for these rows.
     """
     if lanes is None:
         lanes = dealer_lanes(rows.groupBy("dealer_id").count())
-    tasks = shuffle_partitions(rows.sparkSession)
-    largest = lanes.orderBy(F.desc("count"), "dealer_id").limit(max(own_folders, 2 * tasks))
-    folders = F.broadcast(largest.selectExpr("dealer_id AS _folder", "lanes AS _lanes"))
-    lane = f"pmod(xxhash64({', '.join(arrival_order(rows))}), coalesce(_lanes, 1))"
-    return (
-        rows.join(folders, F.expr("dealer_id <=> _folder"), "left")
-        .repartitionById(tasks, F.expr(f"int(pmod(hash(dealer_id) + {lane}, {tasks}))"))
-        .withColumn(DEALER_FOLDER, F.coalesce("_folder", F.lit(SHARED_FOLDER)))
-        .drop("_folder", "_lanes")
-        .sortWithinPartitions(DEALER_FOLDER, "dealer_id")
-    )
-
-
-def undivided(rows: DataFrame) -> DataFrame:
-    """Put all rows in the shared folder, for writes that come too often to start a file per dealer each time."""
-    return rows.withColumn(DEALER_FOLDER, F.lit(SHARED_FOLDER))
-
-
-def of_dealer(stored: DataFrame, dealer_id: str) -> DataFrame:
-    """One dealer's rows of a table written through :func:`by_dealer`, without opening other dealers' folders."""
-    return stored.where(F.col(DEALER_FOLDER).isin(dealer_id, SHARED_FOLDER) & (F.col("dealer_id") == dealer_id))
+    packed = rows.drop(DEALER_FOLDER).select("dealer_id", F.struct("*").alias("row"))
+    arranged = deal_to_tasks(packed, lanes, ["row"]).sortWithinPartitions(DEALER_FOLDER)
+    return arranged.select("row.*", DEALER_FOLDER)

@@ -1,43 +1,51 @@
 """A folder of plain Parquet or text files whose writes take effect whole or not at all.
 
 Spark's ``overwrite`` deletes the old rows before the new ones exist, and a failed ``append`` can leave some
-of its files behind. Here every write goes to a subfolder of its own and counts only once a marker has
-been put beside its files. Nothing is ever deleted, so running readers are not disturbed either.
-Only one job may write to a table at a time.
+of its files behind. Here every write goes to a subfolder of its own and counts only once a numbered version file
+lists it. The newest version names all live subfolders and their columns, so it alone opens the table.
+Nothing is ever deleted. Only one job may write to a table at a time.
 """
 
 import json
 import re
-from collections.abc import Callable, Iterable, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedhouse.functions.text import quoted
-from feedhouse.operators.columns import align_columns
+from feedhouse.operators.columns import align_columns, stack
 from feedhouse.schemas import Schema, ddl
 from feedhouse.storage.filesystem import NO_SUCCESS_FILE, Location, load_folders
 
-_MARKER = "_columns.json"
-_LABEL = re.compile(r"[\w.-]*", re.ASCII)
-_FOLDER = re.compile(rf".*/table_write=(\d+)-(append|replace)-({_LABEL.pattern})-\w+")
+_LABEL = re.compile(r"[\w.-]+", re.ASCII)
+
+# Names the subfolders, which sort in the order of writing. No column may have this name.
+WRITE = "@write"
+_SET_ASIDE = "_superseded"
 
 Publish = Callable[[], DataFrame]
 
 
 class _Write(NamedTuple):
-    number: int
     kind: str
-    label: str
     folder: str
+    has_files: bool
 
 
-def _parse(folders: Iterable[str]) -> list[_Write]:
-    """The writes that the folders' names describe, oldest first."""
-    return sorted(_Write(int(name[1]), name[2], name[3], name[0]) for name in map(_FOLDER.fullmatch, folders) if name)
+class _Version(NamedTuple):
+    """The state after one write: that write's label and columns, and the columns of all ``live`` writes."""
+
+    number: int
+    label: str
+    written_columns: Schema
+    columns: Schema
+    live: Sequence[_Write]
 
 
 @dataclass(frozen=True)
@@ -46,7 +54,11 @@ class Table:
 
     With a ``schema``, written rows are matched to it by name, and any further columns are stored as
     lineage that only the writer gets back. Without one, the table gains every column that it is given.
-    ``seed`` names Parquet data that stands before the first write and is never modified.
+    ``seed`` names Parquet data that stands before the first write and is never modified. ``key`` identifies
+    a row for :meth:`upsert`.
+
+    Replaced files normally stay where running readers expect them. A table that other tools read as a plain
+    folder ``sets_aside`` such files instead, into a subfolder that Spark and Hadoop pass over.
     """
 
     spark: SparkSession
@@ -56,33 +68,44 @@ class Table:
     partition_by: str | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    key: Sequence[str] = ()
+    sets_aside: bool = False
 
     def exists(self) -> bool:
         """Whether the table has a seed or a finished write."""
-        return self.seed is not None or bool(self._writes())
+        return self.seed is not None or self._version_file(1).exists()
 
     def has_write(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(write.label == label for write in self._writes())
+        return self._labelled(label) is not None
 
     def read(self, lineage: Schema | None = None) -> DataFrame:
         """The rows as they stand now. Later writes do not change the returned frame.
 
         ``lineage`` names columns beyond the schema, which are null in the rows that were written without them.
         """
-        live, schema = self._live_writes(), self.schema and {**self.schema, **(lineage or {})}
-        if self.seed is None or (live and live[0].kind == "replace"):
-            return self._scan(live, schema)
-        seeded = self.spark.read.schema(ddl(schema)).parquet(self.seed)
-        return seeded.unionByName(self._scan(live, schema)) if live else seeded
+        version = self._newest()
+        schema = {**self._columns(version), **(lineage or {})}
+        parts = [self._scan_with_folder(version.live, schema)]
+        if self.seed is not None and not any(write.kind == "replace" for write in version.live):
+            seeded = self.spark.read.schema(ddl(schema)).parquet(self.seed).withColumn(WRITE, F.lit(""))
+            parts = [seeded, *parts] if version.live else [seeded]
+        rows = stack(parts)
+        if upserts := [write for write in version.live if write.kind == "upsert"]:
+            newer = self._scan_with_folder(upserts, schema)
+            is_outdated = [rows[name] == newer[name] for name in self.key] + [rows[WRITE] < newer[WRITE]]
+            rows = rows.join(newer, is_outdated, "left_anti")
+        return rows.drop(WRITE)
 
     def latest(self) -> DataFrame:
         """The rows of the last finished write."""
-        return self._scan(self._writes()[-1:], self.schema)
+        version = self._newest()
+        return self._scan(version.live[-1:], self._columns(version))
 
     def additions(self) -> DataFrame:
-        """The rows appended since the seed or the last replacement."""
-        return self._scan([write for write in self._live_writes() if write.kind == "append"], self.schema)
+        """The rows appended since the seed or the last replacement, as they were appended."""
+        version = self._newest()
+        return self._scan([write for write in version.live if write.kind == "append"], self._columns(version))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as they were stored."""
@@ -92,6 +115,15 @@ class Table:
         """Make these the only rows, and return them as they were stored. They may derive from the table."""
         return self._draft("replace", "", rows)()
 
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Add rows in place of any stored ones with the same ``key``, and return them as they were stored.
+
+        Only these rows are written. Readers leave out the outdated ones, until a :meth:`replace` does so for good.
+        """
+        if not self.key:
+            raise ValueError(f"{self.path} has no key")
+        return self._draft("upsert", "", rows)()
+
     def append_once(self, label: str, produce: Callable[[], DataFrame]) -> DataFrame:
         """Append ``produce()`` unless a write with this label has finished; return that write's rows.
 
@@ -101,61 +133,87 @@ class Table:
 
     def draft_once(self, label: str, produce: Callable[[], DataFrame]) -> Publish:
         """:meth:`append_once` in two steps: write the files now, and return the call that makes them count."""
-        if not label or not _LABEL.fullmatch(label):
+        if not _LABEL.fullmatch(label):
             raise ValueError(f"a label consists of letters, digits, '_', '.' and '-', unlike {label!r}")
-        finished = [write for write in self._writes() if write.label == label]
-        return partial(self._scan, finished) if finished else self._draft("append", label, produce())
+        if finished := self._labelled(label):
+            return partial(self._scan, finished.live[-1:], finished.written_columns)
+        return self._draft("append", label, produce())
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, the seed aside, for readers other than this class."""
-        return [write.folder for write in self._live_writes()]
+        return [f"{self.path}/{write.folder}" for write in self._newest().live]
 
     def superseded(self) -> list[str]:
         """The folders that were replaced, or abandoned before a later write, for a retention policy to expire."""
-        live = self._live_writes()
-        folders = set(Location(self.spark, self.path).find("table_write=*")) - {write.folder for write in live}
-        return [write.folder for write in _parse(folders) if live and write.number <= live[-1].number]
-
-    def _writes(self) -> list[_Write]:
-        markers = Location(self.spark, self.path).find(f"*/{_MARKER}")
-        return _parse(marker.removesuffix(f"/{_MARKER}") for marker in markers)
+        aside = [f"{_SET_ASIDE}/{name}" for name in self._at(_SET_ASIDE).find("*")]
+        return [f"{self.path}/{name}" for name in aside + self._dead_folders(self._newest())]
+
+    def _at(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def _version_file(self, number: int) -> Location:
+        return self._at(f"_versions/{number:08d}.json")
+
+    def _label_file(self, label: str) -> Location:
+        """Holds the number of the version that a labelled write was about to become."""
+        return self._at(f"_versions/label-{label}")
+
+    def _version(self, number: int) -> _Version:
+        stored = json.loads(self._version_file(number).read_text())
+        return _Version(**stored | {"live": [_Write(*write) for write in stored["live"]]})
+
+    def _newest(self) -> _Version:
+        """Versions are numbered without gaps, so doubling and halving finds the last one without a listing."""
+        absent = 1
+        while self._version_file(absent).exists():
+            absent *= 2
+        absent = bisect_left(range(absent), True, absent // 2 + 1, key=lambda n: not self._version_file(n).exists())
+        return self._version(absent - 1) if absent > 1 else _Version(0, "", {}, {}, [])
+
+    def _labelled(self, label: str) -> _Version | None:
+        number = int(self._label_file(label).read_text() or 0) if self._label_file(label).exists() else 0
+        if number and self._version_file(number).exists() and (version := self._version(number)).label == label:
+            return version
+        return None
+
+    def _columns(self, version: _Version) -> Schema:
+        if self.schema is None and not version.live:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return self.schema or version.columns
 
-    def _live_writes(self) -> list[_Write]:
-        writes = self._writes()
-        start = max((place for place, write in enumerate(writes) if write.kind == "replace"), default=0)
-        return writes[start:]
+    def _dead_folders(self, version: _Version) -> list[str]:
+        names = set(Location(self.spark, self.path).find(f"{WRITE}=*")) - {write.folder for write in version.live}
+        return sorted(name for name in names if name < f"{WRITE}={version.number + 1:08d}")
 
     def _draft(self, kind: str, label: str, rows: DataFrame) -> Publish:
         if self.schema is not None:
             rows = align_columns(rows, dict(rows.dtypes) | dict(self.schema))
-        number = max((write.number for write in self._writes()), default=0) + 1
-        folder = f"{self.path}/table_write={number:08d}-{kind}-{label}-{uuid4().hex[:12]}"
-        columns = dict(rows.dtypes)
-        rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **self.options, **NO_SUCCESS_FILE)
-
-        def publish() -> DataFrame:
-            Location(self.spark, f"{folder}/{_MARKER}").publish_text(json.dumps(columns))
-            return self._scan([_Write(number, kind, label, folder)], columns)
-
-        return publish
-
-    def _stored_columns(self, writes: list[_Write]) -> Schema:
-        if not writes:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        columns: dict[str, str] = {}
-        for write in writes:
-            columns |= json.loads(Location(self.spark, f"{write.folder}/{_MARKER}").read_text())
-        return columns
-
-    def _scan(self, writes: list[_Write], schema: Schema | None = None) -> DataFrame:
-        schema = schema or self._stored_columns(writes)
-        reader = self.spark.read.format(self.file_format).schema(ddl(schema)).options(**self.options)
-        folders = [write.folder for write in writes]
-        if self.partition_by is not None:
-            folders = [folder for folder in folders if Location(self.spark, folder).holds(f"{self.partition_by}=*")]
+        folder = f"{WRITE}={self._newest().number + 1:08d}-{kind}-{uuid4().hex[:12]}"
+        options = {**self.options, **NO_SUCCESS_FILE}
+        rows.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=self.partition_by, **options)
+        has_files = self.partition_by is None or self._at(folder).holds(f"{self.partition_by}=*")
+        return partial(self._publish, _Write(kind, folder, has_files), label, dict(rows.dtypes))
+
+    def _publish(self, write: _Write, label: str, columns: Schema) -> DataFrame:
+        last = self._newest()
+        kept_columns, kept = ({}, []) if write.kind == "replace" else (last.columns, last.live)
+        version = _Version(last.number + 1, label, columns, {**kept_columns, **columns}, [*kept, write])
+        if label:
+            self._label_file(label).write_text(str(version.number))
+        self._version_file(version.number).publish_text(json.dumps(version._asdict()))
+        if self.sets_aside:
+            for folder in self._dead_folders(version):
+                self._at(folder).move_to(self._at(f"{_SET_ASIDE}/{folder}"))
+        return self._scan([write], columns)
+
+    def _scan(self, writes: Sequence[_Write], schema: Schema) -> DataFrame:
+        return self._scan_with_folder(writes, schema).drop(WRITE)
+
+    def _scan_with_folder(self, writes: Sequence[_Write], schema: Schema) -> DataFrame:
+        schema = {**schema, WRITE: "string"}
+        folders = [f"{self.path}/{write.folder}" for write in writes if write.has_files]
         if not folders:
-            return align_columns(self.spark.range(0).select(), schema)
-        if self.partition_by is None:
-            return reader.load(folders)
+            return align_columns(self.spark.range(0).where("false").select(), schema)
+        reader = self.spark.read.format(self.file_format).schema(ddl(schema)).options(**self.options)
         rows = load_folders(self.spark, reader.option("basePath", self.path), folders)
-        return rows.selectExpr(*map(quoted, schema))
+        return rows.selectExpr(*map(quoted, schema)) if self.partition_by else rows

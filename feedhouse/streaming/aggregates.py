@@ -1,4 +1,4 @@
-"""Aggregates that Spark keeps in its state store, with every change passed on to a table."""
+"""Running aggregates of a stream, with every change passed on to a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,18 +7,36 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedhouse.feeds import LISTING_DETAILS, LISTING_KEYS
 from feedhouse.functions.dates import epoch_micros, from_epoch_micros
 from feedhouse.operators.collapse import first_known, total
-from feedhouse.operators.columns import blanks_to_null
+from feedhouse.operators.columns import blanks_to_null, stack
+from feedhouse.storage.scratch import materialize
 from feedhouse.streaming.inbox import each_increment
 from feedhouse.streaming.keyed_table import KeyedTable
 
 SPAN = ["feed", "span_start"]
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# What each answer adds to the figures of its spans.
+_ANSWER_FIGURES = {
+    "answers": "1",
+    "ok_answers": "int(status = 200)",
+    "not_found": "int(status = 404)",
+    "unauthorized": "int(status = 401)",
+    "no_answer": "int(status IS NULL)",
+    "other_answers": "int(status NOT IN (200, 401, 404))",
+    "body_bytes": "octet_length(body)",
+}
+
 
 def consolidate_continuously(reports: DataFrame, listings: KeyedTable) -> DataStreamWriter:
     """Keep each auction listing's first known values, by ``row_id``, in whatever order its reports arrive.
 
-    A report may come at any time, so no listing is forgotten. Use the RocksDB state store on a cluster.
+    A report may come at any time, so no listing is forgotten. The state would outgrow any heap, so a session that
+    has not chosen a state store is set to keep it on disk, in RocksDB.
     """
+    if reports.sparkSession.conf.get(_STATE_STORE, None) is None:
+        reports.sparkSession.conf.set(_STATE_STORE, _ROCKS_DB)
     best_known = blanks_to_null(reports).groupBy(*LISTING_KEYS).agg(
         F.min("row_id").alias("first_row_id"),
         F.count("*").alias("reports"),
@@ -28,25 +46,19 @@ def consolidate_continuously(reports: DataFrame, listings: KeyedTable) -> DataSt
     return each_increment(best_known, listings.update).outputMode("update")
 
 
-def monitor_answers(pages: DataFrame, spans: KeyedTable, lateness: str = "2 hours") -> DataStreamWriter:
+def monitor_answers(pages: DataFrame, spans: KeyedTable) -> DataStreamWriter:
     """Count vendor answers by status, per feed, in one-hour spans that start every quarter hour.
 
-    A span leaves the state once answers ``lateness`` past its end have been seen.
+    Each increment's counts are added to the stored ones, so an answer counts however late it comes.
     """
-    # A watermark needs an instant, so the zone-less time is taken for UTC and turned back afterwards.
-    timed = pages.withColumn("instant", F.timestamp_micros(epoch_micros("fetched_at")))
-    counts = (
-        timed.withWatermark("instant", lateness)
-        .groupBy("feed", F.window("instant", "1 hour", "15 minutes").alias("span_start"))
-        .agg(
-            F.count("*").alias("answers"),
-            F.expr("count_if(status = 200) AS ok_answers"),
-            F.expr("count_if(status = 404) AS not_found"),
-            F.expr("count_if(status = 401) AS unauthorized"),
-            F.expr("count_if(status IS NULL) AS no_answer"),
-            F.expr("count_if(status NOT IN (200, 401, 404)) AS other_answers"),
-            total(F.octet_length("body")).alias("body_bytes"),
-        )
-        .withColumn("span_start", from_epoch_micros(F.unix_micros("span_start.start")))
-    )
-    return each_increment(counts, spans.update).outputMode("update")
+    sums = [total(name).alias(name) for name in _ANSWER_FIGURES]
+
+    def add_up(answers: DataFrame, increment: int) -> None:
+        counted = materialize(answers.groupBy(*SPAN).agg(*sums))
+        spans.update(stack([counted, *spans.before(increment, counted)]).groupBy(*SPAN).agg(*sums), increment)
+
+    # The zone-less time is taken for UTC and turned back afterwards, so that the session's zone has no say.
+    span = F.window(F.timestamp_micros(epoch_micros("fetched_at")), "1 hour", "15 minutes")
+    figures = [F.expr(figure).alias(name) for name, figure in _ANSWER_FIGURES.items()]
+    spread = pages.select("feed", span.alias("span_start"), *figures)
+    return each_increment(spread.withColumn("span_start", from_epoch_micros(F.unix_micros("span_start.start"))), add_up)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedhouse.facts import with_proper_vin, with_report_day
 from feedhouse.functions.casts import to_int
 from feedhouse.operators.columns import blanks_to_null, stack
-from feedhouse.operators.joins import within_span_of
+from feedhouse.operators.joins import on_days_of
 from feedhouse.storage.table import Table
 from feedhouse.streaming.inbox import each_increment
 
@@ -69,13 +69,14 @@ class CrossFeedViews:
         self.pairs.append_once(label, lambda: self._new_pairs(arrived, increment))
 
     def _new_pairs(self, arrived: DataFrame, increment: int) -> DataFrame:
+        """New listings meet all statistics, and earlier listings the new statistics, so no pair is formed twice."""
         reach = f"INTERVAL {self.hours} HOURS"
-        reachable = arrived.selectExpr(f"stack(2, date(staged_at - {reach}), date(staged_at + {reach})) AS staged_day")
-        nearby = within_span_of(self.reports.read(), reachable, "staged_day")
+        days = arrived.selectExpr(f"explode(sequence(date(staged_at - {reach}), date(staged_at + {reach})))")
+        nearby = on_days_of(self.reports.read(), days, "staged_day")
+        earlier = nearby.where(F.col("increment") < increment)
+        sides = [(arrived, nearby), (earlier, arrived)]
         return (
-            _of_site(nearby, "listing")
-            .join(_of_site(nearby, "stats"), _CAR_DAY)
-            .where(F.greatest("listing_increment", "stats_increment") == increment)
+            stack(_of_site(ads, "listing").join(_of_site(stats, "stats"), _CAR_DAY) for ads, stats in sides)
             .where(f"abs(listing_staged_at - stats_staged_at) <= {reach}")
             .select("listing_row_id", "stats_row_id", *_CAR_DAY, "listing_vdp", "stats_vdp")
         )

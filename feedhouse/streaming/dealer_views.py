@@ -10,7 +10,7 @@ from feedhouse.facts import with_proper_vin, with_report_day
 from feedhouse.functions.casts import to_int
 from feedhouse.operators.collapse import of_first_row, total
 from feedhouse.operators.columns import blanks_to_null, stack
-from feedhouse.operators.joins import within_span_of
+from feedhouse.operators.joins import on_days_of
 from feedhouse.storage.scratch import materialize
 from feedhouse.storage.table import Table
 from feedhouse.streaming.inbox import each_increment
@@ -65,5 +65,6 @@ class DealerViews:
         typed = timely.withColumns({"vdp": to_int("vdps"), "srp": to_int("srps")})
         firsts = typed.groupBy(*_CAR_DAY).agg(*of_first_row(["vdp", "srp"], "row_id"))
         if counted.exists():
-            firsts = firsts.join(within_span_of(counted.read(), timely, "report_day"), _CAR_DAY, "left_anti")
+            same_days = on_days_of(counted.read(), timely.select("report_day"), "report_day")
+            firsts = firsts.join(same_days, _CAR_DAY, "left_anti")
         return counted.append_once(label, lambda: firsts)

@@ -11,8 +11,9 @@ from feedhouse.functions.dates import time_literal
 from feedhouse.functions.text import split_list
 from feedhouse.operators.collapse import collapse, earliest, first_known
 from feedhouse.operators.columns import transform_columns
-from feedhouse.operators.joins import first_claims, within_span_of
+from feedhouse.operators.joins import first_claims, on_days_of
 from feedhouse.schemas import WAREHOUSE_TABLES
+from feedhouse.storage.table import Table
 from feedhouse.warehouse.store import Run
 
 # Stands for an unknown start or end of an auction.
@@ -87,12 +88,22 @@ def reported_readings(listings: DataFrame) -> DataFrame:
 def new_readings(listings: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``odometer`` rows to add. Repeats within a batch all load, and so do readings without a date."""
     readings = reported_readings(listings)
-    return first_claims(readings, reading_identity(), "batch_id", within_span_of(stored, readings, "date_taken"))
+    same_days = on_days_of(stored, readings.select("date_taken"), "date_taken")
+    return first_claims(readings, reading_identity(), "batch_id", same_days)
 
 
-def new_auctions(listings: DataFrame, stored: DataFrame, run: Run) -> DataFrame:
+def with_end_day(auctions: DataFrame) -> DataFrame:
+    """Listings are stored with the date of their end, because Spark skips files by dates but not by zone-less times."""
+    return auctions.withColumn("end_day", F.coalesce("end_date", time_literal(UNKNOWN_TIME)).cast("date"))
+
+
+def rival_auctions(auctions: Table, listings: DataFrame) -> DataFrame:
+    """The stored listings that these can repeat: those that end on the same days."""
+    days = with_end_day(listings).select("end_day")
+    return on_days_of(auctions.read(lineage={"end_day": "date"}), days, "end_day", "end_date")
+
+
+def new_auctions(listings: DataFrame, auctions: Table, run: Run) -> DataFrame:
     """The ``auctions`` rows to add. Of one batch's listings with a new identity, equal ones load once."""
     rows = listings.withColumns(run.stamp("created_at")).select("batch_id", *WAREHOUSE_TABLES["auctions"])
-    known_end = {"end_date": F.nullif("end_date", time_literal(UNKNOWN_TIME))}
-    same_period = within_span_of(stored.withColumns(known_end), rows.withColumns(known_end), "end_date")
-    return first_claims(rows, listing_identity(), "batch_id", same_period).distinct()
+    return with_end_day(first_claims(rows, listing_identity(), "batch_id", rival_auctions(auctions, rows)).distinct())

@@ -1,23 +1,37 @@
-"""Rewriting the tables of a warehouse that many small appends have scattered over many files."""
+"""Rewriting the tables of a warehouse that many small writes have scattered over many files."""
+
+from pyspark.sql import DataFrame
 
 from feedhouse.feeds import FEEDS
 from feedhouse.schemas import WAREHOUSE_TABLES
-from feedhouse.storage.table import Table
+from feedhouse.warehouse.auctions import with_end_day
 from feedhouse.warehouse.history import compact
 from feedhouse.warehouse.store import Warehouse
-from feedhouse.warehouse.views import compact_views
+from feedhouse.warehouse.views import with_view_day
 
 
-def _rebalance(table: Table) -> None:
-    table.replace(table.read().hint("rebalance"))
+def rewrite(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Replace a warehouse table. Dated rows go in day order, so that later loads read only their own days' files."""
+    if name == "vehicle_views":
+        arranged = with_view_day(rows).orderBy("view_day", "id")
+    elif name == "auctions":
+        arranged = with_end_day(rows).orderBy("end_day", "vin", "auction_id")
+    elif name == "odometer":
+        arranged = rows.orderBy("date_taken", "vin")
+    else:
+        arranged = rows.hint("rebalance")
+    warehouse[name].replace(arranged)
 
 
 def compact_warehouse(warehouse: Warehouse) -> list[str]:
     """Rewrite each history and table that consists of several writes; return the folders no longer needed."""
-    rewrites = [(warehouse.history(feed), compact if feed.per_dealer else _rebalance) for feed in FEEDS.values()]
-    for name in WAREHOUSE_TABLES:
-        rewrites.append((warehouse[name], compact_views if name == "vehicle_views" else _rebalance))
-    for table, rewrite in rewrites:
-        if len(table.folders()) > 1:
-            rewrite(table)
-    return [folder for table, _ in rewrites for folder in table.superseded()]
+    histories = [warehouse.history(feed) for feed in FEEDS.values()]
+    for history in (history for history in histories if len(history.folders()) > 1):
+        if history.partition_by:
+            compact(history)
+        else:
+            history.replace(history.read().hint("rebalance"))
+    for name in (name for name in WAREHOUSE_TABLES if len(warehouse[name].folders()) > 1):
+        rewrite(warehouse, name, warehouse[name].read())
+    tables = histories + [warehouse[name] for name in WAREHOUSE_TABLES]
+    return [folder for table in tables for folder in table.superseded()]

@@ -1,6 +1,9 @@
 """Histories: all-text Parquet archives that keep the first row ever received for each key.
 
 A merge appends the rows with a new key and never rewrites what is stored, so its cost follows the batch.
+
+A feed's history gains a column for every field that a vendor adds. Its own bookkeeping, such as the row or page
+that a record came from, stands under names that begin with ``@``; a field whose name does so gets a second one.
 """
 
 from collections.abc import Sequence
@@ -9,61 +12,122 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.feeds import Feed, arrival_order
+from feedhouse.functions.text import quoted
 from feedhouse.operators.collapse import keep_first
 from feedhouse.operators.columns import align_columns, stack, stringify
-from feedhouse.operators.fields import distinct_names, field_values
+from feedhouse.operators.fields import distinct_names, widen
 from feedhouse.operators.joins import join_summary, within_span_of
 from feedhouse.schemas import text_columns
 from feedhouse.session import run_together
 from feedhouse.sources.delimited import FILE_NAME, MODIFIED_AT, RECORD_NO, read_delimited
-from feedhouse.storage.layout import DEALER_FOLDER, by_dealer, dealer_lanes, undivided
+from feedhouse.storage.layout import (
+    DEALER_FOLDER,
+    SHARED_FOLDER,
+    TASK,
+    by_dealer,
+    deal_to_tasks,
+    dealer_lanes,
+    own_folder,
+)
 from feedhouse.storage.scratch import materialize, temporary_tables
 from feedhouse.storage.table import Table
+from feedhouse.warehouse.landing import with_typed_origin
 from feedhouse.warehouse.store import Run, Warehouse
 
 _FILE_ORDER = (MODIFIED_AT, FILE_NAME, RECORD_NO)
 
+_OWN = "@"
+_LINEAGE = ("row_id", "page_id", "position", "batch_id", "staged_at")
+
+
+def _with_stored_keys(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Stored keys go through the same shuffle as the batch and sort before it by ``_arriving``, which spares a join."""
+    arriving = batch.withColumn("_arriving", F.lit(True))
+    return arriving if stored is None else stack([arriving, align_columns(stored, text_columns(*keys))])
+
 
 def unseen_rows(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first batch row, by ``order``, of each text key that is not stored. Nulls equal each other.
 
-    The stored keys go through the same shuffle as the batch and sort before it, which spares a join.
     A key column that the stored rows lack counts as null in them.
     """
-    if stored is None:
-        return keep_first(batch, keys, order)
-    stored_keys = align_columns(stored, text_columns(*keys))
-    both = stack([batch.withColumn("_arriving", F.lit(True)), stored_keys])
-    return keep_first(both, keys, ["_arriving", *order]).where("_arriving").drop("_arriving")
+    firsts = keep_first(_with_stored_keys(batch, stored, keys), keys, ["_arriving", *order])
+    return firsts.where("_arriving").drop("_arriving")
+
 
+def _field_names(warehouse: Warehouse, feed: Feed, batch: DataFrame, run: Run) -> list[str]:
+    """The lower-cased ``extras`` that become columns, each noted for the dealers whose rows name it.
 
-def _with_field_columns(warehouse: Warehouse, feed: Feed, batch: DataFrame, run: Run) -> DataFrame:
-    """Turn ``extras`` into lower-case columns, and note for each dealer the ones that its rows name."""
+    A field is ignored if it has the name of one of the feed's own columns, or of a column of a staged table.
+    """
+    own = batch.columns if "row_id" in batch.columns else ["dealer_id", *feed.staged_columns]
     named = batch.select("dealer_id", F.explode("extras.field_name").alias("column_name"))
     named = named.withColumn("column_name", F.lower("column_name")).distinct()
-    named = named.where(~F.col("column_name").isin("", "row_id", DEALER_FOLDER, *batch.columns))
+    named = named.where(~F.col("column_name").isin("", *own))
     known = warehouse.history_columns(feed)
     known.append_once(run.label(feed), lambda: join_summary(named, known.read(), named.columns, "left_anti"))
+    return distinct_names(known.read(), F.array("column_name"))
+
+
+def field_column(name: str) -> str:
+    """The column of a feed's history that holds a vendor's lower-cased field."""
+    return _OWN + name if name.startswith(_OWN) else name
+
 
-    lowered = F.expr("struct(transform(extras.field_name, name -> lower(name)) AS names, extras.field_value AS values)")
-    columns = field_values("extras.names", "extras.values", distinct_names(known.read(), F.array("column_name")))
-    return batch.withColumn("extras", lowered).withColumns(columns).drop("extras")
+def _as_archived(rows: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    names = {name: _OWN + name if name in _LINEAGE else name for name in rows.columns if name != "extras"}
+    kept = [f"CAST({quoted(name)} AS string) AS {quoted(archived)}" for name, archived in names.items()]
+    if fields:
+        rows = rows.withColumn("_names", F.expr("transform(extras.field_name, name -> lower(name))"))
+    return widen(rows, kept, "_names", "extras.field_value", {name: field_column(name) for name in fields})
+
+
+def as_feed_rows(archived: DataFrame, feed: Feed) -> DataFrame:
+    """Rows of a feed's history with their lineage as it arrived, and without the fields that vendors added."""
+    lineage = [f"{quoted(_OWN + name)} AS {name}" for name in _LINEAGE if _OWN + name in archived.columns]
+    return with_typed_origin(archived.selectExpr(*lineage, *["dealer_id"] * feed.per_dealer, *feed.staged_columns))
+
+
+def of_dealer_days(stored: DataFrame, dealer_days: DataFrame) -> DataFrame:
+    """The rows of a divided history for a stored, counted list of dealers and report dates.
+
+    The join is on the folder, so Spark reads no other dealer's files; the span of the dates skips those of other days.
+    """
+    wanted = dealer_days.where("count > 0").select(
+        F.explode(F.array(own_folder(), F.lit(SHARED_FOLDER))).alias("_folder"),
+        F.struct("dealer_id", "report_date").alias("_wanted"),
+    )
+    is_wanted = F.expr(f"{quoted(DEALER_FOLDER)} = _folder AND struct(dealer_id, report_date) = _wanted")
+    return within_span_of(stored, dealer_days, "report_date").join(wanted, is_wanted, "left_semi")
 
 
 def _new_dealer_rows(warehouse: Warehouse, feed: Feed, batch: DataFrame, run: Run, divide: bool) -> DataFrame:
-    """Only the batch's own dealer-days are compared, so one late dealer does not draw in weeks of everyone's rows."""
-    history, scope = warehouse.history(feed), feed.history_scope
-    rows, dealer_days, stored = run_together(
+    """The rows are shuffled once, to the tasks that write their dealers, and lose their repeats there.
+
+    Only the batch's own dealer-days are compared, so one late dealer does not draw in weeks of everyone's rows.
+    """
+    history, keys, order = warehouse.history(feed), feed.history_key, arrival_order(batch)
+    fields, dealer_days, stored = run_together(
         warehouse.spark,
-        lambda: _with_field_columns(warehouse, feed, batch, run) if "extras" in batch.columns else batch,
-        lambda: materialize(batch.groupBy(*scope).count()),
-        lambda: history.read() if history.exists() else None,
+        lambda: _field_names(warehouse, feed, batch, run) if "extras" in batch.columns else [],
+        lambda: materialize(batch.groupBy(*feed.history_scope).count()),
+        lambda: history.read().select(*keys, DEALER_FOLDER) if history.exists() else None,
     )
-    if stored is not None:
-        stored = join_summary(within_span_of(stored, dealer_days, *scope), dealer_days, scope, "left_semi")
-    unseen = stringify(unseen_rows(rows, stored, feed.history_key, arrival_order(batch)))
-    sizes = dealer_days.groupBy("dealer_id").agg(F.sum("count").alias("count"))
-    return by_dealer(unseen, dealer_lanes(sizes)) if divide else undivided(unseen)
+    stored = None if stored is None else of_dealer_days(stored, dealer_days)
+    if not divide:
+        unseen = unseen_rows(batch, stored, keys, order)
+        return _as_archived(unseen.withColumn(DEALER_FOLDER, F.lit(SHARED_FOLDER)), fields)
+
+    rows, order = _with_stored_keys(batch, stored, keys), ["_arriving", *order]
+    sizes = dealer_days.groupBy("dealer_id").agg(F.sum("count").alias("count"), F.max("count").alias("peak"))
+    lanes = dealer_lanes(sizes)
+    split = lanes.selectExpr("nvl(dealer_id, '') AS dealer_id", "peak > count / lanes AS is_crowded").collect()
+    if crowded := [dealer.dealer_id for dealer in split if dealer.is_crowded]:
+        # One key can outgrow a lane only within so large a day. Such dealers' repeats are thinned out beforehand.
+        is_crowded = F.coalesce("dealer_id", F.lit("")).isin(crowded)
+        rows = stack([rows.where(~is_crowded), keep_first(rows.where(is_crowded), keys, order)])
+    firsts = keep_first(deal_to_tasks(rows, lanes if split else None, keys), keys, order, [DEALER_FOLDER, TASK])
+    return _as_archived(firsts.where("_arriving").drop("_arriving", TASK), fields)
 
 
 def merge_history(
@@ -82,7 +146,7 @@ def merge_history(
         if feed.per_dealer:
             return _new_dealer_rows(warehouse, feed, batch, run, divide)
         stored = within_span_of(history.read(), batch, *feed.history_scope) if history.exists() else None
-        return stringify(unseen_rows(batch, stored, feed.history_key, arrival_order(batch)))
+        return _as_archived(unseen_rows(batch, stored, feed.history_key, arrival_order(batch)))
 
     with temporary_tables(warehouse.spark):
         return history.append_once(run.label(feed), new_rows)
@@ -122,11 +186,12 @@ def merge_stock_lists(history: Table, converted: DataFrame) -> DataFrame:
     oldest file stays.
     """
     with temporary_tables(history.spark):
-        files = materialize(converted).withColumn("header", F.expr("transform(get(records, 0), name -> lower(name))"))
-        cells = field_values("header", "cells", filter(None, distinct_names(files, "header")))
-        origin = {FILE_NAME: F.col("file_name"), MODIFIED_AT: F.col("modified_at"), RECORD_NO: F.col("record_no")}
-        records = files.selectExpr("*", "posexplode(records) AS (record_no, cells)").where("record_no > 0")
-        return _archive_records(history, records.select(*[cell.alias(name) for name, cell in (origin | cells).items()]))
+        converted = materialize(converted)
+        headers = converted.where("record_no = 0").selectExpr("path", "transform(cells, name -> lower(name)) AS header")
+        columns = {name: name for name in distinct_names(headers, "header") if name}
+        origin = [f"{name[1:]} AS {quoted(name)}" for name in (FILE_NAME, MODIFIED_AT, RECORD_NO)]
+        records = converted.where("record_no > 0").join(headers, "path")
+        return _archive_records(history, widen(records, origin, "header", "cells", columns))
 
 
 def files_per_dealer(stored: DataFrame) -> DataFrame:

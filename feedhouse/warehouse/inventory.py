@@ -1,28 +1,46 @@
 """The ads now on offer, kept current by merging each delivery of listing rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.facts import AD, ad_rows
 from feedhouse.operators.collapse import collapse
+from feedhouse.storage.scratch import materialize, temporary_tables
 from feedhouse.storage.table import Table
 
 _STATE = ("row_id", "vin", "price", "last_day", "deleted")
 
+# After this many merges the outdated rows are left behind, so that reading does not slow down without end.
+_COMPACT_EVERY = 32
+
+
+def inventory_table(spark: SparkSession, path: str) -> Table:
+    """The table under ``path`` that holds one row per ad."""
+    return Table(spark, path, key=AD)
+
+
+def _one_row_per_ad(rows: DataFrame) -> DataFrame:
+    latest = F.min_by(F.struct(*_STATE), F.struct(-F.unix_date("last_day"), "row_id"))
+    merged = collapse(rows, AD, F.min("first_day").alias("first_day"), latest.alias("state"))
+    return merged.select(*AD, "first_day", "state.*")
+
 
 def merge_inventory(inventory: Table, listings: DataFrame) -> None:
     """Let each ad be described by its row for the latest day; of several, the first received.
 
     Deleted ads stay in the table as tombstones, so that a late or replayed row cannot revive them. The
-    result is therefore the same however deliveries are cut, ordered or repeated.
+    result is therefore the same however deliveries are cut, ordered or repeated. Only changed ads are written.
     """
     rows = ad_rows(listings).withColumns({"first_day": F.col("report_day"), "last_day": F.col("report_day")})
-    known = rows.select(*AD, "first_day", *_STATE)
-    if inventory.exists():
-        known = known.unionByName(inventory.read())
-    latest = F.min_by(F.struct(*_STATE), F.struct(-F.unix_date("last_day"), "row_id"))
-    merged = collapse(known, AD, F.min("first_day").alias("first_day"), latest.alias("state"))
-    inventory.replace(merged.select(*AD, "first_day", "state.*"))
+    with temporary_tables(inventory.spark):
+        changed = _one_row_per_ad(rows)
+        if inventory.exists():
+            delivered = materialize(changed)
+            known = inventory.read().join(delivered, list(AD), "left_semi")
+            changed = _one_row_per_ad(delivered.unionByName(known)).subtract(known)
+        inventory.upsert(changed)
+    if len(inventory.folders()) > _COMPACT_EVERY:
+        inventory.replace(inventory.read())
 
 
 def ads_on_offer(inventory: Table) -> DataFrame:

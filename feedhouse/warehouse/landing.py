@@ -26,8 +26,7 @@ def conform(
 
     Renaming a column that the rows lack is ignored, but lacking a listed column is an error.
     """
-    renamed = rows.withColumnsRenamed(dict(new_names))
-    return select_listed(with_lineage(renamed, source, run) if source else renamed, columns)
+    return select_listed(with_lineage(rows, source, run) if source else rows, columns, new_names)
 
 
 def to_landing(staged: DataFrame, feed: Feed, run: Run) -> DataFrame:

@@ -67,7 +67,7 @@ def _additions(warehouse: Warehouse, feed: Feed, rows: DataFrame, run: Run) -> d
         "vehicles": lambda: describe(first_seen(rows, warehouse["vehicles"].read()), catalog().ids, run),
         "vehicle_views": lambda: new_views(rows, feed, warehouse["vehicle_views"]),
         "odometer": lambda: new_readings(rows, warehouse["odometer"].read()),
-        "auctions": lambda: new_auctions(rows, warehouse["auctions"].read(), run),
+        "auctions": lambda: new_auctions(rows, warehouse["auctions"], run),
     }
 
 

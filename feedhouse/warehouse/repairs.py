@@ -53,7 +53,7 @@ def _lasting_ids(makes: DataFrame, models: DataFrame) -> DataFrame:
 def fold_repeated_names(warehouse: Warehouse, run: Run) -> DataFrame:
     """Keep one make and one model per normalised name, and point every vehicle at the two that it belongs to.
 
-    Vehicles are rewritten first and makes last, so that no id dangles wherever the job stops. Returns
+    Vehicles are corrected first and makes last, so that no id dangles wherever the job stops. Returns
     the vehicles whose ids changed, with ``old_make_id`` and ``old_model_id``. Orphans are left alone.
     """
     makes, models, vehicles = (warehouse[name].read() for name in ("car_make", "car_model", "vehicles"))
@@ -67,9 +67,8 @@ def fold_repeated_names(warehouse: Warehouse, run: Run) -> DataFrame:
             "model_id": F.coalesce("lasting_model", "model_id"),
         }
     )
-    has_moved = F.expr("make_id != old_make_id OR model_id != old_model_id")
-    repointed = repointed.withColumn("date_updated", F.when(has_moved, now).otherwise(F.col("date_updated")))
-    warehouse["vehicles"].replace(repointed.select(*vehicles.columns))
+    moved = repointed.where("make_id != old_make_id OR model_id != old_model_id").withColumn("date_updated", now)
+    moved = warehouse["vehicles"].upsert(moved.select(*vehicles.columns, "old_make_id", "old_model_id"))
 
     kept_models = (
         models.join(lasting.withColumnRenamed("model_id", "id_car_model"), "id_car_model", "left")
@@ -79,4 +78,4 @@ def fold_repeated_names(warehouse: Warehouse, run: Run) -> DataFrame:
     )
     warehouse["car_model"].replace(kept_models.select(*models.columns))
     warehouse["car_make"].replace(makes.join(make_ids(makes), "id_car_make", "left_semi"))
-    return repointed.where(has_moved).select("vin", "old_make_id", "old_model_id", "make_id", "model_id")
+    return moved.select("vin", "old_make_id", "old_model_id", "make_id", "model_id")

@@ -14,6 +14,9 @@ from feedhouse.storage.filesystem import Location
 from feedhouse.storage.layout import DEALER_FOLDER
 from feedhouse.storage.table import Table
 
+# The tables whose rows can be corrected one by one.
+_KEYS = {"vehicles": ("vin",), "vehicle_views": ("id",)}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -50,7 +53,7 @@ class Warehouse:
         seed = self.seed_dir and table_path(self.seed_dir, name)
         if seed and not Location(self.spark, seed).exists():
             seed = None
-        return Table(self.spark, f"{self.path}/{name}", WAREHOUSE_TABLES[name], seed)
+        return Table(self.spark, f"{self.path}/{name}", WAREHOUSE_TABLES[name], seed, key=_KEYS.get(name, ()))
 
     def pages(self) -> Table:
         """Vendor answers as they were fetched."""
@@ -80,7 +83,7 @@ class Warehouse:
 
     def landing(self, feed: Feed) -> Table:
         """The feed's latest rows, as text under the names that the loads use."""
-        return Table(self.spark, f"{self.path}/landing/{feed.name}")
+        return Table(self.spark, f"{self.path}/landing/{feed.name}", sets_aside=True)
 
     def quarantine(self, feed: Feed) -> Table:
         """Every row of the batches that were held back for a bad value."""

@@ -1,6 +1,6 @@
 """Vehicles: one row per VIN, written by whichever feed sees the car first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.feeds import arrival_order
@@ -29,12 +29,17 @@ _AD_FACTS = ("vehiclemake", "vehiclemodel", "vehicleyear")
 _ID_NAMES = {"id_car_make": "make_id", "id_car_model": "model_id"}
 
 
+def _known_among(stored: DataFrame, batch: DataFrame, key: Column) -> DataFrame:
+    """The stored VINs that a stored batch has too. While that is small it is broadcast, and no vehicle is shuffled."""
+    return stored.select("vin").join(batch.select(key.alias("wanted")).distinct(), key == F.col("wanted"), "left_semi")
+
+
 def first_ads(landing: DataFrame, stored: DataFrame) -> DataFrame:
     """For each VIN that is not stored, spelled exactly so, its rows in the first batch that names make and model."""
     names_both = F.expr("count(vehiclemake) > 0 AND count(vehiclemodel) > 0 AS names_both")
     per_batch = landing.where("vin IS NOT NULL").groupBy("vin", "batch_id").agg(names_both)
-    first_batches = per_batch.where("names_both").groupBy("vin").agg(F.min("batch_id").alias("batch_id"))
-    newcomers = materialize(first_batches.join(stored.select("vin"), "vin", "left_anti"))
+    firsts = materialize(per_batch.where("names_both").groupBy("vin").agg(F.min("batch_id").alias("batch_id")))
+    newcomers = firsts.join(_known_among(stored, firsts, F.col("vin")), "vin", "left_anti")
     return join_summary(landing, newcomers, ["vin", "batch_id"], "left_semi")
 
 
@@ -51,7 +56,8 @@ def listed_vehicles(ads: DataFrame, ids: DataFrame, run: Run) -> DataFrame:
 
 def first_listings(listings: DataFrame, stored: DataFrame) -> DataFrame:
     """For each VIN that is not stored in any case, the auction listings of the first batch that names its model."""
-    return first_claims(listings.dropna(subset=["vin", *NAMES]), [F.upper("vin")], "batch_id", stored)
+    named, key = listings.dropna(subset=["vin", *NAMES]), F.upper("vin")
+    return first_claims(named, [key], "batch_id", _known_among(stored, named, key))
 
 
 def described_vehicles(listings: DataFrame, ids: DataFrame) -> DataFrame:
@@ -74,8 +80,8 @@ def auctioned_vehicles(listings: DataFrame, ids: DataFrame, run: Run) -> DataFra
 def fill_descriptions(vehicles: Table, reports: DataFrame, run: Run) -> DataFrame:
     """Fill the missing descriptions of stored vehicles from auction reports with the same proper VIN.
 
-    A stored value is never overwritten. Returns the vehicles that gained one, with ``columns_filled``;
-    if there are none, the table is left alone.
+    A stored value is never overwritten. Returns the vehicles that gained one, with ``columns_filled``.
+    Only these are written.
     """
     stored = vehicles.read()
     per_car = reports.withColumnsRenamed(WAREHOUSE_NAMES).withColumn("car", proper_vin("vin"))
@@ -92,6 +98,5 @@ def fill_descriptions(vehicles: Table, reports: DataFrame, run: Run) -> DataFram
         .drop("car", "reported")
     )
     if not filled.isEmpty():
-        untouched = stored.join(filled.select("vin"), "vin", "left_anti")
-        vehicles.replace(untouched.unionByName(filled.drop("columns_filled")))
+        vehicles.upsert(filled.drop("columns_filled"))
     return filled

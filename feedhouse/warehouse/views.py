@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedhouse.feeds import VIN_STATS, Feed, arrival_order
 from feedhouse.functions.casts import to_day, to_int, to_time
 from feedhouse.operators.columns import stack
-from feedhouse.operators.joins import first_claims, join_summary, not_stored, within_span_of
+from feedhouse.operators.joins import first_claims, join_summary, not_stored, on_days_of
 from feedhouse.operators.ordered import next_free, with_unique_ids
 from feedhouse.session import run_together
 from feedhouse.storage.scratch import materialize
@@ -15,15 +15,14 @@ from feedhouse.storage.table import Table
 VIEW_KEY = ["vin", "date_occurred"]
 
 
-def _with_day(views: DataFrame) -> DataFrame:
+def with_view_day(views: DataFrame) -> DataFrame:
     """Views are stored with their date, because Spark skips Parquet files by dates but not by zone-less times."""
     return views.withColumn("view_day", F.expr("date(date_occurred)"))
 
 
 def _next_id(views: Table) -> int:
     """The last write usually has the highest id, and then no other file has to be read."""
-    floor = next_free(views.latest().select("id")) if views.folders() else 1
-    return next_free(views.read().select("id"), at_least=floor)
+    return next_free(views.read().select("id"), at_least=next_free(views.latest().select("id")))
 
 
 def reported_views(landing: DataFrame, feed: Feed) -> DataFrame:
@@ -44,7 +43,7 @@ def reported_views(landing: DataFrame, feed: Feed) -> DataFrame:
 def rivals(views: Table, reported: DataFrame, feed: Feed) -> DataFrame:
     """The stored views that reported ones can collide with: those of the same source and days."""
     same_source = views.read(lineage={"view_day": "date"}).where(F.col("source") == feed.name)
-    return within_span_of(same_source, _with_day(reported), "view_day", "date_occurred")
+    return on_days_of(same_source, with_view_day(reported).select("view_day"), "view_day", "date_occurred")
 
 
 def new_views(landing: DataFrame, feed: Feed, views: Table) -> DataFrame:
@@ -55,23 +54,23 @@ def new_views(landing: DataFrame, feed: Feed, views: Table) -> DataFrame:
     """
     reported = reported_views(landing, feed)
     stored, first_id = run_together(views.spark, lambda: rivals(views, reported, feed), lambda: _next_id(views))
-    return with_unique_ids(_with_day(first_claims(reported, VIEW_KEY, "batch_id", stored)), "id", first_id)
+    return with_unique_ids(with_view_day(first_claims(reported, VIEW_KEY, "batch_id", stored)), "id", first_id)
 
 
 def view_changes(reported: DataFrame, feed: Feed, views: Table) -> DataFrame:
     """What it takes to bring stored views in line with the latest report of each complete key.
 
-    One row per key to ``insert`` and per stored row to ``update``, the latter with its ``id``, ``old_vdp``
-    and ``old_srp``. A reported null leaves the stored count alone.
+    One row per key to ``insert`` and per stored row to ``update``, the latter with its own ``id`` and
+    ``date_created`` and with ``old_vdp`` and ``old_srp``. A reported null leaves the stored count alone.
     """
     latest = materialize(
         reported.dropna(subset=VIEW_KEY)
         .groupBy("source", *VIEW_KEY)
         .agg(*[F.max_by(name, "row_id").alias(name) for name in ("row_id", "vdp", "srp", "date_created")])
     )
-    known = rivals(views, latest, feed).selectExpr("id", *VIEW_KEY, "vdp AS old_vdp", "srp AS old_srp")
+    known = rivals(views, latest, feed).selectExpr("id", *VIEW_KEY, "date_created", "vdp AS old_vdp", "srp AS old_srp")
     updates = (
-        join_summary(known, latest, VIEW_KEY)
+        join_summary(known, latest.drop("date_created"), VIEW_KEY)
         .withColumns({"vdp": F.coalesce("vdp", "old_vdp"), "srp": F.coalesce("srp", "old_srp")})
         .where("NOT (vdp <=> old_vdp AND srp <=> old_srp)")
     )
@@ -80,25 +79,9 @@ def view_changes(reported: DataFrame, feed: Feed, views: Table) -> DataFrame:
 
 
 def correct_views(views: Table, landing: DataFrame, feed: Feed) -> DataFrame:
-    """Apply :func:`view_changes` to the table in one all-or-nothing write, and return them.
-
-    The table is rewritten only if a stored row changes; new keys alone are appended.
-    """
-    stored = views.read()
+    """Apply :func:`view_changes` in one all-or-nothing write of the changed rows alone, and return them."""
     changes = materialize(view_changes(reported_views(landing, feed), feed, views))
-    if changes.isEmpty():
-        return changes
-    inserted = with_unique_ids(changes.where("change_kind = 'insert'"), "id", _next_id(views)).select(*stored.columns)
-    updates = changes.where("change_kind = 'update'").selectExpr("id", "vdp AS new_vdp", "srp AS new_srp")
-    if updates.isEmpty():
-        views.append(_with_day(inserted))
-    else:
-        counts = {"vdp": F.coalesce("new_vdp", "vdp"), "srp": F.coalesce("new_srp", "srp")}
-        corrected = stored.join(updates, "id", "left").withColumns(counts).select(*stored.columns)
-        views.replace(_with_day(corrected.unionByName(inserted)))
+    if not changes.isEmpty():
+        identified = with_unique_ids(changes, "new_id", _next_id(views)).withColumn("id", F.coalesce("id", "new_id"))
+        views.upsert(with_view_day(identified.select(*views.schema)))
     return changes
-
-
-def compact_views(views: Table) -> None:
-    """Rewrite the views in day order, so that later loads read the files of their own days only."""
-    views.replace(_with_day(views.read()).orderBy("view_day", "id"))

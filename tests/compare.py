@@ -1,4 +1,4 @@
-"""Running DuckDB SQL over a data folder, and comparing results regardless of row order."""
+"""Running DuckDB SQL over a data folder, comparing results regardless of row order, and seeing what was read."""
 
 import math
 from collections import Counter
@@ -44,3 +44,21 @@ def assert_same_rows(actual, expected) -> None:
     for one, other in zip(sorted(actual, key=order), sorted(expected, key=order), strict=True):
         floats = [pair for pair in zip(one, other, strict=True) if isinstance(pair[0], float)]
         assert all(math.isclose(*pair, rel_tol=1e-9, abs_tol=1e-12) for pair in floats), f"{one} is not {other}"
+
+
+def scan_metric(rows, folder_name: str, metric: str) -> int:
+    """Collect the rows, and add up a metric of the scans of the folders with this name."""
+
+    def scans(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            yield node
+        elif kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            yield from scans(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        for place in range(node.children().size()):
+            yield from scans(node.children().apply(place))
+
+    rows.collect()
+    found = scans(rows._jdf.queryExecution().executedPlan())
+    own = [scan for scan in found if f"/{folder_name}/" in scan.relation().location().rootPaths().toString()]
+    return sum(scan.longMetric(metric).value() for scan in own)

@@ -5,24 +5,22 @@ import io
 import os
 import re
 from datetime import datetime
-from pathlib import Path
-from urllib.parse import unquote, unquote_plus, urlparse
 
 import pytest
 
 from feedhouse.feeds import VIN_STATS
+from feedhouse.plans.context import own_drop_folder
 from feedhouse.plans.histories import merge_dropped_history
-from feedhouse.plans.ingest import ingest_dropped_files
+from feedhouse.plans.ingest import file_manifest, ingest_dropped_files
 from feedhouse.plans.streams import stream_dropped_files
 from feedhouse.sources.delimited import read_delimited, stage_rows
-from feedhouse.sources.drop_folder import list_files, read_files
-from feedhouse.sources.stock_lists import convert_files, staged_lists, to_staged_text
-from feedhouse.sources.tables import read_table
+from feedhouse.sources.drop_folder import find_files, list_files
+from feedhouse.sources.stock_lists import StagedLists, convert_files
 from feedhouse.storage.table import Table
 from feedhouse.warehouse.history import merge_stock_lists
 from feedhouse.warehouse.landing import land_files
 from tests.compare import assert_same_rows
-from tests.odd_tables import TEXTS
+from tests.odd_tables import TEXTS, write_tables
 
 
 def parse(text: str, delimiter: str) -> list[list[str]]:
@@ -51,6 +49,7 @@ def test_staged_cells_come_back_unchanged(spark, tmp_path, per_dealer):
     expected = [(text or None, "007", text or None) for text in texts]
     assert_same_rows(files.read().select("a", "dealer_id", "b").collect(), expected)
     assert_same_rows(read_delimited(spark, files.folders(), ",").drop("row_id").collect(), expected)
+    assert spark.read.options(**files.options).csv(str(tmp_path)).count() == len(texts)
 
 
 def test_the_header_covers_the_extras_of_all_rows(spark, tmp_path):
@@ -61,11 +60,18 @@ def test_the_header_covers_the_extras_of_all_rows(spark, tmp_path):
     assert_same_rows(staged.collect(), [(1, "A", None, None, None), (2, "B", "y", "x", "z")])
 
 
+def test_any_number_of_field_names_can_be_staged(spark, tmp_path):
+    extras = "transform(sequence(0, 10000), n -> struct('f' || n AS field_name, string(n) AS field_value))"
+    stage_rows(spark.range(1, numPartitions=1).selectExpr("id AS row_id", f"{extras} AS extras"), str(tmp_path), ",")
+    ((header, cells),) = [parse(file.read_text(), ",") for file in tmp_path.glob("*/part-*")]
+    assert dict(zip(header, cells, strict=True)) == {"row_id": "0"} | {f"f{n}": str(n) for n in range(10_001)}
+
+
 def test_landing_picks_each_files_columns_by_its_own_header(tmp_path, warehouse, run):
     (tmp_path / "one.csv").write_text("row_id,batch_id,report_date,vin,vdps,srps\n1,5,2024-01-09,NA,01,\n")
     (tmp_path / "two.csv").write_text("SRPS,leads,vin,vdps,vin,report_date,batch_id,row_id\n7,0, b ,2,other,bad,5,2\n")
-    (tmp_path / "dos.csv").write_bytes(b'row_id,batch_id,report_date,vin,vdps,srps\r\n3,5,,"a\nb",4,9\r\n')
-    paths = [str(tmp_path / name) for name in ("one.csv", "missing.csv", "two.csv", "dos.csv")]
+    (tmp_path / "dos 1%.csv").write_bytes(b'row_id,batch_id,report_date,vin,vdps,srps\r\n3,5,,"a\nb",4,9\r\n')
+    paths = [str(tmp_path / name) for name in ("one.csv", "missing.csv", "two.csv", "dos 1%.csv")]
     landed = land_files(warehouse.landing(VIN_STATS), paths, VIN_STATS, run)
     assert_same_rows(
         landed.select("row_id", "vin", "vdp", "srp", "date_occurred").collect(),
@@ -88,8 +94,9 @@ def test_plain_files_in_a_drop_folder(spark, tmp_path):
     for name, content in {"north/a b.txt": b'vin;note\r\n1;"caf\xe9\nx"', "empty.txt": b"", ".partial": b"x"}.items():
         (tmp_path / name).write_bytes(content)
         os.utime(tmp_path / name, (86_400, 86_400))
-    converted = convert_files(read_files(spark, str(tmp_path), delimiter=";"))
-    assert converted.collect() == [("a b.txt", datetime(1970, 1, 2), [["vin", "note"], ["1", "café x"]])]
+    converted = convert_files(find_files(spark, str(tmp_path), delimiter=";"))
+    expected = [("a b.txt", datetime(1970, 1, 2), cells) for cells in (["vin", "note"], ["1", "café x"])]
+    assert converted.select("file_name", "modified_at", "cells").collect() == expected
     listed = list_files(spark, str(tmp_path)).selectExpr("file_name", "size_bytes", "modified_at", "digest IS NULL")
     modified = datetime(1970, 1, 2)
     assert_same_rows(listed.collect(), [("a b.txt", 20, modified, False), ("empty.txt", 0, modified, True)])
@@ -101,15 +108,28 @@ def test_dropped_files_are_split_like_csv(spark, odd_dir, stock_lists):
 
 
 def test_other_readers_can_take_the_staged_lists(spark, odd_dir, stock_lists, tmp_path):
-    staged = staged_lists(spark, str(tmp_path))
+    staged, files = StagedLists(spark, str(tmp_path)), find_files(spark, own_drop_folder(spark, odd_dir))
     for _ in range(2):
-        staged.replace(to_staged_text(convert_files(read_table(spark, odd_dir, "dropped_files"))))
-    (folder,) = staged.folders()
-    found = {
-        unquote_plus(unquote(file.parent.name.removeprefix("file="))): parse(file.read_text("utf-8"), "^")
-        for file in Path(urlparse(folder).path).glob("*/part-*")
-    }
-    assert {name: records for name, records in found.items() if records} == stock_lists
+        staged.replace(files)
+    names = dict(staged.names.read().collect())
+    found = [
+        (names[file.parent.name.removeprefix("file=")], parse(file.read_text("utf-8"), "^"))
+        for file in tmp_path.glob("[!_]*/*/part-*")
+    ]
+    assert_same_rows(found, stock_lists.items())
+    assert spark.read.text(str(tmp_path)).count() == sum(map(len, stock_lists.values()))
+
+
+def test_files_of_any_name_and_of_many_records_are_ingested_and_listed(spark, tmp_path):
+    lines = {"é" * 300 + ".csv": ["vin"], "😀" * 255: list(map(str, range(10_000)))}
+    contents = {name: "\n".join(records).encode() for name, records in lines.items()}
+    note = {"modified_at": datetime(2024, 1, 9), "field_delimiter": ";"}
+    files = [note | {"file_name": name, "content": content} for name, content in contents.items()]
+    data_dir = write_tables(tmp_path, dropped_files=files)
+    expected = [(name, number, [cell]) for name, records in lines.items() for number, cell in enumerate(records)]
+    assert_same_rows(ingest_dropped_files(spark, data_dir).collect(), expected)
+    listed = [(name, len(content), note["modified_at"], name, "new") for name, content in contents.items()]
+    assert_same_rows(file_manifest(spark, data_dir).collect(), listed)
 
 
 @pytest.mark.parametrize("increments", [1, 4])
@@ -133,7 +153,7 @@ def test_stock_lists_merge_without_repeats(spark, odd_dir, stock_lists):
 
 
 def test_merging_stock_lists_again_adds_nothing(spark, odd_dir, tmp_path):
-    history, converted = Table(spark, str(tmp_path)), convert_files(read_table(spark, odd_dir, "dropped_files"))
+    history, converted = Table(spark, str(tmp_path)), convert_files(find_files(spark, own_drop_folder(spark, odd_dir)))
     merge_stock_lists(history, converted.where("modified_at < '2024-01-03'"))
     merge_stock_lists(history, converted)
     assert merge_stock_lists(history, converted).isEmpty()

@@ -1,10 +1,22 @@
+import json
+from datetime import date
+
 from feedhouse.feeds import LISTINGS, VIN_STATS
-from feedhouse.plans.histories import compact_history
-from feedhouse.sources.tables import read_staged
+from feedhouse.plans.histories import compact_history, widen_history_columns
+from feedhouse.plans.ingest import land_vin_stats
+from feedhouse.sources.tables import read_staged, read_table
 from feedhouse.storage.layout import DEALER_FOLDER, SHARED_FOLDER
-from feedhouse.warehouse.history import compact, merge_history
+from feedhouse.storage.scratch import materialize
+from feedhouse.storage.table import Table
+from feedhouse.warehouse.history import compact, field_column, files_per_dealer, merge_history, of_dealer_days
 from feedhouse.warehouse.store import Run
-from tests.compare import assert_same_rows, sql_rows
+from feedhouse.warehouse.sync import sync_feeds
+from tests.compare import assert_same_rows, scan_metric, sql_rows
+from tests.odd_tables import write_tables
+
+# Fields that a vendor might add, named like landing, lineage and helper columns.
+CLASHING_FIELDS = """vdp srp date_occurred source position page_id dealer_folder _folder _lanes _cells _arriving
+    _metadata @dealer @write @page_id""".split()
 
 
 def stats(spark, *rows):
@@ -68,3 +80,57 @@ def test_the_compaction_job_accounts_for_every_dealer(spark, odd_dir):
             count(DISTINCT date_trunc('week', staged_at)), 1 FROM staged_listings GROUP BY dealer_id""",
     )
     assert_same_rows(report, expected)
+
+
+def test_a_synced_field_of_any_name_reaches_the_history_and_spoils_no_view(spark, warehouse, run, tmp_path):
+    extras = {name: f"my {name}" for name in (*CLASHING_FIELDS, "batch_id", "row_id")}
+    body = json.dumps({"vin_stats": [{"vin": "NEW", "vdps": 1, "srps": 2, **extras}]})
+    page = {"page_id": 5, "batch_id": 6, "feed": "vin_stats", "dealer_id": "007", "page": 1, "status": 200}
+    data_dir = write_tables(tmp_path, feed_pages=[page | {"request_date": date(2024, 1, 9), "body": body}])
+    written = sync_feeds(warehouse, [VIN_STATS], read_table(spark, data_dir, "feed_pages"), run)[VIN_STATS]
+
+    views = written["vehicle_views"].selectExpr("page_id", "position", "vdp", "srp", "source", "string(date_occurred)")
+    assert views.collect() == [(5, 0, 1, 2, "vin_stats", "2024-01-09 00:00:00")]
+    (archived,) = warehouse.history(VIN_STATS).read().collect()
+    assert {name: archived[field_column(name)] for name in extras} == extras
+    assert (archived["@page_id"], archived[DEALER_FOLDER]) == ("5", "007")
+    compact(warehouse.history(VIN_STATS))
+    assert warehouse.history(VIN_STATS).read().first().asDict() == archived.asDict()
+
+
+def test_a_staged_field_of_any_name_widens_the_history_and_stays_out_of_the_landing(spark, tmp_path):
+    extras = [{"field_name": name, "field_value": "x"} for name in CLASHING_FIELDS]
+    row = {"row_id": 1, "batch_id": 2, "dealer_id": "007", "report_date": "2024-01-09", "vdps": "3", "extras": extras}
+    data_dir = write_tables(tmp_path, staged_vin_stats=[row | {"staged_at": Run().time}])
+    widened = widen_history_columns(spark, data_dir)
+    assert_same_rows(widened.collect(), [("007", name, 1, 1) for name in CLASHING_FIELDS])
+    landed = [(1, "3", None, "vin_stats", None, "2024-01-09", "2024-02-01 00:00:00")]
+    assert land_vin_stats(spark, data_dir).collect() == landed
+
+
+def test_a_batch_reads_its_own_dealer_day_and_is_shuffled_once(spark, warehouse, monkeypatch):
+    plans, draft = [], Table._draft
+
+    def draft_and_note(table, kind, label, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return draft(table, kind, label, rows)
+
+    monkeypatch.setattr(Table, "_draft", draft_and_note)
+    for day in ("d1", "d2"):
+        batch = stats(spark, *[(n, str(n % 5), day, str(n), "1", None) for n in range(20)]).drop("extras")
+        merge_history(warehouse, VIN_STATS, batch, Run())
+    assert plans[-1].count(" Exchange ") == plans[-1].count(" Sort ") == 1
+
+    dealer_day = materialize(spark.sql("SELECT '3' AS dealer_id, 'd2' AS report_date, 1 AS count"))
+    for metric, expected in {"numFiles": 2, "numOutputRows": 4}.items():
+        rivals = of_dealer_days(warehouse.history(VIN_STATS).read(), dealer_day)
+        assert scan_metric(rivals, "history", metric) == expected
+
+
+def test_a_large_dealer_with_one_very_frequent_key_is_split_and_keeps_each_key_once(spark, warehouse):
+    batch = spark.range(240_000).selectExpr(
+        "id AS row_id", "IF(id < 10, '1', '007') AS dealer_id", "'d1' AS report_date", "string(id * (id % 2)) AS vin"
+    )
+    merge_history(warehouse, VIN_STATS, batch.where("row_id < 1000"), Run())
+    added = merge_history(warehouse, VIN_STATS, batch, Run())
+    assert files_per_dealer(added).collect() == [("007", 119_500, 3)]

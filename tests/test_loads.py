@@ -14,7 +14,8 @@ from feedhouse.schemas import WAREHOUSE_TABLES
 from feedhouse.session import run_together
 from feedhouse.sources.tables import read_staged, read_table
 from feedhouse.storage.table import Table
-from feedhouse.warehouse.inventory import ads_on_offer, merge_inventory
+from feedhouse.warehouse.auctions import rival_auctions, with_end_day
+from feedhouse.warehouse.inventory import ads_on_offer, inventory_table, merge_inventory
 from feedhouse.warehouse.landing import to_landing
 from feedhouse.warehouse.loads import QUARANTINE, TARGETS, load_feed
 from feedhouse.warehouse.quarantine import bad_values, sound_rows
@@ -22,7 +23,7 @@ from feedhouse.warehouse.store import Run, Warehouse
 from feedhouse.warehouse.sync import sync_feeds, sync_report
 from feedhouse.warehouse.vehicles import fill_descriptions
 from feedhouse.warehouse.views import correct_views, reported_views, rivals
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import assert_same_rows, scan_metric, sql_rows
 
 
 class UnreachableTable(Table):
@@ -105,6 +106,17 @@ def test_a_load_skips_the_stored_views_of_other_days(spark, tmp_path):
     assert scan.longMetric("numOutputRows").value() == 3
 
 
+def test_a_load_skips_the_stored_auctions_of_other_days(spark, tmp_path):
+    def ending(*days: int):
+        chosen = spark.range(9).where(F.col("id").isin(*days))
+        return chosen.selectExpr("make_timestamp_ntz(2024, 1, id, 9, 0, 0) AS end_date")
+
+    auctions = Warehouse(spark, str(tmp_path))["auctions"]
+    for day in (1, 2, 3):
+        auctions.append(with_end_day(ending(day)))
+    assert scan_metric(rival_auctions(auctions, ending(1, 3)), "auctions", "numOutputRows") == 2
+
+
 def test_a_feed_cannot_load_another_feeds_table(warehouse, run):
     with pytest.raises(ValueError, match="loads only vehicle_views"):
         load_feed(warehouse, VIN_STATS, None, run, ["odometer"])
@@ -139,6 +151,7 @@ def test_corrections_touch_only_their_rows_and_only_once(spark, odd_dir, warehou
     after = {row.id: row.asDict() for row in views.read().collect()}
     assert {view_id: after[view_id] for view_id in expected} == expected
     assert len(after) - len(expected) == sum(change.change_kind == "insert" for change in changes)
+    assert spark.read.parquet(*views.folders()).count() == len(changes)
     assert correct_views(views, landing, VIN_STATS).isEmpty()
 
 
@@ -150,11 +163,13 @@ def test_enrichment_overwrites_nothing_and_happens_once(spark, odd_dir, warehous
     assert {row.vin: row.asDict() for row in vehicles.read().collect()} == before | filled
     for vin, row in filled.items():
         assert {name for name, value in before[vin].items() if value not in (None, row[name])} == {"date_updated"}
+    assert spark.read.parquet(*vehicles.folders()).count() == len(filled)
     assert fill_descriptions(vehicles, reports, run).isEmpty()
 
 
 def test_the_inventory_does_not_depend_on_the_order_of_deliveries(spark, odd_dir, tmp_path):
-    inventory, staged = Table(spark, str(tmp_path)), read_staged(spark, odd_dir, LISTINGS)
+    inventory, staged = inventory_table(spark, str(tmp_path)), read_staged(spark, odd_dir, LISTINGS)
     for remainder in (2, 0, 1, 2):
         merge_inventory(inventory, staged.where(F.col("row_id") % 3 == remainder))
     assert_same_rows(ads_on_offer(inventory).collect(), sql_rows(odd_dir, CURRENT_INVENTORY_UPSERT)[1])
+    assert inventory.latest().isEmpty(), "a replayed delivery changes no ad"

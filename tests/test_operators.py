@@ -14,7 +14,7 @@ from feedhouse.operators.collapse import first_known, greatest_known, keep_first
 from feedhouse.operators.columns import drop_repeated_columns, select_listed, where_known
 from feedhouse.operators.graph import connected_components, count_partners, linking_groups
 from feedhouse.operators.intervals import with_overlaps
-from feedhouse.operators.joins import as_of_join, first_claims, join_summary, not_stored, within_span_of
+from feedhouse.operators.joins import as_of_join, first_claims, join_summary, not_stored, on_days_of, within_span_of
 from feedhouse.operators.ordered import exact_median, number_rows, running_totals, with_day_runs, with_unique_ids
 from feedhouse.operators.spelling import commoner_neighbours
 from feedhouse.storage.scratch import materialize
@@ -92,6 +92,14 @@ def test_the_batch_span_reaches_the_scan(spark):
     assert "GreaterThanOrEqual(n,4)" in plan_of(nearby)
 
 
+@pytest.mark.parametrize("wanted", [[], [3, 4, 5, 900], list(range(0, 1000, 5))])
+def test_a_stray_day_opens_no_others_and_no_day_is_lost(spark, wanted):
+    stored = spark.range(1000).selectExpr("id", "TIMESTAMP_NTZ '1970-01-01 23:59:59' + make_dt_interval(id) AS seen")
+    days = spark.createDataFrame([(n,) for n in [*wanted, None]], "n int").selectExpr("date_from_unix_date(n)")
+    found = [row.id for row in on_days_of(stored, days, "seen").collect()]
+    assert found == wanted or len(wanted) > 64 and set(wanted) < set(found) < set(range(1000))
+
+
 def test_a_filtered_value_is_computed_once(spark):
     known = where_known(spark.range(3), "root", F.cbrt(F.try_divide(F.lit(8), "id")))
     assert [row.id for row in known.collect()] == [1, 2]
@@ -114,7 +122,7 @@ def test_numbering(spread_out):
     values = sorted(n for (n,) in rows.collect())
     assert_same_rows(number_rows(rows, "id", ["n"], 50).collect(), [(n, place) for place, n in enumerate(values, 50)])
     ids = {row.id for row in with_unique_ids(rows, "id", 50).collect()}
-    assert len(ids) == len(values) and min(ids) >= 50
+    assert len(ids) == len(values) and 50 <= min(ids) < max(ids) < 1000
 
 
 def test_running_totals_carry_over_slices(spread_out, draw):
@@ -151,7 +159,7 @@ def test_components_of_a_long_chain_and_a_large_group(spread_out, draw):
 
 
 def test_linking_groups_keep_every_link_in_fewer_rows(spread_out):
-    groups = ["ab", "ba", "aab", "c", "cc", "bcd", "bd"]
+    groups = ["ab", "ba", "aab", "c", "cc", "bcd", "dcb", "bd"]
     rows = [(member, number) for number, group in enumerate(groups) for member in group]
     kept = linking_groups(spread_out.createDataFrame(rows, "member string, club int"), "member", ["club"])
     members = kept.groupBy("link").agg(F.sort_array(F.collect_list("member"))).collect()

@@ -9,8 +9,8 @@ from feedhouse.operators.ordered import number_rows
 from feedhouse.plans.loads_sql import LOAD_VIN_STATS_VIEWS
 from feedhouse.plans.streams_sql import STREAM_VIN_STATS_HISTORY
 from feedhouse.sources.tables import read_staged
-from feedhouse.warehouse.history import merge_history
-from feedhouse.warehouse.landing import to_landing, with_typed_origin
+from feedhouse.warehouse.history import as_feed_rows, merge_history
+from feedhouse.warehouse.landing import to_landing
 from feedhouse.warehouse.loads import load_feed
 from tests.compare import assert_same_rows, sql_rows
 
@@ -37,7 +37,7 @@ def test_a_load_adds_each_view_once_with_an_id_of_its_own(odd_dir, warehouse, ru
 
 
 def test_a_history_keeps_each_key_once(odd_dir, warehouse, run, shaky_stats):
-    history = with_typed_origin(merge_history(warehouse, VIN_STATS, shaky_stats, run))
+    history = as_feed_rows(merge_history(warehouse, VIN_STATS, shaky_stats, run), VIN_STATS)
     columns, expected = sql_rows(odd_dir, STREAM_VIN_STATS_HISTORY)
     assert_same_rows(history.select(*columns).collect(), expected)
 

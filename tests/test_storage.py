@@ -3,10 +3,9 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
-from feedhouse.storage.filesystem import OwnFolder
-from feedhouse.storage.layout import DEALER_FOLDER, by_dealer, dealer_lanes, of_dealer
+from feedhouse.storage.filesystem import Location, OwnFolder
+from feedhouse.storage.layout import DEALER_FOLDER, by_dealer, dealer_lanes
 from feedhouse.storage.scratch import materialize, shared_root, temporary_tables
 from feedhouse.storage.table import Table
 from feedhouse.warehouse.history import files_per_dealer
@@ -49,6 +48,42 @@ def test_a_labelled_append_happens_once_and_only_when_published(spark, table):
         table.append_once("../elsewhere", lambda: spark.range(1))
 
 
+def test_a_label_does_not_count_if_its_job_died_before_the_version_was_written(spark, table, monkeypatch):
+    def crash(*_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Location, "move_to", crash)
+        table.append_once("first", lambda: spark.range(9))
+    table.append_once("second", lambda: spark.range(1))
+    assert not table.has_write("first")
+    table.append_once("first", lambda: spark.range(2))
+    assert table.read().count() == 3
+
+
+def test_opening_a_table_takes_no_call_per_past_write(spark, table, monkeypatch):
+    for number in range(21):
+        table.append_once(str(number), lambda: spark.range(1, numPartitions=1))
+    opened, locate = [], Location.__init__
+    monkeypatch.setattr(Location, "__init__", lambda *arguments: opened.append(1) or locate(*arguments))
+    assert table.read().count() == 21
+    assert len(opened) <= 11
+
+
+def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
+    spark.range(100).selectExpr("id", "'seed' AS value").write.parquet(str(tmp_path / "seed"))
+    schema = {"id": "bigint", "value": "string"}
+    table = Table(spark, str(tmp_path / "table"), schema, str(tmp_path / "seed"), key=["id"])
+    table.append(spark.sql("SELECT 100 AS id, 'appended' AS value"))
+    table.upsert(spark.sql("SELECT explode(array(1, 2, 100, 101)) AS id, 'first' AS value"))
+    before = table.read()
+    table.upsert(spark.sql("SELECT 2 AS id, 'second' AS value"))
+    expected = dict.fromkeys(range(100), "seed") | dict.fromkeys((1, 2, 100, 101), "first")
+    assert_same_rows(before.collect(), expected.items())
+    assert_same_rows(table.read().collect(), (expected | {2: "second"}).items())
+    assert table.latest().collect() == [(2, "second")]
+
+
 def test_declared_columns_are_matched_by_name_over_a_seed(spark, tmp_path):
     spark.sql("SELECT 'old' AS vin, 1L AS reading").write.parquet(str(tmp_path / "seed"))
     table = Table(spark, str(tmp_path / "table"), {"vin": "string", "reading": "bigint"}, str(tmp_path / "seed"))
@@ -86,15 +121,12 @@ def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
-def test_large_dealers_are_split_and_surplus_dealers_share_files(spark, tmp_path):
-    rows = spark.range(30_000).selectExpr("id AS row_id", "IF(id % 3 = 0, '007', string(id % 200)) AS dealer_id")
+def test_every_dealer_has_a_folder_and_large_ones_have_several_files(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("id AS row_id", "IF(id < 10000, '007', string(id % 1200)) AS dealer_id")
     lanes = dealer_lanes(rows.groupBy("dealer_id").count(), smallest_share=100)
     table = Table(spark, str(tmp_path / "table"), partition_by=DEALER_FOLDER)
-    stored = table.append(by_dealer(rows, lanes, own_folders=20))
+    stored = table.append(by_dealer(rows, lanes))
 
-    assert_same_rows(stored.drop(DEALER_FOLDER).collect(), rows.collect())
+    assert_same_rows(stored.collect(), [(*row, row.dealer_id) for row in rows.collect()])
     files = {row.dealer_id: row.files for row in files_per_dealer(stored).collect()}
-    assert files.pop("007") > 4 and set(files.values()) == {1}
-    assert stored.select(DEALER_FOLDER).distinct().count() == 21
-    for dealer_id in ("007", "7", "99"):
-        assert of_dealer(stored, dealer_id).count() == rows.where(F.col("dealer_id") == dealer_id).count()
+    assert files.pop("007") > 4 and list(files.values()) == [1] * 1200

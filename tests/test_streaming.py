@@ -7,7 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedhouse.plans import streams, streams_sql
 from feedhouse.session import in_background
 from feedhouse.storage.table import Table
-from feedhouse.streaming.inbox import drain, even_spans
+from feedhouse.streaming.aggregates import SPAN, monitor_answers
+from feedhouse.streaming.dealer_views import DealerViews
+from feedhouse.streaming.inbox import drain, even_spans, watch_inbox
 from feedhouse.streaming.keyed_table import KeyedTable
 from tests.compare import assert_same_rows, sql_rows
 
@@ -66,3 +68,27 @@ def test_a_keyed_table_survives_compaction_and_repeats(spark, tmp_path):
     assert_same_rows(table.read().collect(), [(None, 2), ("b", 3), ("c", 3)])
     assert [frame.collect() for frame in table.before(2, frames[2])] == [[("b", 1)]]
     assert table.versions.read().count() == 4
+
+
+def test_an_answer_counts_however_late_it_comes(spark, tmp_path):
+    inbox, spans = str(tmp_path / "inbox"), KeyedTable(Table(spark, str(tmp_path / "spans")), SPAN)
+    for moment in ("01 10:00", "09 10:00", "01 10:20"):
+        answer = f"SELECT 'listings' AS feed, 200 AS status, TIMESTAMP_NTZ '2024-01-{moment}:00' AS fetched_at"
+        spark.sql(answer).write.mode("append").parquet(inbox)
+        drain(spark, monitor_answers(watch_inbox(spark, inbox, "feed_pages"), spans), str(tmp_path / "checkpoint"))
+    assert [span.answers for span in spans.read().orderBy("span_start").collect()] == [1, 2, 2, 2, 1, 1, 1, 1, 1]
+
+
+def test_late_statistics_are_set_aside_whole(spark, tmp_path):
+    inbox, views = str(tmp_path / "inbox"), DealerViews(spark, str(tmp_path / "views"))
+    spark.range(3, 5).selectExpr(
+        "id AS row_id",
+        "make_timestamp_ntz(2024, 1, 1 + id, 23, 0, 0) AS staged_at",
+        "'007' AS dealer_id",
+        "'2024-01-01' AS report_date",
+        "'1FTEW1EP5JFA0000' || id AS vin",
+        "string(id) AS vdps",
+    ).write.parquet(inbox)
+    drain(spark, views.follow(watch_inbox(spark, inbox, "staged_vin_stats")), str(tmp_path / "checkpoint"))
+    assert views.late_rows.read().select("row_id", "vin", "vdps").collect() == [(4, "1FTEW1EP5JFA00004", "4")]
+    assert views.totals.read().select("vin_count", "vdp", "late_rows").collect() == [(1, 3, 1)]

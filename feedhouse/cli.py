@@ -15,10 +15,10 @@ from feedhouse.plans.directory import all_jobs
 from feedhouse.schemas import TABLES, WAREHOUSE_TABLES, ddl
 from feedhouse.session import build_session
 from feedhouse.sources.database import Database
-from feedhouse.sources.delimited import read_delimited
-from feedhouse.sources.drop_folder import read_files
+from feedhouse.sources.drop_folder import find_files
 from feedhouse.sources.fetch import fetch_missing
-from feedhouse.sources.stock_lists import STAGED_DELIMITER, convert_files, staged_lists, to_staged_text
+from feedhouse.sources.json_documents import to_documents
+from feedhouse.sources.stock_lists import STAGED_DELIMITER, StagedLists
 from feedhouse.sources.tables import read_staged, table_path
 from feedhouse.sources.vendor_client import FetchPolicy, HttpTransport
 from feedhouse.sources.vendor_requests import plan_requests
@@ -26,8 +26,10 @@ from feedhouse.storage.table import Table
 from feedhouse.streaming.inbox import drain, watch_inbox
 from feedhouse.streaming.loads import archive_continuously, load_continuously
 from feedhouse.warehouse.compaction import compact_warehouse
+from feedhouse.warehouse.deduplication import remove_repeats
 from feedhouse.warehouse.history import archive_files, merge_history
-from feedhouse.warehouse.landing import conform, to_landing
+from feedhouse.warehouse.in_database import DatabaseWarehouse, land_in_table
+from feedhouse.warehouse.landing import to_landing
 from feedhouse.warehouse.loads import load_feeds, log_batches
 from feedhouse.warehouse.repairs import release_batches
 from feedhouse.warehouse.store import Run, Warehouse
@@ -73,8 +75,7 @@ def _sync_pages(arguments: Namespace, pages: DataFrame, run: Run) -> None:
 def fetch(arguments: Namespace) -> None:
     """Fetch a period's missing pages from the vendors, and take them into the warehouse."""
     run, vendors = _run(arguments), json.loads(arguments.vendors.read_text())
-    keys = vendors["credentials"]
-    transport = HttpTransport(vendors["urls"], lambda feed, dealer_id: keys.get(f"{feed}/{dealer_id}") or keys[feed])
+    transport = HttpTransport(vendors["urls"], vendors["credentials"])
     planned = plan_requests(_read(arguments.dealers, "dealers"), arguments.first_day, arguments.last_day)
     requests, policy = planned.where(F.col("feed").isin(arguments.feeds)), FetchPolicy(arguments.concurrency)
     _sync_pages(arguments, fetch_missing(_warehouse(arguments).pages(), requests, transport, policy, run.name), run)
@@ -85,9 +86,8 @@ def sync(arguments: Namespace) -> None:
     _sync_pages(arguments, _read(arguments.pages, "feed_pages"), _run(arguments))
 
 
-def load(arguments: Namespace) -> None:
-    """Take a data folder's staged batches into the histories and the warehouse, with a log per batch."""
-    warehouse, run = _warehouse(arguments), _run(arguments)
+def _load_staged(arguments: Namespace, warehouse: Warehouse) -> None:
+    run = _run(arguments)
     staged = {feed: read_staged(warehouse.spark, arguments.data_dir, feed) for feed in _feeds(arguments)}
     landings = {feed: to_landing(rows, feed, run) for feed, rows in staged.items()}
     for feed, written in load_feeds(warehouse, landings, run).items():
@@ -95,6 +95,16 @@ def load(arguments: Namespace) -> None:
         _show_log(feed, log_batches(warehouse, feed, landings[feed], written, run))
 
 
+def load(arguments: Namespace) -> None:
+    """Take a data folder's staged batches into the histories and the warehouse, with a log per batch."""
+    _load_staged(arguments, _warehouse(arguments))
+
+
+def publish(arguments: Namespace) -> None:
+    """Load staged batches into warehouse tables that a database holds, appending only the rows that they lack."""
+    _load_staged(arguments, DatabaseWarehouse(_session(), arguments.warehouse, database=_database(arguments)))
+
+
 def follow(arguments: Namespace) -> None:
     """Take the staged batches that have reached an inbox since the last call into history and warehouse."""
     warehouse, feed = _warehouse(arguments), FEEDS[arguments.feed]
@@ -111,6 +121,11 @@ def release(arguments: Namespace) -> None:
             _show_log(feed, release_batches(warehouse, feed, run))
 
 
+def deduplicate(arguments: Namespace) -> None:
+    """Unite the spellings of each VIN, and remove the rows that were stored twice."""
+    remove_repeats(_warehouse(arguments)).drop("vdp", "lowest_reading").groupBy().sum().show()
+
+
 def tidy(arguments: Namespace) -> None:
     """Compact the histories and the warehouse tables, and print the folders that are no longer needed."""
     print(*compact_warehouse(_warehouse(arguments)), sep="\n")
@@ -125,10 +140,9 @@ def snapshot(arguments: Namespace) -> None:
 
 def convert(arguments: Namespace) -> None:
     """Convert a drop folder's ISO-8859-1 files to scrubbed UTF-8 files with a new delimiter."""
-    files, delimiter = read_files(_session(), arguments.folder, arguments.delimiter), arguments.new_delimiter
-    staged = staged_lists(_session(), arguments.output)
-    staged.replace(to_staged_text(convert_files(files, delimiter), delimiter))
-    print(*staged.folders())
+    staged = StagedLists(_session(), arguments.output, arguments.new_delimiter)
+    staged.replace(find_files(_session(), arguments.folder, arguments.delimiter))
+    print(*staged.texts.folders())
 
 
 def archive(arguments: Namespace) -> None:
@@ -139,11 +153,8 @@ def archive(arguments: Namespace) -> None:
 
 def land(arguments: Namespace) -> None:
     """Replace an all-text database table by columns of any delimited files. Without files it stays as it is."""
-    rows = read_delimited(_session(), arguments.files, arguments.delimiter)
-    if rows is not None:
-        new_names = dict(pair.split("=", 1) for pair in arguments.rename)
-        landing = conform(rows, arguments.columns, new_names, arguments.source, Run())
-        _database(arguments).replace_table(arguments.table, landing)
+    shape = arguments.columns, dict(pair.split("=", 1) for pair in arguments.rename), arguments.source
+    land_in_table(_database(arguments), arguments.table, arguments.files, arguments.delimiter, *shape, Run())
 
 
 def query(arguments: Namespace) -> None:
@@ -152,8 +163,12 @@ def query(arguments: Namespace) -> None:
 
 
 def export(arguments: Namespace) -> None:
-    """Replace a database table by a warehouse table."""
-    _database(arguments).replace_table(arguments.table, _warehouse(arguments)[arguments.name].read())
+    """Replace a database table by a warehouse table, or append that table's rows to it as JSON documents."""
+    rows = _warehouse(arguments)[arguments.name].read()
+    if arguments.document_key is None:
+        _database(arguments).replace_table(arguments.table, rows)
+    else:
+        _database(arguments).append(arguments.table, to_documents(rows, arguments.document_key))
 
 
 def jobs(_: Namespace) -> None:
@@ -184,6 +199,14 @@ def _warehouse_options() -> ArgumentParser:
     return options
 
 
+def _database_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--url", required=True, help="the JDBC address")
+    options.add_argument("--properties", type=Path, help="a JSON file with the user, password and the like")
+    options.add_argument("--connections", default=Database.connections, type=int)
+    return options
+
+
 def _add_warehouse_commands(command: Callable[..., ArgumentParser]) -> None:
     stored, fresh = _warehouse_options(), Run()
     loading = ArgumentParser(add_help=False, parents=[stored])
@@ -201,10 +224,12 @@ def _add_warehouse_commands(command: Callable[..., ArgumentParser]) -> None:
     fetching.add_argument("--concurrency", default=FetchPolicy.concurrency, type=int)
     command(sync, syncing).add_argument("pages", help="the vendor pages, as Parquet")
     command(load, loading).add_argument("data_dir")
+    command(publish, loading, _database_options()).add_argument("data_dir")
     following = command(follow, stored)
     following.add_argument("feed", choices=list(FEEDS))
     following.add_argument("inbox", help="the folder in which the batches arrive, as Parquet")
     command(release, loading)
+    command(deduplicate, stored)
     command(tidy, stored)
     command(snapshot, stored).add_argument("data_dir")
 
@@ -212,10 +237,7 @@ def _add_warehouse_commands(command: Callable[..., ArgumentParser]) -> None:
 def _add_transfer_commands(command: Callable[..., ArgumentParser]) -> None:
     delimited = ArgumentParser(add_help=False)
     delimited.add_argument("--delimiter", default=",", help="that of the files to read")
-    connected = ArgumentParser(add_help=False)
-    connected.add_argument("--url", required=True, help="the JDBC address")
-    connected.add_argument("--properties", type=Path, help="a JSON file with the user, password and the like")
-    connected.add_argument("--connections", default=Database.connections, type=int)
+    connected = _database_options()
 
     converting = command(convert, delimited)
     converting.add_argument("folder")
@@ -238,6 +260,7 @@ def _add_transfer_commands(command: Callable[..., ArgumentParser]) -> None:
     exporting = command(export, _warehouse_options(), connected)
     exporting.add_argument("name", choices=list(WAREHOUSE_TABLES))
     exporting.add_argument("--table", required=True)
+    exporting.add_argument("--document-key", nargs="*", help="append JSON documents, with these columns beside them")
 
 
 def _parser() -> ArgumentParser:

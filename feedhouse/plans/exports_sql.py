@@ -1,5 +1,8 @@
 """The results of :mod:`feedhouse.plans.exports` in DuckDB SQL."""
 
+from feedhouse.feeds import FEEDS, Feed
+from feedhouse.plans.terms_sql import STAGED
+
 JSON_RECORD_SINK = """
     WITH documents AS (
         SELECT vin, CAST(to_json(v) AS VARCHAR) AS payload FROM (
@@ -11,3 +14,14 @@ JSON_RECORD_SINK = """
     FROM (SELECT *, unnest(json_keys(payload)) AS name FROM documents) GROUP BY vin, payload"""
 
 DATABASE_QUERY_SCAN = "SELECT vin, reading, date_taken FROM odometer"
+
+
+def _landed(feed: Feed) -> str:
+    sources = {new: old for old, new in feed.landing_names.items()}
+    sources |= {"source": f"'{feed.name}'", "date_entered": "'2024-02-01 00:00:00'"}
+    cells = ", ".join(sources.get(name, name) for name in feed.landing_columns)
+    return f"""SELECT '{feed.name}' AS feed, true AS is_header, {list(feed.landing_columns)} AS cells
+        UNION ALL SELECT '{feed.name}', false, [{cells}] FROM {STAGED[feed.name]}"""
+
+
+LAND_IN_DATABASE = " UNION ALL ".join(map(_landed, FEEDS.values()))

@@ -10,6 +10,7 @@ from feedhouse.functions.vin import VIN_LENGTH, vin_defect
 from feedhouse.operators.spelling import one_edit_apart
 from feedhouse.plans.context import RUN_TIME, own_warehouse, read_feed_vins, read_landing
 from feedhouse.storage.scratch import materialize
+from feedhouse.warehouse.deduplication import remove_repeats
 from feedhouse.warehouse.loads import load_feed
 from feedhouse.warehouse.repairs import fold_repeated_names, release_batches
 from feedhouse.warehouse.store import Run
@@ -29,6 +30,11 @@ def merge_catalog_duplicates(spark: SparkSession, data_dir: str, run_time: datet
     return fold_repeated_names(own_warehouse(spark, data_dir), Run(run_time))
 
 
+def deduplicate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unite the spellings of each VIN, remove the rows that were stored twice, and report on each changed VIN."""
+    return remove_repeats(own_warehouse(spark, data_dir))
+
+
 def vin_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest, for a mistyped VIN, the faultless one in the feeds that is one character away.
 

@@ -3,7 +3,19 @@
 from feedhouse.functions.mending import NO_VALUE
 from feedhouse.plans.loads_sql import batch_log
 from feedhouse.plans.quality_sql import FEED_VINS, VIN_QUALITY
-from feedhouse.plans.terms_sql import CATALOG, LISTINGS, STORED, listing_load, norm, sound
+from feedhouse.plans.terms_sql import (
+    CATALOG,
+    LISTINGS,
+    STORED,
+    each,
+    listing_load,
+    norm,
+    proper,
+    same_listing,
+    sound,
+    total,
+)
+from feedhouse.schemas import WAREHOUSE_TABLES
 
 
 def _unless_absent(name: str, value: str) -> str:
@@ -34,6 +46,39 @@ MERGE_CATALOG_DUPLICATES = f"""
         FROM vehicles v JOIN entries e ON e.id_car_model = v.model_id)
     WHERE make_id != old_make_id OR model_id != old_model_id"""
 
+
+def _judged(table: str, loses_to_other: str) -> str:
+    """A table's rows with a proper VIN, each marked as removed if it loses to another row ``o`` of the same car."""
+    return f"""
+    numbered_{table} AS MATERIALIZED (
+        SELECT *, {proper("vin")} AS car, row_number() OVER () AS n FROM {table} WHERE {proper("vin")} IS NOT NULL),
+    judged_{table} AS MATERIALIZED (
+        SELECT *, '{table}' AS place,
+            EXISTS (SELECT 1 FROM numbered_{table} o WHERE o.car = r.car AND {loses_to_other}) AS removed
+        FROM numbered_{table} r)"""
+
+
+_GAINS = "CAST(count({0}) > 0 AND count({0}) FILTER (WHERE NOT removed) = 0 AS INT)"
+_SAME_SALE = f"o.sale_date IS NOT DISTINCT FROM r.sale_date AND {same_listing('o', 'r')}"
+
+DEDUPLICATE_WAREHOUSE = f"""
+    WITH {_judged("vehicles", "o.vin < r.vin")},
+    {_judged("vehicle_views", "o.source = r.source AND o.date_occurred = r.date_occurred AND o.id < r.id")},
+    {_judged("odometer", "o.date_taken = r.date_taken AND (o.reading, o.n) > (r.reading, r.n)")},
+    {_judged("auctions", f"{_SAME_SALE} AND (o.created_at, o.n) < (r.created_at, r.n)")},
+    gains AS (
+        SELECT car, {each(_GAINS, WAREHOUSE_TABLES["vehicles"], " + ")} AS filled FROM judged_vehicles GROUP BY car)
+    SELECT car AS vin, count(*) FILTER (WHERE j.vin != car) AS rows_respelled,
+        count(*) FILTER (WHERE removed AND place = 'vehicles') AS vehicles_removed,
+        count(*) FILTER (WHERE removed AND place = 'vehicle_views') AS views_removed,
+        count(*) FILTER (WHERE removed AND place = 'odometer') AS readings_removed,
+        count(*) FILTER (WHERE removed AND place = 'auctions') AS auctions_removed,
+        coalesce(max(filled), 0) AS columns_filled, {total("if(removed, 0, vdp)")} AS vdp,
+        min(reading) FILTER (WHERE NOT removed) AS lowest_reading
+    FROM (FROM judged_vehicles UNION ALL BY NAME FROM judged_vehicle_views
+        UNION ALL BY NAME FROM judged_odometer UNION ALL BY NAME FROM judged_auctions) j
+    LEFT JOIN gains USING (car) GROUP BY car HAVING bool_or(removed OR j.vin != car)"""
+
 # DuckDB's levenshtein counts bytes, so every wider character is first replaced by one that no VIN has.
 VIN_REPAIR_CANDIDATES = f"""
     WITH counted AS MATERIALIZED (

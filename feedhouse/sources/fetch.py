@@ -1,7 +1,12 @@
-"""Fetching vendor pages from the executors into a table."""
+"""Fetching vendor pages from the executors into a table.
 
-from collections.abc import Iterator
-from itertools import batched
+A request's length shows only at its end, so pages are fetched in waves, each of which is stored before the next
+begins. What a wave asks for follows from the stored waves before it, so a restart finds its place without asking.
+"""
+
+import time
+from collections.abc import Callable, Iterator
+from itertools import batched, count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,23 +15,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedhouse.operators.columns import stack
-from feedhouse.operators.joins import join_summary, within_span_of
+from feedhouse.operators.joins import join_summary, on_days_of
 from feedhouse.operators.ordered import next_free, number_rows
 from feedhouse.schemas import TABLES, ddl
 from feedhouse.sources.pages import REQUEST, judge_requests
-from feedhouse.sources.vendor_client import PAGE_SLOT, FetchPolicy, Transport, answers
+from feedhouse.sources.vendor_client import PAGE_SLOT, FetchPolicy, Stretch, Transport, answers
 from feedhouse.sources.vendor_requests import request_text
 from feedhouse.storage.scratch import materialize, temporary_tables
 from feedhouse.storage.table import Table
 
-_ASKED_FOR = ["feed", "dealer_id", "request_date"]
-_PAGE_IDS_PER_REQUEST = 1_000_000
+ASKED_FOR = ["feed", "dealer_id", "request_date"]
+
+# Page numbers are 32-bit integers, so every page of a request has an id of its own.
+_PAGE_IDS_PER_REQUEST = 1 << 31
 _PAGES_PER_TRANSFER = 64
+_PROGRESS = {"asked_page": "int", "last_page": "int", "has_next": "boolean"}
 
 
-def _fetch_stretches(stretches: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
-    """The pages from each row's ``first_page`` on. They are stored at once, so that no vendor is asked twice."""
-    schema = StructType.fromDDL(ddl({**TABLES["feed_pages"], "has_next": "boolean"}))
+def _ask(stretches: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
+    schema = StructType.fromDDL(ddl({**TABLES["feed_pages"], **_PROGRESS}))
     layout = to_arrow_schema(schema)
 
     def fetch(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,63 +41,96 @@ def _fetch_stretches(stretches: DataFrame, transport: Transport, policy: FetchPo
             row | answer._asdict()
             for chunk in chunks
             for row in chunk.to_pylist()
-            for answer in answers(transport, policy, row["feed"], row["dealer_id"], row["text"], row["first_page"])
+            for answer in answers(transport, Stretch(*map(row.get, Stretch._fields)), policy.retries)
         )
         for transfer in batched(pages, _PAGES_PER_TRANSFER):
             yield pa.RecordBatch.from_pylist(list(transfer), layout)
 
-    return materialize(
-        stretches.select("batch_id", *_ASKED_FOR, "first_page", request_text(PAGE_SLOT).alias("text"))
+    return (
+        stretches.withColumn("template", request_text(PAGE_SLOT))
         .repartition(policy.concurrency, "batch_id", "first_page")
         .mapInArrow(fetch, schema)
-        .withColumn("page_id", F.col("batch_id") * _PAGE_IDS_PER_REQUEST + F.col("page"))
+        .withColumn("page_id", F.col("batch_id") * _PAGE_IDS_PER_REQUEST + F.col("asked_page"))
+    )
+
+
+def _broken_off(stretches: DataFrame, wave: DataFrame) -> DataFrame:
+    """What is left of the stretches in which a page failed in passing."""
+    progress = wave.groupBy("batch_id", "last_page").agg(
+        F.max("asked_page").alias("reached"), F.bool_and("has_next").alias("goes_on")
     )
+    left = stretches.join(progress, ["batch_id", "last_page"], "left")
+    rest = {"first_page": F.expr("nvl(reached + 1, first_page)"), "failures": F.expr("nvl2(reached, 1, failures + 1)")}
+    return left.where("reached IS NULL OR goes_on AND reached < last_page").withColumns(rest).select(*stretches.columns)
 
 
-def fetch_pages(requests: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
-    """The pages of requests that have a ``batch_id``, fetched by ``policy.concurrency`` tasks.
+def _fetch_group(requests: DataFrame, store_wave: Callable[[DataFrame, int], DataFrame], per_task: int) -> None:
+    """Double the pages read of the requests that are still going, until none is. Failed pages get waves of their own.
 
-    A request's length shows only at its end, so pages are fetched in waves. Each wave doubles the pages read
-    of the requests that are still going, and shares them among the tasks in stretches. A stretch that begins
-    past the end costs one call, whose answer is stored and later ignored.
+    A stretch that begins past the end costs one call, whose answer is stored and later ignored.
     """
-    if policy.max_pages >= _PAGE_IDS_PER_REQUEST:
-        raise ValueError(f"max_pages must be below {_PAGE_IDS_PER_REQUEST}")
-    going, waves, pages_read = requests, [], 0
-    while pages_read < policy.max_pages:
-        last_page = min(max(2 * pages_read, policy.pages_per_task), policy.max_pages)
-        first_pages = F.expr(f"explode(sequence({pages_read + 1}, {last_page}, {policy.pages_per_task}))")
-        waves.append(_fetch_stretches(going.withColumn("first_page", first_pages), transport, policy))
-        unfinished = waves[-1].groupBy("batch_id").agg(F.bool_and("has_next").alias("goes_on")).where("goes_on")
-        if unfinished.isEmpty():
-            break
+    going, pages_read = requests, 0
+    while not going.isEmpty():
+        last_page = max(2 * pages_read, per_task)
+        first_pages = f"explode(sequence({pages_read + 1}, {last_page}, {per_task})) AS first_page"
+        stretches = going.selectExpr("*", first_pages, "0 AS failures")
+        stretches, waves, failures = stretches.withColumn("last_page", F.col("first_page") + per_task - 1), [], 0
+        while failures is not None:
+            waves.append(store_wave(stretches, failures))
+            stretches = materialize(_broken_off(stretches, waves[-1]))
+            failures = stretches.agg(F.max("failures")).first()[0]
+        unfinished = stack(waves).groupBy("batch_id").agg(F.bool_and("has_next").alias("goes_on")).where("goes_on")
         going, pages_read = requests.join(unfinished, "batch_id", "left_semi"), last_page
-    return stack(waves).drop("has_next")
 
 
 def _unanswered(requests: DataFrame, pages: Table) -> DataFrame:
-    due = requests.groupBy(*_ASKED_FOR).agg(F.min("run_order").alias("run_order"))
+    due = requests.groupBy(*ASKED_FOR).agg(F.min("run_order").alias("run_order"))
     if not pages.exists():
         return due
-    in_period = within_span_of(pages.read(), requests, "request_date")
+    in_period = on_days_of(pages.read(), requests.select("request_date"), "request_date")
     answered = in_period.join(judge_requests(in_period).successful(), REQUEST, "left_semi")
-    return join_summary(due, answered.select(*_ASKED_FOR).distinct(), _ASKED_FOR, "left_anti")
+    return join_summary(due, answered.select(*ASKED_FOR).distinct(), ASKED_FOR, "left_anti")
 
 
-def fetch_missing(
-    pages: Table, requests: DataFrame, transport: Transport, policy: FetchPolicy, label: str
-) -> DataFrame:
-    """Fetch the planned requests that ``pages`` holds no successful answer to; store and return their pages.
+def due_requests(pages: Table, requests: DataFrame, label: str) -> DataFrame:
+    """The planned requests that ``pages`` held no successful answer to when ``label`` was first used.
 
-    A dealer listed twice is asked once. New batch ids follow the requests' ``run_order``, so the loads let
-    the first dealer in the list win. A task that is lost and retried asks again, but only one attempt's
-    answers are stored, and a second call with the same ``label`` returns them without asking anyone.
+    A dealer listed twice is asked once. Each request gets a new ``batch_id``. These follow the ``run_order``, so the
+    loads let the first dealer in the list win.
     """
+    columns = {name: TABLES["feed_pages"][name] for name in ("batch_id", *ASKED_FOR)}
+    issued = Table(pages.spark, f"{pages.path}/_requests", columns)
 
-    def fetch() -> DataFrame:
-        first_batch = next_free(pages.read().select("batch_id"))
-        numbered = number_rows(_unanswered(requests, pages), "batch_id", ["feed", "run_order"], first_batch)
-        return fetch_pages(numbered, transport, policy)
+    def number() -> DataFrame:
+        first_batch = next_free(pages.read().select("batch_id"), issued.read().select("batch_id"))
+        return number_rows(_unanswered(requests, pages), "batch_id", ["feed", "run_order"], first_batch)
 
     with temporary_tables(pages.spark):
-        return pages.append_once(label, fetch)
+        return issued.append_once(label, number).select(*columns)
+
+
+def fetch_missing(
+    pages: Table, requests: DataFrame, transport: Transport, policy: FetchPolicy, label: str
+) -> DataFrame:
+    """Fetch the :func:`due_requests` with ``policy.concurrency`` tasks; store and return their pages.
+
+    No task waits for a failing page: it is asked for again in a later wave, after a pause that doubles each time.
+    A task that is lost and retried asks again, but only one attempt's answers are stored. Another call with the
+    same ``label`` asks for no stored page again.
+    """
+    due, wave_numbers = due_requests(pages, requests, label), count()
+
+    def store_wave(stretches: DataFrame, failures: int) -> DataFrame:
+        def ask() -> DataFrame:
+            if failures:
+                time.sleep(policy.backoff_seconds * 2 ** (failures - 1))
+            return _ask(stretches, transport, policy)
+
+        return pages.append_once(f"{label}.{next(wave_numbers)}", ask)
+
+    first, last = due.selectExpr("nvl(min(batch_id), 1)", "nvl(max(batch_id), 0)").first()
+    for start in range(first, last + 1, policy.requests_per_group):
+        with temporary_tables(pages.spark):
+            group = due.where(F.col("batch_id").between(start, start + policy.requests_per_group - 1))
+            _fetch_group(group, store_wave, policy.pages_per_task)
+    return pages.read().where(F.col("batch_id").between(first, last))

@@ -1,14 +1,14 @@
-"""What a task does for a stretch of one vendor request: ask for page after page, retrying those that fail in passing.
+"""What a task does for a stretch of one vendor request: ask for page after page, until one ends it or fails.
 
 The module travels to the executors with the task, so it imports nothing else from this package.
 """
 
 import json
 import sys
-import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark import cloudpickle
@@ -17,26 +17,46 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_SLOT = "<page>"
 
-# Sends a request text for a feed and dealer. Returns status and body, both None if nothing came back.
-Transport = Callable[[str, str | None, str], tuple[int | None, str | None]]
+# The number under which a call is noted to which nothing came back. The page itself stays missing.
+UNANSWERED = 0
+
+Reply = tuple[int | None, str | None]
+
+# Sends a request text for a feed and dealer. Returns status and body, or None if nothing came back.
+Transport = Callable[[str, str | None, str], Reply | None]
 
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard the vendors are pressed.
+    """How hard the vendors are pressed, and how much is fetched before it is stored.
 
-    A request of more than ``pages_per_task`` pages is shared among the tasks. One that is still going after
-    ``max_pages`` is left without its end, and is therefore later judged incomplete and set aside whole.
+    A request of more than ``pages_per_task`` pages is shared among the tasks. Requests are taken in groups of
+    ``requests_per_group``, so a stop loses no more than one wave of one group.
     """
 
     concurrency: int = 8
     retries: int = 3
     backoff_seconds: float = 60.0
     pages_per_task: int = 16
-    max_pages: int = 100_000
+    requests_per_group: int = 20_000
+
+
+class Stretch(NamedTuple):
+    """Some consecutive pages of a request, the first of which has failed ``failures`` times so far.
+
+    The ``template`` has ``PAGE_SLOT`` for the page number.
+    """
+
+    feed: str
+    dealer_id: str | None
+    template: str
+    first_page: int
+    last_page: int
+    failures: int = 0
 
 
 class Answer(NamedTuple):
+    asked_page: int
     page: int
     status: int | None
     fetched_at: datetime
@@ -46,30 +66,38 @@ class Answer(NamedTuple):
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Reaches each feed at its address in ``urls``.
+    """Reaches each feed at its address in ``urls``, over one connection per task.
 
-    ``credentials(feed, dealer_id)`` is called on the executor and gives the query parameters that
-    authorise a request.
+    ``credentials`` gives the query parameters that authorise a request, per ``feed/dealer_id`` or per feed. A
+    statistics request names its dealer only through them, so it needs the dealer's own. A request without
+    credentials is not sent but refused, and so ends in the error table.
     """
 
     urls: Mapping[str, str]
-    credentials: Callable[[str, str | None], Mapping[str, str]]
+    credentials: Mapping[str, Mapping[str, str]] = field(repr=False)
     timeout_seconds: float = 120.0
 
-    def __call__(self, feed: str, dealer_id: str | None, text: str) -> tuple[int | None, str | None]:
+    @cached_property
+    def _session(self):
         import requests
 
-        url, keys, timeout = self.urls[feed], self.credentials(feed, dealer_id), self.timeout_seconds
+        return requests.Session()
+
+    def __call__(self, feed: str, dealer_id: str | None, text: str) -> Reply | None:
+        shared_keys = None if feed == "vin_stats" else self.credentials.get(feed)
+        url, keys = self.urls[feed], self.credentials.get(f"{feed}/{dealer_id}", shared_keys)
+        if keys is None:
+            return 401, "not sent: there are no credentials for this request"
+        form = {"Content-Type": "application/x-www-form-urlencoded"}
+        request = {
+            "listings": {"method": "GET", "url": f"{url}?{text}", "params": keys},
+            "vin_stats": {"method": "GET", "url": url, "params": {**keys, "body": text}},
+            "auctions": {"method": "POST", "url": url, "params": keys, "data": text, "headers": form},
+        }[feed]
         try:
-            if feed == "listings":
-                reply = requests.get(f"{url}?{text}", params=keys, timeout=timeout)
-            elif feed == "vin_stats":
-                reply = requests.get(url, params={**keys, "body": text}, timeout=timeout)
-            else:
-                form = {"Content-Type": "application/x-www-form-urlencoded"}
-                reply = requests.post(url, params=keys, data=text, headers=form, timeout=timeout)
-        except requests.RequestException:
-            return None, None
+            reply = self._session.request(**request, timeout=self.timeout_seconds)
+        except OSError:
+            return None
         return reply.status_code, reply.text
 
 
@@ -77,30 +105,37 @@ def _is_passing_failure(status: int | None) -> bool:
     return status is None or status == 429 or not 200 <= status < 500
 
 
-def _has_next_page(feed: str, status: int | None, body: str | None) -> bool:
+def _has_next_page(feed: str, status: int | None, body: str | None, least_listings: int) -> bool:
+    """``least_listings`` is how many an auction vendor must admit to having, if it is to be believed any longer."""
     try:
         document = json.loads(body)
         if feed == "listings":
             entries = document["TotalMetricsResult"]["vehicleDetailsResult"]
             return status not in (401, 404) and isinstance(entries, list)
-        return feed == "auctions" and document["totalListings"] is not None and bool(document["listings"])
+        total = document["totalListings"]
+        is_overdue = isinstance(total, int) and 0 <= total < least_listings
+        return feed == "auctions" and total is not None and bool(document["listings"]) and not is_overdue
     except (ValueError, TypeError, KeyError):
         return False
 
 
-def answers(
-    transport: Transport, policy: FetchPolicy, feed: str, dealer_id: str | None, template: str, first_page: int = 1
-) -> Iterator[Answer]:
-    """The last answer to each page of one task's stretch. The ``template`` has ``PAGE_SLOT`` for the page number."""
-    for page in range(first_page, policy.max_pages + 1)[: policy.pages_per_task]:
-        text = template.replace(PAGE_SLOT, str(page))
-        status, body = transport(feed, dealer_id, text)
-        for retry in range(policy.retries):
-            if not _is_passing_failure(status):
-                break
-            time.sleep(policy.backoff_seconds * 2**retry)
-            status, body = transport(feed, dealer_id, text)
-        has_next = _has_next_page(feed, status, body)
-        yield Answer(page, status, datetime.now(UTC).replace(tzinfo=None), body, has_next)
+def answers(transport: Transport, stretch: Stretch, retries: int) -> Iterator[Answer]:
+    """The answers to a stretch. They break off before a page that fails in passing and has a retry left.
+
+    A vendor is taken to be endless if it gives one and the same page for a whole stretch, or has sent more pages
+    than it has listings. Its request is left without an end, and is later set aside as incomplete.
+    """
+    bodies = set()
+    for page in range(stretch.first_page, stretch.last_page + 1):
+        reply = transport(stretch.feed, stretch.dealer_id, stretch.template.replace(PAGE_SLOT, str(page)))
+        status, body = reply or (None, None)
+        if _is_passing_failure(status) and (stretch.failures if page == stretch.first_page else 0) < retries:
+            return
+        bodies.add(hash(body))
+        is_last = page == stretch.last_page
+        repeats_itself = is_last and page > stretch.first_page and len(bodies) == 1
+        has_next = _has_next_page(stretch.feed, status, body, page if is_last else 0) and not repeats_itself
+        now = datetime.now(UTC).replace(tzinfo=None)
+        yield Answer(page, page if reply else UNANSWERED, status, now, body, has_next)
         if not has_next:
             return

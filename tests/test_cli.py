@@ -1,3 +1,6 @@
+import json
+from pathlib import Path
+
 from feedhouse.cli import main
 from feedhouse.feeds import VIN_STATS
 from feedhouse.plans.directory import all_jobs
@@ -34,6 +37,9 @@ def test_a_warehouse_is_loaded_synced_tidied_and_reported_on(spark, small_dir, t
     assert capsys.readouterr().out.split() == grown_by_appends != []
     assert_same_rows(warehouse["vehicle_views"].read().collect(), views)
 
+    main(["deduplicate", *place])
+    assert warehouse["vehicle_views"].read().count() < len(views)
+
     main(["snapshot", str(tmp_path / "tables"), *place])
     copied = read_table(spark, str(tmp_path / "tables"), "vehicle_views")
     assert copied.count() == warehouse["vehicle_views"].read().count()
@@ -73,7 +79,7 @@ def test_outside_files_are_converted_archived_and_landed(spark, tmp_path, capsys
     with in_process_database(spark) as database:
         shape = ["--columns", "Car", "source", "--rename", "VIN=car", "--source", "lot"]
         main(["land", *files, "--url", database.url, "--table", "stock", *shape])
-        landed = database.query('SELECT "car", "source" FROM stock').collect()
+        landed = database.query("SELECT * FROM stock").collect()
     assert_same_rows(landed, [("1", "lot")] * 3 + [("2", "lot")])
 
 
@@ -85,3 +91,17 @@ def test_a_table_goes_to_a_database_and_comes_back_as_a_seed(spark, warehouse, t
         main(["query", "SELECT * FROM readings", "--url", database.url, *output])
     seeded = Warehouse(spark, str(tmp_path / "second"), str(seed))
     assert_same_rows(seeded["odometer"].read().collect(), warehouse["odometer"].read().collect())
+
+
+def test_staged_batches_are_published_to_a_database(spark, warehouse, odd_dir):
+    place = ["--warehouse", warehouse.path, "--seed", odd_dir]
+    with in_process_database(spark) as database:
+        main(["export", "car_make", *place, "--url", database.url, "--table", "makes", "--document-key", "name"])
+        assert database.query("SELECT * FROM makes").columns == ["name", "payload"]
+
+        settings = Path(warehouse.path).with_name("database.json")
+        settings.write_text(json.dumps(database.properties))
+        main(["export", "vehicle_views", *place, "--url", database.url, "--table", "vehicle_views"])
+        main(["publish", odd_dir, *place, "--url", database.url, "--properties", str(settings), "--feeds", "vin_stats"])
+        gained = database.query("SELECT * FROM vehicle_views").count() - warehouse["vehicle_views"].read().count()
+    assert gained == len(sql_rows(odd_dir, LOAD_VIN_STATS_VIEWS)[1])

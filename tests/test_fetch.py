@@ -9,11 +9,13 @@ import pytest
 import requests
 from pyspark import TaskContext
 
-from feedhouse.sources import vendor_client
+from feedhouse.feeds import VIN_STATS
+from feedhouse.sources import fetch
 from feedhouse.sources.fetch import fetch_missing
 from feedhouse.sources.pages import judge_requests
-from feedhouse.sources.vendor_client import PAGE_SLOT, FetchPolicy, HttpTransport, answers
+from feedhouse.sources.vendor_client import PAGE_SLOT, FetchPolicy, HttpTransport, Stretch, answers
 from feedhouse.sources.vendor_requests import plan_requests
+from feedhouse.warehouse.catch_up import catch_up
 from tests.compare import assert_same_rows
 
 AT_ONCE = FetchPolicy(concurrency=2, backoff_seconds=0)
@@ -61,38 +63,89 @@ def test_each_answer_is_stored_once_and_only_failures_are_asked_again(spark, war
 
 def test_a_long_report_is_shared_among_tasks_and_read_whole(spark, warehouse):
     def transport(feed, dealer_id, text):
-        page = int(parse_qs(text)["start"][0])
-        report = json.dumps({"TotalMetricsResult": {"vehicleDetailsResult": [TaskContext.get().taskAttemptId()]}})
+        page, task = int(parse_qs(text)["start"][0]), TaskContext.get().taskAttemptId()
+        report = json.dumps({"TotalMetricsResult": {"vehicleDetailsResult": [page]}, "task": task})
         return (200, report) if page <= int(dealer_id) else (404, None)
 
-    lengths = [(1, "listings", "1"), (2, "listings", "4"), (3, "listings", "21"), (4, "listings", "999")]
+    lengths = [(1, "listings", "1"), (2, "listings", "4"), (3, "listings", "21")]
     dealers = spark.createDataFrame(lengths, "dealer_seq long, feed string, dealer_id string")
     planned = plan_requests(dealers, date(2024, 1, 9), date(2024, 1, 9)).where("feed = 'listings'")
-    policy = FetchPolicy(concurrency=4, pages_per_task=2, max_pages=27)
+    policy = FetchPolicy(concurrency=4, pages_per_task=2)
     pages = fetch_missing(warehouse.pages(), planned, transport, policy, "first")
 
-    expected = [(1, "ok", 2, 1), (2, "ok", 5, 4), (3, "ok", 22, 21), (4, "incomplete", 28, 0)]
+    expected = [(1, "ok", 2, 1), (2, "ok", 5, 4), (3, "ok", 22, 21)]
     assert_same_rows(judge_requests(pages).outcomes().drop("feed").collect(), expected)
     long_report = pages.where("batch_id = 3").collect()
-    assert sorted(row.page for row in long_report) == [*range(1, 24), 25, 27]
-    assert len({row.body for row in long_report}) > 6
+    assert sorted(row.page for row in long_report) == [*range(1, 24), 25, 27, 29, 31]
+    assert len({json.loads(row.body)["task"] for row in long_report if row.body}) > 6
 
 
-@pytest.mark.parametrize(
-    ("statuses", "pauses"),
-    [([200], []), ([404], []), ([None, 429, 200], [60, 120]), ([503, 104, 500, 502], [60, 120, 240])],
-)
-def test_passing_failures_are_retried_with_growing_pauses(monkeypatch, statuses, pauses):
-    slept, replies = [], iter(statuses)
-    monkeypatch.setattr(vendor_client, "time", SimpleNamespace(sleep=slept.append))
-    (answer,) = answers(lambda *_: (next(replies), None), FetchPolicy(), "vin_stats", "9", "{}")
-    assert (answer.status, slept) == (statuses[-1], pauses)
+def statistics_requests(spark, *dealer_ids: str):
+    dealers = spark.createDataFrame(list(enumerate(dealer_ids)), "dealer_seq long, dealer_id string")
+    planned = plan_requests(dealers.selectExpr("*", "'vin_stats' AS feed"), date(2024, 1, 9), date(2024, 1, 9))
+    return planned.where("feed = 'vin_stats'")
+
+
+def test_passing_failures_are_retried_in_later_waves_with_growing_pauses(spark, warehouse, tmp_path, monkeypatch):
+    statuses = {"a": [200], "b": [404], "c": [None, 429, 200], "d": [503, 104, 500, 502], "e": [None] * 4}
+
+    def transport(feed, dealer_id, text):
+        with open(tmp_path / dealer_id, "ab") as calls:
+            status = statuses[dealer_id][calls.tell()]
+            calls.write(b".")
+        return status and (status, '{"vin_stats": []}' if status == 200 else "busy")
+
+    slept = []
+    monkeypatch.setattr(fetch, "time", SimpleNamespace(sleep=slept.append))
+    pages = fetch_missing(warehouse.pages(), statistics_requests(spark, *statuses), transport, FetchPolicy(2), "first")
+    assert slept == [60, 120, 240]
+    assert dict(pages.select("dealer_id", "status").collect()) == {key: sent[-1] for key, sent in statuses.items()}
+    outcomes = [row.outcome for row in sorted(judge_requests(pages).outcomes().collect())]
+    assert outcomes == ["ok", "not_available", "ok", "bad_body", "incomplete"]
+
+
+def test_a_restart_asks_for_no_stored_page_again(spark, warehouse):
+    def only_for(*dealer_ids: str):
+        return lambda feed, dealer_id, text: dict.fromkeys(dealer_ids, (200, "{}"))[dealer_id]
+
+    planned, policy = statistics_requests(spark, "a", "b", "c"), FetchPolicy(2, requests_per_group=2)
+    with pytest.raises(Exception, match="KeyError"):
+        fetch_missing(warehouse.pages(), planned, only_for("a", "b"), policy, "first")
+    pages = fetch_missing(warehouse.pages(), planned, only_for("c"), policy, "first")
+    assert_same_rows(pages.select("batch_id", "dealer_id").collect(), [(1, "a"), (2, "b"), (3, "c")])
 
 
-def test_an_endless_report_is_left_without_its_end():
-    report = json.dumps({"TotalMetricsResult": {"vehicleDetailsResult": []}})
-    pages = answers(lambda *_: (200, report), FetchPolicy(max_pages=3), "listings", "9", f"start={PAGE_SLOT}")
-    assert [(answer.page, answer.status) for answer in pages] == [(1, 200), (2, 200), (3, 200)]
+def test_the_first_listed_dealer_keeps_a_car_that_two_share(spark, warehouse, run):
+    def transport(feed, dealer_id, text):
+        counts = {"9": 90, "1": 10, "5": "N/A"}
+        body = json.dumps({"vin_stats": [{"vin": vin, "vdps": counts.get(dealer_id)} for vin in ("SHARED", dealer_id)]})
+        return 200 if dealer_id in counts else 404, body
+
+    listed = [(place, "vin_stats", dealer_id) for place, dealer_id in enumerate("591793")]
+    dealers = spark.createDataFrame(listed, "dealer_seq long, feed string, dealer_id string")
+    staged = {VIN_STATS: spark.sql("SELECT '3' AS dealer_id, '2024-01-09' AS report_date")}
+    report = catch_up(warehouse, dealers, staged, (date(2024, 1, 9), date(2024, 1, 9)), transport, AT_ONCE, run)
+    assert_same_rows(
+        report.select("dealer_id", "outcome", "loaded", "views_added").collect(),
+        [("5", "ok", False, 0), ("9", "ok", True, 2), ("1", "ok", True, 1), ("7", "not_available", False, 0)],
+    )
+    added = warehouse["vehicle_views"].additions().select("vin", "vdp")
+    assert_same_rows(added.collect(), [("SHARED", 90), ("9", 90), ("1", 10)])
+
+
+@pytest.mark.parametrize(
+    ("feed", "answer", "goes_on"),
+    [
+        ("listings", lambda text: {"TotalMetricsResult": {"vehicleDetailsResult": [text]}}, True),
+        ("listings", lambda text: {"TotalMetricsResult": {"vehicleDetailsResult": ["same"]}}, False),
+        ("auctions", lambda text: {"totalListings": 10**10, "listings": [text]}, True),
+        ("auctions", lambda text: {"totalListings": 1003, "listings": [text]}, False),
+    ],
+)
+def test_only_an_endless_vendor_is_given_up(feed, answer, goes_on):
+    stretch = Stretch(feed, "9", f"start={PAGE_SLOT}", 2_000_001, 2_000_003)
+    pages = answers(lambda _, __, text: (200, json.dumps(answer(text))), stretch, retries=0)
+    assert [page.has_next for page in pages] == [True, True, goes_on]
 
 
 def test_the_http_transport_adds_credentials(monkeypatch):
@@ -106,11 +159,12 @@ def test_the_http_transport_adds_credentials(monkeypatch):
 
     monkeypatch.setattr(requests.Session, "send", send)
     urls = {feed: f"https://{feed}.example/" for feed in ("listings", "vin_stats", "auctions")}
-    transport = HttpTransport(urls, lambda feed, dealer_id: {"key": f"test-{dealer_id}"})
+    transport = HttpTransport(urls, dict.fromkeys(urls, {"key": "test-all"}) | {"vin_stats/9": {"key": "test-9"}})
     assert [transport(feed, "9", "a=1") for feed in urls] == [(200, "answer")] * 3
     assert sent == [
-        ("GET", "https://listings.example/?a=1&key=test-9", None),
+        ("GET", "https://listings.example/?a=1&key=test-all", None),
         ("GET", "https://vin_stats.example/?key=test-9&body=a%3D1", None),
-        ("POST", "https://auctions.example/?key=test-9", "a=1"),
+        ("POST", "https://auctions.example/?key=test-all", "a=1"),
     ]
-    assert transport("listings", "9", "a=1") == (None, None)
+    assert transport("vin_stats", "8", "a=1")[0] == 401 and len(sent) == 3
+    assert transport("listings", "9", "a=1") is None

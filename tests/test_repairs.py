@@ -3,8 +3,10 @@
 import pytest
 
 from feedhouse.feeds import VIN_STATS
+from feedhouse.functions.vin import proper_vin
 from feedhouse.plans.context import named_vehicles
 from feedhouse.storage.table import Table
+from feedhouse.warehouse.deduplication import remove_repeats
 from feedhouse.warehouse.landing import to_landing
 from feedhouse.warehouse.loads import load_feed
 from feedhouse.warehouse.repairs import fold_repeated_names, release_batches
@@ -50,3 +52,17 @@ def test_folding_the_catalog_renames_no_vehicle(warehouse, run):
     assert_same_rows(models.collect(), [(10, 1), (12, 2), (13, 2), (14, 4)])
     assert {row.vin for row in warehouse["vehicles"].read().collect() if row.date_updated == run.time} == moved
     assert fold_repeated_names(warehouse, run).isEmpty()
+
+
+def test_removing_repeats_takes_out_what_it_reports_and_only_once(warehouse):
+    counted_as = {"vehicles": "vehicles", "vehicle_views": "views", "odometer": "readings", "auctions": "auctions"}
+    before = {name: warehouse[name].read() for name in counted_as}
+    report = remove_repeats(warehouse).collect()
+    for name, count in counted_as.items():
+        after, is_improper = warehouse[name].read(), proper_vin("vin").isNull()
+        assert before[name].count() - after.count() == sum(row[f"{count}_removed"] for row in report)
+        assert_same_rows(after.where(is_improper).collect(), before[name].where(is_improper).collect())
+
+    folders = [warehouse[name].folders() for name in counted_as]
+    assert remove_repeats(warehouse).isEmpty()
+    assert [warehouse[name].folders() for name in counted_as] == folders

@@ -2,8 +2,10 @@
 
 import importlib
 import importlib.util
+from contextvars import ContextVar
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedhouse.plans.directory import Job, all_jobs
 from feedhouse.session import in_background
@@ -22,15 +24,30 @@ CASES = [(name, tables) for name in STATED for tables in ("small_dir", "odd_dir"
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
-    """The result of each selected case. The jobs mostly wait for the planner, so several run at a time."""
+def outcomes(request, spark, odd_dir):
+    """The result of each selected case, with the plans of that result and, on the awkward tables, of every write.
+
+    The jobs mostly wait for the planner, so several run at a time.
+    """
+    noted_plans, make_writer = ContextVar("noted_plans", default=None), DataFrameWriter.__init__
+
+    def plan_of(rows) -> str:
+        return rows._jdf.queryExecution().sparkPlan().toString()
+
+    def make_writer_and_note(writer, rows):
+        if noted_plans.get() is not None:
+            noted_plans.get().append(plan_of(rows))
+        make_writer(writer, rows)
 
     def outcome(name: str, data_dir: str):
+        plans = []
+        noted_plans.set(plans if data_dir == odd_dir else None)
         result = JOBS[name](spark, data_dir)
-        return result.columns, result.collect(), result._jdf.queryExecution().executedPlan().toString()
+        return result.columns, result.collect(), "\n".join([*plans, plan_of(result)])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with in_background(spark) as start:
+    with pytest.MonkeyPatch.context() as patch, in_background(spark) as start:
+        patch.setattr(DataFrameWriter, "__init__", make_writer_and_note)
         yield {
             (case["name"], case["tables"]): start(outcome, case["name"], request.getfixturevalue(case["tables"]))
             for case in selected

@@ -6,7 +6,7 @@ counts plus one, with one share for unseen words, so the model is a distribution
 
 Spark counts every word. The tasks train on all training texts, in stages after which their weights are averaged.
 The counts of frequent words, whose number is bounded, travel to the tasks; all other words meet their counts in a
-join, which no frequent word can therefore skew.
+join, which the frequent ones therefore cannot skew.
 """
 
 from collections.abc import Iterator
@@ -28,6 +28,9 @@ _RARE = 1
 _FIRST_WORD = 2
 _END_WORD = b""
 
+# Longer words are never sent to the tasks, so that what is sent is bounded in bytes too. They go through the join.
+_SHIPPED_WORD_BYTES = 64
+
 _SLICE_BYTES = 1 << 22
 _COUNTING_BYTES = 1 << 23
 _SCORING_BYTES = 1 << 25
@@ -108,11 +111,11 @@ def _vocabulary(word_counts: DataFrame, settings: Settings) -> Vocabulary:
 
     N tokens have fewer than the square root of 2N different counts, so the histogram is small.
     """
-    is_end = F.col("word") == F.lit(_END_WORD)
-    histogram = word_counts.groupBy(F.col("count").alias("times"), is_end.alias("is_end")).count().toArrow()
-    times, ends, n_words = (part.to_numpy() for part in histogram.sort_by([("times", "descending")]).columns)
-    too_many = times[~ends][np.cumsum(n_words[~ends]) > settings.shipped_words]
-    shipped = word_counts.where(~is_end & (F.col("count") > int(too_many.max(initial=0)))).toArrow()
+    is_end, is_short = F.length("word") == len(_END_WORD), F.length("word").between(1, _SHIPPED_WORD_BYTES)
+    histogram = word_counts.groupBy(F.col("count").alias("times"), is_end, is_short).count().toArrow()
+    times, ends, short, n_words = (part.to_numpy() for part in histogram.sort_by([("times", "descending")]).columns)
+    too_many = times[short][np.cumsum(n_words[short]) > settings.shipped_words]
+    shipped = word_counts.where(is_short & (F.col("count") > int(too_many.max(initial=0)))).toArrow()
     shipped = shipped.sort_by([("count", "descending"), ("word", "ascending")])
     return Vocabulary(
         words=shipped["word"].combine_chunks().cast(pa.large_binary()),

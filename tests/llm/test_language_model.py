@@ -100,10 +100,11 @@ def test_the_model_learns_word_order_and_remembers_across_a_gap(spark):
 
 
 def test_counts_are_exact_for_shipped_and_joined_words_alike(spark):
-    training = [*ODD_TEXTS, "same", "same", *(prose(seed, 300) for seed in range(10))]
+    training = [*ODD_TEXTS, "same", "same", f"{'long' * 20} " * 99, *(prose(seed, 300) for seed in range(10))]
     settings = Settings(hidden=4, classes=3, network_words=8, shipped_words=60, stage_ends=(1,))
     model = train_language_model(with_clashing_columns(documents(spark, enumerate(training)), "word"), settings)
     assert 8 < len(model.vocabulary.words) <= 60
+    assert max(map(len, model.vocabulary.words.to_pylist())) <= 64
 
     rows = [*enumerate(training), (None, "unseen words"), (None, None), (1, "same id"), (99, prose(99, 30_000))]
     scored = score_documents(with_clashing_columns(documents(spark, rows), "score"), model).collect()

@@ -4,8 +4,8 @@ Everything here is a DataFrame expression; no Python runs on the executors.
 """
 
 import string
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +60,10 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees, and the stored counts of labelled and of blocked URLs that their suffix features come from."""
+    """Trees, and for each kind of suffix the stored counts of labelled and of blocked URLs."""
 
     trees: BoostedTrees
-    suffix_counts: DataFrame
+    suffix_counts: Mapping[str, DataFrame]
     n_examples: int
     block_rate: float
 
@@ -112,7 +112,7 @@ def _with_features(urls: DataFrame, model: UrlModel, own_fold: Column | None = N
         return F.coalesce(total if own_fold is None else total - F.col(by_fold)[own_fold], F.lit(0))
 
     for kind, sql in _SUFFIXES.items():
-        counts = model.suffix_counts.where(F.col("kind") == kind).drop("kind")
+        counts = model.suffix_counts[kind]
         figures = {
             f"{kind}_block_rate": (visible("n_blocked") + _SMOOTHING * model.block_rate) / (visible("n") + _SMOOTHING),
             f"{kind}_share": visible("n") / max(n_visible, 1),
@@ -133,15 +133,14 @@ def fit_url_model(
     def by_fold(condition: str) -> Column:
         return F.array(*[F.expr(f"count_if(fold = {fold} AND {condition})") for fold in range(_FOLDS)])
 
-    suffixes = F.create_map(*[part for kind, sql in _SUFFIXES.items() for part in (F.lit(kind), F.expr(sql))])
-    counts = (
-        examples.select("fold", "blocked", F.explode(suffixes).alias("kind", "suffix"))
-        .groupBy("kind", "suffix")
-        .agg(by_fold("true").alias("n"), by_fold("blocked").alias("n_blocked"))
-    )
-    counted = UrlModel(BoostedTrees(0.0), materialize(counts), n_examples, (n_blocked + 1) / (n_examples + 2))
+    tallies = by_fold("true").alias("n"), by_fold("blocked").alias("n_blocked")
+    counts = {
+        kind: materialize(examples.groupBy(F.expr(sql).alias("suffix")).agg(*tallies))
+        for kind, sql in _SUFFIXES.items()
+    }
+    counted = UrlModel(BoostedTrees(0.0), counts, n_examples, (n_blocked + 1) / (n_examples + 2))
     trees = fit_boosted_trees(_with_features(examples, counted, F.col("fold")), FEATURES, "blocked", settings)
-    return UrlModel(trees, counted.suffix_counts, n_examples, counted.block_rate)
+    return replace(counted, trees=trees)
 
 
 def url_features(pages: DataFrame, model: UrlModel, url: str = "url") -> DataFrame:

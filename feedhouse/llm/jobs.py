@@ -27,6 +27,7 @@ from feedhouse.storage.scratch import materialize, scratch_path
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.3
+SHARDS = 24
 
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -75,14 +76,16 @@ def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None
     return encoded.select("doc_id", "piece_ids", n_pieces, "n_byte_pieces", "log_score", "round_trip")
 
 
-def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
+def shard_documents(
+    spark: SparkSession, data_dir: str, n_shards: int = SHARDS, shards_dir: str | None = None
+) -> DataFrame:
     """Write the documents into equally weighted shards, and list what the files hold.
 
     ``grown_shard`` is where a document would lie with one more shard. The ``law`` of placement is ``key``: nothing
-    but the id and the number of shards decides.
+    but the id and the number of shards decides. Without a ``shards_dir`` the files go to scratch space.
     """
     documents = read_corpus_table(spark, data_dir, "documents")
-    stored = write_shards(documents, scratch_path(spark, "shards"), "doc_id", [1] * n_shards)
+    stored = write_shards(documents, shards_dir or scratch_path(spark, "shards"), "doc_id", [1] * n_shards)
     text = F.coalesce("text", F.lit(""))
     return stored.select(
         "doc_id",
@@ -141,6 +144,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with the spans that the loss is taken over."""
+    formatted = format_reply_trees(chain_turns(read_corpus_table(spark, data_dir, "conversations")))
+    return formatted.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_spans")
+
+
 def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format flat conversations, and digest the turns and the text under the loss mask as read back from the result."""
     read_back = format_reply_trees(chain_turns(turns), template).select(

@@ -2,7 +2,7 @@
 
 import csv
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,14 +106,20 @@ def _paths_ending_lines_with(headers: DataFrame, line_end: str) -> list[str]:
 
 
 def read_delimited(
-    spark: SparkSession, paths: list[str], delimiter: str, required: Collection[str] = (), with_origin: bool = False
+    spark: SparkSession,
+    paths: list[str],
+    delimiter: str,
+    required: Collection[str] = (),
+    with_origin: bool = False,
+    other_names: Mapping[str, str] | None = None,
 ) -> DataFrame | None:
     """All delimited files at or below ``paths`` as text, under the lower-cased names in their headers.
 
     Spark alone would bind every file to the first one's header by position. Here each is read by its own:
     columns can differ in order and number, and of a repeated name the first counts. A column that a file
-    lacks is null, or an error if it is ``required``. Missing paths are skipped, and the result is None if no
-    file has a header. ``with_origin`` adds ``FILE_NAME``, and a ``RECORD_NO`` that rises through each file.
+    lacks is null, or an error if it is ``required`` and the file lacks its entry in ``other_names`` too. Missing
+    paths are skipped, and the result is None if no file has a header. ``with_origin`` adds ``FILE_NAME``, and a
+    ``RECORD_NO`` that rises through each file.
     """
     paths = [path for path in paths if Location(spark, path).exists()]
     if not paths:
@@ -121,7 +127,8 @@ def read_delimited(
     files = files_below(spark, paths).select("path", F.col("_metadata.file_path").alias("file"))
     headers = materialize(files.withColumn("header", of_each_file(first_line)))
     layouts = [_layout(header, delimiter) for header in distinct_names(headers, F.array("header"))]
-    missing = {name for layout in layouts for name in required if name not in layout.places}
+    spellings = {name: {name, (other_names or {}).get(name)} for name in required}
+    missing = {name for layout in layouts for name in required if spellings[name].isdisjoint(layout.places)}
     if missing:
         raise ValueError(f"missing columns: {', '.join(sorted(missing))}")
     if not layouts:

@@ -171,6 +171,7 @@ def _with_leaves_as_written(pages: DataFrame, feed: Feed) -> DataFrame:
     def quote(bodies: pa.Array) -> pa.Array:
         return pa.array([text and quote_nested_leaves(text, shape) for text in bodies.to_pylist()], pa.string())
 
+    # An object or array under an unexpected name, or among the seller types. The envelope accounts for a few.
     unexpected = "".join(f'(?<!"{name}")' for name in names)
     nests = rf'"(?=\s*+:\s*+[\[{{]){unexpected}|"sellerTypes"\s*+:\s*+\[(?:[^"\[\]{{]++|{JSON_STRING})*+[\[{{]'
     may_nest = F.regexp_count(body, F.lit(nests)) > len(path)

@@ -93,6 +93,7 @@ def of_dealer_days(stored: DataFrame, dealer_days: DataFrame) -> DataFrame:
 
     The join is on the folder, so Spark reads no other dealer's files; the span of the dates skips those of other days.
     """
+    # Spark prunes folders through a join only if the other side has a filter.
     wanted = dealer_days.where("count > 0").select(
         F.explode(F.array(own_folder(), F.lit(SHARED_FOLDER))).alias("_folder"),
         F.struct("dealer_id", "report_date").alias("_wanted"),

@@ -11,12 +11,14 @@ from feedhouse.sources.delimited import read_delimited
 from feedhouse.storage.table import Table
 from feedhouse.warehouse.store import Run
 
+LINEAGE_COLUMNS = ("source", "date_entered")
+
 _ORIGIN_TYPES = {"row_id": "bigint", "page_id": "bigint", "position": "int", "batch_id": "bigint"}
 
 
 def with_lineage(rows: DataFrame, source: str, run: Run) -> DataFrame:
     """Add the ``source`` and one ``date_entered``, both as text."""
-    return rows.withColumns({"source": F.lit(source), "date_entered": F.lit(run.time.isoformat(" "))})
+    return rows.withColumns(dict(zip(LINEAGE_COLUMNS, map(F.lit, (source, run.time.isoformat(" "))), strict=True)))
 
 
 def conform(

@@ -14,7 +14,7 @@ from feedhouse.sources.drop_folder import find_files, list_files
 from feedhouse.sources.pages import judge_requests
 from feedhouse.sources.records import listing_records, vin_stats_records
 from feedhouse.sources.stock_lists import StagedLists
-from feedhouse.sources.tables import read_table
+from feedhouse.sources.tables import on_all_cores, read_table
 from feedhouse.sources.vendor_requests import plan_requests
 from feedhouse.storage.scratch import materialize, scratch_path
 from feedhouse.warehouse.landing import land_files
@@ -58,7 +58,7 @@ def extract_vin_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _land(spark: SparkSession, data_dir: str, feed: Feed, run_time: datetime) -> DataFrame:
     warehouse = own_warehouse(spark, data_dir)
-    staged = read_table(spark, data_dir, f"staged_{feed.name}")
+    staged = on_all_cores(read_table(spark, data_dir, f"staged_{feed.name}"), "row_id")
     files = stage_rows(staged, warehouse.staging_path(feed), feed.delimiter)
     return land_files(warehouse.landing(feed), files.folders(), feed, Run(run_time)).drop("batch_id")
 

@@ -20,3 +20,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's staged rows, with null in place of empty text."""
     return blanks_to_null(read_table(spark, data_dir, f"staged_{feed.name}"))
+
+
+def on_all_cores(scanned: DataFrame, key: str) -> DataFrame:
+    """A scan as it is, or dealt out by ``key`` if it is too small to give every core a split. For costly rows."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned if scanned.rdd.getNumPartitions() >= cores else scanned.repartition(cores, key)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.feeds import Feed, arrival_order
 from feedhouse.functions.text import quoted
-from feedhouse.operators.collapse import keep_first
+from feedhouse.operators.collapse import keep_first, total
 from feedhouse.operators.columns import align_columns, stack, stringify
 from feedhouse.operators.fields import distinct_names, widen
 from feedhouse.operators.joins import join_summary, within_span_of
@@ -23,6 +23,7 @@ from feedhouse.sources.delimited import FILE_NAME, MODIFIED_AT, RECORD_NO, read_
 from feedhouse.storage.layout import (
     DEALER_FOLDER,
     SHARED_FOLDER,
+    SMALLEST_SHARE,
     TASK,
     by_dealer,
     deal_to_tasks,
@@ -102,6 +103,18 @@ def of_dealer_days(stored: DataFrame, dealer_days: DataFrame) -> DataFrame:
     return within_span_of(stored, dealer_days, "report_date").join(wanted, is_wanted, "left_semi")
 
 
+def _large_dealers(dealer_days: DataFrame) -> tuple[DataFrame | None, list[str]]:
+    """The lanes of the dealers that need several, and those of them with a day that outgrows a lane.
+
+    Only on such a day can the repeats of one key outgrow a lane, so these dealers' are thinned out beforehand.
+    """
+    if dealer_days.agg(total("count")).first()[0] <= SMALLEST_SHARE:
+        return None, []
+    sizes = dealer_days.groupBy("dealer_id").agg(F.sum("count").alias("count"), F.max("count").alias("peak"))
+    lanes = dealer_lanes(sizes)
+    return lanes, [dealer.dealer_id or "" for dealer in lanes.where("peak > count / lanes").collect()]
+
+
 def _new_dealer_rows(warehouse: Warehouse, feed: Feed, batch: DataFrame, run: Run, divide: bool) -> DataFrame:
     """The rows are shuffled once, to the tasks that write their dealers, and lose their repeats there.
 
@@ -120,14 +133,11 @@ def _new_dealer_rows(warehouse: Warehouse, feed: Feed, batch: DataFrame, run: Ru
         return _as_archived(unseen.withColumn(DEALER_FOLDER, F.lit(SHARED_FOLDER)), fields)
 
     rows, order = _with_stored_keys(batch, stored, keys), ["_arriving", *order]
-    sizes = dealer_days.groupBy("dealer_id").agg(F.sum("count").alias("count"), F.max("count").alias("peak"))
-    lanes = dealer_lanes(sizes)
-    split = lanes.selectExpr("nvl(dealer_id, '') AS dealer_id", "peak > count / lanes AS is_crowded").collect()
-    if crowded := [dealer.dealer_id for dealer in split if dealer.is_crowded]:
-        # One key can outgrow a lane only within so large a day. Such dealers' repeats are thinned out beforehand.
+    lanes, crowded = _large_dealers(dealer_days)
+    if crowded:
         is_crowded = F.coalesce("dealer_id", F.lit("")).isin(crowded)
         rows = stack([rows.where(~is_crowded), keep_first(rows.where(is_crowded), keys, order)])
-    firsts = keep_first(deal_to_tasks(rows, lanes if split else None, keys), keys, order, [DEALER_FOLDER, TASK])
+    firsts = keep_first(deal_to_tasks(rows, lanes, keys), keys, order, [DEALER_FOLDER, TASK])
     return _as_archived(firsts.where("_arriving").drop("_arriving", TASK), fields)
 
 

@@ -22,7 +22,7 @@ from feedhouse.llm.secret_scan import BASE_RULES, find_secrets
 from feedhouse.llm.sharding import rendezvous_shard, write_shards
 from feedhouse.llm.simhash import simhash_groups
 from feedhouse.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, label_by_rules
-from feedhouse.sources.tables import table_path
+from feedhouse.sources.tables import on_all_cores, table_path
 from feedhouse.storage.scratch import materialize, scratch_path
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -45,9 +45,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. A table too small to give every core a split is dealt out, as its texts take long to process."""
-    documents, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores, "doc_id")
+    return on_all_cores(read_corpus_table(spark, data_dir, "documents"), "doc_id")
 
 
 def _in_fold(fold: int, folds: int) -> Column:

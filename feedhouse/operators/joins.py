@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 from heapq import nlargest
-from itertools import pairwise
+from itertools import batched, pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +14,7 @@ from feedhouse.operators.columns import stack
 
 Key = Sequence[Column | str]
 
-# A filter has up to this many ranges of days. More are joined across their shortest gaps, which loses no row.
+# A filter has up to this many ranges of days. More are joined with their neighbours, which loses no row.
 _DAY_RANGES = 64
 
 
@@ -71,24 +71,11 @@ def first_claims(rows: DataFrame, key: Key, turn: str, stored: DataFrame | None
     return settled.where(F.col("_free") | ~complete).drop("_free", *parts)
 
 
-def within_span_of(stored: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
-    """The stored rows in which each of the ``columns`` is null or between the batch's lowest and highest value.
-
-    No other row can share a key with the batch. The bounds become a filter on the scan, so loading a day
-    does not shuffle the whole table. For dates, numbers and text, the other days' files are not even read.
-    """
-    bounds = batch.selectExpr(*[f"array(string(min({name})), string(max({name})))" for name in columns]).first()
-    for column, span in zip(columns, bounds, strict=True):
-        low, high = (F.lit(bound).cast(batch.schema[column].dataType) for bound in span)
-        stored = stored.where(F.isnull(column) | F.col(column).between(low, high))
-    return stored
-
-
 def on_days_of(stored: DataFrame, days: DataFrame, *columns: str) -> DataFrame:
     """The stored rows in which each of the date or time ``columns`` is null or on one of the single-column ``days``.
 
-    Unlike with :func:`within_span_of`, one stray day does not open all those between it and the others. Only the
-    distinct days are collected, and the calendar bounds their number.
+    The days become a filter on the scan, so the files of other days are not read, not even of those between a stray
+    day and the rest. Only the distinct days are collected, and the calendar bounds their number.
     """
     found = sorted(day for (day,) in days.toDF("day").dropna().selectExpr("unix_date(day)").distinct().collect())
     gaps = nlargest(_DAY_RANGES - 1, (pair for pair in pairwise(found) if pair[1] - pair[0] > 1), lambda p: p[1] - p[0])
@@ -102,6 +89,19 @@ def on_days_of(stored: DataFrame, days: DataFrame, *columns: str) -> DataFrame:
     return stored
 
 
+def on_written_days_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """:func:`on_days_of` for dates that are kept as text: the rows that are null or within the batch's texts of a day.
+
+    Texts that do not start with a date are taken together by their first character.
+    """
+    day = f"coalesce(string(try_cast(left({column}, 10) AS date)), string(least(ascii({column}), 128)))"
+    days = batch.where(f"{column} IS NOT NULL").groupBy(F.expr(day)).agg(F.min(column), F.max(column)).collect()
+    spans, wanted = sorted(span[1:] for span in days), F.isnull(column)
+    for joined in batched(spans, len(spans) // _DAY_RANGES + 1):
+        wanted |= F.col(column).between(joined[0][0], max(high for _, high in joined))
+    return stored.where(wanted)
+
+
 def as_of_join(left: DataFrame, right: DataFrame, key: str, left_day: str, right_day: str) -> DataFrame:
     """Attach to each left row the right row of its key with the latest day that is not after its own.
 

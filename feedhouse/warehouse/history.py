@@ -16,7 +16,7 @@ from feedhouse.functions.text import quoted
 from feedhouse.operators.collapse import keep_first, total
 from feedhouse.operators.columns import align_columns, stack, stringify
 from feedhouse.operators.fields import distinct_names, widen
-from feedhouse.operators.joins import join_summary, within_span_of
+from feedhouse.operators.joins import join_summary, on_written_days_of
 from feedhouse.schemas import text_columns
 from feedhouse.session import run_together
 from feedhouse.sources.delimited import FILE_NAME, MODIFIED_AT, RECORD_NO, read_delimited
@@ -92,7 +92,7 @@ def as_feed_rows(archived: DataFrame, feed: Feed) -> DataFrame:
 def of_dealer_days(stored: DataFrame, dealer_days: DataFrame) -> DataFrame:
     """The rows of a divided history for a stored, counted list of dealers and report dates.
 
-    The join is on the folder, so Spark reads no other dealer's files; the span of the dates skips those of other days.
+    The join is on the folder, so Spark reads no other dealer's files. Those of other days are skipped too.
     """
     # Spark prunes folders through a join only if the other side has a filter.
     wanted = dealer_days.where("count > 0").select(
@@ -100,7 +100,7 @@ def of_dealer_days(stored: DataFrame, dealer_days: DataFrame) -> DataFrame:
         F.struct("dealer_id", "report_date").alias("_wanted"),
     )
     is_wanted = F.expr(f"{quoted(DEALER_FOLDER)} = _folder AND struct(dealer_id, report_date) = _wanted")
-    return within_span_of(stored, dealer_days, "report_date").join(wanted, is_wanted, "left_semi")
+    return on_written_days_of(stored, dealer_days, "report_date").join(wanted, is_wanted, "left_semi")
 
 
 def _large_dealers(dealer_days: DataFrame) -> tuple[DataFrame | None, list[str]]:
@@ -156,7 +156,7 @@ def merge_history(
     def new_rows() -> DataFrame:
         if feed.per_dealer:
             return _new_dealer_rows(warehouse, feed, batch, run, divide)
-        stored = within_span_of(history.read(), batch, *feed.history_scope) if history.exists() else None
+        stored = on_written_days_of(history.read(), batch, *feed.history_scope) if history.exists() else None
         return _as_archived(unseen_rows(batch, stored, feed.history_key, arrival_order(batch)))
 
     with temporary_tables(warehouse.spark):

@@ -14,7 +14,7 @@ from feedhouse.operators.collapse import first_known, greatest_known, keep_first
 from feedhouse.operators.columns import drop_repeated_columns, select_listed, where_known
 from feedhouse.operators.graph import connected_components, count_partners, linking_groups
 from feedhouse.operators.intervals import with_overlaps
-from feedhouse.operators.joins import as_of_join, first_claims, join_summary, not_stored, on_days_of, within_span_of
+from feedhouse.operators.joins import as_of_join, first_claims, join_summary, not_stored, on_days_of, on_written_days_of
 from feedhouse.operators.ordered import exact_median, number_rows, running_totals, with_day_runs, with_unique_ids
 from feedhouse.operators.spelling import commoner_neighbours
 from feedhouse.storage.scratch import materialize
@@ -85,11 +85,15 @@ def test_first_rows_are_chosen_before_the_shuffle(spark):
     assert "row_number(), 1, Partial" in plan_of(keep_first(rows, ["key"], ["id"]))
 
 
-def test_the_batch_span_reaches_the_scan(spark):
-    stored = materialize(spark.createDataFrame([(1,), (5,), (9,), (None,)], "n int"))
-    nearby = within_span_of(stored, spark.createDataFrame([(4,), (6,)], "n int"), "n")
-    assert_same_rows(nearby.collect(), [(5,), (None,)])
-    assert "GreaterThanOrEqual(n,4)" in plan_of(nearby)
+def test_the_days_of_a_batch_reach_the_scan(spark):
+    wanted = ["1999-01-01", "2024-01-05", "2024-01-05 09:00:00", "N/A", "01/05/2024", None]
+    stored, batch = (
+        materialize(spark.createDataFrame([(text,) for text in texts], "day string"))
+        for texts in ([*wanted, "2024-01-04", "2024-01-06"], wanted)
+    )
+    nearby = on_written_days_of(stored, batch, "day")
+    assert_same_rows(nearby.collect(), batch.collect())
+    assert "GreaterThanOrEqual(day,01/05/2024)" in plan_of(nearby)
 
 
 @pytest.mark.parametrize("wanted", [[], [3, 4, 5, 900], list(range(0, 1000, 5))])

@@ -106,7 +106,10 @@ _VERDICT = """
 
 @dataclass(frozen=True)
 class Judgement:
-    """Vendor pages together with what became of their requests."""
+    """Vendor pages together with what became of their requests.
+
+    ``read`` has a row for page 1 of every request and for each higher page that was answered or is missing.
+    """
 
     pages: DataFrame
     read: DataFrame
@@ -128,9 +131,14 @@ class Judgement:
         return dealt.join(self.read.where("entries IS NOT NULL").select("page_id"), "page_id", "left_semi")
 
     def failed_pages(self) -> DataFrame:
-        """Every page of the other requests, with status, body and the request's ``outcome``."""
-        failures = self.read.where("page = last_page AND outcome != 'ok'").select(*REQUEST, "outcome")
-        return self.pages.join(failures, REQUEST)
+        """Every page of the other requests, with status, body and the request's ``outcome``.
+
+        The join is by page, so the bodies of one long request do not meet in a task. One without a proper number
+        goes with page 1.
+        """
+        failures = self.read.where("outcome != 'ok'").select(*REQUEST, F.col("page").alias("_page"), "outcome")
+        numbered = self.pages.withColumn("_page", F.greatest("page", F.lit(1)))
+        return numbered.join(failures, [*REQUEST, "_page"]).drop("_page")
 
 
 def judge_requests(pages: DataFrame, feeds: Collection[Feed] = FEEDS.values()) -> Judgement:
@@ -151,8 +159,8 @@ def judge_requests(pages: DataFrame, feeds: Collection[Feed] = FEEDS.values()) -
     )
     first_verdict = F.min("page").alias("last_page"), F.min_by("verdict", "page").alias("outcome")
     ends = collapse(verdicts.where("verdict IS NOT NULL"), REQUEST, *first_verdict)
-    read = join_summary(verdicts, ends, REQUEST).where("page <= last_page")
-    counts = "outcome = 'ok' AND NOT (feed = 'listings' AND page = last_page)"
+    read = join_summary(verdicts, ends, REQUEST)
+    counts = "outcome = 'ok' AND IF(feed = 'listings', page < last_page, page <= last_page)"
     own_pages = pages.where(F.col("feed").isin([feed.name for feed in feeds]))
     return Judgement(own_pages, materialize(read.withColumn("entries", F.expr(f"IF({counts}, entries, NULL)"))))
 

@@ -1,6 +1,8 @@
 import json
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from feedhouse.sources.pages import judge_requests
 from feedhouse.sources.records import auction_records, listing_records, vin_stats_records
 from tests.compare import assert_same_rows
@@ -15,6 +17,7 @@ REQUESTS = [
     ("listings", [(1, 404, None)], ("not_available", 1, 0)),
     ("listings", [(1, 200, REPORT), (2, 401, REPORT)], ("unauthorized", 2, 0)),
     ("listings", [(1, 200, REPORT), (3, 404, None)], ("incomplete", 2, 0)),
+    ("listings", [(None, 200, REPORT), (-1, 200, REPORT), (9, 404, None), (9, 404, None)], ("incomplete", 1, 0)),
     ("listings", [(2**31 - 1, 404, None)], ("incomplete", 1, 0)),
     ("listings", [(1, 200, REPORT + "junk"), (2, 404, None)], ("bad_body", 1, 0)),
     ("vin_stats", [(1, 401, '{"vin_stats": []}')], ("ok", 1, 0)),
@@ -43,12 +46,19 @@ def test_requests_are_judged_page_by_page(spark):
     answers = [(feed, batch, *page) for batch, (feed, pages, _) in enumerate(REQUESTS) for page in pages]
     judged = judge_requests(pages_of(spark, answers))
     assert_same_rows(judged.outcomes().collect(), [(feed, n, *end) for n, (feed, _, end) in enumerate(REQUESTS)])
-    usable = [(0, 1, 200), (0, 2, 500), (1, 1, 200), (7, 1, 401), (10, 1, 404), (10, 2, 200), (10, 3, 200)]
+    usable = [(0, 1, 200), (0, 2, 500), (1, 1, 200), (8, 1, 401), (11, 1, 404), (11, 2, 200), (11, 3, 200)]
     assert_same_rows(judged.usable_pages().select("batch_id", "page", "status").collect(), usable)
     failed = [answer for answer in answers if REQUESTS[answer[1]][2][0] != "ok"]
     assert_same_rows(judged.failed_pages().select("feed", "batch_id", "page", "status", "body").collect(), failed)
 
 
+def test_the_pages_of_one_long_failed_request_are_shared_among_the_tasks(spread_out):
+    pages = pages_of(spread_out, [("listings", 1, page, 200, REPORT) for page in range(2, 802)])
+    per_task = judge_requests(pages).failed_pages().groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in per_task) == 800
+    assert max(count for _, count in per_task) < 200
+
+
 def test_numbers_keep_their_spelling(spark):
     numbers = ["12.0", "12.50", "1e3", "1.5E+4", "12345678.5", "-0", "-0.0", "0.0001", "0.002", "1" * 30, "7", "true"]
     entries = ", ".join(f'{{"vin": ": 1.50, \\"x\\": 2.0e1", "vdps" : {number}}}' for number in numbers)

@@ -2,6 +2,7 @@
 
 import csv
 import re
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
@@ -21,6 +22,12 @@ from feedhouse.storage.table import WRITE, Table
 # A file whose cells may span lines cannot be split for reading, so none is allowed to grow large.
 _ROWS_PER_FILE = 1_000_000
 
+# A larger file is worth a scan that finds out whether several tasks can share it.
+SPLIT_BYTES = 1 << 30
+
+# A record's place in its file: the first byte of its split, and then its place among the rows of its task.
+_PLACE = f"CAST(_metadata.file_block_start AS decimal(19)) * {1 << 33} + monotonically_increasing_id() % {1 << 33}"
+
 # Where a record of an outside file came from. No scrubbed header can clash with these names.
 FILE_NAME, MODIFIED_AT, RECORD_NO = "^file_name", "^modified_at", "^record_no"
 
@@ -91,18 +98,49 @@ def _layout(header: str, delimiter: str) -> _Layout:
     return _Layout(header, "\r\n" if header.endswith("\r") else "\n", len(names), first_places(names))
 
 
-def _cells(spark: SparkSession, paths: list[str], delimiter: str, line_end: str, width: int) -> DataFrame:
+class _Scan(NamedTuple):
+    """How some files are read: each by one task, or ``in_splits``."""
+
+    line_end: str
+    in_splits: bool = False
+
+
+def _cells(spark: SparkSession, paths: list[str], delimiter: str, scan: _Scan, width: int) -> DataFrame:
     """The records of all files by position, as ``c0``, ``c1`` and so on, with their ``file`` and ``line``."""
     reader = spark.read.format("csv").schema(", ".join(f"c{place} string" for place in range(width)))
-    reader = reader.options(**csv_options(delimiter, width)).options(lineSep=line_end, recursiveFileLookup="true")
-    origin = "_metadata.file_path AS file", "monotonically_increasing_id() AS line"
-    return load_folders(spark, reader, paths).selectExpr("*", *origin)
+    reader = reader.options(**csv_options(delimiter, width))
+    reader = reader.options(lineSep=scan.line_end, multiLine=not scan.in_splits, recursiveFileLookup="true")
+    return load_folders(spark, reader, paths).selectExpr("*", "_metadata.file_path AS file", f"{_PLACE} AS line")
 
 
-def _paths_ending_lines_with(headers: DataFrame, line_end: str) -> list[str]:
-    """The files of one line end, as patterns. Spark keeps a list of all files here anyway."""
-    files = headers.where(F.col("header").endswith("\r") == (line_end == "\r\n"))
-    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in files.select("path").collect()]
+def _as_pattern(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def _unsplittable(spark: SparkSession, paths: list[str], delimiter: str, line_end: str) -> set[str]:
+    """The files with a line that might not read as the same record on its own.
+
+    Such a line has an open or stray quote or another kind of line break, or is nothing but blanks.
+    """
+    separator = f"\\x{{{ord(delimiter):x}}}"
+    cell = rf'(?:"(?:[^"\r\n]++|"")*+"|[^"\r\n{separator}]*+)'
+    record = rf"\A(?![\x00-\x20]++\z){cell}(?:{separator}{cell})*+\z"
+    lines = load_folders(spark, spark.read.format("text").option("lineSep", line_end), paths)
+    files = lines.where(~F.col("value").rlike(record)).select("_metadata.file_path").distinct()
+    return {file for (file,) in files.collect()}
+
+
+def _paths_by_scan(headers: DataFrame, delimiter: str, split_bytes: int) -> dict[_Scan, list[str]]:
+    """The files, as patterns, by the way to read them. Spark keeps a list of all files here anyway."""
+    line_end = F.when(F.col("header").endswith("\r"), "\r\n").otherwise("\n")
+    files = headers.withColumns({"is_large": F.col("size") > split_bytes, "end": line_end}).drop("header").collect()
+    unsplittable, scans = set(), defaultdict(list)
+    for end in {file.end for file in files if file.is_large}:
+        large = [_as_pattern(file.path) for file in files if file.is_large and file.end == end]
+        unsplittable |= _unsplittable(headers.sparkSession, large, delimiter, end)
+    for file in files:
+        scans[_Scan(file.end, file.is_large and file.file not in unsplittable)].append(_as_pattern(file.path))
+    return scans
 
 
 def read_delimited(
@@ -112,6 +150,7 @@ def read_delimited(
     required: Collection[str] = (),
     with_origin: bool = False,
     other_names: Mapping[str, str] | None = None,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame | None:
     """All delimited files at or below ``paths`` as text, under the lower-cased names in their headers.
 
@@ -120,13 +159,17 @@ def read_delimited(
     lacks is null, or an error if it is ``required`` and the file lacks its entry in ``other_names`` too. Missing
     paths are skipped, and the result is None if no file has a header. ``with_origin`` adds ``FILE_NAME``, and a
     ``RECORD_NO`` that rises through each file.
+
+    Cells may span lines, so a file is read by one task. One of more than ``split_bytes`` is scanned first, and shared
+    among the tasks if each of its lines is a record. The records are the same either way.
     """
     paths = [path for path in paths if Location(spark, path).exists()]
     if not paths:
         return None
-    files = files_below(spark, paths).select("path", F.col("_metadata.file_path").alias("file"))
+    files = files_below(spark, paths).selectExpr("path", "_metadata.file_path AS file", "_metadata.file_size AS size")
     headers = materialize(files.withColumn("header", of_each_file(first_line)))
-    layouts = [_layout(header, delimiter) for header in distinct_names(headers, F.array("header"))]
+    largest_file = dict(headers.groupBy("header").max("size").collect())
+    layouts = [_layout(header, delimiter) for header in sorted(largest_file)]
     spellings = {name: {name, (other_names or {}).get(name)} for name in required}
     missing = {name for layout in layouts for name in required if spellings[name].isdisjoint(layout.places)}
     if missing:
@@ -134,14 +177,15 @@ def read_delimited(
     if not layouts:
         return None
 
-    width, numbers = max(layout.width for layout in layouts), F.lit([layout.header for layout in layouts])
+    scans, width = {_Scan(layout.line_end): paths for layout in layouts}, max(layout.width for layout in layouts)
+    if len(scans) > 1 or max(largest_file.values()) > split_bytes:
+        scans = _paths_by_scan(headers, delimiter, split_bytes)
+    records = stack(_cells(spark, own, delimiter, scan, width) for scan, own in scans.items())
     if len(layouts) == 1:
-        records = _cells(spark, paths, delimiter, layouts[0].line_end, width).withColumn("layout", F.lit(1))
+        records = records.withColumn("layout", F.lit(1))
     else:
-        line_ends = sorted({layout.line_end for layout in layouts})
-        parts = {end: _paths_ending_lines_with(headers, end) if len(line_ends) > 1 else paths for end in line_ends}
-        numbered = headers.select("file", F.array_position(numbers, F.col("header")).alias("layout"))
-        records = stack(_cells(spark, own, delimiter, end, width) for end, own in parts.items()).join(numbered, "file")
+        number = F.array_position(F.lit([layout.header for layout in layouts]), F.col("header"))
+        records = records.join(headers.select("file", number.alias("layout")), "file")
 
     def pick(name: str) -> str:
         places = {number: layout.places.get(name) for number, layout in enumerate(layouts, 1)}

@@ -4,16 +4,19 @@ import csv
 import io
 import os
 import re
+from collections import Counter
 from datetime import datetime
+from urllib.parse import unquote
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedhouse.feeds import VIN_STATS
 from feedhouse.plans.context import own_drop_folder
 from feedhouse.plans.histories import merge_dropped_history
 from feedhouse.plans.ingest import file_manifest, ingest_dropped_files
 from feedhouse.plans.streams import stream_dropped_files
-from feedhouse.sources.delimited import read_delimited, stage_rows
+from feedhouse.sources.delimited import FILE_NAME, RECORD_NO, read_delimited, stage_rows
 from feedhouse.sources.drop_folder import find_files, list_files
 from feedhouse.sources.stock_lists import StagedLists, convert_files
 from feedhouse.storage.table import Table
@@ -79,6 +82,29 @@ def test_landing_picks_each_files_columns_by_its_own_header(tmp_path, warehouse,
     )
 
 
+@pytest.mark.parametrize("delimiter", ["^", "\t"])
+def test_a_large_file_is_shared_among_tasks_unless_its_records_would_change(spark, tmp_path, delimiter):
+    cells = ["plain", "", '""', '"a|""b"""', " padded ", "é\\", "#x", "nul\0"]
+    lines = ["n|note", *(f"{n}|{cells[n % len(cells)]}" for n in range(900)), "", "short", "long|1|2"]
+    odd_lines = {"spanning": 'x|"two\nlines"', "stray": 'x|"5" wide', "blank": "  ", "return": "x|a\rb"}
+    contents = {"unix [1]": "\n".join(lines), "dos": "\r\n".join([*lines, ""])}
+    contents |= {name: "\n".join([*lines[:500], line, *lines[500:]]) for name, line in odd_lines.items()}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.replace("|", delimiter).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+
+    def read(**options):
+        rows = read_delimited(session, [str(tmp_path)], delimiter, with_origin=True, **options)
+        found = rows.withColumn("task", F.spark_partition_id()).collect()
+        return sorted(found, key=lambda row: (row[FILE_NAME], row[RECORD_NO]))
+
+    whole, shared = read(), read(split_bytes=3000)
+    assert [row[:3] for row in shared] == [row[:3] for row in whole]
+    tasks = Counter(unquote(file).rpartition("/")[2] for file, _ in {(row[FILE_NAME], row.task) for row in shared})
+    assert {name for name, count in tasks.items() if count > 1} == {"unix [1]", "dos"}
+
+
 def test_landing_skips_missing_files_but_not_missing_columns(tmp_path, warehouse, run):
     landing = warehouse.landing(VIN_STATS)
     assert land_files(landing, [str(tmp_path / "missing.csv")], VIN_STATS, run) is None

@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 
 from feedhouse.llm.boosting import BoostedTrees, Settings, fit_boosted_trees
 from feedhouse.llm.frames import column
+from feedhouse.session import in_background
 from feedhouse.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# Each example's suffix statistics come from the other folds, so that the trees never see its own label in them.
+# Each example's affix statistics come from the other folds, so that the trees never see its own label in them.
 _FOLDS = 5
 
-# How many examples at the overall rate are added to each suffix's own.
+# How many examples at the overall rate are added to each affix's own.
 _SMOOTHING = 5.0
 
-# The suffixes that statistics are kept for: the host's last label, its last two, and the path's file extension.
-_SUFFIXES = {
+# What statistics are kept for: the host's last label, its last two, and the path's file extension and first folder.
+_AFFIXES = {
     "top_level": "substring_index(host, '.', -1)",
     "domain": "substring_index(host, '.', -2)",
     "extension": r"regexp_extract(path, '[.]([A-Za-z0-9]{1,8})\\z', 1)",
+    "section": "regexp_extract(path, '^/([^/]*)/', 1)",
 }
 
 _LEXICAL_FEATURES = {
@@ -42,7 +44,7 @@ _LEXICAL_FEATURES = {
         0D, (bits, share) -> bits - share * log2(share))""",
 }
 
-FEATURES = (*_LEXICAL_FEATURES, *(f"{kind}_{figure}" for kind in _SUFFIXES for figure in ("block_rate", "share")))
+FEATURES = (*_LEXICAL_FEATURES, *(f"{kind}_{figure}" for kind in _AFFIXES for figure in ("block_rate", "share")))
 
 
 @dataclass(frozen=True)
@@ -60,10 +62,10 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees, and for each kind of suffix the stored counts of labelled and of blocked URLs."""
+    """Trees, and for each kind of affix the stored counts of labelled and of blocked URLs."""
 
     trees: BoostedTrees
-    suffix_counts: Mapping[str, DataFrame]
+    affix_counts: Mapping[str, DataFrame]
     n_examples: int
     block_rate: float
 
@@ -103,7 +105,7 @@ def _parsed(rows: DataFrame, url: str, *carried: Column) -> DataFrame:
 
 
 def _with_features(urls: DataFrame, model: UrlModel, own_fold: Column | None = None) -> DataFrame:
-    """Add ``FEATURES``. Spark broadcasts the counts only if their stored size allows, and splits a frequent suffix."""
+    """Add ``FEATURES``. Spark broadcasts the counts only if their stored size allows, and splits a frequent affix."""
     urls = urls.withColumns({name: F.expr(sql).cast("double") for name, sql in _LEXICAL_FEATURES.items()})
     n_visible = model.n_examples * (1 if own_fold is None else 1 - 1 / _FOLDS)
 
@@ -111,13 +113,13 @@ def _with_features(urls: DataFrame, model: UrlModel, own_fold: Column | None = N
         total = sum(F.col(by_fold)[fold] for fold in range(_FOLDS))
         return F.coalesce(total if own_fold is None else total - F.col(by_fold)[own_fold], F.lit(0))
 
-    for kind, sql in _SUFFIXES.items():
-        counts = model.suffix_counts[kind]
+    for kind, sql in _AFFIXES.items():
+        counts = model.affix_counts[kind]
         figures = {
             f"{kind}_block_rate": (visible("n_blocked") + _SMOOTHING * model.block_rate) / (visible("n") + _SMOOTHING),
             f"{kind}_share": visible("n") / max(n_visible, 1),
         }
-        urls = urls.withColumn("suffix", F.expr(sql)).join(counts, "suffix", "left")
+        urls = urls.withColumn("affix", F.expr(sql)).join(counts, "affix", "left")
         urls = urls.withColumns(figures).drop(*counts.columns)
     return urls
 
@@ -133,11 +135,13 @@ def fit_url_model(
     def by_fold(condition: str) -> Column:
         return F.array(*[F.expr(f"count_if(fold = {fold} AND {condition})") for fold in range(_FOLDS)])
 
-    tallies = by_fold("true").alias("n"), by_fold("blocked").alias("n_blocked")
-    counts = {
-        kind: materialize(examples.groupBy(F.expr(sql).alias("suffix")).agg(*tallies))
-        for kind, sql in _SUFFIXES.items()
-    }
+    def count(sql: str) -> DataFrame:
+        tallies = by_fold("true").alias("n"), by_fold("blocked").alias("n_blocked")
+        return materialize(examples.groupBy(F.expr(sql).alias("affix")).agg(*tallies))
+
+    with in_background(labelled.sparkSession) as start:
+        counting = {kind: start(count, sql) for kind, sql in _AFFIXES.items()}
+    counts = {kind: step.result() for kind, step in counting.items()}
     counted = UrlModel(BoostedTrees(0.0), counts, n_examples, (n_blocked + 1) / (n_examples + 2))
     trees = fit_boosted_trees(_with_features(examples, counted, F.col("fold")), FEATURES, "blocked", settings)
     return replace(counted, trees=trees)

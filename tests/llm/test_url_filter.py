@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedhouse.llm.boosting import Settings, fit_boosted_trees
-from feedhouse.llm.jobs import url_verdicts
-from feedhouse.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, url_features
+from feedhouse.llm.jobs import URL_RULES, read_corpus_table, url_verdicts
+from feedhouse.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, label_by_rules, url_features
 from tests.llm.samples import plan_of, with_clashing_columns
 
 LABELLED = "url string, blocked boolean"
@@ -49,6 +49,13 @@ def test_held_out_urls_are_judged_correctly_without_python(spark, model, tmp_pat
     assert sum(row.blocked == (row.verdict == BLOCK) for row in judged.collect()) >= 490
 
 
+def test_the_trees_learn_verdicts_that_depend_on_both_host_and_path(spark, large_dir):
+    labelled = label_by_rules(read_corpus_table(spark, large_dir, "pages"), URL_RULES)
+    model = fit_url_model(labelled.where("crc32(url) % 5 != 1"))
+    judged = judge_urls(labelled.where("crc32(url) % 5 = 1"), model).collect()
+    assert sum(row.blocked == (row.verdict == BLOCK) for row in judged) >= 0.98 * len(judged) > 100
+
+
 def test_features_are_those_counted_by_hand(spark, model):
     url = "http://a-1.elm.example/x//y.php?a=1&b=2#c&d"
     found, empty = url_features(spark.createDataFrame([(url,), (None,)], "url string"), model).collect()
@@ -62,11 +69,11 @@ def test_features_are_those_counted_by_hand(spark, model):
 def test_rules_overrule_the_model_and_other_columns_stay(spark, model):
     urls = ["https://www.elm.example/abcdefgh.html"] * 2 + ["https://www.oak.example/abcdefgh.html"]
     rules = [Rule(BLOCK, "example"), Rule(ALLOW, "elm.example"), Rule(BLOCK, "elm.example")]
-    pages = with_clashing_columns(spark.createDataFrame([(url,) for url in urls], "url string"), "verdict", "suffix")
+    pages = with_clashing_columns(spark.createDataFrame([(url,) for url in urls], "url string"), "verdict", "affix")
     judged = judge_urls(pages, model, rules).collect()
     expected = [("elm.example/", ALLOW, True)] * 2 + [("example/", BLOCK, False)]
     assert [(row.rule, row.verdict, row.block_score > 0.5) for row in judged] == expected
-    assert all(row.suffix == row["row"] == row["a.b"] == "mine" for row in judged)
+    assert all(row.affix == row["row"] == row["a.b"] == "mine" for row in judged)
     assert judge_urls(pages.limit(0), model, rules).collect() == []
 
 

@@ -1,7 +1,8 @@
 """Turning trees of replies into conversations: the best paths from a first message to a last one.
 
 Paths are found by self-joins that double their reach each time, so a thread of ``d`` messages takes log2(d) of
-them. These joins carry ids and sums only; texts are fetched once, for the chosen paths.
+them, and the shorter threads beside it take no part in the later ones. These joins carry ids and sums only; texts are
+fetched once, for the chosen paths.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -31,21 +32,46 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     Jump table ``k`` gives, as ``above``, the ancestor 2^k steps up of each message that has one. Whenever a message
     with a root is still on its way, the highest such arrives in the next step. So a step in which none arrives
     leaves only cycles.
+
+    A step reads only the one before it. A message that arrived earlier can be needed again only if another
+    has just ``met`` it, so the later arrival carries it along.
     """
     step = materialize(nodes.selectExpr("tree_id", "id", "parent AS above", "1L AS depth", "score AS total"))
-    arrived, jumps = [], []
+    arrived, jumps, met = [], [], []
     while True:
         n_rows, n_climbing = step.agg(F.count("*"), F.count("above")).first()
         climbing = step.where("above IS NOT NULL")
-        arrived.append(step.where("above IS NULL"))
+        arrived.append(step.where("above IS NULL").select("tree_id", "id", "depth", "total"))
         if n_climbing in (0, n_rows):
-            return stack(arrived).drop("above"), jumps
+            return stack(arrived), jumps
         jumps.append(climbing.select("tree_id", "id", "above"))
-        ahead = stack([*arrived[:-1], step]).selectExpr("tree_id", "id AS above", "struct(above, depth, total) AS rest")
+        ahead = stack([step.selectExpr("tree_id", "id AS above", "struct(above, depth, total) AS rest"), *met])
         joined = join_summary(climbing, ahead, ["tree_id", "above"]).selectExpr(
-            "tree_id", "id", "rest.above", "depth + rest.depth AS depth", "total + rest.total AS total"
+            "tree_id",
+            "id",
+            "IF(rest.above IS NULL, struct(above, rest), NULL) AS met",
+            "rest.above",
+            "depth + rest.depth AS depth",
+            "total + rest.total AS total",
         )
         step = materialize(joined)
+        met = [step.where("above IS NULL").select("tree_id", "met.*").distinct()]
+
+
+def _fill_paths(ends: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """A row for every ``turn`` of the paths whose last turns are the stored ``ends``.
+
+    From the longest jump down, each known turn adds the one that far above it, until the path has no gaps. A path
+    joins in with the first jump that is short enough for it.
+    """
+    turns = []
+    for level, jump in reversed(list(enumerate(jumps))):
+        reach = 1 << level
+        known = stack([*turns, ends.where(F.col("turn").between(reach, 2 * reach - 1))])
+        both = f"inline(array(struct(id, turn), struct(above AS id, turn - {reach} AS turn)))"
+        jumped = join_summary(known, jump, ["tree_id", "id"], "left")
+        turns = [jumped.selectExpr("tree_id", "branch", "branch_score", both).where("id IS NOT NULL")]
+    return stack([*turns, ends.where("turn = 0")])
 
 
 def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
@@ -75,16 +101,12 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     answered = unique.selectExpr("tree_id", "parent_id AS id").distinct()
     leaves = join_summary(placed, answered, ["tree_id", "id"], "left_anti").withColumn("mean", F.expr("total / depth"))
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("mean"), F.desc("depth"), "id"))
-    turns = leaves.select(
+    ends = leaves.select(
         "tree_id", rank.alias("branch"), F.col("mean").alias("branch_score"), "id", F.expr("depth - 1 AS turn")
     )
     if paths_per_tree is not None:
-        turns = turns.where(F.col("branch") <= paths_per_tree)
+        ends = ends.where(F.col("branch") <= paths_per_tree)
 
-    # From the longest jump down, each known turn adds the one that far above it, until the path has no gaps.
-    for level, jump in reversed(list(enumerate(jumps))):
-        both = f"inline(array(struct(id, turn), struct(above AS id, turn - {1 << level} AS turn)))"
-        turns = join_summary(turns, jump, ["tree_id", "id"], "left")
-        turns = turns.selectExpr("tree_id", "branch", "branch_score", both).where("id IS NOT NULL")
+    turns = _fill_paths(materialize(ends), jumps)
     spoken = join_summary(turns, unique.select("tree_id", "id", "role", "text"), ["tree_id", "id"])
     return spoken.select("tree_id", "branch", "branch_score", "turn", "role", "text")

@@ -6,9 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from feedhouse.llm import reply_trees
 from feedhouse.llm.chat_format import ChatTemplate, format_reply_trees
 from feedhouse.llm.jobs import chat_digests
 from feedhouse.llm.reply_trees import best_paths
+from feedhouse.operators.joins import join_summary
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_TEXTS, prose, with_clashing_columns
 
@@ -21,7 +23,7 @@ def digest(text: str) -> str:
 
 def test_every_path_is_ranked_as_by_walking_the_trees(spark):
     chance, trees = random.Random(0), {}
-    for tree, (size, reach) in enumerate([(1, 1), (2, 1), (8, 1), (9, 1), (25, 4), (30, 30)]):
+    for tree, (size, reach) in enumerate([(1, 1), (2, 1), (8, 1), (9, 1), (25, 4), (30, 30), (33, 1), (70, 2)]):
         parents = [None, *(chance.randrange(max(0, node - reach), node) for node in range(1, size))]
         trees[tree] = [(parent, float(chance.randint(-2, 2))) for parent in parents]
 
@@ -39,6 +41,22 @@ def test_every_path_is_ranked_as_by_walking_the_trees(spark):
     assert_same_rows(best_paths(spark.createDataFrame(rows, MESSAGE), paths_per_tree=None).collect(), expected)
 
 
+def test_one_long_thread_does_not_keep_the_short_ones_in_its_joins(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows, summary, keys, how="inner"):
+        if "above" in summary.columns:
+            sizes.append(max(rows.count(), summary.count()))
+        return join_summary(rows, summary, keys, how)
+
+    monkeypatch.setattr(reply_trees, "join_summary", counted)
+    lengths = [16] + [2] * 500
+    rows = [(tree, n, n - 1, "user", "text", 0.0) for tree, length in enumerate(lengths) for n in range(length)]
+    assert best_paths(spark.createDataFrame(rows, MESSAGE)).count() == len(rows)
+    # The short threads climb in the first join, can be met in the second, and are filled in by the last.
+    assert [size > 16 for size in sizes] == [True, True] + [False] * 5 + [True]
+
+
 def test_the_best_branch_of_odd_trees_is_formatted(spark):
     messages = [
         (1, 1, None, "user", "Hi 😀", 0.0),

@@ -19,8 +19,10 @@ def chain_turns(turns: DataFrame) -> DataFrame:
 
     Every row is a message. Rows are ordered by turn, nulls last, and those that tie by role and text.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
-    numbered = turns.select(F.col("conv_id").alias("tree_id"), F.row_number().over(order).alias("n"), "role", "text")
+    # Renamed before the window, so that later steps find the rows already partitioned by tree.
+    named = turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
+    order = Window.partitionBy("tree_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    numbered = named.withColumn("n", F.row_number().over(order))
     return numbered.selectExpr(
         "tree_id", "n AS message_id", "nullif(n - 1, 0) AS parent_id", "role", "text", "0D AS score"
     )

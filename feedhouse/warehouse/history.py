@@ -8,7 +8,7 @@ that a record came from, stands under names that begin with ``@``; a field whose
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.feeds import Feed, arrival_order
@@ -168,16 +168,6 @@ def file_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in _FILE_ORDER]
 
 
-def _archive_records(history: Table, records: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """Append the first of the file records with each new key, which by default is all columns of all files."""
-    stored = history.read() if history.exists() else None
-    if not key:
-        key = sorted({*file_columns(records), *([] if stored is None else file_columns(stored))}) or ["vin"]
-    widened = align_columns(records, dict(records.dtypes) | text_columns(*key))
-    order = [name for name in _FILE_ORDER if name in records.columns]
-    return history.append(stringify(unseen_rows(widened, stored, key, order)))
-
-
 def archive_files(history: Table, paths: list[str], delimiter: str, key: Sequence[str] = ()) -> DataFrame | None:
     """Add the rows of any delimited files to an all-text history, and return those that were new.
 
@@ -186,7 +176,19 @@ def archive_files(history: Table, paths: list[str], delimiter: str, key: Sequenc
     """
     key = [name.lower() for name in key]
     records = read_delimited(history.spark, paths, delimiter, required=key, with_origin=True)
-    return None if records is None else _archive_records(history, records, key)
+    if records is None:
+        return None
+    stored = history.read() if history.exists() else None
+    if not key:
+        key = sorted({*file_columns(records), *([] if stored is None else file_columns(stored))}) or ["vin"]
+    widened = align_columns(records, dict(records.dtypes) | text_columns(*key))
+    return history.append(stringify(unseen_rows(widened, stored, key, [FILE_NAME, RECORD_NO])))
+
+
+def _filled_cells(names: Column, values: Column) -> Column:
+    """The ``name`` and ``value`` of the cells that have both, sorted. Equal records agree in this, in any file."""
+    cells = F.transform(names, lambda name, place: F.struct(name.alias("name"), F.get(values, place).alias("value")))
+    return F.sort_array(F.filter(cells, lambda cell: (cell["name"] != "") & (cell["value"] != ""))).alias("filled")
 
 
 def merge_stock_lists(history: Table, converted: DataFrame) -> DataFrame:
@@ -194,15 +196,23 @@ def merge_stock_lists(history: Table, converted: DataFrame) -> DataFrame:
 
     Columns go by their lower-cased header cell: of a repeated name the first counts, and nameless columns
     and surplus cells are dropped. Records are equal if they agree in every column, and the one from the
-    oldest file stays.
+    oldest file stays. They are compared and shuffled by their filled cells, and become columns only at the write.
     """
     with temporary_tables(history.spark):
         converted = materialize(converted)
         headers = converted.where("record_no = 0").selectExpr("path", "transform(cells, name -> lower(name)) AS header")
         columns = {name: name for name in distinct_names(headers, "header") if name}
+        firsts = "transform(header, (name, place) -> IF(array_position(header, name) > place, name, '')) AS header"
+        records = converted.where("record_no > 0").join(headers.selectExpr("path", firsts), "path")
+        order = [name[1:] for name in _FILE_ORDER]
+        rows = [records.select(*order, _filled_cells(F.col("header"), F.col("cells")), F.lit(True).alias("arriving"))]
+        if history.exists():
+            names = file_columns(stored := history.read())
+            as_lists = [cells.cast("array<string>") for cells in (F.lit(names), F.array(*map(quoted, names)))]
+            rows.append(stored.select(_filled_cells(*as_lists)))
+        unseen = keep_first(stack(rows), ["filled"], ["arriving", *order]).where("arriving")
         origin = [f"{name[1:]} AS {quoted(name)}" for name in (FILE_NAME, MODIFIED_AT, RECORD_NO)]
-        records = converted.where("record_no > 0").join(headers, "path")
-        return _archive_records(history, widen(records, origin, "header", "cells", columns))
+        return history.append(stringify(widen(unseen, origin, "filled.name", "filled.value", columns)))
 
 
 def files_per_dealer(stored: DataFrame) -> DataFrame:

@@ -128,6 +128,18 @@ def test_plain_files_in_a_drop_folder(spark, tmp_path):
     assert_same_rows(listed.collect(), [("a b.txt", 20, modified, False), ("empty.txt", 0, modified, True)])
 
 
+def test_stock_records_are_equal_whatever_the_order_and_names_of_their_columns(spark, tmp_path):
+    history, added = Table(spark, str(tmp_path / "history")), []
+    drops = ["vin,_arriving,VIN\nA,x,1\nA,x,2\nB,,3\n", "filled,_ARRIVING,,vin\n,x,1,A\n,,2,B,3\ny,x,,A\n"]
+    for number, content in enumerate(drops):
+        (folder := tmp_path / f"drop{number}").mkdir()
+        (folder / "list.csv").write_text(content)
+        added.append(merge_stock_lists(history, convert_files(find_files(spark, str(folder)))).count())
+    assert added == [2, 1]
+    expected = [("A", "x", None), ("B", None, None), ("A", "x", "y")]
+    assert_same_rows(history.read().select("vin", "_arriving", "filled").collect(), expected)
+
+
 def test_dropped_files_are_split_like_csv(spark, odd_dir, stock_lists):
     expected = [(name, *record) for name, records in stock_lists.items() for record in enumerate(records)]
     assert_same_rows(ingest_dropped_files(spark, odd_dir).collect(), expected)

@@ -39,8 +39,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and count the characters again."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a placeholder, and count that text's characters again. Other rows stay as they are."""
+    redacted = redact_secrets(docs.select("text", F.struct("*").alias("row")))
+    n_chars = F.expr("IF(text != row.text, length(text), row.n_chars)")
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return redacted.select(row.alias("row")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -75,3 +75,12 @@ def test_empty_tables_pass_through(spark, small_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_schema(f"{small_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_redaction_recounts_only_the_texts_that_it_changes(spark):
+    # The password is made up for the test.
+    rows = [(1, "password=made-up-for-a-test", 27, "mine"), (2, "counted otherwise", 3, None), (3, None, 0, "mine")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, row string")
+    redacted = corpus_pipeline.redact(spark, docs, "")
+    assert redacted.dtypes == docs.dtypes
+    assert redacted.collect() == [(1, "password=[REDACTED]", 19, "mine"), *rows[1:]]

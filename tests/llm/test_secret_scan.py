@@ -51,7 +51,7 @@ def plain_base_spans(text: str | None) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     searches = [("assign", f"(?ai){assign}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in searches
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -93,6 +93,11 @@ def test_the_job_finds_what_a_full_scan_finds(spark, small_dir, tmp_path):
         assert row[1:] == (*counts, hashlib.sha256(spelled.encode()).hexdigest(), spelled)
 
 
+def test_an_assignment_spans_its_name_but_counts_by_its_value(spark):
+    found = find_secrets(documents(spark, [(1, f'é token = "{HEX}" password=elevenchars')]))
+    assert found.first().secrets == [("assign", 2, 27), ("hex", 11, 27)]
+
+
 def test_published_formats_are_recognised(spark):
     rows = with_clashing_columns(documents(spark, ((None, "".join(parts)) for parts in FORMATS.values())), "secrets")
     expected = [[(kind, len(before), len(before + secret))] for kind, (before, secret, _) in FORMATS.items()]

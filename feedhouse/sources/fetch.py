@@ -6,7 +6,9 @@ begins. What a wave asks for follows from the stored waves before it, so a resta
 
 import time
 from collections.abc import Callable, Iterator
+from functools import cache, partial
 from itertools import batched, count
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,7 +66,30 @@ def _broken_off(stretches: DataFrame, wave: DataFrame) -> DataFrame:
     return left.where("reached IS NULL OR goes_on AND reached < last_page").withColumns(rest).select(*stretches.columns)
 
 
-def _fetch_group(requests: DataFrame, store_wave: Callable[[DataFrame, int], DataFrame], per_task: int) -> None:
+class _Group(NamedTuple):
+    """A range of batch ids: how many ``requests`` a wave has in it, and the most ``failures`` among them."""
+
+    first: int
+    last: int
+    requests: int
+    failures: int
+
+
+def _groups(stretches: DataFrame, first_batch: int, size: int) -> list[_Group]:
+    """Cut a wave into groups of at most ``size`` requests. The few that are left of many groups form one."""
+    blocks = stretches.groupBy(F.expr(f"(batch_id - {first_batch}) DIV {size}")).agg(
+        F.min("batch_id"), F.max("batch_id"), F.size(F.collect_set("batch_id")), F.max("failures")
+    )
+    groups: list[_Group] = []
+    for block in sorted(_Group(*row[1:]) for row in blocks.collect()):
+        if groups and (requests := groups[-1].requests + block.requests) <= size:
+            groups[-1] = _Group(groups[-1].first, block.last, requests, max(groups[-1].failures, block.failures))
+        else:
+            groups.append(block)
+    return groups
+
+
+def _fetch_in_waves(requests: DataFrame, store_wave: Callable[[DataFrame], DataFrame], per_task: int) -> None:
     """Double the pages read of the requests that are still going, until none is. Failed pages get waves of their own.
 
     A stretch that begins past the end costs one call, whose answer is stored and later ignored.
@@ -74,13 +99,12 @@ def _fetch_group(requests: DataFrame, store_wave: Callable[[DataFrame, int], Dat
         last_page = max(2 * pages_read, per_task)
         first_pages = f"explode(sequence({pages_read + 1}, {last_page}, {per_task})) AS first_page"
         stretches = going.selectExpr("*", first_pages, "0 AS failures")
-        stretches, waves, failures = stretches.withColumn("last_page", F.col("first_page") + per_task - 1), [], 0
-        while failures is not None:
-            waves.append(store_wave(stretches, failures))
+        stretches, waves = stretches.withColumn("last_page", F.col("first_page") + per_task - 1), []
+        while not waves or not stretches.isEmpty():
+            waves.append(store_wave(stretches))
             stretches = materialize(_broken_off(stretches, waves[-1]))
-            failures = stretches.agg(F.max("failures")).first()[0]
         unfinished = stack(waves).groupBy("batch_id").agg(F.bool_and("has_next").alias("goes_on")).where("goes_on")
-        going, pages_read = requests.join(unfinished, "batch_id", "left_semi"), last_page
+        going, pages_read = materialize(going.join(unfinished, "batch_id", "left_semi")), last_page
 
 
 def _unanswered(requests: DataFrame, pages: Table) -> DataFrame:
@@ -115,22 +139,30 @@ def fetch_missing(
     """Fetch the :func:`due_requests` with ``policy.concurrency`` tasks; store and return their pages.
 
     No task waits for a failing page: it is asked for again in a later wave, after a pause that doubles each time.
+    A wave covers all requests and is stored group by group, so more requests bring no more waves or pauses.
     A task that is lost and retried asks again, but only one attempt's answers are stored. Another call with the
     same ``label`` asks for no stored page again.
     """
-    due, wave_numbers = due_requests(pages, requests, label), count()
+    due, write_numbers = due_requests(pages, requests, label), count()
+    first, last = due.selectExpr("nvl(min(batch_id), 1)", "nvl(max(batch_id), 0)").first()
+
+    def store_wave(stretches: DataFrame) -> DataFrame:
+        groups = _groups(stretches, first, policy.requests_per_group)
 
-    def store_wave(stretches: DataFrame, failures: int) -> DataFrame:
-        def ask() -> DataFrame:
-            if failures:
+        @cache
+        def pause() -> None:
+            if failures := max(group.failures for group in groups):
                 time.sleep(policy.backoff_seconds * 2 ** (failures - 1))
-            return _ask(stretches, transport, policy)
 
-        return pages.append_once(f"{label}.{next(wave_numbers)}", ask)
+        def ask(group: _Group) -> DataFrame:
+            pause()
+            return _ask(stretches.where(F.col("batch_id").between(group.first, group.last)), transport, policy)
 
-    first, last = due.selectExpr("nvl(min(batch_id), 1)", "nvl(max(batch_id), 0)").first()
-    for start in range(first, last + 1, policy.requests_per_group):
-        with temporary_tables(pages.spark):
-            group = due.where(F.col("batch_id").between(start, start + policy.requests_per_group - 1))
-            _fetch_group(group, store_wave, policy.pages_per_task)
+        writes = {f"{label}.{next(write_numbers)}": group for group in groups}
+        for name, group in writes.items():
+            pages.append_once(name, partial(ask, group))
+        return pages.written_under(list(writes))
+
+    with temporary_tables(pages.spark):
+        _fetch_in_waves(due, store_wave, policy.pages_per_task)
     return pages.read().where(F.col("batch_id").between(first, last))

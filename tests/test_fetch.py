@@ -104,6 +104,19 @@ def test_passing_failures_are_retried_in_later_waves_with_growing_pauses(spark,
     assert outcomes == ["ok", "not_available", "ok", "bad_body", "incomplete"]
 
 
+def test_the_failures_of_all_groups_are_retried_together(spark, warehouse, monkeypatch):
+    def transport(feed, dealer_id, text):
+        return (503, "busy") if dealer_id in "adg" else (200, "{}")
+
+    slept = []
+    monkeypatch.setattr(fetch, "time", SimpleNamespace(sleep=slept.append))
+    planned, policy = statistics_requests(spark, *"abcdefg"), FetchPolicy(2, retries=1, requests_per_group=3)
+    pages = fetch_missing(warehouse.pages(), planned, transport, policy, "first")
+    assert slept == [60] and len(warehouse.pages().folders()) == 4
+    expected = [(dealer_id, *transport("", dealer_id, "")) for dealer_id in "abcdefg"]
+    assert_same_rows(pages.select("dealer_id", "status", "body").collect(), expected)
+
+
 def test_a_restart_asks_for_no_stored_page_again(spark, warehouse):
     def only_for(*dealer_ids: str):
         return lambda feed, dealer_id, text: dict.fromkeys(dealer_ids, (200, "{}"))[dealer_id]

@@ -36,7 +36,7 @@ SECOND_MERGE_FROM = date(2024, 1, 15)
 def _merge_twice(warehouse: Warehouse, feed: Feed, staged: DataFrame, second_from: date) -> DataFrame:
     """Merge the rows staged before a day and then the rest, and return the history that results."""
     for batch in deliveries(staged, F.col("staged_at") >= F.lit(second_from)):
-        merge_history(warehouse, feed, batch, Run())
+        merge_history(warehouse, feed, batch, Run(), read_back=False)
     return warehouse.history(feed).read()
 
 

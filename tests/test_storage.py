@@ -3,6 +3,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 
 from feedhouse.storage.filesystem import Location, OwnFolder
 from feedhouse.storage.layout import DEALER_FOLDER, by_dealer, dealer_lanes
@@ -130,3 +131,24 @@ def test_every_dealer_has_a_folder_and_large_ones_have_several_files(spark, tmp_
     assert_same_rows(stored.collect(), [(*row, row.dealer_id) for row in rows.collect()])
     files = {row.dealer_id: row.files for row in files_per_dealer(stored).collect()}
     assert files.pop("007") > 4 and list(files.values()) == [1] * 1200
+
+
+def test_a_divided_table_has_the_folders_that_spark_would_write_with_one_file_in_each(spark, tmp_path):
+    keys = ["007", "7", "a/b=c", "100%", " x:y ", "[*]", "", None]
+    rows = spark.createDataFrame([(key, [key]) for key in keys * 2], "key string, `a.b` array<string>").coalesce(1)
+    rows.write.partitionBy("key").parquet(str(tmp_path / "plain"))
+    table = Table(spark, str(tmp_path / "table"), partition_by="key")
+    assert_same_rows(table.append(rows).collect(), [(key or None, [key]) for key in keys * 2])
+    folders = [file.parent.name for file in Path(table.folders()[0]).glob("*/*")]
+    assert sorted(folders) == sorted(folder.name for folder in tmp_path.glob("plain/key=*"))
+
+
+def test_a_task_that_dies_among_its_folders_doubles_no_row(spark, tmp_path, monkeypatch):
+    def spell_or_die(_, key):
+        if key == "2" and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return key
+
+    monkeypatch.setattr("feedhouse.storage.small_files._ESCAPED", SimpleNamespace(sub=spell_or_die))
+    rows = spark.range(25_000, numPartitions=1).selectExpr("id", "string(id % 3) AS key")
+    assert_same_rows(Table(spark, str(tmp_path), partition_by="key").append(rows).collect(), rows.collect())

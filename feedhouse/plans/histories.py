@@ -122,7 +122,7 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive listing rows week by week, then compact the archive and account for each dealer's rows."""
     history = own_warehouse(spark, data_dir).history(LISTINGS)
     for delivery in weekly_deliveries(read_table(spark, data_dir, "staged_listings")):
-        history.append(by_dealer(delivery))
+        history.append(by_dealer(delivery), read_back=False)
     before = compact(history).selectExpr("dealer_id", "files AS files_before")
     stored = history.read().withColumn("file_path", F.input_file_name())
     per_file = stored.groupBy("dealer_id", "batch_id", "file_path").agg(

@@ -68,6 +68,20 @@ def test_compaction_divides_what_was_merged_undivided(spark, odd_dir, warehouse)
     assert_same_rows(history.read().collect(), merged.withColumn(DEALER_FOLDER, merged["dealer_id"]).collect())
 
 
+def test_compaction_leaves_listing_the_dealers_files_to_the_tasks(spark, warehouse, monkeypatch):
+    history = warehouse.history(VIN_STATS)
+    for day, extras in {"d1": [], "d2": [("a.b", "2")]}.items():
+        batch = stats(spark, *[(1, dealer, day, "V1", "5", extras) for dealer in ("007", "a/%41", None)])
+        merge_history(warehouse, VIN_STATS, batch, Run())
+    before = history.read()
+    with monkeypatch.context() as patch:
+        listed, scan = [], Table._scan_with_folder
+        patch.setattr(Table, "_scan_with_folder", lambda table, *rest: listed.append(table.path) or scan(table, *rest))
+        assert_same_rows(compact(history).collect(), [("007", 2, 2), ("a/%41", 2, 2), (None, 2, 2)])
+    assert history.path not in listed
+    assert_same_rows(history.read().to(before.schema).collect(), before.collect())
+
+
 def test_an_empty_history_can_be_compacted(spark, empty_dir):
     assert compact_history(spark, empty_dir).collect() == []
 

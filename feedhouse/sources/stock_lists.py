@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from feedhouse.functions.text import scrub_text
 from feedhouse.schemas import ddl, text_columns
 from feedhouse.session import shuffle_partitions
-from feedhouse.sources.drop_folder import files_below
 from feedhouse.sources.file_access import file_records
+from feedhouse.storage.filesystem import Location
+from feedhouse.storage.small_files import list_folders
 from feedhouse.storage.table import Table
 
 SENT_ENCODING = "ISO-8859-1"
@@ -75,20 +76,22 @@ class StagedLists:
 
     def replace(self, files: DataFrame) -> None:
         """Convert described dropped files, in place of all earlier ones."""
-        self.texts.replace(self._lines(files))
+        self.texts.replace(self._lines(files), read_back=False)
 
     def append_once(self, label: str, files: DataFrame) -> None:
         """Convert further files, unless that has been done under this label."""
-        self.texts.append_once(label, lambda: self._lines(files))
+        self.texts.append_once(label, lambda: self._lines(files), read_back=False)
 
     def read(self) -> DataFrame:
         """The ``file_name``, ``record_no`` and ``cells`` of every record."""
-        files = files_below(self.spark, self.texts.folders()).select(
+        uris = [Location(self.spark, folder).uri for folder in self.texts.folders()]
+        files = list_folders(self.spark, uris).select(
             "path",
             F.regexp_extract("path", "/file=([^/]*)/[^/]*$", 1).alias("file"),
             F.lit(self.delimiter).alias("field_delimiter"),
         )
-        named = files.join(self.names.read().distinct(), "file").drop("file")
+        # Both sides grow with the number of files, though the planner takes the listing for a few rows.
+        named = files.join(self.names.read().distinct().hint("merge"), "file").drop("file")
         return _records(named, "UTF-8").select("file_name", "record_no", "cells")
 
     def _lines(self, files: DataFrame) -> DataFrame:

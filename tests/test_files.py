@@ -9,6 +9,7 @@ from datetime import datetime
 from urllib.parse import unquote
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from feedhouse.feeds import VIN_STATS
@@ -158,6 +159,18 @@ def test_other_readers_can_take_the_staged_lists(spark, odd_dir, stock_lists, tm
     assert spark.read.text(str(tmp_path)).count() == sum(map(len, stock_lists.values()))
 
 
+def test_only_the_tasks_list_the_staged_lists(spark, tmp_path, monkeypatch):
+    listed, load = [], DataFrameReader.load
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "a.csv").write_bytes(b"vin,note\n1,caf\xe9\n")
+    staged, files = StagedLists(spark, str(tmp_path / "staged")), find_files(spark, str(tmp_path / "drop"))
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader, paths: listed.extend(paths) or load(reader, paths))
+    for _ in range(2):
+        staged.append_once("first", files)
+    assert staged.read().collect() == [("a.csv", 0, ["vin", "note"]), ("a.csv", 1, ["1", "café"])]
+    assert set(listed).isdisjoint(staged.texts.folders())
+
+
 def test_files_of_any_name_and_of_many_records_are_ingested_and_listed(spark, tmp_path):
     lines = {"é" * 300 + ".csv": ["vin"], "😀" * 255: list(map(str, range(10_000)))}
     contents = {name: "\n".join(records).encode() for name, records in lines.items()}

@@ -203,3 +203,12 @@ def test_commoner_neighbours(spread_out, draw):
     ranked = sorted(close, key=lambda pair: (pair.word, -pair.other_count, pair.other))
     expected = [next(candidates) for _, candidates in groupby(ranked, lambda pair: pair.word)]
     assert_same_rows(commoner_neighbours(spellings, "scope", "word", 5).collect(), expected)
+
+
+def test_rows_whose_keys_are_nearly_all_stored_are_settled_without_a_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    rows = session.range(100_000).selectExpr("string(id) AS vin", "id % 7 AS turn")
+    new = first_claims(rows, ["vin"], "turn", rows.where("vin != '9'"))
+    assert new.collect() == [("9", 2)]
+    assert "Exchange hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()

@@ -146,6 +146,17 @@ def test_the_first_listed_dealer_keeps_a_car_that_two_share(spark, warehouse, ru
     assert_same_rows(added.collect(), [("SHARED", 90), ("9", 90), ("1", 10)])
 
 
+def test_catching_up_pauses_once_for_the_failures_of_all_groups(spark, warehouse, run, monkeypatch):
+    slept, day = [], date(2024, 1, 9)
+    monkeypatch.setattr(fetch, "time", SimpleNamespace(sleep=slept.append))
+    dealers = spark.range(3).selectExpr("id AS dealer_seq", "'vin_stats' AS feed", "string(id) AS dealer_id")
+    staged = {VIN_STATS: spark.sql("SELECT '2' AS dealer_id, '2024-01-09' AS report_date")}
+    policy = FetchPolicy(2, retries=1, requests_per_group=1)
+    report = catch_up(warehouse, dealers, staged, (day, day), lambda *_: (503, "busy"), policy, run)
+    assert slept == [60]
+    assert_same_rows(report.select("dealer_id", "outcome").collect(), [("0", "bad_body"), ("1", "bad_body")])
+
+
 @pytest.mark.parametrize(
     ("feed", "answer", "goes_on"),
     [

@@ -1,5 +1,6 @@
 import json
 from datetime import date
+from pathlib import Path
 
 from feedhouse.feeds import LISTINGS, VIN_STATS
 from feedhouse.plans.histories import compact_history, widen_history_columns
@@ -112,6 +113,16 @@ def test_a_synced_field_of_any_name_reaches_the_history_and_spoils_no_view(spark
     assert warehouse.history(VIN_STATS).read().first().asDict() == archived.asDict()
 
 
+def test_a_sync_leaves_a_single_file_in_each_dealers_folder(spark, warehouse, run, tmp_path):
+    body = json.dumps({"vin_stats": [{"vin": "V1"}]})
+    page = {"feed": "vin_stats", "request_date": date(2024, 1, 9), "page": 1, "status": 200, "body": body}
+    pages = [page | {"page_id": number, "batch_id": number, "dealer_id": f"00{number}"} for number in (1, 2)]
+    fetched = read_table(spark, write_tables(tmp_path, feed_pages=pages), "feed_pages")
+    sync_feeds(warehouse, [VIN_STATS], fetched, run, publish=False)
+    (folder,) = warehouse.history(VIN_STATS).folders()
+    assert sorted(file.parent.name for file in Path(folder).glob("*/*")) == ["@dealer=001", "@dealer=002"]
+
+
 def test_a_staged_field_of_any_name_widens_the_history_and_stays_out_of_the_landing(spark, tmp_path):
     extras = [{"field_name": name, "field_value": "x"} for name in CLASHING_FIELDS]
     row = {"row_id": 1, "batch_id": 2, "dealer_id": "007", "report_date": "2024-01-09", "vdps": "3", "extras": extras}

@@ -36,14 +36,14 @@ _PROGRESS = {"asked_page": "int", "last_page": "int", "has_next": "boolean"}
 
 def _ask(stretches: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
     schema = StructType.fromDDL(ddl({**TABLES["feed_pages"], **_PROGRESS}))
-    layout = to_arrow_schema(schema)
+    layout, at_once = to_arrow_schema(schema), not policy.backoff_seconds
 
     def fetch(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = (
             row | answer._asdict()
             for chunk in chunks
             for row in chunk.to_pylist()
-            for answer in answers(transport, Stretch(*map(row.get, Stretch._fields)), policy.retries)
+            for answer in answers(transport, Stretch(*map(row.get, Stretch._fields)), policy.retries, at_once)
         )
         for transfer in batched(pages, _PAGES_PER_TRANSFER):
             yield pa.RecordBatch.from_pylist(list(transfer), layout)
@@ -139,6 +139,7 @@ def fetch_missing(
     """Fetch the :func:`due_requests` with ``policy.concurrency`` tasks; store and return their pages.
 
     No task waits for a failing page: it is asked for again in a later wave, after a pause that doubles each time.
+    A policy without pauses has the task retry on the spot, so that failures add no waves.
     A wave covers all requests and is stored group by group, so more requests bring no more waves or pauses.
     A task that is lost and retried asks again, but only one attempt's answers are stored. Another call with the
     same ``label`` asks for no stored page again.

@@ -119,18 +119,23 @@ def _has_next_page(feed: str, status: int | None, body: str | None, least_listin
         return False
 
 
-def answers(transport: Transport, stretch: Stretch, retries: int) -> Iterator[Answer]:
+def answers(transport: Transport, stretch: Stretch, retries: int, at_once: bool = False) -> Iterator[Answer]:
     """The answers to a stretch. They break off before a page that fails in passing and has a retry left.
 
+    If retries are due ``at_once``, there is nothing to wait for, so they are made here and the stretch goes on.
+
     A vendor is taken to be endless if it gives one and the same page for a whole stretch, or has sent more pages
     than it has listings. Its request is left without an end, and is later set aside as incomplete.
     """
     bodies = set()
     for page in range(stretch.first_page, stretch.last_page + 1):
-        reply = transport(stretch.feed, stretch.dealer_id, stretch.template.replace(PAGE_SLOT, str(page)))
+        request = stretch.feed, stretch.dealer_id, stretch.template.replace(PAGE_SLOT, str(page))
+        reply, failures = transport(*request), stretch.failures if page == stretch.first_page else 0
+        while failures < retries and _is_passing_failure(reply and reply[0]):
+            if not at_once:
+                return
+            reply, failures = transport(*request), failures + 1
         status, body = reply or (None, None)
-        if _is_passing_failure(status) and (stretch.failures if page == stretch.first_page else 0) < retries:
-            return
         bodies.add(hash(body))
         is_last = page == stretch.last_page
         repeats_itself = is_last and page > stretch.first_page and len(bodies) == 1

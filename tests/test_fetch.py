@@ -104,6 +104,23 @@ def test_passing_failures_are_retried_in_later_waves_with_growing_pauses(spark,
     assert outcomes == ["ok", "not_available", "ok", "bad_body", "incomplete"]
 
 
+def test_retries_without_a_pause_add_no_waves(spark, warehouse, tmp_path):
+    statuses = {"1": [503, 200], "2": [200], "3": [None] * 4, "4": [429, 500, 200], "5": [404]}
+
+    def transport(feed, dealer_id, text):
+        (page,) = parse_qs(text)["start"]
+        with open(tmp_path / page, "ab") as calls:
+            status = statuses[page][calls.tell()]
+            calls.write(b".")
+        return status, json.dumps({"TotalMetricsResult": {"vehicleDetailsResult": [page]}})
+
+    planned = spark.sql("SELECT 'listings' AS feed, '9' AS dealer_id, DATE '2024-01-09' request_date, 1 AS run_order")
+    pages = fetch_missing(warehouse.pages(), planned, transport, AT_ONCE, "first")
+    assert_same_rows(pages.select("page", "status").collect(), [(int(key), sent[-1]) for key, sent in statuses.items()])
+    assert [(tmp_path / page).stat().st_size for page in statuses] == list(map(len, statuses.values()))
+    assert len(warehouse.pages().folders()) == 1
+
+
 def test_the_failures_of_all_groups_are_retried_together(spark, warehouse, monkeypatch):
     def transport(feed, dealer_id, text):
         return (503, "busy") if dealer_id in "adg" else (200, "{}")

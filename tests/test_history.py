@@ -11,7 +11,7 @@ from feedhouse.storage.scratch import materialize
 from feedhouse.storage.table import Table
 from feedhouse.warehouse.history import compact, field_column, files_per_dealer, merge_history, of_dealer_days
 from feedhouse.warehouse.store import Run
-from feedhouse.warehouse.sync import sync_feeds
+from feedhouse.warehouse.sync import sync_feeds, sync_report
 from tests.compare import assert_same_rows, scan_metric, sql_rows
 from tests.odd_tables import write_tables
 
@@ -123,6 +123,21 @@ def test_a_sync_leaves_a_single_file_in_each_dealers_folder(spark, warehouse, ru
     assert sorted(file.parent.name for file in Path(folder).glob("*/*")) == ["@dealer=001", "@dealer=002"]
 
 
+def test_a_sync_reports_on_its_history_without_planning_a_scan_of_every_dealers_file(spark, warehouse, run, tmp_path):
+    body = json.dumps({"vin_stats": [{"vin": "V1", "leads": 3}, {"vin": "V2"}, {"vin": "V1"}]})
+    page = {"feed": "vin_stats", "request_date": date(2024, 1, 9), "page": 1, "status": 200, "body": body}
+    pages = [page | {"page_id": number, "batch_id": number, "dealer_id": f"0/{number}"} for number in range(5)]
+    fetched = read_table(spark, write_tables(tmp_path, feed_pages=pages), "feed_pages")
+    synced = sync_feeds(warehouse, [LISTINGS, VIN_STATS], fetched, run, publish=False)
+
+    report = sync_report(synced)
+    assert not [file for file in report.inputFiles() if "/history/" in file]
+    expected = [("listings", "history", 0), ("vin_stats", "history", 10)]
+    assert_same_rows(report.where("target = 'history'").collect(), expected)
+    assert [file["count"] for file in synced[VIN_STATS]["history_files"].collect()] == [2] * 5
+    assert_same_rows(synced[VIN_STATS]["history"].collect(), warehouse.history(VIN_STATS).read().collect())
+
+
 def test_a_staged_field_of_any_name_widens_the_history_and_stays_out_of_the_landing(spark, tmp_path):
     extras = [{"field_name": name, "field_value": "x"} for name in CLASHING_FIELDS]
     row = {"row_id": 1, "batch_id": 2, "dealer_id": "007", "report_date": "2024-01-09", "vdps": "3", "extras": extras}

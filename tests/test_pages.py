@@ -81,6 +81,13 @@ def test_objects_and_arrays_in_place_of_a_value_keep_their_text(spark):
     assert (lot.images, lot.seller_types) == ("u", ']||||{ "a": 1.50 }')
 
 
+def test_a_single_odd_value_on_a_page_keeps_its_text_whatever_the_spacing(spark):
+    members = [(colon, value) for colon in (":", " :", ":\n", "\t: ") for value in ("1.50", "-0", "[ 1 ]", "{ }", "7")]
+    bodies = [f'{{"vin_stats"{colon}[{{"vdps"{colon}{value}}}]}}' for colon, value in members]
+    records = vin_stats_records(pages_of(spark, [("vin_stats", 1, 1, 200, body) for body in bodies]))
+    assert [row.vdps for row in records.orderBy("page_id").collect()] == [value for _, value in members]
+
+
 def test_a_body_of_megabytes_is_read_whole(spark):
     notes = 'a "quoted" word\\ ' * 100_000
     body = f'{{"vin_stats": [{{"notes": {json.dumps(notes)}}}, {"{}, " * 50_000}{{"vdps": 1.50}}]}}'

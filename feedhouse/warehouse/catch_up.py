@@ -20,13 +20,17 @@ from feedhouse.warehouse.sync import sync_feeds
 def missed_requests(
     dealers: DataFrame, staged: Mapping[Feed, DataFrame], first_day: date, last_day: date
 ) -> DataFrame:
-    """The planned requests of the ``staged`` feeds for the dealers and days of which they hold no row."""
-    delivered = stack(
-        with_report_day(rows).selectExpr(f"'{feed.name}' AS feed", "dealer_id", "report_day AS request_date")
+    """The planned requests of the ``staged`` feeds for the dealers and days of which they hold no row.
+
+    A report's rows share their date, so it is parsed once per dealer and spelling instead of once per row.
+    """
+    reports = stack(
+        rows.select("dealer_id", "report_date").distinct().withColumn("feed", F.lit(feed.name))
         for feed, rows in staged.items()
     )
+    delivered = with_report_day(reports).selectExpr("feed", "dealer_id", "report_day AS request_date")
     planned = plan_requests(dealers, first_day, last_day).where(F.col("feed").isin([feed.name for feed in staged]))
-    return planned.join(delivered.distinct(), ASKED_FOR, "left_anti")
+    return planned.join(delivered, ASKED_FOR, "left_anti")
 
 
 def catch_up(

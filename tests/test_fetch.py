@@ -9,13 +9,14 @@ import pytest
 import requests
 from pyspark import TaskContext
 
+from feedhouse.facts import with_report_day
 from feedhouse.feeds import VIN_STATS
 from feedhouse.sources import fetch
 from feedhouse.sources.fetch import fetch_missing
 from feedhouse.sources.pages import judge_requests
 from feedhouse.sources.vendor_client import PAGE_SLOT, FetchPolicy, HttpTransport, Stretch, answers
 from feedhouse.sources.vendor_requests import plan_requests
-from feedhouse.warehouse.catch_up import catch_up
+from feedhouse.warehouse.catch_up import catch_up, missed_requests
 from tests.compare import assert_same_rows
 
 AT_ONCE = FetchPolicy(concurrency=2, backoff_seconds=0)
@@ -163,6 +164,22 @@ def test_the_first_listed_dealer_keeps_a_car_that_two_share(spark, warehouse, ru
     assert_same_rows(added.collect(), [("SHARED", 90), ("9", 90), ("1", 10)])
 
 
+def test_a_report_date_is_parsed_once_for_all_rows_that_share_it(spark, monkeypatch):
+    parsed = []
+
+    def counting(rows):
+        parsed.append(rows.count())
+        return with_report_day(rows)
+
+    monkeypatch.setattr("feedhouse.warehouse.catch_up.with_report_day", counting)
+    dealers = spark.sql("SELECT 1L AS dealer_seq, 'vin_stats' AS feed, '7' AS dealer_id")
+    spellings = "explode(array('2024-01-09', ' 2024-01-09T08:00:00', '2024-1-10', NULL)) AS report_date"
+    staged = {VIN_STATS: spark.range(100).selectExpr("'7' AS dealer_id", spellings)}
+    missed = missed_requests(dealers, staged, date(2024, 1, 9), date(2024, 1, 10))
+    assert missed.select("dealer_id", "request_date").collect() == [("7", date(2024, 1, 10))]
+    assert parsed == [4]
+
+
 def test_catching_up_pauses_once_for_the_failures_of_all_groups(spark, warehouse, run, monkeypatch):
     slept, day = [], date(2024, 1, 9)
     monkeypatch.setattr(fetch, "time", SimpleNamespace(sleep=slept.append))

Prepare the batches once in replay_warehouse_loads

Symptom: Both passes checked, typed and consolidated the same staged rows, and the report counted every stored row up to three times.
Evidence: On 0.08 GB the three staged tables were scanned 33 times; in all 53.3 million rows were read by 240 scans in 288 stages, and 527 MB shuffled.
Fix: prepare_feeds stores what does not depend on the warehouse (held-back rows, typed views and their days, ads without daily repeats, auction listings) for both passes, and the report counts each written row once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2049 -> 1633 s, shuffle 4.33 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.28 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 8000 -> 5397 s, shuffle 33.48 -> 27.16 GB, spill 0.00 -> 0.00 GB, read 26.12 -> 25.88 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 405 -> 772 MB; with hot keys, at 1 GB of input CPU 2155 -> 1752 s, shuffle 3.93 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.30 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.feeds import AUCTIONS, LISTINGS, VIN_STATS, Feed
@@ -14,8 +15,14 @@ from feedhouse.warehouse.auctions import consolidate, new_auctions, new_readings
 from feedhouse.warehouse.catalog import NAMES, Growth, plan_growth, with_names
 from feedhouse.warehouse.quarantine import split_batches, unsound_batches
 from feedhouse.warehouse.store import Run, Warehouse
-from feedhouse.warehouse.vehicles import auctioned_vehicles, first_ads, first_listings, listed_vehicles
-from feedhouse.warehouse.views import new_views
+from feedhouse.warehouse.vehicles import (
+    auctioned_vehicles,
+    first_ads,
+    first_listings,
+    listed_vehicles,
+    without_repeated_ads,
+)
+from feedhouse.warehouse.views import new_views, reported_days, reported_views
 
 # The tables that each feed adds to, in the order of writing.
 TARGETS = {
@@ -38,6 +45,46 @@ _LOG_COLUMNS = {
 }
 
 
+class Batches(NamedTuple):
+    """What a feed's landing rows bring, whatever the warehouse holds. A part that the feed lacks is None.
+
+    ``unsound`` has the rows to hold back. The sound batches bring ``cars``, as ads or consolidated auction listings,
+    and typed ``views``. The ``days`` of these may be known beforehand.
+    """
+
+    unsound: DataFrame
+    cars: DataFrame | None = None
+    views: DataFrame | None = None
+    days: DataFrame | None = None
+
+
+def _batches(feed: Feed, landing: DataFrame, run: Run) -> Batches:
+    sound, unsound = split_batches(landing, unsound_batches(landing, feed.landing_types))
+    if feed is AUCTIONS:
+        return Batches(unsound, cars=materialize(consolidate(sound, run)))
+    return Batches(unsound, cars=sound if feed is LISTINGS else None, views=reported_views(sound, feed))
+
+
+def _stored_batches(feed: Feed, landing: DataFrame, run: Run) -> Batches:
+    batches = _batches(feed, landing, run)
+    unsound = materialize(batches.unsound)
+    if feed is AUCTIONS:
+        return Batches(unsound, batches.cars)
+    cars = materialize(without_repeated_ads(batches.cars)) if feed is LISTINGS else None
+    views = materialize(batches.views)
+    return Batches(unsound, cars, views, materialize(reported_days(views)))
+
+
+def prepare_feeds(spark: SparkSession, landings: Mapping[Feed, DataFrame], run: Run) -> dict[Feed, Batches]:
+    """Check, type and consolidate landing rows once, for several loads that have the same time as ``run``.
+
+    The loads take the result in place of the landing rows, and do not read those again. It lies in scratch space.
+    """
+    with in_background(spark) as start:
+        preparing = {feed: start(_stored_batches, feed, landing, run) for feed, landing in landings.items()}
+    return {feed: batches.result() for feed, batches in preparing.items()}
+
+
 def _targets(feed: Feed, tables: Collection[str] | None) -> list[str]:
     """The tables that are asked for and those whose ids they need, in the order of writing."""
     if tables is None:
@@ -48,12 +95,12 @@ def _targets(feed: Feed, tables: Collection[str] | None) -> list[str]:
     return [table for table in TARGETS[feed] if table in needed]
 
 
-def _additions(warehouse: Warehouse, feed: Feed, rows: DataFrame, run: Run) -> dict[str, Callable[[], DataFrame]]:
-    """For each table, the call that works out what a feed's sound rows, or consolidated listings, add to it."""
+def _additions(warehouse: Warehouse, feed: Feed, batches: Batches, run: Run) -> dict[str, Callable[[], DataFrame]]:
+    """For each table, the call that works out what a feed's sound batches add to it."""
 
     @once
     def catalog() -> Growth:
-        named = with_names(rows, *(NAMES if feed is AUCTIONS else ["vehiclemake", "vehiclemodel"]))
+        named = with_names(batches.cars, *(NAMES if feed is AUCTIONS else ["vehiclemake", "vehiclemodel"]))
         growth = plan_growth(named, *[warehouse[table].read() for table in ("car_make", "car_model", "vehicles")], run)
         for table in ("car_make", "car_model"):
             if warehouse[table].has_write(run.label(feed)) and not getattr(growth, table).isEmpty():
@@ -64,17 +111,17 @@ def _additions(warehouse: Warehouse, feed: Feed, rows: DataFrame, run: Run) -> d
     return {
         "car_make": lambda: catalog().car_make,
         "car_model": lambda: catalog().car_model,
-        "vehicles": lambda: describe(first_seen(rows, warehouse["vehicles"].read()), catalog().ids, run),
-        "vehicle_views": lambda: new_views(rows, feed, warehouse["vehicle_views"]),
-        "odometer": lambda: new_readings(rows, warehouse["odometer"].read()),
-        "auctions": lambda: new_auctions(rows, warehouse["auctions"], run),
+        "vehicles": lambda: describe(first_seen(batches.cars, warehouse["vehicles"].read()), catalog().ids, run),
+        "vehicle_views": lambda: new_views(batches.views, feed, warehouse["vehicle_views"], batches.days),
+        "odometer": lambda: new_readings(batches.cars, warehouse["odometer"].read()),
+        "auctions": lambda: new_auctions(batches.cars, warehouse["auctions"], run),
     }
 
 
 def load_feed(
     warehouse: Warehouse,
     feed: Feed,
-    landing: DataFrame,
+    landing: DataFrame | Batches,
     run: Run,
     tables: Collection[str] | None = None,
     after: Collection[Future] = (),
@@ -83,7 +130,7 @@ def load_feed(
 
     The outcome is that of loading the batches one by one in ``batch_id`` order. Stored rows never change.
     ``tables`` restricts the load to some of the feed's targets. No table is read until the loads that it
-    comes ``after`` have ended.
+    comes ``after`` have ended. Rows that are loaded more than once are best passed through :func:`prepare_feeds`.
 
     The appends take effect in the order of ``TARGETS``, though their files are prepared side by side. Each is
     all-or-nothing and marked with the run's name, so after a failure the same call finishes the job. Returns
@@ -91,12 +138,11 @@ def load_feed(
     """
     targets, label = _targets(feed, tables), run.label(feed)
     with temporary_tables(warehouse.spark), in_background(warehouse.spark) as start:
-        sound, unsound = split_batches(landing, unsound_batches(landing, feed.landing_types))
-        held_back = start(warehouse.quarantine(feed).append_once, label, lambda: unsound)
-        rows = materialize(consolidate(sound, run)) if feed is AUCTIONS else sound
+        batches = landing if isinstance(landing, Batches) else _batches(feed, landing, run)
+        held_back = start(warehouse.quarantine(feed).append_once, label, lambda: batches.unsound)
         for earlier in after:
             earlier.result()
-        additions = _additions(warehouse, feed, rows, run)
+        additions = _additions(warehouse, feed, batches, run)
         drafts = {table: start(warehouse[table].draft_once, label, additions[table]) for table in targets}
         written = {}
         for table, draft in drafts.items():
@@ -106,7 +152,7 @@ def load_feed(
 
 
 def load_feeds(
-    warehouse: Warehouse, landings: Mapping[Feed, DataFrame], run: Run
+    warehouse: Warehouse, landings: Mapping[Feed, DataFrame | Batches], run: Run
 ) -> dict[Feed, dict[str, DataFrame]]:
     """:func:`load_feed` for several feeds, each seeing what the earlier ones added.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedhouse.feeds import arrival_order
 from feedhouse.functions.casts import to_int
 from feedhouse.functions.vin import proper_vin
-from feedhouse.operators.collapse import collapse, first_known, greatest_known
+from feedhouse.operators.collapse import collapse, earliest, first_known, greatest_known
 from feedhouse.operators.columns import stack
 from feedhouse.operators.joins import first_claims, join_summary
 from feedhouse.storage.scratch import materialize
@@ -35,6 +35,19 @@ def _known_among(stored: DataFrame, batch: DataFrame, key: Column) -> DataFrame:
     return stored.select("vin").join(batch.select(key.alias("wanted")).distinct(), key == F.col("wanted"), "left_semi")
 
 
+def without_repeated_ads(landing: DataFrame) -> DataFrame:
+    """The few ads, cut down to VIN, make, model and year, that add the same makes, models and vehicles as all do.
+
+    A car is listed day after day in the same words, and only the first such row of the earliest batch can count.
+    Rows with a gap all stay, since others in their batch may fill it.
+    """
+    place = ["batch_id", *arrival_order(landing)]
+    has_gap = F.expr(" OR ".join(f"{name} IS NULL" for name in ("vehiclemake", "vehiclemodel", *place)))
+    ads = landing.withColumn("kept_apart", F.when(has_gap, F.struct(*place)))
+    firsts = collapse(ads, ["vin", *_AD_FACTS, "kept_apart"], earliest(place).alias("place"))
+    return firsts.select("place.*", "vin", *_AD_FACTS)
+
+
 def first_ads(landing: DataFrame, stored: DataFrame) -> DataFrame:
     """For each VIN that is not stored, spelled exactly so, its rows in the first batch that names make and model.
 

@@ -40,20 +40,25 @@ def reported_views(landing: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def reported_days(reported: DataFrame) -> DataFrame:
+    """One ``date_occurred`` for each day with reported views, which is all that :func:`rivals` needs of them."""
+    return reported.selectExpr("date(date_occurred) AS date_occurred").distinct()
+
+
 def rivals(views: Table, reported: DataFrame, feed: Feed) -> DataFrame:
     """The stored views that reported ones can collide with: those of the same source and days."""
     same_source = views.read(lineage={"view_day": "date"}).where(F.col("source") == feed.name)
     return on_days_of(same_source, with_view_day(reported).select("view_day"), "view_day", "date_occurred")
 
 
-def new_views(landing: DataFrame, feed: Feed, views: Table) -> DataFrame:
-    """The ``vehicle_views`` rows to add, with new ids.
+def new_views(reported: DataFrame, feed: Feed, views: Table, days: DataFrame | None = None) -> DataFrame:
+    """The :func:`reported_views` to add, with new ids. ``days`` are their :func:`reported_days`, if already known.
 
     A stored key wins, then the earliest batch. Repeats within that batch all load, as do rows without a
     VIN or time; corrections to a known key are ignored.
     """
-    reported = reported_views(landing, feed)
-    stored, first_id = run_together(views.spark, lambda: rivals(views, reported, feed), lambda: _next_id(views))
+    dated = reported if days is None else days
+    stored, first_id = run_together(views.spark, lambda: rivals(views, dated, feed), lambda: _next_id(views))
     return with_unique_ids(with_view_day(first_claims(reported, VIEW_KEY, "batch_id", stored)), "id", first_id)
 
 

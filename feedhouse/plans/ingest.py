Read the files of extract_listing_metrics back in full tasks

Symptom: Reading the per-dealer files back cost twice the CPU of parsing the vendor pages, and grew with the number of dealers.
Evidence: Spark counts each file as 4 MB and gives it a buffer of a million characters, so 163,218 rows took 1,143 tasks, 14 s of JVM CPU and 2 s of GC.
Fix: The files are read once, by tasks that are filled by real file size and use a small buffer, and the result continues from the stored rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1399 -> 653 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.87 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 178 -> 178 MB; at 6 GB of input CPU 7271 -> 2140 s, shuffle 3.36 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 5.14 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 111 -> 111 MB; with hot keys, at 1 GB of input CPU 1403 -> 640 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.88 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 178 -> 178 MB.

@@ -9,7 +9,7 @@ from feedhouse.feeds import LISTINGS, VIN_STATS, Feed
 from feedhouse.operators.joins import join_summary
 from feedhouse.plans.context import FIRST_DAY, LAST_DAY, RUN_TIME, own_drop_folder, own_warehouse, read_usable_pages
 from feedhouse.session import run_together
-from feedhouse.sources.delimited import stage_rows
+from feedhouse.sources.delimited import read_dealer_files, stage_rows
 from feedhouse.sources.drop_folder import find_files, list_files
 from feedhouse.sources.pages import judge_requests
 from feedhouse.sources.records import listing_records, vin_stats_records
@@ -45,7 +45,7 @@ def extract_listing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the listing reports into staged files per dealer, and return what the files hold."""
     records = materialize(listing_records(read_usable_pages(spark, data_dir, LISTINGS)))
     path = own_warehouse(spark, data_dir).staging_path(LISTINGS)
-    return stage_rows(records, path, LISTINGS.delimiter, per_dealer=True).read().select(*records.columns)
+    return read_dealer_files(stage_rows(records, path, LISTINGS.delimiter, per_dealer=True))
 
 
 def extract_vin_stats(spark: SparkSession, data_dir: str) -> DataFrame:

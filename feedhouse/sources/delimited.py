@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions.text import quoted
 from feedhouse.operators.columns import first_places, stack
 from feedhouse.operators.fields import distinct_names, widen
+from feedhouse.session import with_defaults
 from feedhouse.sources.drop_folder import files_below, of_each_file
 from feedhouse.sources.file_access import first_line
 from feedhouse.storage.filesystem import Location, load_folders
@@ -34,6 +35,9 @@ FILE_NAME, MODIFIED_AT, RECORD_NO = "^file_name", "^modified_at", "^record_no"
 # Spark's CSV parser sets room aside for the cells of a record, and this much beyond the header's.
 _SURPLUS_CELLS = 20_000
 
+# By default Spark counts each file as 4 MB more when it fills a task, and gives each a buffer of a million characters.
+_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k", "spark.sql.csv.parser.inputBufferSize": "32768"}
+
 
 def csv_options(delimiter: str, width: int) -> dict[str, str]:
     """Reader and writer options under which spaces, quotes and line breaks survive, and empty means null."""
@@ -84,6 +88,16 @@ def stage_rows(rows: DataFrame, path: str, delimiter: str, per_dealer: bool = Fa
     return files
 
 
+def read_dealer_files(files: Table) -> DataFrame:
+    """What the files of a :func:`stage_rows` per dealer hold. They are many and mostly small, so each is opened once.
+
+    The tasks are filled by the files' sizes, which keeps the lanes of a large dealer apart. Spark settles that when a
+    scan runs, so this one runs here and its rows are stored.
+    """
+    with with_defaults(files.spark, _MANY_SMALL_FILES):
+        return materialize(files.read().drop(DEALER_FOLDER))
+
+
 class _Layout(NamedTuple):
     """What one distinct header says about its files."""
 

Let the tasks write the dealer files of extract_vin_stats

Symptom: Half of the CPU went into writing one small staged file per dealer, not into the rows.
Evidence: The write stage took 28 task seconds and 7 s of JVM CPU for 115,026 rows. On a mounted file system Hadoop starts a process for every file, checksum file and folder, and all files were then listed for nobody.
Fix: On such a file system the tasks write the files themselves, as for the other divided tables, from lines spelled by to_csv, and the unused listing is gone. Other file systems and rows of over 64 columns keep Spark's writer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 818 -> 404 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 3389 -> 789 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 73 -> 73 MB; with hot keys, at 1 GB of input CPU 885 -> 414 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -23,6 +23,9 @@ from feedhouse.storage.table import WRITE, Table
 # A file whose cells may span lines cannot be split for reading, so none is allowed to grow large.
 _ROWS_PER_FILE = 1_000_000
 
+# Wider rows are left to Spark's file writer: to spell one as a line, Spark would generate a method too long to compile.
+_NARROW_COLUMNS = 64
+
 # A larger file is worth a scan that finds out whether several tasks can share it.
 SPLIT_BYTES = 1 << 30
 
@@ -83,8 +86,9 @@ def stage_rows(rows: DataFrame, path: str, delimiter: str, per_dealer: bool = Fa
         file_format="csv",
         options=csv_options(delimiter, len(arranged.columns)),
         sets_aside=True,
+        small_delimited=per_dealer and len(arranged.columns) <= _NARROW_COLUMNS,
     )
-    files.replace(arranged)
+    files.replace(arranged, read_back=False)
     return files
 
 

@@ -5,9 +5,11 @@ and then moves them into place one by one. Here Spark still deals out and sorts
 its own files through Arrow.
 """
 
+import csv
+import io
 import re
-from collections.abc import Iterator
-from itertools import batched, groupby
+from collections.abc import Iterator, Mapping
+from itertools import batched, chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import unquote
 from uuid import uuid4
@@ -18,6 +20,7 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,6 +80,40 @@ def write_folders(rows: DataFrame, uri: str, column: str, file_format: str) -> N
     numbered.mapInArrow(write, "file string").write.format("noop").mode("append").save()
 
 
+def write_delimited(rows: DataFrame, uri: str, column: str, options: Mapping[str, str]) -> None:
+    """:func:`write_folders` for UTF-8 delimited text with a header, under the ``options`` of Spark's CSV writer.
+
+    Spark spells the lines. They are sorted, so that a retried task cuts a long key into the same files again.
+    """
+    system, root = locate(uri)
+    system.create_dir(root)
+    names, line_end, rows_per_file = rows.drop(column).columns, options["lineSep"], int(options["maxRecordsPerFile"])
+    header = io.StringIO()
+    csv.writer(header, delimiter=options["sep"], lineterminator=line_end).writerow(names)
+
+    def files(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+        pairs = (pair for chunk in chunks for pair in zip(*chunk.to_pydict().values(), strict=True))
+        for key, own in groupby(pairs, itemgetter(0)):
+            lines = map(itemgetter(1), own)
+            for first in lines:
+                yield key or _NO_VALUE, chain([header.getvalue().encode(), first], islice(lines, rows_per_file - 1))
+
+    def write(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, draft = TaskContext.get().partitionId(), f".{uuid4().hex}"
+        for number, (key, lines) in enumerate(files(chunks)):
+            folder = f"{root}/{column}={_ESCAPED.sub(lambda sign: f'%{ord(sign[0]):02X}', key)}"
+            system.create_dir(folder, recursive=False)
+            with system.open_output_stream(f"{folder}/{draft}", compression=None, buffer_size=1 << 16) as out:
+                out.writelines(filter(None, lines))
+            system.move(f"{folder}/{draft}", f"{folder}/part-{task:05d}-{number:05d}.csv")
+        yield from ()
+
+    line = F.to_csv(F.expr(f"struct({', '.join(map(quoted, names))})"), options)
+    spelled = rows.select(quoted(column), F.concat(line, F.lit(line_end)).cast("binary")).toDF("key", "line")
+    in_order = spelled.sortWithinPartitions("key", "line")
+    in_order.mapInArrow(write, "file string").write.format("noop").mode("append").save()
+
+
 def _entries(folders: DataFrame) -> DataFrame:
     """The ``path`` of all that lies directly in the folders at ``path`` and is not hidden."""
 

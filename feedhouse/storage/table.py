@@ -22,7 +22,7 @@ from feedhouse.functions.text import quoted
 from feedhouse.operators.columns import align_columns, stack
 from feedhouse.schemas import Schema, ddl
 from feedhouse.storage.filesystem import NO_SUCCESS_FILE, Location, load_folders
-from feedhouse.storage.small_files import FILE, count_folders, read_folders, write_folders
+from feedhouse.storage.small_files import FILE, count_folders, read_folders, write_delimited, write_folders
 
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 
@@ -68,6 +68,8 @@ class Table:
     Replaced files normally stay where running readers expect them. A table that other tools read as a plain
     folder ``sets_aside`` such files instead, into a subfolder that Spark and Hadoop pass over.
 
+    On a mounted file system, a divided table of ``small_delimited`` files is written by :func:`write_delimited`.
+
     To return the rows that it has stored, a write lists its files. Without ``read_back`` it does neither.
     """
 
@@ -80,6 +82,7 @@ class Table:
     options: Mapping[str, str] = field(default_factory=dict)
     key: Sequence[str] = ()
     sets_aside: bool = False
+    small_delimited: bool = False
 
     def exists(self) -> bool:
         """Whether the table has a seed or a finished write."""
@@ -236,6 +239,8 @@ class Table:
         folder = f"{WRITE}={self._newest().number + 1:08d}-{kind}-{uuid4().hex[:12]}"
         if self._has_small_files(dict(rows.dtypes)):
             write_folders(rows, self._at(folder).uri, self.partition_by, self.file_format)
+        elif self.small_delimited and self._at(folder).uri.startswith("file:"):
+            write_delimited(rows, self._at(folder).uri, self.partition_by, self.options)
         else:
             options = {**self.options, **NO_SUCCESS_FILE}
             rows.write.save(f"{self.path}/{folder}", self.file_format, partitionBy=self.partition_by, **options)

@@ -2,11 +2,19 @@
 
 import json
 import random
+from collections import defaultdict
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
+from types import SimpleNamespace
+
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from feedhouse.plans.ingest import extract_listing_metrics
 from feedhouse.session import with_defaults
 from feedhouse.sources.delimited import read_dealer_files, stage_rows
+from feedhouse.storage import table
 from tests.compare import assert_same_rows
 from tests.odd_tables import TEXTS, write_tables
 
@@ -20,6 +28,15 @@ def odd_cells(count: int) -> list[tuple]:
     return [(draw(TEXTS), draw([1, 2, None]), draw(dealers), draw(TEXTS)) for _ in range(count)]
 
 
+def lines_by_folder(files: table.Table) -> dict[str, list[list[bytes]]]:
+    """For each file in each dealer's folder, its header and then its other lines in sorted order."""
+    found = defaultdict(list)
+    for file in sorted(Path(files.folders()[0]).glob("*/part-*.csv")):
+        header, *lines = file.read_bytes().splitlines(keepends=True)
+        found[file.parent.name.partition("=")[2]].append([header, *sorted(lines)])
+    return found
+
+
 def test_a_listing_extract_is_read_by_few_tasks_however_many_dealers_it_has(spark, tmp_path):
     report = json.dumps({"TotalMetricsResult": {"vehicleDetailsResult": [{"vehicleInfo": {"vin": "A"}}]}})
     request = {"feed": "listings", "request_date": date(2024, 1, 9), "body": report}
@@ -48,6 +65,46 @@ def test_no_rows_make_no_files_and_come_back_as_none(spark, tmp_path):
     assert not list(tmp_path.rglob("*.csv"))
 
 
+def test_the_tasks_write_the_lines_that_spark_would_and_no_further_file(spark, tmp_path, monkeypatch):
+    # Field names that are made up for the test.
+    names = ["late.field", "a,b", 'say "hi"', " padded ", "é", "A", "", "two\nlines"]
+    extras = F.transform(F.lit(names), lambda name: F.struct(name.alias("field_name"), F.col("b").alias("field_value")))
+    rows = spark.createDataFrame(odd_cells(3000), COLUMNS).withColumn("extras", F.when(F.isnotnull("row_id"), extras))
+    files = stage_rows(rows, str(tmp_path / "tasks"), ",", per_dealer=True)
+    assert len(list(Path(files.folders()[0]).glob("*/*"))) == sum(map(len, lines_by_folder(files).values())) > 0
+
+    def plain_table(*arguments, **named):
+        return replace(table.Table(*arguments, **named), small_delimited=False)
+
+    monkeypatch.setattr("feedhouse.sources.delimited.Table", plain_table)
+    assert lines_by_folder(files) == lines_by_folder(stage_rows(rows, str(tmp_path / "plain"), ",", per_dealer=True))
+
+
+def test_a_long_file_is_continued_in_another_and_a_retried_task_doubles_no_row(spark, tmp_path, monkeypatch):
+    begun = []
+
+    def spell_or_die(_, key):
+        begun.append(key)
+        if len(begun) == 3 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return key
+
+    monkeypatch.setattr("feedhouse.storage.small_files._ESCAPED", SimpleNamespace(sub=spell_or_die))
+    monkeypatch.setattr("feedhouse.sources.delimited._ROWS_PER_FILE", 12_000)
+    rows = spark.range(25_000).selectExpr("24999 - id AS row_id", "'007' AS dealer_id")
+    files = lines_by_folder(stage_rows(rows, str(tmp_path), ",", per_dealer=True))["007"]
+    assert [(file[0], len(file) - 1) for file in files] == [(b"row_id,dealer_id\n", n) for n in (12_000, 12_000, 1000)]
+    assert {line for file in files for line in file[1:]} == {b"%d,007\n" % n for n in range(25_000)}
+
+
+def test_rows_with_many_field_names_are_left_to_sparks_writer(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(table, "write_delimited")
+    extras = "array(struct('f' || id AS field_name, 'x' AS field_value)) AS extras"
+    rows = spark.range(200).selectExpr("id AS row_id", "string(id % 2) AS dealer_id", extras)
+    ((header, *lines),) = lines_by_folder(stage_rows(rows, str(tmp_path), ",", per_dealer=True))["0"]
+    assert len(lines) == 100 and {line.count(b",") for line in (header, *lines)} == {201}
+
+
 def test_defaults_yield_to_the_session_and_end_with_their_block(spark):
     session, own, other = spark.newSession(), "spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes"
     session.conf.set(own, "1m")
